@@ -34,6 +34,9 @@ PUBLISHED_FILES = {
     "2022_tri_04.csv": "2022_4",
 }
 
+# What tells complaint files apart: one that is sent again under the same name is a new file.
+FILE_IDENTITY = ["source_file", "received_at"]
+
 # The fields of the delivered files, in file order, with their standard headers.
 BANKS = Layout(
     Field("segmento", "Segmento"),

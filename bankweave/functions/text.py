@@ -15,7 +15,7 @@ from bankweave.functions.columns import ColumnLike, column
 TrimMode = Literal["space", "control", "unicode"]
 
 # Code points that each mode strips. "unicode" is the White_Space property and the separators U+001C to U+001F.
-_TRIMMED = {
+TRIMMED_CODE_POINTS = {
     "space": [0x20],
     "control": range(0x21),
     "unicode": [
@@ -34,7 +34,7 @@ def trim_text(text: ColumnLike, mode: TrimMode = "space") -> Column:
     # Trimming by a set of characters is slow, and text with visible ASCII at both ends needs none.
     last_byte = F.substring(text.cast("binary"), -1, 1)
     bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit("".join(map(chr, _TRIMMED[mode])))))
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit("".join(map(chr, TRIMMED_CODE_POINTS[mode])))))
 
 
 def remove_marker(text: ColumnLike, marker: str) -> Column:

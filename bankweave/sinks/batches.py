@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankweave import storage
-from bankweave.functions.columns import column
+from bankweave.functions.columns import all_of, column
 from bankweave.sinks.files import CSV_WRITE_OPTIONS
 from bankweave.sources.stored import CSV_READ_OPTIONS
+from bankweave.workspace import together
 
 BATCH = "batch"
 
@@ -57,8 +59,9 @@ class BatchTable:
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         writer = rows.select(*map(column, self.schema.names)).write.partitionBy(*self.partition_by)
         writer.options(**(CSV_WRITE_OPTIONS if self.file_format == "csv" else {})).save(draft, self.file_format)
-        for name, table in (attached or {}).items():
-            table.write.parquet(f"{draft}/_attached/{name}")
+        if attached:
+            writes = (partial(table.write.parquet, f"{draft}/_attached/{name}") for name, table in attached.items())
+            together(self.spark, *writes)
         storage.rename(self.spark, draft, self._folder(batch_id))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
@@ -69,10 +72,16 @@ class BatchTable:
         reader = self.spark.read.options(basePath=self.path, **(CSV_READ_OPTIONS if self.file_format == "csv" else {}))
         return reader.load(folders, self.file_format, self.schema).select(*map(column, self.schema.names))
 
-    def read_attached(self, name: str, schema: StructType) -> DataFrame:
-        """One attached table over all batches."""
-        folders = [f"{self._folder(batch_id)}/_attached/{name}" for batch_id in self.ids()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+    def read_attached(self, name: str, first: int = 0) -> DataFrame:
+        """One attached table over the batches from ``first`` on, of which there must be at least one."""
+        return self.spark.read.parquet(*(f"{self._folder(n)}/_attached/{name}" for n in self.ids() if n >= first))
+
+    def not_yet_in(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows that equal no row of an attached table in that table's columns, nulls equal."""
+        if not self.ids():
+            return rows
+        known = self.read_attached(name)
+        return rows.join(known, all_of(rows[key].eqNullSafe(known[key]) for key in known.columns), "left_anti")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"

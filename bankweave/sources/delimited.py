@@ -87,6 +87,6 @@ def read_typed_csv(
         problem = F.format_string("%s, line %d: %s", "file_name", "line_number", "reason")
         fitting = F.when(fitting, True).otherwise(F.raise_error(problem))
     return TypedLines(
-        judged.where(fitting).select("file_name", *layout.all_typed()),
+        judged.where(fitting).select("file_name", "line_number", *layout.all_typed()),
         judged.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason"),
     )

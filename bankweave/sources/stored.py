@@ -25,9 +25,12 @@ def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(layer_path(root, layer, name))
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", pattern: str = "*.csv"
+) -> DataFrame:
     """A folder of quoted CSV files. Each header must name the schema's columns; empty fields are null."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema, sep=sep, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**CSV_READ_OPTIONS, pathGlobFilter=pattern)
+    return reader.csv(path, schema=schema, sep=sep, enforceSchema=False, mode="FAILFAST")
 
 
 def read_json_blocks(spark: SparkSession, path: str, schema: StructType, block: str = "data") -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark jobs at the same time, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def task_count(spark: SparkSession, row_count: int, fewest_rows: int, most_rows: int) -> int:
     """Partitions for work that is costly per row: use every core, but keep each task's rows within the bounds."""
     busy = min(spark.sparkContext.defaultParallelism, row_count // fewest_rows)
