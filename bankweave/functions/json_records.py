@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StringType, StructType
 
 from bankweave.functions.columns import ColumnLike, column
 from bankweave.shipping import ship_with_tasks
@@ -65,7 +65,7 @@ def member_texts(payload: ColumnLike, names: Sequence[str]) -> Column:
     def read(payloads: pa.Array) -> pa.Array:
         return pa.array([_texts(data, names) for data in _bytes_of(payloads)], pa.list_(pa.string()))
 
-    return F.arrow_udf(read, ArrayType(StringType()))(column(payload))
+    return _once_per_row(read, ArrayType(StringType()), payload)
 
 
 def member_kinds(payload: ColumnLike) -> Column:
@@ -74,7 +74,12 @@ def member_kinds(payload: ColumnLike) -> Column:
     def read(payloads: pa.Array) -> pa.Array:
         return pa.array(list(map(_kinds, _bytes_of(payloads))), pa.map_(pa.string(), pa.string()))
 
-    return F.arrow_udf(read, MapType(StringType(), StringType()))(column(payload))
+    return _once_per_row(read, MapType(StringType(), StringType()), payload)
+
+
+def _once_per_row(read: Callable[[pa.Array], pa.Array], result: DataType, payload: ColumnLike) -> Column:
+    """The planner copies a deterministic expression into every filter on its result, which would parse again."""
+    return F.arrow_udf(read, result).asNondeterministic()(column(payload))
 
 
 def _bytes_of(payloads: pa.Array):

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from bankweave.functions.columns import column
 from bankweave.operators.joins import join_lookup
-from bankweave.operators.ranking import last_per_key
+from bankweave.operators.ranking import last_per_key, top_per_key
 from bankweave.operators.running import min_of, with_earlier, with_previous, with_row_number
 from bankweave.workspace import materialize, store
 
 # In microseconds: before and after every timestamp.
 BEGINNING, END = -(1 << 62), 1 << 62
 
+LISTED_SPANS = 32
+
 
 def with_validity(versions: DataFrame, keys: Sequence[str], time: str, tie_break: str, valid_to: str) -> DataFrame:
     """Add when each version is replaced by its key's next one. A null time means "from the start".
@@ -27,6 +29,30 @@ def with_validity(versions: DataFrame, keys: Sequence[str], time: str, tie_break
     return with_earlier(backwards, keys, ["_backwards"], {valid_to: min_of(column(time))}).drop("_backwards")
 
 
+def join_best_in_force(
+    rows: DataFrame, spans: DataFrame, key: str, time: Column, row_id: Sequence[str], name: str
+) -> DataFrame:
+    """Add as ``name`` the least value of the ``spans(key, since, until, value)`` in force at each row's time.
+
+    Rows for which none is in force are dropped. Each key's best few spans go to its rows as a short list, which
+    settles nearly all of them. The rows that this leaves open are looked up in their key's whole timeline.
+    """
+    spans = spans.toDF(key, "since", "until", "value")
+    best_first = F.sort_array(F.collect_list(F.struct("value", "since", "until")))
+    is_full = F.size("_spans") == LISTED_SPANS
+    leading = top_per_key(spans, [key], ["value", "since"], LISTED_SPANS, "_rank")
+    lists = store(leading.groupBy(key).agg(best_first.alias("_spans")), full=F.count_if(is_full))
+
+    in_force = F.filter("_spans", lambda span: (span["since"] <= time) & (time < span["until"]))
+    joined = join_lookup(rows, lists, [key]).withColumn(name, F.get(in_force, 0)["value"])
+    found = joined.select(*map(column, rows.columns), name)
+    if lists.measures["full"]:
+        still_open = materialize(joined.where(is_full & column(name).isNull()).select(*map(column, rows.columns)))
+        timeline = best_over_time(join_lookup(spans, still_open.select(key).distinct(), [key], "left_semi"))
+        found = found.union(as_of_join(still_open, materialize(timeline), key, time, row_id, name))
+    return found.where(column(name).isNotNull())
+
+
 def best_over_time(spans: DataFrame) -> DataFrame:
     """From ``(key, since, until, value)``, the least value in force for each key from each moment of change on.
 

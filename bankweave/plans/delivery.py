@@ -192,12 +192,11 @@ def join_key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_AS_TRUSTED = "nullif({0}, '') AS {0}"
 _TRUSTED_SQL = f"""
-WITH b AS (SELECT {sql.each(_AS_TRUSTED, ["segmento", "cnpj"])},
+WITH b AS (SELECT {sql.without_empty_text(["segmento", "cnpj"])},
                   {sql.unmarked("nullif(nome, '')", REGISTRY_MARKER)} AS nome FROM banks),
-     e AS (SELECT {sql.each(_AS_TRUSTED, EMPLOYERS.names)} FROM {sql.ALL_RATINGS}),
-     c AS (SELECT source_file, {sql.each(_AS_TRUSTED, COMPLAINTS.names)} FROM complaints)"""
+     e AS (SELECT {sql.without_empty_text(EMPLOYERS.names)} FROM {sql.ALL_RATINGS}),
+     c AS (SELECT source_file, {sql.without_empty_text(COMPLAINTS.names)} FROM complaints)"""
 
 DELIVERY_BY_RUN_SQL = f"""{_TRUSTED_SQL}
 SELECT * REPLACE (trim(clientes_ccs, ' ') AS clientes_ccs) FROM (

@@ -156,7 +156,7 @@ def quarter_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_WITHOUT_EMPTY_TEXT = "SELECT line_id, " + sql.each("nullif({0}, '') AS {0}", EMPLOYERS.names)
+_WITHOUT_EMPTY_TEXT = f"SELECT line_id, {sql.without_empty_text(EMPLOYERS.names)}"
 
 RATED_BANKS_SQL = f"""
 WITH base AS ({_WITHOUT_EMPTY_TEXT} FROM ratings_base), compare AS ({_WITHOUT_EMPTY_TEXT} FROM ratings_compare)

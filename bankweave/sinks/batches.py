@@ -72,9 +72,10 @@ class BatchTable:
         reader = self.spark.read.options(basePath=self.path, **(CSV_READ_OPTIONS if self.file_format == "csv" else {}))
         return reader.load(folders, self.file_format, self.schema).select(*map(column, self.schema.names))
 
-    def read_attached(self, name: str, first: int = 0) -> DataFrame:
+    def read_attached(self, name: str, first: int = 0, schema: str | None = None) -> DataFrame:
         """One attached table over the batches from ``first`` on, of which there must be at least one."""
-        return self.spark.read.parquet(*(f"{self._folder(n)}/_attached/{name}" for n in self.ids() if n >= first))
+        folders = [f"{self._folder(n)}/_attached/{name}" for n in self.ids() if n >= first]
+        return self.spark.read.load(folders, "parquet", schema)
 
     def not_yet_in(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows that equal no row of an attached table in that table's columns, nulls equal."""
@@ -116,11 +117,6 @@ class MergedTable:
         return self.combine(self.snapshots.read(latest, latest).unionByName(self.changes.read(latest + 1)))
 
 
-def append_csv(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch to a comma-separated output with one header per file; a replayed batch adds nothing."""
-    BatchTable(rows.sparkSession, path, rows.schema, "csv").append(rows, batch_id)
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

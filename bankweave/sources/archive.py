@@ -17,6 +17,8 @@ from bankweave.workspace import scratch_path
 
 # File systems allow about 255 bytes per name. The end is kept, because the ending says what kind of file it is.
 _LONGEST_NAME = 200
+# Other files get a neutral ending, since Spark skips or unpacks a file with certain ones.
+_KEPT_ENDINGS = (".csv", ".tsv")
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
@@ -31,6 +33,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
         for batch in batches:
             for file_id, name, content in zip(*batch.columns):
                 safe_name = re.sub(r"[^A-Za-z0-9._-]", "_", name.as_py())[-_LONGEST_NAME:]
+                safe_name += "" if safe_name.endswith(_KEPT_ENDINGS) else ".raw"
                 with filesystem.open_output_stream(f"{root}/id{file_id}--{safe_name}", compression=None) as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_id"])

@@ -14,6 +14,7 @@ from bankweave.functions.numbers import is_bad_number
 from bankweave.layout import Layout
 from bankweave.operators.fields import first_reason
 from bankweave.sources.files import read_lines
+from bankweave.sources.stored import CSV_READ_OPTIONS
 
 
 class TypedLines(NamedTuple):
@@ -23,12 +24,16 @@ class TypedLines(NamedTuple):
     refused: DataFrame
 
 
-def read_csv_glob(spark: SparkSession, glob: str, sep: str, by_position: bool = False) -> DataFrame:
+def read_csv_glob(
+    spark: SparkSession, glob: str, sep: str, by_position: bool = False, multi_line: bool = False
+) -> DataFrame:
     """All matching files through Spark's CSV reader, as text under the header's names.
 
-    Files whose headers differ stop the job, unless ``by_position`` says to bind them regardless.
+    Files whose headers differ stop the job, unless ``by_position`` says to bind them regardless. With ``multi_line``
+    a quoted value may hold line breaks, but a file is then read by one task.
     """
-    return spark.read.csv(glob, sep=sep, header=True, enforceSchema=by_position)
+    reader = spark.read.options(**(CSV_READ_OPTIONS if multi_line else {}))
+    return reader.csv(glob, sep=sep, header=True, escape='"', enforceSchema=by_position)
 
 
 def text_fields(lines: DataFrame, layout: Layout, sep: str) -> DataFrame:

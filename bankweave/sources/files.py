@@ -28,6 +28,8 @@ from bankweave.workspace import materialize
 
 WHOLE_FILE_SETTING = "spark.bankweave.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 << 20
+# By default a stream ignores a new file whose modification time is a week older than the newest.
+ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -52,10 +54,10 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = LATIN_1, patter
 
 def stream_new_files(spark: SparkSession, folder: str, encoding: str = LATIN_1, pattern: str = "*") -> DataFrame:
     """A stream of ``file_name`` and ``line`` for the non-empty lines of each file that arrives in ``folder``."""
-    small = _small_files(spark, spark.readStream, folder, pattern)
-    large = _large_files(spark, spark.readStream, folder, pattern).where(F.length("raw") > 0)
+    small = _small_files(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
+    large = _large_files(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
     return small.select("file_name", F.explode(_lines_of(encoding)).alias("line")).union(
-        large.select("file_name", decode_text("raw", encoding))
+        large.where(F.length("raw") > 0).select("file_name", decode_text("raw", encoding))
     )
 
 

@@ -15,6 +15,10 @@ def each(template: str, names: Iterable[str], sep: str = ", ") -> str:
     return sep.join(template.format(name) for name in names)
 
 
+def without_empty_text(names: Iterable[str]) -> str:
+    return each("nullif({0}, '') AS {0}", names)
+
+
 def trimmed(text: str, mode: str) -> str:
     return f"regexp_replace({text}, '^[{_TRIMMED[mode]}]+|[{_TRIMMED[mode]}]+$', '', 'g')"
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +26,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name inside ``parent``. That folder alone is removed when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    filesystem, created = _locate(spark, path)
+    filesystem.mkdirs(created)
+    try:
+        yield path
+    finally:
+        filesystem.delete(created, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; none if the folder is missing."""
     filesystem, location = _locate(spark, path)

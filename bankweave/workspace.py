@@ -7,14 +7,19 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bankweave import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 class Stored(NamedTuple):
     """An intermediate result as written: the table to read, where it lies and what was measured on the way."""
@@ -42,13 +47,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/bankweave/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stores once it ends, so that a long-running job leaves only its outputs behind."""
+    with storage.temporary_folder(spark, f"{shared_folder(spark)}/bankweave") as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
 def store(rows: DataFrame, **measures: Column) -> Stored:
     """Compute ``rows`` once into a Parquet table, which cuts the lineage and gives the planner real sizes.
 
     ``measures`` are aggregates to take during the write, so they cost no further pass.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    temporary = _temporary_folder.get()
+    path = f"{temporary}/{uuid.uuid4().hex}" if temporary else scratch_path(spark, "step")
     written = Observation()
     aggregates = [F.count("*").alias("row_count"), *(measure.alias(name) for name, measure in measures.items())]
     rows.observe(written, *aggregates).write.parquet(path)
@@ -74,7 +91,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark jobs at the same time, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
 
 
