@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 DATABASE_SETTING = "spark.bankweave.jdbc.url"
+LOGIN_SETTINGS = {"user": "spark.bankweave.jdbc.user", "password": "spark.bankweave.jdbc.password"}
 
 
 @dataclass(frozen=True)
@@ -22,10 +23,24 @@ class Database:
         return {**self.options, "url": self.url, "dbtable": table}
 
 
+def database_at(spark: SparkSession, url: str) -> Database:
+    """The database at this URL, with the login that the session's settings give."""
+    login = {option: spark.conf.get(setting, None) for option, setting in LOGIN_SETTINGS.items()}
+    return Database(url, {option: value for option, value in login.items() if value})
+
+
+def table_at(spark: SparkSession, location: str) -> tuple[Database, str]:
+    """Database and table from ``jdbc:<url>#<table>``."""
+    url, _, table = location.rpartition("#")
+    if not (url and table):
+        raise ValueError("a database table is written as jdbc:<url>#<table>")
+    return database_at(spark, url), table
+
+
 def working_database(spark: SparkSession) -> Database:
     """The database named in the session, or else an in-memory one that only this process can see."""
     if url := spark.conf.get(DATABASE_SETTING, None):
-        return Database(url)
+        return database_at(spark, url)
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError(f"executors cannot reach an in-process database; set {DATABASE_SETTING}")
     # Otherwise the embedded engine leaves a log file in the working directory.

@@ -29,53 +29,55 @@ def indel_ratio(left: Column | str, right: Column | str) -> Column:
 
 def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     """``indel_ratio`` of two Arrow string arrays."""
-    missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
-    sides = [left.fill_null(""), right.fill_null("")]
-    sizes = np.stack([pc.utf8_length(side).to_numpy() for side in sides]).astype(np.int64)
-    texts = np.stack([side.to_numpy(zero_copy_only=False) for side in sides])
+    equal = pc.equal(left, right)
+    sizes = np.stack([pc.utf8_length(side).fill_null(0).to_numpy() for side in (left, right)]).astype(np.int64)
+    words = -(-sizes[0].clip(min=1) // _WORD_BITS) * ~equal.fill_null(True).to_numpy(zero_copy_only=False)
+    long = (words > 0) & (sizes.max(axis=0) > _MOST_WORDS * _WORD_BITS)
+    texts = np.stack([side.to_numpy(zero_copy_only=False) for side in (left, right)])
 
-    common = np.zeros(len(missing))
-    words = -(-sizes.max(axis=0) // _WORD_BITS)
+    common = sizes[0].copy()
     for word_count in range(1, _MOST_WORDS + 1):
-        pairs = np.flatnonzero(words == word_count)
+        pairs = np.flatnonzero((words == word_count) & ~long)
+        pairs = pairs[np.argsort(sizes[1, pairs])]
         for start in range(0, len(pairs), _PAIRS_PER_STEP):
             chosen = pairs[start : start + _PAIRS_PER_STEP]
             common[chosen] = _common_of_many(texts[:, chosen], sizes[:, chosen], word_count)
-    common[words > _MOST_WORDS] = list(map(_common_of_one, *texts[:, words > _MOST_WORDS]))
+    common[long] = list(map(_common_of_one, *texts[:, long]))
 
     total = sizes.sum(axis=0)
-    return pa.array(np.where(total == 0, 100.0, 200 * common / np.maximum(total, 1)), mask=missing)
+    scores = np.where(total == 0, 100.0, 200 * common / np.maximum(total, 1))
+    return pa.array(scores, mask=equal.is_null().to_numpy(zero_copy_only=False))
 
 
 def _letter_numbers(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, int]:
-    """``[side, pair, position]`` numbers of the letters within their alphabet, 0 past the end, and their range."""
-    width = sizes.max()
-    codes = texts.astype(f"<U{width}", order="C").view("<i4").reshape(2, -1, width)
-    used = np.zeros(codes.max() + 1, np.int32)
-    used[codes] = 1
-    numbers = np.cumsum(used, dtype=np.int32)
-    return numbers[codes] * (np.arange(width) < sizes[..., None]), int(numbers[-1]) + 1
+    """``[side, position, pair]`` numbers of the letters within their alphabet, 0 past the end, and their range."""
+    codes = np.frombuffer("".join(texts.ravel()).encode("utf-32-le"), "<i4")
+    numbers = np.cumsum(np.bincount(codes) > 0)
+    letters = np.zeros((*sizes.shape, sizes.max()), np.min_scalar_type(numbers[-1]))
+    letters[np.arange(sizes.max()) < sizes[..., None]] = numbers.astype(letters.dtype).take(codes)
+    return np.ascontiguousarray(letters.transpose(0, 2, 1)), int(numbers[-1]) + 1
 
 
 def _common_of_many(texts: np.ndarray, sizes: np.ndarray, word_count: int) -> np.ndarray:
     """Pairs of a few machine words advance together, one letter of the right-hand text per step."""
-    letters, alphabet = _letter_numbers(texts, sizes)
-    pair_count = letters.shape[1]
-    left, right = np.ascontiguousarray(letters.transpose(0, 2, 1)) + np.arange(pair_count) * alphabet
+    (left, right), alphabet = _letter_numbers(texts, sizes)
+    first_cells = np.arange(sizes.shape[1]) * alphabet
 
-    places = np.zeros((word_count, pair_count * alphabet), np.uint64)
-    for position, cells in enumerate(left):
-        places[position // _WORD_BITS][cells] |= np.uint64(1 << position % _WORD_BITS)
+    places = np.zeros((word_count, len(first_cells) * alphabet), np.uint64)
+    for position, letters in enumerate(left[: sizes[0].max()]):
+        np.add.at(places[position // _WORD_BITS], first_cells + letters, np.uint64(1 << position % _WORD_BITS))
     places[:, ::alphabet] = 0
 
-    unmatched = ~np.zeros((word_count, pair_count), np.uint64)
-    for cells in right:
-        carry = np.zeros(pair_count, bool)
+    unmatched = ~np.zeros((word_count, len(first_cells)), np.uint64)
+    for letters in right[: sizes[1].max()]:
+        cells, carry = first_cells + letters, False
         for word, equal in zip(unmatched, places):
-            hits = word & equal[cells]
-            added = word + hits + carry
-            carry = (added < word) | carry & (added == word)
-            word[:] = added | (word - hits)
+            hits = word & equal.take(cells)
+            added = word + hits
+            if word_count > 1:
+                added += carry
+                carry = (added < word) | carry & (added == word)
+            np.bitwise_or(added, word - hits, out=word)
     return np.bitwise_count(~unmatched).sum(axis=0)
 
 

@@ -1,43 +1,59 @@
-"""A similarity join that trades a few missed matches for work that grows about linearly with the names."""
+"""A similarity join that trades a few missed matches for a third of the keys and far fewer comparisons.
+
+Names meet on a sample of their six-letter grams. Whether a gram is sampled depends on its hash, so two names that
+share one both keep it; a match is missed only if typing errors spoil every distinctive gram that was kept.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bankweave.operators.joins import join_lookup
 from bankweave.operators.ranking import best_per_key
-from bankweave.operators.similarity_join import best_matches, equal_pairs, gather_names, name_tasks, score_candidates
-from bankweave.workspace import store
+from bankweave.operators.signatures import Names, Profile, build_profile, expand, index_keys, mix, probe_rows, steps
+from bankweave.operators.similarity_join import NameSearch, candidate_pairs
+from bankweave.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-GRAM_SIZE = 6
-# A gram in more names than this is boilerplate, such as a legal form, and does not tell names apart.
-MOST_NAMES_PER_GRAM = 20
+# A name keeps about this many grams, and a long one at least this share of them.
+KEPT_GRAMS = 12
+KEPT_SHARE = 0.25
+# A probe skips the grams that several sampled names have, but never so many that fewer than this are left.
+FEWEST_PROBING_GRAMS = 4
+# One error can spoil every six letters of a short name, so its trigrams are kept too.
+SHORT_NAME = 16
 
 
 def approximate_matches(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """At most one ``(probe, name, score)`` per probe: the best of the names that share a distinctive gram with it.
-
-    Every score is the true one, and equal names always pair up. A probe is missed if typing errors spoil all its
-    distinctive grams. One that has no such gram, since it is all boilerplate, goes through the exact join instead.
-    """
-    gathered = gather_names(probes, names)
-    starts = F.sequence(F.lit(1), F.greatest(F.length("name") - (GRAM_SIZE - 1), F.lit(1)))
-    grams = (
-        gathered.table.repartition(name_tasks(gathered), "id")
-        .select("id", "name", "indexed", F.explode(starts).alias("start"))
-        .select("id", "indexed", F.xxhash64(F.substring("name", F.col("start"), GRAM_SIZE)).alias("gram"))
-    )
-    boilerplate = grams.where("indexed").groupBy("gram").count().where(F.col("count") > MOST_NAMES_PER_GRAM)
-    distinctive = join_lookup(grams, boilerplate.select("gram"), ["gram"], "left_anti")
-    searching = distinctive.where(~F.col("indexed")).select("gram", F.col("id").alias("probe_id"))
-    indexed = distinctive.where("indexed").select("gram", F.col("id").alias("name_id"))
-
-    pairs = score_candidates(searching.join(indexed.hint("merge"), "gram").drop("gram"), gathered, threshold)
-    found = equal_pairs(gathered).union(best_per_key(pairs, ["probe"], "score", ["name"]))
-
-    searched = searching.select(F.col("probe_id").alias("id")).distinct()
-    generic = store(gathered.table.where(~F.col("indexed")).join(searched, "id", "left_anti").select("name"))
-    if generic.row_count:
-        found = found.union(best_matches(generic.table, gathered.table.where("indexed").select("name"), threshold))
-    return found
+    """At most one ``(probe, name, score)`` per probe. Every score is the true one, and equal names always pair up."""
+    search = NameSearch(probes, names)
+    profile = build_profile(search.sample(), search.indexed_count, _sampled_grams)
+    probe_keys = search.keys(search.inexact, partial(_distinctive_keys, profile))
+    candidates = candidate_pairs(probe_keys, search.keys(search.indexed, partial(index_keys, profile)), threshold)
+    return search.equal_pairs().union(best_per_key(search.scored(candidates, threshold), ["probe"], "score", ["name"]))
+
+
+def _sampled_grams(names: Names) -> tuple[np.ndarray, np.ndarray]:
+    """The keys, all placed at the start of their name, so that the letters of the whole names are compared."""
+    lengths = names.lengths[names.owner]
+    grams = mix(names.trigrams << np.uint64(1), np.roll(names.trigrams, -3))
+    share = np.maximum(KEPT_GRAMS / np.maximum(lengths - 4, 1), KEPT_SHARE)
+    sampled = (names.position < lengths - 4) & (grams.astype(np.uint16) < share * 0x10000)
+    short = (names.position < lengths - 2) & (lengths <= SHORT_NAME)
+    owners = np.concatenate([names.owner[sampled], names.owner[short]])
+    return names.starts[owners], np.concatenate([grams[sampled], names.trigrams[short]])
+
+
+def _distinctive_keys(profile: Profile, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, names in steps(batches):
+        places, keys = _sampled_grams(names)
+        sightings = profile.sightings(keys)
+        rarest_first = np.lexsort([sightings, places])
+        _, rank = expand(np.bincount(names.owner[places]))
+        chosen = rarest_first[(rank < FEWEST_PROBING_GRAMS) | (sightings[rarest_first] <= 3)]
+        yield probe_rows(profile, ids, names, places[chosen], keys[chosen], np.zeros_like(chosen))

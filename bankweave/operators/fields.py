@@ -20,6 +20,13 @@ class Formula(NamedTuple):
     text: str
     data_type: str
 
+    @classmethod
+    def from_text(cls, definition: str) -> Formula:
+        """From ``name type = expression``, such as ``regulated bigint = qtd_procedentes + qtd_outras``."""
+        declaration, text = definition.split("=", 1)
+        name, data_type = declaration.split(maxsplit=1)
+        return cls(name, text.strip(), data_type.strip())
+
 
 def select_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the listed columns, in the listed order."""
@@ -43,6 +50,17 @@ def derive(rows: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(expressions))
 
 
+def computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows, but a later filter or join on these columns uses their values.
+
+    The planner would otherwise copy a column's whole expression into each filter, which for a cleaned name triples the
+    cost of a scan. It does not move a filter past the generator that gives its columns.
+    """
+    held = {name: f"_held_{number}" for number, name in enumerate(names)}
+    generated = rows.select("*", F.inline_outer(F.array(F.struct(*map(column, names)))).alias(*held.values()))
+    return generated.select(*(column(held.get(name, name)) for name in rows.columns)).toDF(*rows.columns)
+
+
 def cast_fields(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place. A whole double becomes plain digits as text, so it still works as a join key."""
     present = dict(rows.dtypes)
@@ -99,6 +117,13 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates()
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that equal no row of ``seen``, nulls equal, in one shuffle where ``subtract`` takes three."""
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    grouped = both.groupBy(*map(column, rows.columns)).agg(F.max("_seen").alias("_seen"))
+    return grouped.where(~F.col("_seen")).drop("_seen")
+
+
 def record_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``records``, in total or per value of ``by``, such as per file."""
     return rows.groupBy(*map(column, by)).agg(F.count("*").alias("records"))

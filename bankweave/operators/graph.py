@@ -1,7 +1,8 @@
 """Connected components, shortest chains and greedy matching on tables of edges.
 
-Each runs in distributed passes that shrink the graph, and every pass is written to the shared folder. Once the
-remaining edges are counted and few enough, one task finishes them, which saves the long tail of tiny passes.
+No task is given more edges than a checked limit allows. Chains and matchings never cross from one component to
+another, so the components within that limit are spread over the cluster and each is solved where it lands, however
+long its chains are. Larger ones take distributed passes, each of which is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -11,19 +12,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankweave.operators.fields import union_sources
 from bankweave.operators.joins import join_lookup
 from bankweave.operators.ranking import best_per_key, first_per_key
 from bankweave.shipping import ship_with_tasks
-from bankweave.workspace import materialize, store
+from bankweave.workspace import Stored, materialize, store
 
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK_SETTING = "spark.bankweave.edgesPerTask"
-DEFAULT_EDGES_PER_TASK = 250_000
+DEFAULT_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,43 +64,58 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Gives ``node``, ``hops`` and ``label`` for each node reached. Seeds have 0 hops, and any other node takes the
     smallest label among its neighbours that are one hop nearer. Nodes and labels are text.
     """
-    limit = _edges_per_task(edges.sparkSession)
-    frontier = store(seeds.toDF("node", "label"))
-    remaining, reached = edges.toDF("source", "target"), []
-    while True:
-        hops = len(reached)
-        reached.append(frontier.table.select("node", F.lit(hops).alias("hops"), "label"))
-        onward = join_lookup(remaining.toDF("source", "node"), frontier, ["node"], "left_anti")
-        labelled = join_lookup(onward.select(F.col("source").alias("node"), F.col("node").alias("target")), frontier, ["node"], "left")
-        graph = store(labelled.select(F.col("node").alias("source"), "target", "label"), leads=F.count("label"))
-        if not graph.measures["leads"]:
-            break
-        if graph.row_count <= limit:
-            rest = graph.table.coalesce(1).mapInArrow(_local_search, "node string, hops int, label string")
-            reached.append(rest.withColumn("hops", F.col("hops") + hops))
-            break
-        frontier = store(graph.table.dropna().groupBy(F.col("target").alias("node")).agg(F.min("label").alias("label")))
-        remaining = graph.table.where(F.col("label").isNull()).drop("label")
-    return union_sources(*reached)
+    frontiers = [store(seeds.toDF("node", "label"))]
+    graph = _edges_onward(edges.toDF("source", "target"), frontiers[0])
+    # A seed is settled, so it does not tie its neighbours into one component.
+    small, large = _split_by_size(graph, F.when(F.col("label").isNull(), F.col("source")), F.col("target"))
+    while large and not (leads := large.table.dropna()).isEmpty():
+        frontiers.append(store(leads.groupBy(F.col("target").alias("node")).agg(F.min("label").alias("label"))))
+        large = _edges_onward(large.table.where(F.col("label").isNull()).drop("label"), frontiers[-1])
+    return union_sources(
+        small.mapInArrow(_local_search, "node string, hops int, label string"),
+        *(frontier.table.select("node", F.lit(hops), "label") for hops, frontier in enumerate(frontiers)),
+    )
 
 
 def greedy_matching(pairs: DataFrame) -> DataFrame:
-    """Of distinct pairs ``(left, right, score)`` taken by falling score, then name, keep each whose ends are both free.
+    """Of distinct ``(left, right, score)`` taken by falling score, then name, keep each whose ends are both free.
 
-    A pair that is the first choice of both its ends is kept whatever else happens, so a pass keeps all such pairs at
-    once and drops those that touch them.
+    A pair that is the first choice of both its ends is kept whatever else happens, so a pass over a large component
+    keeps all such pairs at once and drops those that touch them.
     """
-    limit = _edges_per_task(pairs.sparkSession)
     graph, kept = store(pairs.toDF("left", "right", "score")), []
-    while graph.row_count > limit:
-        left_choices = best_per_key(graph.table, ["left"], "score", ["right"])
-        right_choices = best_per_key(graph.table, ["right"], "score", ["left"])
+    while True:
+        small, large = _split_by_size(graph, F.col("left"), F.col("right"))
+        in_order = small.sortWithinPartitions(F.desc("score"), "left", "right")
+        kept.append(in_order.mapInArrow(_local_greedy, in_order.schema))
+        if not large:
+            return union_sources(*kept).toDF(*pairs.columns)
+        left_choices = best_per_key(large.table, ["left"], "score", ["right"])
+        right_choices = best_per_key(large.table, ["right"], "score", ["left"])
         mutual = store(left_choices.join(right_choices, ["left", "right"], "left_semi"))
         kept.append(mutual.table)
-        free = join_lookup(join_lookup(graph.table, mutual, ["left"], "left_anti"), mutual, ["right"], "left_anti")
+        free = join_lookup(join_lookup(large.table, mutual, ["left"], "left_anti"), mutual, ["right"], "left_anti")
         graph = store(free.select("left", "right", "score"))
-    in_order = graph.table.coalesce(1).sortWithinPartitions(F.desc("score"), "left", "right")
-    return union_sources(*kept, in_order.mapInArrow(_local_greedy, in_order.schema)).toDF(*pairs.columns)
+
+
+def _split_by_size(graph: Stored, other_end: Column, end: Column) -> tuple[DataFrame, Stored | None]:
+    """The edges of the components within the limit, partitioned so that none is cut, and any other edges."""
+    limit, columns = _edges_per_task(graph.table.sparkSession), graph.table.columns
+    if graph.row_count <= limit:
+        return graph.table.coalesce(1), None
+    components = connected_components(graph.table.select(F.coalesce(other_end, end), end))
+    placed = materialize(join_lookup(graph.table.withColumn("node", end), components, ["node"]))
+    oversized = store(placed.groupBy("component").count().where(F.col("count") > limit))
+    small, large = (join_lookup(placed, oversized, ["component"], how) for how in ("left_anti", "left_semi"))
+    spread = small.repartition(-(-graph.row_count // limit), "component").select(columns)
+    return spread, store(large.select(columns)) if oversized.row_count else None
+
+
+def _edges_onward(edges: DataFrame, frontier: Stored) -> Stored:
+    """The edges that do not lead into the frontier, with its ``label`` on those that leave it."""
+    onward = join_lookup(edges.withColumn("node", F.col("target")), frontier, ["node"], "left_anti")
+    labelled = join_lookup(onward.withColumn("node", F.col("source")), frontier, ["node"], "left")
+    return store(labelled.select("source", "target", "label"))
 
 
 def _edges_per_task(spark: SparkSession) -> int:

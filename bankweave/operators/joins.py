@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankweave import storage
-from bankweave.functions.columns import ColumnLike, all_of, column
+from bankweave.functions.columns import ColumnLike, column
+from bankweave.operators.fields import computed_once
 from bankweave.operators.ranking import first_per_key
-from bankweave.operators.skew import KEY_HASH, PARTS, hot_keys, key_hash
+from bankweave.operators.skew import hot_keys, key_hash
 from bankweave.workspace import Stored, store
 
 MATCH = "match"
-MOST_BROADCAST_ROWS = 1_000_000
 
-_SALT = "_salt"
+# Spark holds its broadcast threshold against compressed files, whereas lookups are measured uncompressed.
+_USUAL_COMPRESSION = 4
 
 
 def join_on(
@@ -27,45 +28,46 @@ def join_on(
 
     Null keys match nothing unless ``null_safe`` is set. The inputs may be in any order.
     """
-    new_names = dict(zip(right.columns, _unclashed(left.columns, right.columns)))
-    pairs = [(column(a), column(new_names[b])) for a, b in zip(left_keys, right_keys, strict=True)]
-    condition = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in pairs)
-    return left.join(right.toDF(*new_names.values()), condition)
+    names = _unclashed(left.columns, right.columns)
+    keys = [f"_key_{number}" for number, _ in enumerate(zip(left_keys, right_keys, strict=True))]
+
+    def keyed(side: DataFrame, own_keys: Sequence[str]) -> DataFrame:
+        # Two structs are equal even if their fields are null.
+        values = (F.struct(column(key).alias("key")) if null_safe else column(key) for key in own_keys)
+        return side.withColumns(dict(zip(keys, values)))
+
+    return join_lookup(keyed(left, left_keys), keyed(right, right_keys).toDF(*names, *keys), keys).drop(*keys)
 
 
 def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on shared key names. The keys come once and first, and other clashing names get ``_1``."""
     others = [name for name in left.columns if name not in keys]
-    return left.join(right.toDF(*_unclashed(others, right.columns)), list(keys))
+    return join_lookup(left, right.toDF(*_unclashed(others, right.columns)), keys)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a large table, in which one key may hold a great share of the rows, to a smaller one.
+    """Join a large table to a smaller one, where one key may hold a great share of the rows.
 
     The lookup is computed first and measured. If it is small it is broadcast and ``rows`` are not shuffled at all.
-    Otherwise the rows of each hot key are spread over salts, and only that key's lookup rows are copied to each.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Otherwise the rows of each hot key are spread over salts, and only that key's lookup rows are copied to each. An
+    ``inner`` join does the same for the lookup's hot keys; the others are ``left``, ``left_semi`` and ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if _fits_broadcast(stored):
-        return rows.join(F.broadcast(stored.table), list(keys), how)
+    left, right, salts = computed_once(rows, keys), stored.table, []
+    if stored.byte_count <= _broadcast_limit(rows.sparkSession):
+        return left.join(F.broadcast(right), list(keys), how)
 
     # Hot keys are recognized by hash, which depends on the type.
-    if any(rows.schema[key].dataType != stored.table.schema[key].dataType for key in keys):
-        return rows.join(stored.table, list(keys), how)
-    hot = F.broadcast(hot_keys(rows, keys))
-    parts = F.coalesce(PARTS, F.lit(1))
-
-    def salted(table: DataFrame, salt) -> DataFrame:
-        marked = table.withColumn(KEY_HASH, key_hash(keys)).join(hot, KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(KEY_HASH, PARTS)
-
-    # The salt depends only on the row, so a retried task sends each row where the first attempt did.
-    spread = salted(rows, F.pmod(key_hash([name for name, kind in rows.dtypes if "map<" not in kind]), parts))
-    copied = salted(stored.table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    if all(left.schema[key].dataType.simpleString() == right.schema[key].dataType.simpleString() for key in keys):
+        if hot := hot_keys(rows, keys):
+            salts.append("_row_salt")
+            left, right = _salted(left, right, _parts(keys, hot), salts[-1])
+        if how == "inner" and (hot := hot_keys(stored.table, keys)):
+            salts.append("_lookup_salt")
+            right, left = _salted(right, left, _parts(keys, hot), salts[-1])
+    return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
 def lookup_first(
@@ -96,10 +98,21 @@ def enrich_merge(matched: DataFrame) -> DataFrame:
     return matched.withColumns({name: F.col(MATCH)[name] for name in names}).drop(MATCH)
 
 
-def _fits_broadcast(stored: Stored) -> bool:
-    spark = stored.table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored.row_count <= MOST_BROADCAST_ROWS and storage.size_in_bytes(spark, stored.path) <= threshold
+def _parts(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash(keys).isin(list(hot)), by_hash[key_hash(keys)]).otherwise(1)
+
+
+def _salted(spread: DataFrame, copied: DataFrame, parts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Salting by input partition also spreads identical rows, and a retried task salts as its first attempt did."""
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    return spread.withColumn(salt, F.spark_partition_id() % parts), copied.withColumn(salt, every_salt)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """In uncompressed bytes; negative if the session has broadcasts turned off."""
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    return _USUAL_COMPRESSION * int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _unclashed(taken: Sequence[str], names: Sequence[str]) -> list[str]:

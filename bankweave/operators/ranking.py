@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankweave.functions.columns import ColumnLike, column
+from bankweave.operators.skew import key_hash
 
 _RANK = "_rank"
 
 
+def window_of(keys: Sequence[str], order: Sequence[ColumnLike]) -> WindowSpec:
+    """The hash goes first because a sort is quick only if the first eight bytes differ, and names start alike."""
+    return Window.partitionBy(key_hash(keys), *map(column, keys)).orderBy(*map(column, order))
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank``.
 
     Spark plans the filter on the row number as a ``WindowGroupLimit`` on both sides of the shuffle.
     """
-    window = Window.partitionBy(*map(column, keys)).orderBy(*map(column, order))
-    return rows.withColumn(rank, F.row_number().over(window)).where(column(rank) <= count)
+    return rows.withColumn(rank, F.row_number().over(window_of(keys, order))).where(column(rank) <= count)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:

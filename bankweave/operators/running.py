@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankweave.functions.columns import column
-from bankweave.operators.skew import KEY_HASH, PARTS, hot_keys, key_hash, most_parts
+from bankweave.operators.ranking import window_of
+from bankweave.operators.skew import hot_keys, key_hash, most_parts
 from bankweave.workspace import materialize
 
 _SLICE = "_slice"
@@ -45,12 +46,12 @@ def with_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fol
 
     ``rows`` is read more than once, so materialize it first if it is costly.
     """
-    hot = hot_keys(rows, keys).collect()
+    hot = hot_keys(rows, keys)
     if not hot:
         return _fold_earlier(rows, keys, order, folds)
 
-    is_hot = key_hash(keys).isin([key[KEY_HASH] for key in hot])
-    slice_count = min(sum(key[PARTS] for key in hot), most_parts(rows.sparkSession))
+    is_hot = key_hash(keys).isin(list(hot))
+    slice_count = min(sum(hot.values()), most_parts(rows.sparkSession))
     ranged = rows.where(is_hot).repartitionByRange(slice_count, *map(column, [*keys, *order]))
     # The range bounds come from a sample, so the slices are written down before two steps rely on them.
     slice_id = F.struct(F.struct(*map(column, keys)).alias("key"), F.spark_partition_id().alias("number"))
@@ -88,5 +89,5 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _fold_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    window = _earlier(Window.partitionBy(*map(column, keys)).orderBy(*map(column, order)))
+    window = _earlier(window_of(keys, order))
     return rows.withColumns({name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()})

@@ -1,17 +1,19 @@
 """Join keys that two similar names are certain to share.
 
-Names that reach a threshold are at most ``k`` insertions and deletions apart. Mark ``k + 1`` disjoint pieces of the
-probing name and number them from 0. Then some piece ``i`` survives whole, with exactly ``i`` edits before it, so the
-other name holds it at most ``i`` places away (Li et al., "Pass-Join", PVLDB 2011). The indexed side therefore emits
-all its short substrings by position, and the probing side only its marked pieces.
-
-Any choice of pieces finds every pair. A frequency profile steers the choice away from words that most names share,
-and spreads the keys that stay common over several tasks; it affects speed only.
+Names that reach a threshold are at most ``k`` insertions and deletions apart. Cut the probing name into ``k + 1``
+stretches, each with a marked pair of letters, and number them from 0. Then some stretch ``i`` is untouched and has
+exactly ``i`` edits before it (Li et al., "Pass-Join", PVLDB 2011), and after the last such stretch the next has at most
+one edit. So the other name holds that pair at most ``i`` places away, followed by the next letter or, if that letter
+opens the next stretch and was deleted, by the one after it.
+
+The indexed side therefore emits all its trigrams with their rough position, and the probing side those few. Any
+marking finds every pair. A frequency profile steers it away from words that most names share, and spreads the keys
+that stay common over several tasks; it affects speed only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,217 +23,183 @@ from bankweave.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# ``before`` and ``after`` summarize the letters on either side of the piece; see ``_letter_counts``.
-INDEX_SCHEMA = "key long, id long, length int, before long, after long"
-PROBE_SCHEMA = INDEX_SCHEMA + ", edits_before int"
+# ``before`` and ``after`` summarize the letters on either side of the key; see ``_letter_counts``.
+KEY_SCHEMA = "key long, id long, length int, before long, after long, edits_before int"
 
-LONGEST_PIECE = 3
-NAMES_PER_KEY = 2_000
+NAMES_PER_KEY = 4_000
 
+# Every name is padded with these, so a name that is too short for its stretches puts the rest at its end.
+_END = "\0\0\0"
 _SLOT_BITS = 18
-_EXACT_POSITIONS = 64
-_LONGEST_STRETCH = 128
-_NAMES_PER_STEP = 512
+_LETTER_CLASSES = 256
+_NAMES_PER_STEP = 1_024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Profile(NamedTuple):
-    """Fixed-size hashed counts of the pieces of sampled names, and how many names each sampled one stands for."""
-
-    anywhere: np.ndarray
-    in_place: np.ndarray
-    weight: float
+class Names:
+    """Padded names laid end to end as code points, with the trigram that starts at each place."""
 
-
-class _Names:
-    """Names laid end to end as code points, with a hash of the piece of each size that starts at each place."""
-
-    def __init__(self, names: list[str]):
+    def __init__(self, names: Sequence[str]):
         self.lengths = np.fromiter(map(len, names), np.int64, len(names))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.codes = np.frombuffer("".join(names).encode("utf-32-le"), "<u4").astype(np.uint64)
-        self.owner, self.position = _expand(self.lengths)
-        pieces = [np.zeros_like(self.codes)]
-        for offset in range(LONGEST_PIECE):
-            pieces.append(_mix(pieces[-1], np.roll(self.codes, -offset)))
-        self.pieces = np.stack(pieces[1:])
-        self.fits = self.position + np.arange(LONGEST_PIECE)[:, None] < self.lengths[self.owner]
-
-    def rows(self, ids: np.ndarray, keys: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> dict:
-        """Key rows for the pieces at ``places``. Both summaries take in the piece, which cancels out in a match."""
-        owner = self.owner[places]
-        before = _letter_counts(self.codes, self.lengths)
-        after = _letter_counts(self.codes[::-1], self.lengths[::-1])[::-1]
-        return {
-            "key": keys.view(np.int64),
-            "id": ids[owner],
-            "length": self.lengths[owner].astype(np.int32),
-            "before": before[places + sizes - 1].view(np.int64),
-            "after": after[places].view(np.int64),
-        }
-
-
-def build_profile(sample: list[str], name_count: int) -> Profile:
-    """Profile of the indexed side, from a sample of its ``name_count`` names."""
-    names = _Names(sample)
-
-    def count(hashes: np.ndarray) -> np.ndarray:
-        return np.bincount(_slot(hashes[names.fits]), minlength=1 << _SLOT_BITS).clip(max=0xFFFF).astype(np.uint16)
-
-    placed = _mix(names.pieces, _zone(names.position))
-    return Profile(count(names.pieces), count(placed), name_count / max(len(sample), 1))
-
-
-def index_keys(batches: Iterable[pa.RecordBatch], profile: Profile, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Key rows of the indexed side, from batches of ``(id, name)``."""
-    for ids, names in _steps(batches):
-        wanted = names.fits.copy()
-        wanted[0] &= _may_meet_single_letters(names.lengths, threshold)[names.owner]
-        size_index, places = np.nonzero(wanted)
-        keys = _mix(names.pieces[wanted], _zone(names.position)[places])
-        salts = ids[names.owner[places]] % _salt_count(keys, profile)
-        yield pa.RecordBatch.from_pydict(names.rows(ids, _mix(keys, salts), places, size_index + 1))
-
-
-def probe_keys(
-    batches: Iterable[pa.RecordBatch], profile: Profile, threshold: float, longer_partners: bool
-) -> Iterator[pa.RecordBatch]:
-    """Key rows of the probing side: each marked piece, at each position it can move to, under each salt."""
-    for ids, names in _steps(batches):
-        most_edits = _most_edits(names.lengths, threshold, longer_partners)
-        places, sizes = _rarest_pieces(names, most_edits + 1, profile)
-        _, edits = _expand(most_edits + 1)
-
-        position = names.position[places]
-        lowest, highest = _zone(position - edits), _zone(position + edits)
-        piece, step = _expand(highest - lowest + 1)
-        zones = lowest[piece] + step
-        # Each edit moves a piece by one place, so where positions are exact only every second one can be reached.
-        reachable = (step % 2 == 0) | (zones >= _EXACT_POSITIONS)
-        piece, zones = piece[reachable], zones[reachable]
-
-        keys = _mix(names.pieces[sizes - 1, places][piece], zones)
-        copy, salts = _expand(_salt_count(keys, profile))
-        piece = piece[copy]
-        rows = names.rows(ids, _mix(keys[copy], salts), places[piece], sizes[piece])
-        yield pa.RecordBatch.from_pydict({**rows, "edits_before": edits[piece].astype(np.int32)})
-
-
-def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, _Names]]:
-    """Small groups of names of like length, so that little of each array is padding."""
-    for batch in batches:
-        ids, names = batch["id"].to_numpy(), batch["name"].to_numpy(zero_copy_only=False)
-        by_length = np.argsort(list(map(len, names)))
-        for start in range(0, len(names), _NAMES_PER_STEP):
-            chosen = by_length[start : start + _NAMES_PER_STEP]
-            yield ids[chosen], _Names(names[chosen].tolist())
-
+        self.owner, self.position = expand(self.lengths + len(_END))
+        self.starts = np.flatnonzero(self.position == 0)
+        self.codes = np.frombuffer(_END.join([*names, ""]).encode("utf-32-le"), "<u4").astype(np.uint64)
+        self.pairs = mix(self.codes << np.uint64(21), np.roll(self.codes, -1))
+        self.trigrams = mix(self.pairs, np.roll(self.codes, -2))
+        self.zone = _zone(self.position)
 
-def _most_edits(lengths: np.ndarray, threshold: float, longer_partners: bool) -> np.ndarray:
-    """The largest distance at which some partner still reaches the threshold."""
-    per_letter = 2 * (100 - threshold) / (threshold if longer_partners else 100)
-    return np.floor(lengths * per_letter + 1e-9).astype(np.int64)
+    def placed_trigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places from the first letter to the end of each name, and their keys."""
+        places = np.flatnonzero(self.position <= self.lengths[self.owner])
+        return places, _key(self.trigrams[places], self.zone[places], self.position[places])
 
 
-def _needs_single_letters(lengths: np.ndarray, piece_counts: np.ndarray) -> np.ndarray:
-    return lengths < 2 * piece_counts
+class Profile(NamedTuple):
+    """What a sample says about the indexed side, in a fixed size. A sampled name stands for ``weight`` names."""
 
+    keys_of: Callable[[Names], tuple[np.ndarray, np.ndarray]]
+    keys: np.ndarray
+    trigrams: np.ndarray
+    weight: float
+    first_bit: np.ndarray
+    bit_count: np.ndarray
 
-def _may_meet_single_letters(lengths: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether a name of each length has possible partners too short to be marked in pieces of two letters."""
-    ratio = threshold / (200 - threshold)
-    partners = np.arange(int(lengths.max() / ratio) + 2)
-    crowded = partners[_needs_single_letters(partners, _most_edits(partners, threshold, True) + 1)]
-    return np.floor(lengths * ratio) <= crowded.max()
+    def sightings(self, keys: np.ndarray) -> np.ndarray:
+        return self.keys[_slot(keys)].astype(np.int64)
 
+    def salt_counts(self, keys: np.ndarray) -> np.ndarray:
+        """Over how many salts each key is spread. Counts near the table's noise level say nothing and are ignored."""
+        sampled = self.sightings(keys)
+        return 1 + (sampled * (sampled > 16) * (self.weight / NAMES_PER_KEY)).astype(np.int64)
 
-def _rarest_pieces(names: _Names, piece_counts: np.ndarray, profile: Profile) -> tuple[np.ndarray, np.ndarray]:
-    """Places and sizes, in reading order, of the disjoint pieces that are expected to meet the fewest names.
 
-    A long name is solved as several stretches, each with its share of the pieces, which keeps the work linear.
-    """
-    stretch_counts = np.minimum(-(-names.lengths // _LONGEST_STRETCH), piece_counts)
-    owner, number = _expand(stretch_counts)
-    piece_bounds = piece_counts[owner] * np.stack([number, number + 1]) // stretch_counts[owner]
-    bounds = names.starts[owner] + names.lengths[owner] * piece_bounds // piece_counts[owner]
-
-    # A piece meets the names that hold it in place and, the further it can move, those that hold it elsewhere.
-    reach = (1 + names.position * (piece_counts / names.lengths)[names.owner]) / names.lengths[names.owner]
-    cost = (profile.anywhere[_slot(names.pieces)] + 1.0) * reach
-    cost += profile.in_place[_slot(_mix(names.pieces, _zone(names.position)))]
-    cost[0, ~_needs_single_letters(names.lengths, piece_counts)[names.owner]] = np.inf
-
-    places, sizes = _cheapest_disjoint(cost.astype(np.float32), *bounds, piece_bounds[1] - piece_bounds[0])
-    order = np.argsort(places)
-    return places[order], sizes[order]
-
-
-def _cheapest_disjoint(cost, starts, ends, counts) -> tuple[np.ndarray, np.ndarray]:
-    """For all stretches at once, the ``counts`` disjoint pieces with the least summed ``cost[size - 1, place]``."""
-    width = (ends - starts).max()
-    cost = cost[:, np.minimum(np.arange(width)[:, None] + starts, cost.shape[1] - 1)]
-    # least[end]: the least cost of the pieces so far within the first ``end`` letters.
-    least = np.zeros((width + 1, len(starts)), np.float32)
-    choices = []
-    for _ in range(counts.max()):
-        ending = np.full_like(least, np.inf)
-        last_size = np.zeros(least.shape, np.int8)
-        for size in range(1, min(LONGEST_PIECE, width) + 1):
-            total = least[:-size] + cost[size - 1, : width + 1 - size]
-            last_size[size:][total <= ending[size:]] = size
-            np.minimum(ending[size:], total, out=ending[size:])
-        least = np.minimum.accumulate(ending)
-        last_end = np.maximum.accumulate((ending == least) * np.arange(width + 1, dtype=np.int32)[:, None])
-        choices.append((last_end, last_size))
-
-    room, places, sizes = ends - starts, [], []
-    for number, (last_end, last_size) in reversed(list(enumerate(choices))):
-        active = np.flatnonzero(counts > number)
-        end = last_end[room[active], active]
-        sizes.append(last_size[end, active].astype(np.int64))
-        room[active] = end - sizes[-1]
-        places.append(starts[active] + room[active])
-    return np.concatenate(places), np.concatenate(sizes)
-
-
-def _letter_counts(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each prefix of each name, 32 two-bit Gray counters of its letters.
-
-    One letter more or less flips exactly one bit, so the differing bits of two summaries never outnumber the
-    insertions and deletions between the two texts.
+def build_profile(sample: Sequence[str], name_count: int, keys_of: Callable = Names.placed_trigrams) -> Profile:
+    """Profile of the indexed side, from a sample of its ``name_count`` names."""
+    names = Names(sample or ["?"])
+    counts = [
+        np.bincount(_slot(hashes), minlength=1 << _SLOT_BITS).clip(max=0xFFFF).astype(np.uint16)
+        for hashes in (keys_of(names)[1], names.trigrams)
+    ]
+    # The 64 bits go to the letters in proportion to the spread of their counts. The rarest share other counters.
+    spread = np.sqrt(np.bincount(names.codes[names.codes > 0].astype(np.uint8), minlength=_LETTER_CLASSES))
+    claims = np.argsort(-spread[:, None] / (np.arange(64) + 0.5), axis=None)[:64] // 64
+    letters, first_bit, bit_count = np.unique(np.sort(claims), return_index=True, return_counts=True)
+    counter = np.arange(_LETTER_CLASSES) % len(letters)
+    counter[letters] = np.arange(len(letters))
+    return Profile(keys_of, *counts, name_count / len(names.lengths), first_bit[counter], bit_count[counter])
+
+
+def index_keys(profile: Profile, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key rows of the indexed side, from batches of ``(id, name)``. Each goes under one of its key's salts."""
+    for ids, names in steps(batches):
+        places, keys = profile.keys_of(names)
+        salts = ids[names.owner[places]] % profile.salt_counts(keys)
+        yield _key_rows(profile, ids, names, places, mix(keys, salts), np.zeros_like(places))
+
+
+def probe_keys(profile: Profile, edits_per_letter: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Key rows of the probing side: each marked trigram, in each zone that it can move to."""
+    for ids, names in steps(batches):
+        stretch_counts = 1 + (names.lengths * edits_per_letter + 1e-9).astype(np.int64)
+        marked, (_, edits) = _rarest_pairs(names, stretch_counts, profile), expand(stretch_counts)
+
+        touching = np.flatnonzero(np.diff(marked) == 2)
+        bridges = mix(names.pairs[marked[touching]], names.codes[marked[touching] + 3])
+        trigrams = np.concatenate([names.trigrams[marked], bridges])
+        places, edits = (np.concatenate([values, values[touching]]) for values in (marked, edits))
+
+        furthest = names.position[places] + edits
+        first_zone = _zone(np.maximum(furthest - 2 * edits, 0))
+        mark, step = expand(_zone(furthest) - first_zone + 1)
+        keys = _key(trigrams[mark], first_zone[mark] + step, furthest[mark])
+        yield probe_rows(profile, ids, names, places[mark], keys, edits[mark])
+
+
+def probe_rows(profile: Profile, ids, names: Names, places, keys, edits_before) -> pa.RecordBatch:
+    """A probing key goes under every one of its salts."""
+    copy, salts = expand(profile.salt_counts(keys))
+    return _key_rows(profile, ids, names, places[copy], mix(keys[copy], salts), edits_before[copy])
+
+
+def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Names]]:
+    """Ids and names in groups whose arrays fit the processor's cache."""
+    for batch in batches:
+        for start in range(0, len(batch), _NAMES_PER_STEP):
+            step = batch.slice(start, _NAMES_PER_STEP)
+            yield step["id"].to_numpy(), Names(step["name"].to_numpy(zero_copy_only=False))
+
+
+def _key_rows(profile: Profile, ids, names: Names, places, keys, edits_before) -> pa.RecordBatch:
+    before, after = _letter_counts(names, profile)
+    owner = names.owner[places]
+    columns = {
+        "key": keys.view(np.int64),
+        "id": ids[owner],
+        "length": names.lengths[owner].astype(np.int32),
+        "before": before[places].view(np.int64),
+        "after": after[places].view(np.int64),
+        "edits_before": edits_before.astype(np.int32),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _rarest_pairs(names: Names, counts: np.ndarray, profile: Profile) -> np.ndarray:
+    """In reading order, the places of the pairs that meet the fewest names: all at even or all at odd positions."""
+    in_zone = sum(profile.sightings(_key(names.trigrams, names.zone, parity)) for parity in (0, 1))
+    cost = 10 * in_zone + profile.trigrams[_slot(names.trigrams)]
+    owner, number = expand(counts)
+
+    def cheapest(parity: int) -> np.ndarray:
+        lengths = names.lengths[names.owner]
+        at_end = names.position == lengths
+        options = np.flatnonzero((names.position % 2 == parity) & (names.position < lengths) | at_end)
+        ranked = options[np.argsort((2 * names.owner[options] + at_end[options] << 32) + cost[options])]
+        available = np.bincount(names.owner[options])
+        return ranked[(np.cumsum(available) - available)[owner] + np.minimum(number, available[owner] - 1)]
+
+    even, odd = cheapest(0), cheapest(1)
+    return np.sort(np.where((np.bincount(owner, cost[even] - cost[odd]) <= 0)[owner], even, odd))
+
+
+def _letter_counts(names: Names, profile: Profile) -> tuple[np.ndarray, np.ndarray]:
+    """For the text before and the text from each place, 64 bits that count its letters.
+
+    Each occurrence of a letter flips the next of that letter's bits in turn. The differing bits of two summaries
+    therefore never outnumber the insertions and deletions between the two texts.
     """
-    starts = np.cumsum(lengths) - lengths
+    letters = names.codes.astype(np.uint8)
+    by_counter = np.argsort(profile.first_bit.astype(np.uint8)[letters], kind="stable")
+    first_bit, bit_count = profile.first_bit[letters[by_counter]], profile.bit_count[letters[by_counter]]
+    run_sizes = np.diff(np.flatnonzero(np.diff(names.owner[by_counter] * 64 + first_bit, prepend=-1, append=-1)))
+    run, occurrence = expand(run_sizes)
 
-    def running_parity(bits: np.ndarray) -> np.ndarray:
-        parity = np.bitwise_xor.accumulate(bits)
-        return parity ^ np.repeat((parity ^ bits)[starts], lengths)
+    def running_flips(occurrences: np.ndarray) -> np.ndarray:
+        flips = np.zeros(len(letters) + 1, np.uint64)
+        flips[by_counter + 1] = np.uint64(1) << (first_bit + occurrences % bit_count).astype(np.uint64)
+        return np.bitwise_xor.accumulate(flips)
 
-    letter = np.uint64(1) << (codes % np.uint64(32))
-    ones = running_parity(letter)
-    twos = running_parity(letter & ~ones)
-    return twos << np.uint64(32) | twos ^ ones
+    forwards, backwards = running_flips(occurrence), running_flips(run_sizes[run] - 1 - occurrence)
+    starts, ends = names.starts[names.owner], (names.starts + names.lengths + len(_END))[names.owner]
+    return forwards[:-1] ^ forwards[starts], backwards[ends] ^ backwards[:-1]
 
 
-def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``[2, 3]`` gives the owners ``[0, 0, 1, 1, 1]`` and the numbers within each owner ``[0, 1, 0, 1, 2]``."""
     owner = np.repeat(np.arange(len(counts)), counts)
     return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
 def _zone(positions: np.ndarray) -> np.ndarray:
-    """Exact positions near the start of a name, then ever wider zones, so long names need few keys per piece."""
-    far = _EXACT_POSITIONS + 16 * np.log(np.maximum(positions, _EXACT_POSITIONS) / _EXACT_POSITIONS)
-    return np.minimum(positions, far.astype(np.int64))
+    """Zones widen along the name, as does the distance that a trigram can move."""
+    return (8 * np.log1p(positions / 48)).astype(np.int64)
 
 
-def _salt_count(keys: np.ndarray, profile: Profile) -> np.ndarray:
-    """Over how many salts a key is spread. Counts near the table's noise level say nothing and are ignored."""
-    sampled = profile.in_place[_slot(keys)]
-    expected = np.where(sampled > 16 + 4 * profile.in_place.mean(), sampled * profile.weight, 0)
-    return 1 + (expected // NAMES_PER_KEY).astype(np.int64)
+def _key(trigrams: np.ndarray, zones: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
+    """Each edit moves a trigram by one place, so the number of edits before it tells whether its position is odd."""
+    return mix(trigrams, 2 * zones + (positions & 1))
 
 
-def _mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     mixed = (hashes + values.astype(np.uint64) + np.uint64(1)) * _MULTIPLIER
     return mixed ^ mixed >> np.uint64(29)
 

@@ -6,26 +6,116 @@ bounds in its condition, leaves few candidates, and only these are scored. No pa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankweave.functions.columns import column
 from bankweave.functions.similarity import score_batch
 from bankweave.operators import signatures
+from bankweave.operators.fields import computed_once
 from bankweave.operators.ranking import best_per_key
-from bankweave.workspace import Stored, store, task_count
+from bankweave.workspace import materialize, store, task_count
 
 PAIR_SCHEMA = "probe string, name string, score double"
-# Further down, a name may differ from its partner by more edits than it has letters to mark.
-LOWEST_THRESHOLD = 70
 
-_PROFILE_NAMES = 2_000
-_LONGEST_PROFILE_NAME = 256
+# Below this score, names that share long legal forms can no longer be told apart by their keys, and a search costs
+# far more. With many names it therefore pays to settle first those that reach it.
+CHEAP_THRESHOLD = 90
+TWO_STEP_NAMES_SETTING = "spark.bankweave.twoStepSearchNames"
+DEFAULT_TWO_STEP_NAMES = 25_000
+
+_SAMPLED_NAMES = 2_000
+_LONGEST_SAMPLED_NAME = 1_000
+
+
+class NameSearch:
+    """The distinct names of two one-column tables, stored once for any number of searches.
+
+    ``names`` has each ``name``, its hash ``id``, and whether it is ``probing`` and ``indexed``. Null and empty names
+    are left out. Two names with the same hash would only add candidates, which are then scored as text.
+    """
+
+    def __init__(self, probes: DataFrame, names: DataFrame):
+        sides = [side.toDF("name").withColumn("indexed", F.lit(bool(n))) for n, side in enumerate([probes, names])]
+        distinct = (
+            computed_once(sides[0].union(sides[1]), ["name"])
+            .where("name <> ''")
+            .groupBy("name")
+            .agg(F.max(~F.col("indexed")).alias("probing"), F.max("indexed").alias("indexed"))
+        )
+        stored = store(distinct.withColumn("id", F.xxhash64("name")), indexed=F.count_if("indexed"))
+        self.names, self.name_count, self.indexed_count = stored.table, stored.row_count, stored.measures["indexed"]
+        self.indexed, self.inexact = self.names.where("indexed"), self.names.where("NOT indexed")
+        # A name costs far more than its bytes suggest, so tasks are sized by count.
+        self._tasks = task_count(self.names.sparkSession, self.name_count, fewest_rows=2_500, most_rows=200_000)
+
+    def equal_pairs(self) -> DataFrame:
+        return self.indexed.where("probing").selectExpr("name AS probe", "name", "100D AS score")
+
+    def similar_pairs(self, probes: DataFrame, threshold: float, within: bool = False) -> DataFrame:
+        """All pairs of these rows of ``names`` and an indexed name. Within one set, the longer of two searches."""
+        if not 0 < threshold <= 100:
+            raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
+        profile = signatures.build_profile(self.sample(), self.indexed_count)
+        # A longer partner may be further away.
+        edits_per_letter = 2 * (100 - threshold) / (100 if within else threshold)
+        probe_keys = self.keys(probes, partial(signatures.probe_keys, profile, edits_per_letter))
+        index_keys = self.keys(self.indexed, partial(signatures.index_keys, profile))
+        condition = "(p.length > i.length OR p.length = i.length AND p.id > i.id)" if within else "true"
+        return self.scored(candidate_pairs(probe_keys, index_keys, threshold, condition), threshold)
+
+    def nearest_pairs(self, threshold: float) -> DataFrame:
+        """The pairs of the inexact probes, except that one with a cheap match may lack those below that level."""
+        many = int(self.names.sparkSession.conf.get(TWO_STEP_NAMES_SETTING, str(DEFAULT_TWO_STEP_NAMES)))
+        if threshold >= CHEAP_THRESHOLD or self.name_count < many:
+            return self.similar_pairs(self.inexact, threshold)
+        cheap = materialize(self.similar_pairs(self.inexact, CHEAP_THRESHOLD))
+        unsettled = self.inexact.join(cheap.select(F.col("probe").alias("name")), "name", "left_anti")
+        return cheap.union(self.similar_pairs(unsettled, threshold))
+
+    def sample(self) -> list[str]:
+        """Indexed names of bounded number and length, chosen by hash, so that the same input gives the same ones."""
+        every = 1 + self.indexed_count // _SAMPLED_NAMES
+        chosen = self.indexed.where(f"id % {every} = 0 AND length(name) <= {_LONGEST_SAMPLED_NAME}")
+        return [name for (name,) in chosen.select("name").collect()]
+
+    def keys(self, names: DataFrame, generate: Callable) -> DataFrame:
+        return names.select("id", "name").repartition(self._tasks, "id").mapInArrow(generate, signatures.KEY_SCHEMA)
+
+    def scored(self, candidates: DataFrame, threshold: float) -> DataFrame:
+        """Score each distinct ``(probe_id, name_id)`` and keep those that reach the threshold."""
+
+        def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = score_batch(batch["probe"], batch["name"])
+                yield batch.append_column("score", scores).filter(pc.greater_equal(scores, threshold))
+
+        texts = self.names.select("id", "name")
+        return (
+            candidates.repartition(self._tasks, "probe_id", "name_id")
+            .distinct()
+            .join(texts.toDF("probe_id", "probe"), "probe_id")
+            .join(texts.toDF("name_id", "name"), "name_id")
+            .select("probe", "name")
+            .mapInArrow(passing, PAIR_SCHEMA)
+        )
+
+
+def candidate_pairs(probe_keys: DataFrame, index_keys: DataFrame, threshold: float, condition: str = "true") -> DataFrame:
+    """``(probe_id, name_id)`` for the key rows ``p`` and ``i`` whose letters allow the threshold to be reached."""
+    allowed_edits = f"(p.length + i.length) * {(100 - threshold) / 100}D + 1e-6D"
+    possible = f"""p.key = i.key
+        AND bit_count(p.before ^ i.before) <= p.edits_before
+        AND bit_count(p.after ^ i.after) + p.edits_before <= {allowed_edits}
+        AND abs(p.length - i.length) <= {allowed_edits}
+        AND {condition}"""
+    # The planner takes the keys for as small as the names they come from, and must not broadcast them.
+    joined = probe_keys.alias("p").join(index_keys.alias("i").hint("merge"), F.expr(possible))
+    return joined.selectExpr("p.id AS probe_id", "i.id AS name_id")
 
 
 def similar_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
@@ -33,113 +123,24 @@ def similar_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> Data
 
     Each input has one text column. Repeats do not matter, and null and empty names match nothing.
     """
-    return _search(gather_names(probes, names), F.col("probing"), threshold)
+    search = NameSearch(probes, names)
+    return search.similar_pairs(search.names.where("probing"), threshold)
 
 
 def closest_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """As ``similar_pairs``, but a probe that equals a name gets only that name and is not searched for."""
-    gathered = gather_names(probes, names)
-    return equal_pairs(gathered).union(_search(gathered, ~F.col("indexed"), threshold))
+    """As ``similar_pairs``, but a probe that reaches ``CHEAP_THRESHOLD`` is only certain to keep its best pairs."""
+    search = NameSearch(probes, names)
+    return search.equal_pairs().union(search.nearest_pairs(threshold))
 
 
 def best_matches(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """For each probe the name with the highest score, if that reaches the threshold. Ties go to the smallest name."""
-    gathered = gather_names(probes, names)
-    inexact = _search(gathered, ~F.col("indexed"), threshold)
-    return equal_pairs(gathered).union(best_per_key(inexact, ["probe"], "score", ["name"]))
+    search = NameSearch(probes, names)
+    return search.equal_pairs().union(best_per_key(search.nearest_pairs(threshold), ["probe"], "score", ["name"]))
 
 
 def similar_within(names: DataFrame, threshold: float) -> DataFrame:
     """Every pair of different names that reaches the threshold, once: ``name_a < name_b`` and ``score``."""
-    pairs = _search(gather_names(names.limit(0), names), F.lit(True), threshold, within=True)
-    return pairs.select(F.least("probe", "name").alias("name_a"), F.greatest("probe", "name").alias("name_b"), "score")
-
-
-def gather_names(probes: DataFrame, names: DataFrame) -> Stored:
-    """The distinct names of both sides: ``name``, its hash ``id``, and whether it is ``probing`` and ``indexed``.
-
-    Two names with the same hash would only add candidates, which are then scored as text.
-    """
-
-    def side(table: DataFrame, indexed: bool) -> DataFrame:
-        (name,) = table.columns
-        return table.select(column(name).alias("name"), F.lit(indexed).alias("indexed"))
-
-    distinct = (
-        side(probes, False)
-        .union(side(names, True))
-        .where(F.col("name") != "")
-        .groupBy("name")
-        .agg(F.max(~F.col("indexed")).alias("probing"), F.max("indexed").alias("indexed"))
-    )
-    return store(distinct.withColumn("id", F.xxhash64("name")), indexed_count=F.count_if("indexed"))
-
-
-def equal_pairs(gathered: Stored) -> DataFrame:
-    both_sides = gathered.table.where(F.col("probing") & F.col("indexed"))
-    return both_sides.select(F.col("name").alias("probe"), "name", F.lit(100.0).alias("score"))
-
-
-def score_candidates(candidates: DataFrame, gathered: Stored, threshold: float) -> DataFrame:
-    """Score each distinct ``(probe_id, name_id)`` and keep those that reach the threshold."""
-
-    def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = score_batch(batch["probe"], batch["name"])
-            yield batch.append_column("score", scores).filter(pc.greater_equal(scores, threshold))
-
-    texts = gathered.table.select("id", "name")
-    return (
-        candidates.repartition(name_tasks(gathered), "probe_id", "name_id")
-        .distinct()
-        .join(texts.toDF("probe_id", "probe"), "probe_id")
-        .join(texts.toDF("name_id", "name"), "name_id")
-        .select("probe", "name")
-        .mapInArrow(passing, PAIR_SCHEMA)
-    )
-
-
-def name_tasks(gathered: Stored) -> int:
-    """A name costs far more than its bytes suggest, so tasks are sized by count."""
-    return task_count(gathered.table.sparkSession, gathered.row_count, fewest_rows=2_500, most_rows=100_000)
-
-
-def _search(gathered: Stored, searching: Column, threshold: float, within: bool = False) -> DataFrame:
-    """Pairs of a name that is ``searching`` and an indexed one. Within one set, only the longer of two searches."""
-    if not LOWEST_THRESHOLD <= threshold <= 100:
-        raise ValueError(f"the threshold must lie between {LOWEST_THRESHOLD} and 100, not {threshold}")
-    settings = {"profile": _profile(gathered), "threshold": threshold}
-
-    def keys(side: Column, generate, schema: str) -> DataFrame:
-        names = gathered.table.where(side).select("id", "name").repartition(name_tasks(gathered), "id")
-        return names.mapInArrow(partial(generate, **settings), schema)
-
-    probe = keys(searching, partial(signatures.probe_keys, longer_partners=not within), signatures.PROBE_SCHEMA)
-    index = keys(F.col("indexed"), signatures.index_keys, signatures.INDEX_SCHEMA)
-
-    allowed_edits = (probe["length"] + index["length"]) * ((100 - threshold) / 100) + 1e-6
-    condition = (
-        (probe["key"] == index["key"])
-        & (F.bit_count(probe["before"].bitwiseXOR(index["before"])) <= probe["edits_before"])
-        & (F.bit_count(probe["after"].bitwiseXOR(index["after"])) + probe["edits_before"] <= allowed_edits)
-        & (F.abs(probe["length"] - index["length"]) <= allowed_edits)
-    )
-    if within:
-        same_length = probe["length"] == index["length"]
-        condition &= (probe["length"] > index["length"]) | same_length & (probe["id"] > index["id"])
-
-    # The planner takes the keys for as small as the names they come from, and must not broadcast them.
-    candidates = probe.join(index.hint("merge"), condition).select(probe["id"], index["id"]).toDF("probe_id", "name_id")
-    return score_candidates(candidates, gathered, threshold)
-
-
-def _profile(gathered: Stored) -> signatures.Profile:
-    """Piece frequencies from a sample of bounded size. The sample guides the search and never changes its result."""
-    name_count = gathered.measures["indexed_count"]
-    sample = (
-        gathered.table.where(F.col("indexed") & (F.length("name") <= _LONGEST_PROFILE_NAME))
-        .sample(min(1.0, _PROFILE_NAMES / max(name_count, 1)), seed=0)
-        .select("name")
-        .collect()
-    )
-    return signatures.build_profile([row.name for row in sample], name_count)
+    search = NameSearch(names.limit(0), names)
+    pairs = search.similar_pairs(search.names, threshold, within=True)
+    return pairs.selectExpr("least(probe, name) AS name_a", "greatest(probe, name) AS name_b", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,11 @@ from pyspark.sql import functions as F
 from bankweave.functions.columns import column
 
 HOT_ROWS_SETTING = "spark.bankweave.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
-# A key outside the largest this many holds less than a ten-thousandth of the rows, and is handled like any other.
-MOST_HOT_KEYS = 10_000
+DEFAULT_HOT_ROWS = 100_000
+# A key outside the largest this many holds less than a thousandth of the rows, and is handled like any other.
+MOST_HOT_KEYS = 1_000
 
-KEY_HASH = "_key_hash"
-PARTS = "_parts"
-
-
-def hot_row_count(spark: SparkSession) -> int:
-    """The number of rows above which a key is split over several tasks."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+_SAMPLED_PER_HOT_KEY = 200
 
 
 def most_parts(spark: SparkSession) -> int:
@@ -32,15 +27,12 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MOST_HOT_KEYS`` rows of two numbers: the hash of a hot key and the parts to split it into."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key and the parts to split it into. The counts are estimates, which only steer the work."""
     spark = rows.sparkSession
-    limit = hot_row_count(spark)
-    return (
-        rows.groupBy(key_hash(keys).alias(KEY_HASH))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), KEY_HASH)
-        .limit(MOST_HOT_KEYS)
-        .select(KEY_HASH, F.least(F.ceil(F.col("count") / limit), F.lit(most_parts(spark))).alias(PARTS))
-    )
+    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    sampled_limit = min(limit, _SAMPLED_PER_HOT_KEY)
+    counts = rows.sample(sampled_limit / limit, seed=0).groupBy(key_hash(keys)).count()
+    largest = counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    most = most_parts(spark)
+    return {key: min(ceil(count / sampled_limit), most) for key, count in largest}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bankweave import sql_terms as sql
 from bankweave.domain import COMPLAINTS, FILE_IDENTITY, MEASURES, clean_reported_name, is_published, year_quarter
-from bankweave.operators.fields import split_rejects
+from bankweave.operators.fields import computed_once, split_rejects
 from bankweave.operators.ranking import last_per_key
 from bankweave.operators.running import with_previous
+from bankweave.operators.skew import key_hash
 from bankweave.sinks.batches import MergedTable
 from bankweave.sources.tables import read_table
 from bankweave.workspace import scratch_path
@@ -25,7 +26,8 @@ _LATEST_SCHEMA = "clean_name string, year_quarter string, line_id bigint, receiv
 
 def with_quarter_key(complaints: DataFrame) -> DataFrame:
     """Add ``clean_name`` and ``year_quarter`` to raw complaint fields; either may be null."""
-    return complaints.withColumns({"clean_name": clean_reported_name(), "year_quarter": year_quarter()})
+    keyed = complaints.withColumns({"clean_name": clean_reported_name(), "year_quarter": year_quarter()})
+    return computed_once(keyed, QUARTER_KEY)
 
 
 def current_lines(complaints: DataFrame) -> DataFrame:
@@ -39,7 +41,9 @@ def latest_figures_table(spark: SparkSession, path: str) -> MergedTable:
 
     def combine(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*ARRIVAL_ORDER, *_FIGURES)).alias("latest")
-        merged = rows.groupBy(QUARTER_KEY).agg(latest, F.sum("versions").alias("versions")).select("*", "latest.*")
+        # This aggregate sorts its rows, which a leading hash makes quick.
+        grouped = rows.groupBy(key_hash(QUARTER_KEY), *QUARTER_KEY)
+        merged = grouped.agg(latest, F.sum("versions").alias("versions")).select("*", "latest.*")
         return merged.select(*QUARTER_KEY, "line_id", "received_at", "versions", *_FIGURES)
 
     return MergedTable(spark, path, _LATEST_SCHEMA, combine)
@@ -51,7 +55,7 @@ def merge_complaint_files(complaints: DataFrame, table: MergedTable) -> None:
     The list of those files and the quarantine of lines without a key are committed with the figures, so a file is
     counted once however often it is offered.
     """
-    arrived = table.changes.not_yet_in("files", complaints)
+    arrived = table.changes.not_yet_in("files", complaints, FILE_IDENTITY)
     checks = {"no_name": F.col("clean_name").isNull(), "no_quarter": F.col("year_quarter").isNull()}
     keyed, refused = split_rejects(with_quarter_key(arrived), checks)
     versions = keyed.select(*QUARTER_KEY, *ARRIVAL_ORDER, F.lit(1).alias("versions"), *map(COMPLAINTS.typed, _FIGURES))

@@ -21,8 +21,16 @@ from bankweave.domain import (
     year_quarter,
 )
 from bankweave.functions.text import empty_to_null, remove_marker, trim_text
-from bankweave.layout import Layout, text_schema
-from bankweave.operators.fields import distinct_rows, drop_null_keys, first_reason, null_empty_text, rename_fields
+from bankweave.layout import text_schema
+from bankweave.operators.fields import (
+    distinct_rows,
+    drop_null_keys,
+    first_reason,
+    null_empty_text,
+    rename_fields,
+    union_sources,
+    unseen_rows,
+)
 from bankweave.operators.joins import join_lookup, join_using
 from bankweave.sinks.batches import BatchTable
 from bankweave.sinks.files import write_layer, write_snapshot
@@ -57,19 +65,25 @@ def join_delivery(banks: DataFrame, employers: DataFrame, distinct_complaints: D
     Every input column reaches the output, so distinct inputs give a distinct result, and the wide, multiplied rows
     are never shuffled.
     """
-    rated_banks = join_using(distinct_rows(banks), distinct_rows(employers), ["nome"])
-    joined = join_lookup(distinct_complaints, rated_banks, ["cnpj"]).select(DELIVERY_COLUMNS)
+    rated_banks = join_using(distinct_rows(employers), distinct_rows(banks), ["nome"])
+    joined = join_using(distinct_complaints, rated_banks, ["cnpj"]).select(DELIVERY_COLUMNS)
     return joined.withColumn("clientes_ccs", trim_text("clientes_ccs"))
 
 
-def build_delivery(spark: SparkSession, raw: str, root: str) -> DataFrame:
+def build_delivery(spark: SparkSession, raw: str, root: str, multi_line: bool = False) -> DataFrame:
     """Replace the trusted tables from the ``RAW_FOLDERS`` under ``raw``, then the delivery table, and return it.
 
-    A file with another header stops the job before anything wrong is delivered.
+    A file with another header stops the job before anything wrong is delivered. Large files are split over tasks,
+    unless ``multi_line`` says that quoted values may hold line breaks.
     """
 
     def load(name: str, clean) -> DataFrame:
-        return write_layer(clean(_read_raw(spark, f"{raw}/{name}", *RAW_FOLDERS[name])), root, "trusted", name)
+        layout, separator = RAW_FOLDERS[name]
+        files = (
+            read_csv_export(spark, f"{raw}/{name}", text_schema(layout.headers), sep, pattern, multi_line)
+            for pattern, sep in {"*.csv": separator, "*.tsv": "\t"}.items()
+        )
+        return write_layer(clean(union_sources(*files).toDF(*layout.names)), root, "trusted", name)
 
     banks, employers, complaints = together(
         spark,
@@ -107,19 +121,14 @@ def refresh_delivery(banks: DataFrame, employers: DataFrame, complaints: DataFra
     before the join multiplies it and before trimming makes different lines look alike.
     """
     run = table.last_id() + 1
-    arrived = table.not_yet_in("files", complaints)
-    with cached(table.not_yet_in("lines", distinct_rows(trusted_complaints(arrived)))) as lines:
+    arrived = table.not_yet_in("files", complaints, FILE_IDENTITY)
+    sent = trusted_complaints(arrived)
+    with cached(unseen_rows(sent, table.read_attached("lines", sent.schema))) as lines:
         delivered = join_delivery(trusted_banks(banks), trusted_employers(employers), lines)
         covered = {"files": arrived.select(FILE_IDENTITY).distinct(), "lines": lines}
         table.append(delivered.withColumn("first_run", F.lit(run + 1)), run, covered)
 
 
-def _read_raw(spark: SparkSession, folder: str, layout: Layout, sep: str) -> DataFrame:
-    schema = text_schema(layout.headers)
-    separated = read_csv_export(spark, folder, schema, sep, "*.csv")
-    return separated.union(read_csv_export(spark, folder, schema, "\t", "*.tsv")).toDF(*layout.names)
-
-
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return read_table(spark, data_dir, "banks"), read_ratings(spark, data_dir), read_table(spark, data_dir, "complaints")
 
@@ -141,7 +150,7 @@ def _employers_per_number(banks: DataFrame, employers: DataFrame) -> DataFrame:
 def layered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the three sources from raw files through trusted tables to the joined, deduplicated delivery table."""
     root = scratch_path(spark, "layers")
-    return build_delivery(spark, export_raw_layer(*_sources(spark, data_dir), root), root)
+    return build_delivery(spark, export_raw_layer(*_sources(spark, data_dir), root), root, multi_line=True)
 
 
 def delivery_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

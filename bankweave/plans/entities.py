@@ -16,7 +16,7 @@ from bankweave.domain import (
 from bankweave.operators.fields import union_sources
 from bankweave.operators.graph import connected_components, greedy_matching
 from bankweave.operators.joins import join_lookup
-from bankweave.operators.similarity_join import equal_pairs, gather_names, similar_pairs, similar_within
+from bankweave.operators.similarity_join import NameSearch, similar_within
 from bankweave.plans.names import count_names, read_lookup_names, reported_names
 from bankweave.sinks.files import write_table
 from bankweave.sources.tables import read_table
@@ -61,9 +61,10 @@ def resolve_institutions(mentions: DataFrame) -> DataFrame:
 
 def pair_names_once(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair two sets of names, best scores first, using no name twice. Equal names pair up without a search."""
-    gathered = gather_names(left, right)
-    left_only, right_only = (gathered.table.where(~F.col(other)).select("name") for other in ("indexed", "probing"))
-    return equal_pairs(gathered).union(greedy_matching(similar_pairs(left_only, right_only, MATCH_THRESHOLD)))
+    search = NameSearch(left, right)
+    pairs = search.similar_pairs(search.inexact, MATCH_THRESHOLD)
+    free = pairs.join(search.indexed.where(~F.col("probing")), "name", "left_semi").select(pairs.columns)
+    return search.equal_pairs().union(greedy_matching(free))
 
 
 def _commonest(value: str, count: str) -> Column:

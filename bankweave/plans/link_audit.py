@@ -109,15 +109,15 @@ def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all pairs of registry names that the fuzzy match could confuse, and whether they share a number."""
     numbers = read_table(spark, data_dir, "banks").select(clean_registry_name().alias("name"), BANKS.typed("cnpj"))
-    pairs = materialize(similar_within(numbers.select("name"), MATCH_THRESHOLD))
+    pairs = store(similar_within(numbers.select("name"), MATCH_THRESHOLD))
     known = numbers.dropna().distinct()
     sharing = (
-        pairs.join(known.toDF("name_a", "cnpj"), "name_a")
+        join_lookup(known.toDF("name_a", "cnpj"), pairs, ["name_a"])
         .join(known.toDF("name_b", "cnpj"), ["name_b", "cnpj"], "left_semi")
         .select("name_a", "name_b", F.lit(True).alias("same_number"))
         .distinct()
     )
-    return pairs.join(sharing, ["name_a", "name_b"], "left").fillna(False, "same_number")
+    return pairs.table.join(sharing, ["name_a", "name_b"], "left").fillna(False, "same_number")
 
 
 def number_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from bankweave import sql_terms as sql
 from bankweave.domain import BANKS, COMPLAINTS, EMPLOYERS, REPORTED_MARKER, clean_reported_name, year_quarter
 from bankweave.functions.numbers import compare_with_fraction, is_bad_number, plain_number
 from bankweave.layout import Layout
-from bankweave.operators.fields import Formula, apply_formulas, union_sources
-from bankweave.sinks.files import fan_out, write_table
+from bankweave.operators.fields import Formula, apply_formulas, computed_once, union_sources
+from bankweave.sinks.files import write_table
 from bankweave.sources.tables import read_table
-from bankweave.workspace import scratch_path
+from bankweave.workspace import cached, scratch_path
 
 PROFILED_TABLES = {"banks": BANKS, "ratings_base": EMPLOYERS, "ratings_compare": EMPLOYERS, "complaints": COMPLAINTS}
 
@@ -31,6 +32,12 @@ STANDARD_FORMULAS = [
 ]
 
 
+class Rule(NamedTuple):
+    name: str
+    field: str
+    broken: Column
+
+
 def profile_columns(rows: DataFrame, layout: Layout) -> DataFrame:
     """Exact counts for each raw field of the layout, in one scan. Each distinct value is examined only once."""
     cells = rows.select(F.posexplode(F.array(*layout.names)).alias("position", "value"), F.lit(1).alias("lines"))
@@ -58,35 +65,43 @@ def profile_columns(rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def with_broken_rules(complaints: DataFrame) -> DataFrame:
-    """Add the struct ``typed`` of the 14 fields, and ``broken``: each rule that the line breaks, with field and text."""
+def complaint_rules() -> list[Rule]:
+    """The rules, on the raw fields and the struct ``typed`` of their values."""
     typed = F.col("typed")
-    rules = [
-        ("no_name", "instituicao", clean_reported_name().isNull()),
-        ("no_quarter", "trimestre", year_quarter().isNull()),
-        *(("bad_number", f.name, typed[f.name].isNull() & (F.trim(f.name) != "")) for f in COMPLAINTS.numbers),
-        ("sum_mismatch", "qtd_total", typed.qtd_total != typed.qtd_procedentes + typed.qtd_outras + typed.qtd_nao_reguladas),
-        ("index_mismatch", "indice", _index_is_off(typed.indice, typed.qtd_procedentes, typed.clientes_total)),
+    parts = typed.qtd_procedentes + typed.qtd_outras + typed.qtd_nao_reguladas
+    return [
+        Rule("no_name", "instituicao", clean_reported_name().isNull()),
+        Rule("no_quarter", "trimestre", year_quarter().isNull()),
+        *(Rule("bad_number", f.name, typed[f.name].isNull() & (F.trim(f.name) != "")) for f in COMPLAINTS.numbers),
+        Rule("sum_mismatch", "qtd_total", typed.qtd_total != parts),
+        Rule("index_mismatch", "indice", _index_is_off(typed.indice, typed.qtd_procedentes, typed.clientes_total)),
     ]
 
-    def finding(rule: str, name: str, broken: Column) -> Column:
-        described = F.lit(rule).alias("rule_name"), F.lit(name).alias("field_name"), F.col(name).alias("found_text")
-        return F.when(broken, F.struct(*described))
-
-    findings = F.array_compact(F.array(*(finding(*rule) for rule in rules)))
-    return complaints.withColumn("typed", F.struct(*COMPLAINTS.all_typed())).withColumn("broken", findings)
-
 
 def validate_complaints(complaints: DataFrame, root: str) -> DataFrame:
-    """Replace ``accepted`` (typed) and ``quarantine`` (raw, with reasons) under ``root``; return the quarantine."""
+    """Replace ``accepted`` (typed) and ``quarantine`` under ``root``, and return the latter.
+
+    A quarantined line is raw, and lists in ``broken`` each rule that it breaks, with the field and its text.
+    """
+    rules = complaint_rules()
     receipt = [name for name in complaints.columns if name not in COMPLAINTS.names]
-    sound = F.size("broken") == 0
-    sinks = [
-        lambda lines: write_table(lines.where(sound).select(*receipt, "typed.*"), f"{root}/accepted"),
-        lambda lines: write_table(lines.where(~sound).drop("typed"), f"{root}/quarantine"),
-    ]
-    fan_out(with_broken_rules(complaints), sinks)
-    return complaints.sparkSession.read.parquet(f"{root}/quarantine")
+    verdicts = F.array(*(rule.broken.eqNullSafe(True) for rule in rules))
+    raw = F.when(F.array_contains("verdicts", True), F.struct("verdicts", *COMPLAINTS.names)).alias("raw")
+    judged = (
+        computed_once(complaints.withColumn("typed", F.struct(*COMPLAINTS.all_typed())), ["typed"])
+        .withColumn("verdicts", verdicts)
+        .select(*receipt, "typed.*", raw)
+    )
+
+    def finding(number: int, rule: Rule) -> Column:
+        names = F.lit(rule.name).alias("rule_name"), F.lit(rule.field).alias("field_name")
+        return F.when(F.col("raw.verdicts")[number], F.struct(*names, F.col("raw")[rule.field].alias("found_text")))
+
+    broken = F.array_compact(F.array(*(finding(*numbered) for numbered in enumerate(rules)))).alias("broken")
+    with cached(judged):
+        write_table(judged.where(F.isnull("raw")).drop("raw"), f"{root}/accepted")
+        refused = judged.where(F.isnotnull("raw")).select(*receipt, "raw.*", broken).drop("verdicts")
+        return write_table(refused, f"{root}/quarantine")
 
 
 def evaluate_formulas(complaints: DataFrame, formulas: Sequence[Formula]) -> DataFrame:

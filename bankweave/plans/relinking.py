@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bankweave import sql_terms as sql
 from bankweave.domain import MATCH_THRESHOLD
 from bankweave.operators.ranking import best_per_key
-from bankweave.operators.similarity_join import similar_pairs
+from bankweave.operators.similarity_join import PAIR_SCHEMA, similar_pairs
 from bankweave.plans.lookup import UPDATED_LOOKUP_SQL, apply_changes, read_lookup_and_changes
 from bankweave.plans.names import count_names, reported_names
 from bankweave.sinks.batches import BatchTable
@@ -36,8 +36,8 @@ def update_links(lookup: DataFrame, table: BatchTable) -> DataFrame:
     version = table.last_id()
     old = table.read(version)
     banks = materialize(_first_bank_per_name(lookup))
-    added = banks.select("name").join(table.read_attached("searched", version), "name", "left_anti")
-    kept = table.read_attached("pairs", version).join(banks, "name", "left_semi")
+    added = banks.select("name").join(table.read_attached("searched", "name string", version), "name", "left_anti")
+    kept = table.read_attached("pairs", PAIR_SCHEMA, version).join(banks, "name", "left_semi")
     pairs = kept.unionByName(similar_pairs(old.select("clean_name"), added, MATCH_THRESHOLD))
     _add_version(old.drop("banco_id"), pairs, banks, table)
 

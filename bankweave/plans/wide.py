@@ -5,14 +5,12 @@ Unlike the delivery table it is typed and links by name, so groups of companies,
 
 from __future__ import annotations
 
-from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankweave import sql_terms as sql
-from bankweave.database import Database
 from bankweave.domain import (
     BANKS,
     COMPLAINTS,
@@ -26,15 +24,14 @@ from bankweave.domain import (
 from bankweave.functions.encoding import WINDOWS_1252
 from bankweave.functions.text import strip_marker
 from bankweave.operators.fields import null_empty_text, require_value, select_fields
-from bankweave.operators.joins import join_on
+from bankweave.operators.joins import join_lookup, join_on
 from bankweave.operators.widen import widen_periods
 from bankweave.plans.ratings import EMPLOYER_KEY, RECONCILED_SQL, read_extracts, reconcile_ratings, typed_ratings
-from bankweave.sinks.files import fan_out, write_json_blocks, write_table
-from bankweave.sinks.jdbc import write_jdbc
+from bankweave.sinks.files import write_json_blocks, write_table
 from bankweave.sources.delimited import read_typed_csv
 from bankweave.sources.stored import read_json_blocks
 from bankweave.sources.tables import read_table
-from bankweave.workspace import scratch_path
+from bankweave.workspace import scratch_path, store, together
 
 _PREFIXES = {file_name: f"q{quarter}" for file_name, quarter in PUBLISHED_FILES.items()}
 _FROM_FIRST_QUARTER = ["categoria", "tipo", "cnpj_if", "indice"]
@@ -83,7 +80,7 @@ def inputs_from_tables(spark: SparkSession, data_dir: str) -> WideInputs:
 def rated_banks(inputs: WideInputs) -> DataFrame:
     """Each registry line with each reconciled employer line of its name, whatever the flag says."""
     named = inputs.banks.select("segmento", "cnpj", strip_marker("nome", REGISTRY_MARKER).alias("nome_novo"))
-    joined = join_on(named, reconcile_ratings(inputs.base, inputs.compare), ["nome_novo"], ["nome"])
+    joined = join_on(reconcile_ratings(inputs.base, inputs.compare), named, ["nome"], ["nome_novo"])
     return select_fields(joined, RATED_BANK_COLUMNS)
 
 
@@ -95,22 +92,16 @@ def quarters_side_by_side(complaints: DataFrame, duplicates: Literal["multiply",
     return select_fields(wide.withColumns({"instituicao_financeira": name, "cnpj_if": number}), QUARTER_COLUMNS)
 
 
-def build_wide_report(
-    inputs: WideInputs, output: str, database: Database | None = None, table: str = "wide_report"
-) -> DataFrame:
-    """Replace ``rated_banks`` (JSON documents) and ``report`` (Parquet) under ``output``, and return the report.
-
-    With a database, the report is also appended to its table.
-    """
-
-    def write_report(banks: DataFrame) -> None:
-        joined = join_on(banks, quarters_side_by_side(inputs.complaints), ["nome"], ["instituicao_financeira"])
-        write_table(select_fields(joined, REPORT_COLUMNS), f"{output}/report")
-
-    fan_out(rated_banks(inputs), [partial(write_json_blocks, path=f"{output}/rated_banks"), write_report])
-    report = inputs.banks.sparkSession.read.parquet(f"{output}/report")
-    if database:
-        write_jdbc(report, database, table)
+def build_wide_report(inputs: WideInputs, output: str) -> DataFrame:
+    """Replace ``rated_banks`` (JSON documents) and ``report`` (Parquet) under ``output``, and return the report."""
+    spark = inputs.banks.sparkSession
+    banks, quarters = together(spark, lambda: store(rated_banks(inputs)), lambda: quarters_side_by_side(inputs.complaints))
+    joined = join_lookup(quarters.withColumn("nome", F.col("instituicao_financeira")), banks, ["nome"])
+    report, _ = together(
+        spark,
+        lambda: write_table(select_fields(joined, REPORT_COLUMNS), f"{output}/report"),
+        lambda: write_json_blocks(banks.table, f"{output}/rated_banks"),
+    )
     return report
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankweave import storage
-from bankweave.functions.columns import all_of, column
+from bankweave.functions.columns import column
+from bankweave.operators.joins import join_lookup
 from bankweave.sinks.files import CSV_WRITE_OPTIONS
 from bankweave.sources.stored import CSV_READ_OPTIONS
 from bankweave.workspace import together
@@ -26,16 +27,8 @@ BATCH = "batch"
 class BatchTable:
     """An append-only table of ``batch=<id>`` folders, which any Parquet or CSV reader can read as it is."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark, self.path, self.file_format, self.partition_by = spark, path, file_format, list(partition_by)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
+        self.spark, self.path, self.schema, self.file_format = spark, path, _as_struct(schema), file_format
 
     def ids(self) -> list[int]:
         names = storage.child_names(self.spark, self.path)
@@ -57,11 +50,13 @@ class BatchTable:
         if self.has(batch_id):
             return
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        writer = rows.select(*map(column, self.schema.names)).write.partitionBy(*self.partition_by)
-        writer.options(**(CSV_WRITE_OPTIONS if self.file_format == "csv" else {})).save(draft, self.file_format)
-        if attached:
-            writes = (partial(table.write.parquet, f"{draft}/_attached/{name}") for name, table in attached.items())
-            together(self.spark, *writes)
+        options = CSV_WRITE_OPTIONS if self.file_format == "csv" else {}
+        writer = rows.select(*(column(field.name).cast(field.dataType) for field in self.schema)).write
+        together(
+            self.spark,
+            partial(writer.save, draft, self.file_format, "append", **options),
+            *(partial(table.write.parquet, f"{draft}/_attached/{name}") for name, table in (attached or {}).items()),
+        )
         storage.rename(self.spark, draft, self._folder(batch_id))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
@@ -72,17 +67,16 @@ class BatchTable:
         reader = self.spark.read.options(basePath=self.path, **(CSV_READ_OPTIONS if self.file_format == "csv" else {}))
         return reader.load(folders, self.file_format, self.schema).select(*map(column, self.schema.names))
 
-    def read_attached(self, name: str, first: int = 0, schema: str | None = None) -> DataFrame:
-        """One attached table over the batches from ``first`` on, of which there must be at least one."""
+    def read_attached(self, name: str, schema: StructType | str, first: int = 0) -> DataFrame:
+        """One attached table over the batches from ``first`` on."""
         folders = [f"{self._folder(n)}/_attached/{name}" for n in self.ids() if n >= first]
-        return self.spark.read.load(folders, "parquet", schema)
+        return self.spark.read.load(folders, "parquet", schema) if folders else empty_table(self.spark, schema)
 
-    def not_yet_in(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows that equal no row of an attached table in that table's columns, nulls equal."""
+    def not_yet_in(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys are not in the attached table of this name."""
         if not self.ids():
             return rows
-        known = self.read_attached(name)
-        return rows.join(known, all_of(rows[key].eqNullSafe(known[key]) for key in known.columns), "left_anti")
+        return join_lookup(rows, self.read_attached(name, rows.select(keys).schema), keys, "left_anti").select(rows.columns)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
@@ -117,6 +111,10 @@ class MergedTable:
         return self.combine(self.snapshots.read(latest, latest).unionByName(self.changes.read(latest + 1)))
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the planner knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*").limit(0)
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()

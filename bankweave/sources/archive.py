@@ -6,13 +6,12 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankweave import storage
 from bankweave.functions.columns import column
 from bankweave.sources.tables import read_table
+from bankweave.storage import locate_in_task, make_folder
 from bankweave.workspace import scratch_path
 
 # File systems allow about 255 bytes per name. The end is kept, because the ending says what kind of file it is.
@@ -26,10 +25,10 @@ def restore_files(files: DataFrame, folder: str) -> None:
 
     The id keeps files of the same name apart, and a retried task writes the same names again.
     """
-    uri = storage.make_folder(files.sparkSession, folder)
+    uri = make_folder(files.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
+        filesystem, root = locate_in_task(uri)
         for batch in batches:
             for file_id, name, content in zip(*batch.columns):
                 safe_name = re.sub(r"[^A-Za-z0-9._-]", "_", name.as_py())[-_LONGEST_NAME:]

@@ -7,12 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankweave.functions.columns import column
 from bankweave.functions.encoding import UTF_8
 from bankweave.functions.lines import split_fields
 from bankweave.functions.numbers import is_bad_number
 from bankweave.layout import Layout
-from bankweave.operators.fields import first_reason
+from bankweave.operators.fields import computed_once, first_reason
 from bankweave.sources.files import read_lines
 from bankweave.sources.stored import CSV_READ_OPTIONS
 
@@ -32,8 +31,7 @@ def read_csv_glob(
     Files whose headers differ stop the job, unless ``by_position`` says to bind them regardless. With ``multi_line``
     a quoted value may hold line breaks, but a file is then read by one task.
     """
-    reader = spark.read.options(**(CSV_READ_OPTIONS if multi_line else {}))
-    return reader.csv(glob, sep=sep, header=True, escape='"', enforceSchema=by_position)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(glob, sep=sep, multiLine=multi_line, enforceSchema=by_position)
 
 
 def text_fields(lines: DataFrame, layout: Layout, sep: str) -> DataFrame:
@@ -83,9 +81,8 @@ def read_typed_csv(
         lines.withColumn("fields", split_fields("line", sep))
         .select("file_name", "line_number", "line", "fields", *layout.by_position("fields"))
         .withColumn("reason", first_reason(checks))
+        .transform(computed_once, ["reason"])
     )
-    # Filters do not pass a generator, so this keeps the planner from splitting each line again for every check.
-    judged = judged.select(F.inline(F.array(F.struct(*map(column, judged.drop("fields").columns)))))
 
     fitting = F.col("reason").isNull()
     if strict:

@@ -7,11 +7,16 @@ Spark does not list files of zero bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bankweave.functions.encoding import (
+    BYTE_ORDER_MARK,
     LATIN_1,
     UTF_8,
     WINDOWS_1252,
@@ -24,6 +29,7 @@ from bankweave.functions.lines import is_well_quoted, split_lines, split_records
 from bankweave.operators.fields import first_reason
 from bankweave.operators.joins import join_lookup
 from bankweave.operators.running import max_of, sum_of, with_earlier, with_row_number
+from bankweave.storage import locate_in_task
 from bankweave.workspace import materialize
 
 WHOLE_FILE_SETTING = "spark.bankweave.wholeFileBytes"
@@ -46,7 +52,7 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = LATIN_1, patter
     large = _large_files(spark, spark.read, folder, pattern)
     if large.isEmpty():
         return numbered
-    split = _number_lines(large.where(F.length("raw") > 0))
+    split = _number_lines(_as_stored(large, encoding).where(F.length("raw") > 0))
     return numbered.unionByName(
         _with_header(split.select("file_name", "line_number", decode_text("raw", encoding).alias("line")), "line")
     )
@@ -57,7 +63,7 @@ def stream_new_files(spark: SparkSession, folder: str, encoding: str = LATIN_1,
     small = _small_files(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
     large = _large_files(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
     return small.select("file_name", F.explode(_lines_of(encoding)).alias("line")).union(
-        large.where(F.length("raw") > 0).select("file_name", decode_text("raw", encoding))
+        _as_stored(large, encoding).where(F.length("raw") > 0).select("file_name", decode_text("raw", encoding))
     )
 
 
@@ -95,10 +101,34 @@ def _small_files(spark: SparkSession, reader: Reader, folder: str, pattern: str)
 def _large_files(spark: SparkSession, reader: Reader, folder: str, pattern: str) -> DataFrame:
     lines = reader.option("pathGlobFilter", pattern).text(folder)
     return lines.where(F.col("_metadata.file_size") > _whole_file_limit(spark)).select(
-        "_metadata.file_name", "_metadata.file_block_start", F.col("value").cast("binary").alias("raw")
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("start_of"),
+        F.col("value").cast("binary").alias("raw"),
     )
 
 
+def _as_stored(lines: DataFrame, encoding: str) -> DataFrame:
+    """Spark's line reader drops a UTF-8 byte order mark. In any other encoding those bytes are text, and go back."""
+
+    def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = {None}
+        for batch in batches:
+            for uri in set(pc.unique(batch["start_of"]).to_pylist()) - opened:
+                opened.add(uri)
+                filesystem, path = locate_in_task(uri)
+                with filesystem.open_input_file(path) as file:
+                    start = file.read(len(BYTE_ORDER_MARK))
+                if start == BYTE_ORDER_MARK:
+                    columns = batch.to_pydict()
+                    first = columns["start_of"].index(uri)
+                    columns["raw"][first] = start + columns["raw"][first]
+                    batch = pa.RecordBatch.from_pydict(columns, batch.schema)
+            yield batch
+
+    return lines if encoding.lower() == UTF_8 else lines.mapInArrow(restore, lines.schema)
+
+
 def _lines_of(encoding: str) -> Column:
     if encoding.lower() == WINDOWS_1252:
         # Line by line, since few lines hold a byte that differs from Latin-1.
@@ -120,7 +150,7 @@ def _explode_numbered(files: DataFrame, parts: str, number: str, part: str, oute
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number each file's lines without moving them: the rows of one block get consecutive ids from one task."""
-    placed = materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
+    placed = materialize(lines.drop("start_of").withColumn("row_id", F.monotonically_increasing_id()))
     block = ["file_name", "file_block_start"]
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = (

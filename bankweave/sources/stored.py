@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 # With these, a value may hold separators, quotes, any line break and NUL, and comes back unchanged.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-}
+CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def layer_path(root: str, layer: str, name: str) -> str:
@@ -26,11 +20,19 @@ def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
 
 
 def read_csv_export(
-    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", pattern: str = "*.csv"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    sep: str = ",",
+    pattern: str = "*.csv",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """A folder of quoted CSV files. Each header must name the schema's columns; empty fields are null."""
+    """A folder of quoted CSV files. Each header must name the schema's columns; empty fields are null.
+
+    A file is split over tasks only without ``multi_line``, which then rules out line breaks in values.
+    """
     reader = spark.read.options(**CSV_READ_OPTIONS, pathGlobFilter=pattern)
-    return reader.csv(path, schema=schema, sep=sep, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema=schema, sep=sep, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
 def read_json_blocks(spark: SparkSession, path: str, schema: StructType, block: str = "data") -> DataFrame:

@@ -1,19 +1,30 @@
-"""Folder operations through the file systems that Spark itself is configured with."""
+"""Folder operations through the file systems that Spark is configured with, and file access inside tasks."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from bankweave.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """File system and path for Python code on an executor, which cannot call Spark's."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -46,11 +57,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder its final name. An existing target is an error and is left as it is."""
     filesystem, old = _locate(spark, source)

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from bankweave import storage
 
@@ -22,11 +23,11 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 class Stored(NamedTuple):
-    """An intermediate result as written: the table to read, where it lies and what was measured on the way."""
+    """An intermediate result as written: the table to read, its uncompressed size and what else was measured on the way."""
 
     table: DataFrame
-    path: str
     row_count: int
+    byte_count: int
     measures: Mapping[str, Any]
 
 
@@ -67,10 +68,10 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     temporary = _temporary_folder.get()
     path = f"{temporary}/{uuid.uuid4().hex}" if temporary else scratch_path(spark, "step")
     written = Observation()
-    aggregates = [F.count("*").alias("row_count"), *(measure.alias(name) for name, measure in measures.items())]
-    rows.observe(written, *aggregates).write.parquet(path)
+    measures |= {"row_count": F.count("*"), "byte_count": F.expr(f"nvl(sum({_bytes_of_fields('', rows.schema)}), 0)")}
+    rows.observe(written, *(measure.alias(name) for name, measure in measures.items())).write.parquet(path)
     observed = written.get
-    return Stored(spark.read.schema(rows.schema).parquet(path), path, observed["row_count"], observed)
+    return Stored(spark.read.schema(rows.schema).parquet(path), observed["row_count"], observed["byte_count"], observed)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -99,3 +100,22 @@ def task_count(spark: SparkSession, row_count: int, fewest_rows: int, most_rows:
     """Partitions for work that is costly per row: use every core, but keep each task's rows within the bounds."""
     busy = min(spark.sparkContext.defaultParallelism, row_count // fewest_rows)
     return max(1, busy, -(-row_count // most_rows))
+
+
+def _bytes_of_fields(prefix: str, fields: StructType) -> str:
+    return " + ".join(_bytes_of(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields)
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """Spark SQL for the room that a value takes in memory."""
+    match data_type:
+        case StringType() | BinaryType():
+            return f"8L + nvl(octet_length({value}), 0)"
+        case StructType():
+            return f"16L + {_bytes_of_fields(f'{value}.', data_type)}"
+        case ArrayType():
+            return f"nvl(aggregate({value}, 24L, (size, item) -> size + {_bytes_of('item', data_type.elementType)}), 8)"
+        case MapType():
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    return "8L"

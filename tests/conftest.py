@@ -12,11 +12,13 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from bankweave.cli import main
 from bankweave.operators.graph import EDGES_PER_TASK_SETTING
+from bankweave.operators.similarity_join import TWO_STEP_NAMES_SETTING
 from bankweave.operators.skew import HOT_ROWS_SETTING
 from bankweave.session import build_session, session_settings
 from bankweave.sources.files import WHOLE_FILE_SETTING
-from bankweave.sources.tables import SCHEMAS, table_path
+from bankweave.sources.tables import SCHEMAS, read_table, table_path
 from tests import awkward
 
 DEFAULT_DATASETS = ["sf0.001", "awkward"]
@@ -26,6 +28,7 @@ LOW_LIMITS = {
     "spark.sql.files.openCostInBytes": "1",
     HOT_ROWS_SETTING: "4",
     EDGES_PER_TASK_SETTING: "25",
+    TWO_STEP_NAMES_SETTING: "0",
     WHOLE_FILE_SETTING: "40",
 }
 
@@ -37,7 +40,7 @@ class Dataset:
         self.spark, self.folder, self._threads, self._results = spark, str(folder), threads, {}
         self._database = duckdb.connect()
         for name in SCHEMAS:
-            self._database.execute(f"CREATE VIEW {name} AS FROM '{table_path(self.folder, name)}'")
+            self._database.execute(f"CREATE VIEW {name} AS FROM '{self.path(name)}'")
 
     def start(self, query):
         if query not in self._results:
@@ -50,8 +53,14 @@ class Dataset:
     def sql(self, text):
         return self._database.sql(text).to_arrow_table()
 
+    def path(self, table):
+        return table_path(self.folder, table)
+
+    def read(self, table):
+        return read_table(self.spark, self.folder, table)
+
     def __getitem__(self, table):
-        return pq.read_table(table_path(self.folder, table)).to_pylist()
+        return pq.read_table(self.path(table)).to_pylist()
 
 
 def pytest_addoption(parser):
@@ -93,6 +102,24 @@ def dataset(request, spark, data_root, tmp_path_factory):
         threads.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    with ThreadPoolExecutor(1) as threads:
+        yield Dataset(spark, awkward.write_tables(tmp_path_factory.mktemp("odd"), awkward.build_tables()), threads)
+
+
+@pytest.fixture(scope="session")
+def large_tables(spark, data_root):
+    with ThreadPoolExecutor(1) as threads:
+        yield Dataset(spark, data_root / "sf0.1", threads)
+
+
+@pytest.fixture
+def job(spark):
+    """Runs a subcommand of the command line in the tests' session."""
+    return lambda *arguments, **options: main([*arguments, *(f"--{name}={value}" for name, value in options.items())])
+
+
 @pytest.fixture(params=["usual limits", "low limits"])
 def any_limits(request, spark):
     """Runs a test once as small data is handled, and once as large data is."""
