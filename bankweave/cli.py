@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from bankweave import commands
 from bankweave.catalog import find_queries
 from bankweave.session import build_session
+from bankweave.sinks.files import write_table
 from bankweave.workspace import temporary_results
 
 _OPTION_KINDS = {"bool": {"action": "store_true"}, "list[str]": {"nargs": "+"}}
@@ -23,10 +24,13 @@ def build_parser() -> argparse.ArgumentParser:
     for job in commands.COMMANDS:
         options = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
-        _, *parameters = inspect.signature(job).parameters.values()
+        signature = inspect.signature(job)
+        _, *parameters = signature.parameters.values()
         for parameter in parameters:
             kind = _OPTION_KINDS.get(parameter.annotation, {})
             options.add_argument(f"--{parameter.name}", required=parameter.default is parameter.empty, **kind)
+        if signature.return_annotation == "DataFrame":
+            options.add_argument("--result", help="store the resulting table here as Parquet instead of showing it")
     return parser
 
 
@@ -36,10 +40,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in find_queries().items():
             print(f"{name:34}{query.__doc__.splitlines()[0]}")
         return
-    spark = build_session()
+    spark, result = build_session(), options.pop("result", None)
     with temporary_results(spark):
         report = job(spark, **options)
-        if isinstance(report, DataFrame):
+        if result:
+            write_table(report, result)
+        elif isinstance(report, DataFrame):
             report.show(truncate=40)
         elif report:
             print(report)

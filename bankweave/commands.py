@@ -36,16 +36,12 @@ def command(job: Callable) -> Callable:
 
 
 @command
-def run(spark: SparkSession, query: str, data: str, output: str | None = None) -> None:
-    """Run one of the listed queries, and show its result or store it as Parquet."""
+def run(spark: SparkSession, query: str, data: str) -> DataFrame:
+    """Run one of the listed queries."""
     queries = find_queries()
     if query not in queries:
         raise SystemExit(f"there is no query {query}; 'bankweave list' names them all")
-    result = queries[query](spark, data)
-    if output:
-        write_table(result, output)
-    else:
-        result.show(truncate=40)
+    return queries[query](spark, data)
 
 
 @command

@@ -27,6 +27,7 @@ _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 _KINDS = {
     str: "string", bytes: "number", bool: "boolean", type(None): "null", dict: "object", list: "array", float: "nan"
 }
+_TEXT_TYPES = {str, bytes, type(None)}
 
 
 def to_json_record(*columns: ColumnLike) -> Column:
@@ -51,7 +52,8 @@ def from_json_record(text: ColumnLike, schema: StructType) -> list[Column]:
 
 def json_string(text: Column) -> Column:
     """The text as a JSON string, or ``null``."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    plain = F.when(~text.rlike(r'["\\\x00-\x1f]'), F.concat(F.lit('"'), text, F.lit('"')))
+    return plain.otherwise(F.btrim(F.to_json(F.array(text)), F.lit("[]")))
 
 
 def member_texts(payload: ColumnLike, names: Sequence[str]) -> Column:
@@ -63,7 +65,7 @@ def member_texts(payload: ColumnLike, names: Sequence[str]) -> Column:
     names = list(names)
 
     def read(payloads: pa.Array) -> pa.Array:
-        return pa.array([_texts(data, names) for data in _bytes_of(payloads)], pa.list_(pa.string()))
+        return pa.array([found and _texts(*found, names) for found in _objects(payloads)], pa.list_(pa.string()))
 
     return _once_per_row(read, ArrayType(StringType()), payload)
 
@@ -72,7 +74,8 @@ def member_kinds(payload: ColumnLike) -> Column:
     """A map from each top-level member's name to the kind of its value; null for an unreadable payload."""
 
     def read(payloads: pa.Array) -> pa.Array:
-        return pa.array(list(map(_kinds, _bytes_of(payloads))), pa.map_(pa.string(), pa.string()))
+        kinds = [found and _kinds(*found) for found in _objects(payloads)]
+        return pa.array(kinds, pa.map_(pa.string(), pa.string()))
 
     return _once_per_row(read, MapType(StringType(), StringType()), payload)
 
@@ -82,41 +85,35 @@ def _once_per_row(read: Callable[[pa.Array], pa.Array], result: DataType, payloa
     return F.arrow_udf(read, result).asNondeterministic()(column(payload))
 
 
-def _bytes_of(payloads: pa.Array):
-    return payloads.to_numpy(zero_copy_only=False)
-
-
 def _only_nan(constant: str) -> float:
     if constant != "NaN":
         raise ValueError(f"{constant} is not JSON")
     return float(constant)
 
 
-def _parse(data: bytes | None) -> dict | None:
-    try:
-        text = (data or b"").decode()
-        members = json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_only_nan)
-    except (ValueError, RecursionError):
-        return None
-    return members if isinstance(members, dict) else None
+def _objects(payloads: pa.Array) -> Iterator[tuple[str, dict] | None]:
+    """The text and the members of each payload, or null if it is unreadable."""
+    decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_only_nan).decode
+    for data in payloads.to_numpy(zero_copy_only=False):
+        try:
+            members = decode(text := (data or b"").decode())
+        except (ValueError, RecursionError):
+            members = None
+        yield (text, members) if isinstance(members, dict) else None
 
 
-def _texts(data: bytes | None, names: list[str]) -> list | None:
-    members = _parse(data)
-    if members is None:
-        return None
+def _texts(text: str, members: dict, names: list[str]) -> list:
     values = list(map(members.get, names))
-    for index, value in enumerate(values):
-        if isinstance(value, float):
-            values[index] = None
-        elif isinstance(value, (bool, dict, list)):
-            values[index] = _as_written(data.decode(), names[index])
-    return list(map(_storable, values)) if b"\\u" in data else values
+    if not _TEXT_TYPES.issuperset(map(type, values)):
+        for index, value in enumerate(values):
+            if type(value) not in _TEXT_TYPES:
+                values[index] = None if isinstance(value, float) else _as_written(text, names[index])
+    return list(map(_storable, values)) if "\\" in text else values
 
 
-def _kinds(data: bytes | None) -> dict | None:
-    members = _parse(data)
-    return None if members is None else {_storable(name): _KINDS[type(value)] for name, value in members.items()}
+def _kinds(text: str, members: dict) -> dict:
+    names = map(_storable, members) if "\\" in text else members
+    return dict(zip(names, map(_KINDS.get, map(type, members.values()))))
 
 
 def _as_written(text: str, name: str) -> str | None:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bankweave.operators.ranking import best_per_key
-from bankweave.operators.signatures import Names, Profile, build_profile, expand, index_keys, mix, probe_rows, steps
-from bankweave.operators.similarity_join import NameSearch, candidate_pairs
+from bankweave.operators.signatures import Names, Profile, build_profile, expand, mix, probe_rows, steps
+from bankweave.operators.similarity_join import NameSearch
 from bankweave.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,10 +32,10 @@ SHORT_NAME = 16
 def approximate_matches(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """At most one ``(probe, name, score)`` per probe. Every score is the true one, and equal names always pair up."""
     search = NameSearch(probes, names)
-    profile = build_profile(search.sample(), search.indexed_count, _sampled_grams)
+    profile = build_profile(search.sample, search.indexed_count, _sampled_grams)
     probe_keys = search.keys(search.inexact, partial(_distinctive_keys, profile))
-    candidates = candidate_pairs(probe_keys, search.keys(search.indexed, partial(index_keys, profile)), threshold)
-    return search.equal_pairs().union(best_per_key(search.scored(candidates, threshold), ["probe"], "score", ["name"]))
+    pairs = search.scored(search.candidates(probe_keys, profile, threshold), threshold)
+    return search.equal_pairs().union(best_per_key(pairs, ["probe"], "score", ["name"]))
 
 
 def _sampled_grams(names: Names) -> tuple[np.ndarray, np.ndarray]:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankweave.functions.columns import ColumnLike, column
@@ -17,9 +16,6 @@ from bankweave.workspace import Stored, store
 
 MATCH = "match"
 
-# Spark holds its broadcast threshold against compressed files, whereas lookups are measured uncompressed.
-_USUAL_COMPRESSION = 4
-
 
 def join_on(
     left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], null_safe: bool = False
@@ -56,7 +52,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
         raise ValueError(f"a lookup join cannot be {how!r}")
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
     left, right, salts = computed_once(rows, keys), stored.table, []
-    if stored.byte_count <= _broadcast_limit(rows.sparkSession):
+    if stored.fits_broadcast():
         return left.join(F.broadcast(right), list(keys), how)
 
     # Hot keys are recognized by hash, which depends on the type.
@@ -109,12 +105,6 @@ def _salted(spread: DataFrame, copied: DataFrame, parts: Column, salt: str) -> t
     return spread.withColumn(salt, F.spark_partition_id() % parts), copied.withColumn(salt, every_salt)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """In uncompressed bytes; negative if the session has broadcasts turned off."""
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
-    return _USUAL_COMPRESSION * int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
 def _unclashed(taken: Sequence[str], names: Sequence[str]) -> list[str]:
     """``names``, with the first free suffix on each that is taken. Spark compares names without case."""
     clashing = {name.lower() for name in taken}

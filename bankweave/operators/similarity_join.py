@@ -7,7 +7,7 @@ bounds in its condition, leaves few candidates, and only these are scored. No pa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,8 +25,8 @@ PAIR_SCHEMA = "probe string, name string, score double"
 # Below this score, names that share long legal forms can no longer be told apart by their keys, and a search costs
 # far more. With many names it therefore pays to settle first those that reach it.
 CHEAP_THRESHOLD = 90
-TWO_STEP_NAMES_SETTING = "spark.bankweave.twoStepSearchNames"
-DEFAULT_TWO_STEP_NAMES = 25_000
+MANY_NAMES_SETTING = "spark.bankweave.manyNames"
+DEFAULT_MANY_NAMES = 25_000
 
 _SAMPLED_NAMES = 2_000
 _LONGEST_SAMPLED_NAME = 1_000
@@ -40,6 +40,7 @@ class NameSearch:
     """
 
     def __init__(self, probes: DataFrame, names: DataFrame):
+        spark = probes.sparkSession
         sides = [side.toDF("name").withColumn("indexed", F.lit(bool(n))) for n, side in enumerate([probes, names])]
         distinct = (
             computed_once(sides[0].union(sides[1]), ["name"])
@@ -47,11 +48,14 @@ class NameSearch:
             .groupBy("name")
             .agg(F.max(~F.col("indexed")).alias("probing"), F.max("indexed").alias("indexed"))
         )
-        stored = store(distinct.withColumn("id", F.xxhash64("name")), indexed=F.count_if("indexed"))
-        self.names, self.name_count, self.indexed_count = stored.table, stored.row_count, stored.measures["indexed"]
+        counts = {side: F.count_if(side) for side in ("probing", "indexed")}
+        stored = store(distinct.withColumn("id", F.xxhash64("name")), **counts)
+        self.names, self.name_count = stored.table, stored.row_count
+        self.probe_count, self.indexed_count = (stored.measures[side] for side in counts)
         self.indexed, self.inexact = self.names.where("indexed"), self.names.where("NOT indexed")
         # A name costs far more than its bytes suggest, so tasks are sized by count.
-        self._tasks = task_count(self.names.sparkSession, self.name_count, fewest_rows=2_500, most_rows=200_000)
+        self._tasks = task_count(spark, self.name_count, fewest_rows=2_500, most_rows=200_000)
+        self._is_large = self.name_count >= int(spark.conf.get(MANY_NAMES_SETTING, str(DEFAULT_MANY_NAMES)))
 
     def equal_pairs(self) -> DataFrame:
         return self.indexed.where("probing").selectExpr("name AS probe", "name", "100D AS score")
@@ -60,23 +64,22 @@ class NameSearch:
         """All pairs of these rows of ``names`` and an indexed name. Within one set, the longer of two searches."""
         if not 0 < threshold <= 100:
             raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
-        profile = signatures.build_profile(self.sample(), self.indexed_count)
+        profile = signatures.build_profile(self.sample, self.indexed_count)
         # A longer partner may be further away.
         edits_per_letter = 2 * (100 - threshold) / (100 if within else threshold)
         probe_keys = self.keys(probes, partial(signatures.probe_keys, profile, edits_per_letter))
-        index_keys = self.keys(self.indexed, partial(signatures.index_keys, profile))
         condition = "(p.length > i.length OR p.length = i.length AND p.id > i.id)" if within else "true"
-        return self.scored(candidate_pairs(probe_keys, index_keys, threshold, condition), threshold)
+        return self.scored(self.candidates(probe_keys, profile, threshold, condition), threshold)
 
     def nearest_pairs(self, threshold: float) -> DataFrame:
         """The pairs of the inexact probes, except that one with a cheap match may lack those below that level."""
-        many = int(self.names.sparkSession.conf.get(TWO_STEP_NAMES_SETTING, str(DEFAULT_TWO_STEP_NAMES)))
-        if threshold >= CHEAP_THRESHOLD or self.name_count < many:
+        if threshold >= CHEAP_THRESHOLD or not self._is_large:
             return self.similar_pairs(self.inexact, threshold)
         cheap = materialize(self.similar_pairs(self.inexact, CHEAP_THRESHOLD))
         unsettled = self.inexact.join(cheap.select(F.col("probe").alias("name")), "name", "left_anti")
         return cheap.union(self.similar_pairs(unsettled, threshold))
 
+    @cached_property
     def sample(self) -> list[str]:
         """Indexed names of bounded number and length, chosen by hash, so that the same input gives the same ones."""
         every = 1 + self.indexed_count // _SAMPLED_NAMES
@@ -86,6 +89,21 @@ class NameSearch:
     def keys(self, names: DataFrame, generate: Callable) -> DataFrame:
         return names.select("id", "name").repartition(self._tasks, "id").mapInArrow(generate, signatures.KEY_SCHEMA)
 
+    def candidates(
+        self, probe_keys: DataFrame, profile: signatures.Profile, threshold: float, condition: str = "true"
+    ) -> DataFrame:
+        """``(probe_id, name_id)`` for the key rows ``p`` and ``i`` whose letters allow the threshold to be reached."""
+        index_keys = self.keys(self.indexed, partial(signatures.index_keys, profile))
+        allowed_edits = f"(p.length + i.length) * {(100 - threshold) / 100}D + 1e-6D"
+        possible = f"""p.key = i.key
+            AND bit_count(p.before ^ i.before) <= p.edits_before
+            AND bit_count(p.after ^ i.after) + p.edits_before <= {allowed_edits}
+            AND abs(p.length - i.length) <= {allowed_edits}
+            AND {condition}"""
+        probes, index = self._join_side(probe_keys, self.probe_count), self._join_side(index_keys, self.indexed_count)
+        joined = probes.alias("p").join(index.alias("i"), F.expr(possible))
+        return joined.selectExpr("p.id AS probe_id", "i.id AS name_id")
+
     def scored(self, candidates: DataFrame, threshold: float) -> DataFrame:
         """Score each distinct ``(probe_id, name_id)`` and keep those that reach the threshold."""
 
@@ -104,18 +122,15 @@ class NameSearch:
             .mapInArrow(passing, PAIR_SCHEMA)
         )
 
-
-def candidate_pairs(probe_keys: DataFrame, index_keys: DataFrame, threshold: float, condition: str = "true") -> DataFrame:
-    """``(probe_id, name_id)`` for the key rows ``p`` and ``i`` whose letters allow the threshold to be reached."""
-    allowed_edits = f"(p.length + i.length) * {(100 - threshold) / 100}D + 1e-6D"
-    possible = f"""p.key = i.key
-        AND bit_count(p.before ^ i.before) <= p.edits_before
-        AND bit_count(p.after ^ i.after) + p.edits_before <= {allowed_edits}
-        AND abs(p.length - i.length) <= {allowed_edits}
-        AND {condition}"""
-    # The planner takes the keys for as small as the names they come from, and must not broadcast them.
-    joined = probe_keys.alias("p").join(index_keys.alias("i").hint("merge"), F.expr(possible))
-    return joined.selectExpr("p.id AS probe_id", "i.id AS name_id")
+    def _join_side(self, keys: DataFrame, name_count: int) -> DataFrame:
+        """The keys of a few names, as of one micro-batch, are measured and broadcast, so the many need no shuffle."""
+        if self._is_large and 0 < 8 * name_count <= self.name_count:
+            stored = store(keys)
+            if stored.fits_broadcast():
+                return F.broadcast(stored.table)
+            keys = stored.table
+        # The planner takes keys for as small as the names they come from, and would broadcast them unmeasured.
+        return keys.hint("merge")
 
 
 def similar_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:

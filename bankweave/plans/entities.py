@@ -13,10 +13,11 @@ from bankweave.domain import (
     clean_registry_name,
     clean_reported_name,
 )
+from bankweave.operators.clustering import cluster_names
 from bankweave.operators.fields import union_sources
 from bankweave.operators.graph import connected_components, greedy_matching
 from bankweave.operators.joins import join_lookup
-from bankweave.operators.similarity_join import NameSearch, similar_within
+from bankweave.operators.similarity_join import NameSearch
 from bankweave.plans.names import count_names, read_lookup_names, reported_names
 from bankweave.sinks.files import write_table
 from bankweave.sources.tables import read_table
@@ -26,8 +27,7 @@ from bankweave.workspace import materialize, scratch_path
 def cluster_spellings(name_counts: DataFrame) -> DataFrame:
     """Add ``standard_name`` and ``cluster_size`` to ``(clean_name, line_count)``, by chains of similar names."""
     names = materialize(name_counts)
-    links = similar_within(names.select("clean_name"), MATCH_THRESHOLD).drop("score")
-    components = connected_components(links).toDF("clean_name", "cluster")
+    components = cluster_names(names.select("clean_name"), MATCH_THRESHOLD).toDF("clean_name", "cluster")
     members = names.join(components, "clean_name", "left").withColumn("cluster", F.coalesce("cluster", "clean_name"))
     clusters = members.groupBy("cluster").agg(
         _commonest("clean_name", "line_count").alias("standard_name"), F.count("*").alias("cluster_size")

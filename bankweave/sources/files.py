@@ -2,15 +2,17 @@
 
 Files up to a size limit are taken whole, which finds each header without a shuffle. Larger files are split over
 tasks like any text file, and their lines are numbered from per-block counts. Both ways give the same rows.
-Spark does not list files of zero bytes.
+Like all of Spark, they pass over files of zero bytes and names that start with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -29,7 +31,7 @@ from bankweave.functions.lines import is_well_quoted, split_lines, split_records
 from bankweave.operators.fields import first_reason
 from bankweave.operators.joins import join_lookup
 from bankweave.operators.running import max_of, sum_of, with_earlier, with_row_number
-from bankweave.storage import locate_in_task
+from bankweave.storage import full_uri, locate_in_task
 from bankweave.workspace import materialize
 
 WHOLE_FILE_SETTING = "spark.bankweave.wholeFileBytes"
@@ -89,6 +91,20 @@ def read_records(spark: SparkSession, folder: str, sep: str, pattern: str = "*")
     return numbered.unionByName(_assemble_records(_number_lines(large), sep))
 
 
+def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` of each matching file of zero bytes directly in ``folder``."""
+    uri = full_uri(spark, folder)
+
+    def find(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = locate_in_task(uri)
+        location = filesystem.get_file_info(path)
+        entries = [location] if location.is_file else filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+        names = [entry.base_name for entry in entries if entry.size == 0 and fnmatchcase(entry.base_name, pattern)]
+        yield pa.RecordBatch.from_pydict({"file_name": pa.array(names, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string")
+
+
 def _whole_file_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
 

@@ -30,11 +30,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing and return its full URI."""
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
-    return filesystem.makeQualified(location).toUri().toString()
+    return full_uri(spark, path)
 
 
 @contextmanager

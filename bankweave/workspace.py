@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -19,6 +20,8 @@ from bankweave import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark holds its broadcast threshold against compressed files, whereas stored results are measured uncompressed.
+_USUAL_COMPRESSION = 4
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -30,6 +33,11 @@ class Stored(NamedTuple):
     byte_count: int
     measures: Mapping[str, Any]
 
+    def fits_broadcast(self) -> bool:
+        threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        number, unit = re.match(r"(-?\d+)([kmgtp]?)", threshold.lower()).groups()
+        return self.byte_count <= _USUAL_COMPRESSION * int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may leave it unset."""

@@ -14,7 +14,7 @@ import pytest
 
 from bankweave.cli import main
 from bankweave.operators.graph import EDGES_PER_TASK_SETTING
-from bankweave.operators.similarity_join import TWO_STEP_NAMES_SETTING
+from bankweave.operators.similarity_join import MANY_NAMES_SETTING
 from bankweave.operators.skew import HOT_ROWS_SETTING
 from bankweave.session import build_session, session_settings
 from bankweave.sources.files import WHOLE_FILE_SETTING
@@ -28,7 +28,7 @@ LOW_LIMITS = {
     "spark.sql.files.openCostInBytes": "1",
     HOT_ROWS_SETTING: "4",
     EDGES_PER_TASK_SETTING: "25",
-    TWO_STEP_NAMES_SETTING: "0",
+    MANY_NAMES_SETTING: "0",
     WHOLE_FILE_SETTING: "40",
 }
 
@@ -75,7 +75,13 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # On tables this small, the JVM's optimizing compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

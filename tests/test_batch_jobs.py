@@ -28,7 +28,7 @@ def test_the_list_names_every_query(capsys):
 
 
 def test_a_query_and_formulas_run_by_name(spark, job, odd_tables, tmp_path):
-    job("run", query="ratings_diff", data=odd_tables.folder, output=tmp_path / "diff")
+    job("run", query="ratings_diff", data=odd_tables.folder, result=tmp_path / "diff")
     assert spark.read.parquet(str(tmp_path / "diff")).columns[-1] == "flagfield"
     job("evaluate", complaints=odd_tables.path("complaints"), output=tmp_path / "out", formulas="next int = ano + 1")
     assert_same_rows(

@@ -40,8 +40,9 @@ def test_quoted_files_are_refused_whole_with_a_reason(spark, tmp_path, any_limit
     # The defects are made up for the test.
     sound = b'a;b\n"x;\r\ny";"say ""hi"""\n' + b"1;2\n" * 3_000
     defects = {"invalid_utf8": sound + b"\xe7", "stray_quote": sound + b'"', "record_too_long": sound + b"1;2;3"}
-    found = read_quoted_csv(spark, folder_of(tmp_path, sound=sound, bad_header=b"a;" + sound, **defects))
-    assert_same_rows(found.refused, [(f"{reason}.csv", reason) for reason in [*defects, "bad_header"]])
+    defects |= {"bad_header": b"a;" + sound, "no_header": b""}
+    found = read_quoted_csv(spark, folder_of(tmp_path, sound=sound, **defects))
+    assert_same_rows(found.refused, [(f"{reason}.csv", reason) for reason in defects])
     assert_same_rows(found.records.select("fields"), [[["x;\r\ny", 'say "hi"']]] + [[["1", "2"]]] * 3_000)
 
 

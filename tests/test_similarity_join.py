@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 
 from bankweave.functions.similarity import score_batch
-from bankweave.operators import signatures
+from bankweave.operators import clustering, signatures
 from bankweave.operators.fuzzy import fuzzy_join
-from bankweave.operators.similarity_join import best_matches, similar_pairs, similar_within
+from bankweave.operators.similarity_join import MANY_NAMES_SETTING, NameSearch, best_matches, similar_pairs, similar_within
+from bankweave.session import session_settings
 from tests.awkward import NAMES, mistype
+from tests.brute_force.names import groups
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -55,6 +57,27 @@ def test_salted_keys_lose_nothing(spark, monkeypatch, low_limits):
     assert_same_rows(similar_within(table(spark, names), 90), expected)
 
 
+def test_a_few_names_meet_many_without_a_shuffle_of_keys(spark, capsys):
+    with session_settings(spark, {MANY_NAMES_SETTING: "0"}):
+        for probes, names in (NAMES, spellings(2)), (spellings(2), NAMES):
+            found = similar_pairs(table(spark, probes), table(spark, names), 90)
+            found.explain()
+            assert "SortMergeJoin" not in capsys.readouterr().out
+            assert_same_rows(found, every_pair(probes, names, 90))
+
+
+def test_crowds_of_spellings_give_the_clusters_of_all_pairs(spark):
+    rng = random.Random(3)
+    popular = ["BANCO POPULAR DO VALE VERDE S.A.", "CAIXA ECONÔMICA DA SERRA AZUL"]
+    names = spellings(3) | {mistype(rng, name, rng.choice([1, 2, 2, 6])) for name in popular * 550}
+    assert clustering.crowd_hubs(NameSearch(table(spark, []), table(spark, names)), 90)
+    expected = groups(names, (pair[:2] for pair in every_pair(names, names, 90)))
+    found = clustering.cluster_names(table(spark, names), 90).groupBy("component").agg({"node": "collect_list"})
+    assert {tuple(sorted(nodes)) for _, nodes in rows_of(found)} == {
+        tuple(sorted(cluster)) for cluster in expected.values() if len(cluster) > 1
+    }
+
+
 def test_the_search_is_an_equi_join(spark, low_limits, capsys):
     probes, names = (spark.range(start, start + 9_000).selectExpr("md5(string(id))") for start in (0, 5_000))
     best_matches(probes, names, 90).explain()
