@@ -165,7 +165,8 @@ def _pattern_counts(candidates: DataFrame, mentions: Stored, entries: Stored) ->
 def _as_table(spark: SparkSession, evidence: Evidence) -> DataFrame:
     rows = [{"field": "prior", "agreement": None, "bits": evidence.prior}]
     for field, levels in LEVELS.items():
-        rows += [{"field": field, "agreement": level, "bits": bits} for level, bits in zip(levels, evidence.bits[field])]
+        worth = zip(levels, evidence.bits[field])
+        rows += [{"field": field, "agreement": level, "bits": bits} for level, bits in worth]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 

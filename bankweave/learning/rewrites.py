@@ -35,7 +35,9 @@ def learn_rewrites(reviews: DataFrame) -> DataFrame:
 
     anchors = F.array_intersect(_single_words("words"), _single_words("listed"))
     facing = F.map_zip_with(
-        _gaps("words"), _gaps("listed"), lambda _, ours, theirs: F.struct(ours.alias("variant"), theirs.alias("standard"))
+        _gaps("words"),
+        _gaps("listed"),
+        lambda _, reported, listed: F.struct(reported.alias("variant"), listed.alias("standard")),
     )
     sightings = (
         pairs.withColumn("anchors", anchors)
@@ -45,7 +47,8 @@ def learn_rewrites(reviews: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sightings"))
         .where(F.col("sightings") >= FEWEST_SIGHTINGS)
     )
-    uses = pairs.select(F.explode_outer(F.array_distinct(_phrases()["variant"])).alias("variant")).groupBy("variant").count()
+    phrases = pairs.select(F.explode_outer(F.array_distinct(_phrases()["variant"])).alias("variant"))
+    uses = phrases.groupBy("variant").count()
     return (
         best_per_key(sightings, ["variant"], "sightings", ["standard"])
         .join(uses, "variant")
@@ -78,7 +81,8 @@ def with_rewritten(rows: DataFrame, name: str, rules: DataFrame | Stored) -> Dat
 def link_with_rewrites(name_counts: DataFrame, lookup: DataFrame, rules: DataFrame) -> DataFrame:
     """Link each clean name as it is or, failing that, with it and the bank names rewritten. No link is ever lost."""
     stored_rules = store(rules)
-    direct = materialize(link_to_banks(name_counts, lookup, "left").toDF(*name_counts.columns, "direct", "direct_score"))
+    as_written = link_to_banks(name_counts, lookup, "left")
+    direct = materialize(as_written.withColumnsRenamed({MATCH: "direct", "score": "direct_score"}))
     names = with_rewritten(direct, "clean_name", stored_rules)
     names = names.withColumn("open_name", F.when(F.col("direct").isNull(), F.col("rewritten_name")))
     banks = with_rewritten(lookup, "banco_ds_nome", stored_rules)
@@ -105,7 +109,11 @@ def _single_words(words: str) -> Column:
 
 def _gaps(words: str) -> Column:
     """A map from each of the ``anchors``, and from empty text for the end, to the other words just before it."""
-    marked = F.transform(words, lambda w: F.when(F.array_contains("anchors", w), F.format_string("\t%s\n", w)).otherwise(w))
+
+    def mark(word: Column) -> Column:
+        return F.when(F.array_contains("anchors", word), F.concat(F.lit("\t"), word, F.lit("\n"))).otherwise(word)
+
+    marked = F.transform(words, mark)
     stretches = F.transform(F.split(F.concat(F.array_join(marked, " "), F.lit("\t")), "\n"), lambda s: F.split(s, "\t"))
     return F.map_from_entries(F.transform(stretches, lambda stretch: F.struct(stretch[1], F.trim(stretch[0]))))
 

@@ -27,7 +27,8 @@ def bank_sizes(banks: DataFrame, complaints: DataFrame) -> DataFrame:
         means = (F.round(F.avg(F.log1p(COMPLAINTS.typed(figure))), 6) for figure in SIZE_FIGURES)
         return complaints.groupBy(key).agg(F.array(*means).alias(name))
 
-    named = registry_by_name(banks).join(figures_by(clean_reported_name().alias("bank_name"), "by_name"), "bank_name", "left")
+    by_name = figures_by(clean_reported_name().alias("bank_name"), "by_name")
+    named = registry_by_name(banks).join(by_name, "bank_name", "left")
     both = join_lookup(named, figures_by(COMPLAINTS.typed("cnpj_if").alias("cnpj"), "by_number"), ["cnpj"], "left")
     sizes = (F.coalesce(both.by_name[n], both.by_number[n], F.lit(_UNKNOWN_SIZE)) for n in range(len(SIZE_FIGURES)))
     return both.select("bank_name", "line_id", "segmento", F.array(*sizes).alias("sizes"))

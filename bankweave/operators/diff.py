@@ -31,7 +31,12 @@ def change_flag(in_base: Column, in_compare: Column, equal: Column) -> Column:
 
 
 def diff_rows(
-    base: DataFrame, compare: DataFrame, keys: Sequence[str], values: Sequence[str], row_id: str, flag: str = "flagfield"
+    base: DataFrame,
+    compare: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    row_id: str,
+    flag: str = "flagfield",
 ) -> DataFrame:
     """Merge two extracts and flag each row as ``identical``, ``changed``, ``new`` or ``deleted``.
 

@@ -30,7 +30,7 @@ DEFAULT_EDGES_PER_TASK = 100_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node of a table of two text columns. A component is named by a member.
 
-    Every task contracts the edges it holds, each node joins the least of the roots it was given, and the roots form
+    Every task collapses the edges it holds, each node joins the least of the roots it was given, and the roots form
     the next, smaller graph. "Least" is by a fresh hash in each pass, so even long chains shrink by a constant factor
     (Bögeholz et al., "In-database connected component analysis", ICDE 2020).
     """
@@ -40,16 +40,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         seed = F.lit(len(labels))
         task_count = -(-graph.row_count // limit)
-        ranked = graph.table.select("a", "b", F.xxhash64(seed, "a").alias("a_rank"), F.xxhash64(seed, "b").alias("b_rank"))
+        ranked = graph.table.withColumns({f"{end}_rank": F.xxhash64(seed, end) for end in "ab"})
         spread = ranked.repartition(task_count, "a", "b") if task_count > 1 else ranked.coalesce(1)
         roots = materialize(spread.mapInArrow(_local_roots, "node string, root string, rank long"))
         if task_count <= 1:
             break
         label = store(first_per_key(roots, ["node"], ["rank", "root"]).select("node", F.col("root").alias("label")))
         labels.append(label.table)
-        links = roots.join(label.table, "node").select(F.col("root").alias("node"), F.col("label").alias("other")).distinct()
+        links = roots.join(label.table, "node").select("root", "label").toDF("node", "other").distinct()
         ends = join_lookup(links, label, ["node"]).where(F.col("label") != F.col("other"))
-        graph = store(ends.select(F.least("label", "other").alias("a"), F.greatest("label", "other").alias("b")).distinct())
+        graph = store(ends.select(F.least("label", "other"), F.greatest("label", "other")).toDF("a", "b").distinct())
 
     components = roots.select("node", F.col("root").alias("component"))
     for label in reversed(labels):

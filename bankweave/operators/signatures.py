@@ -97,7 +97,9 @@ def index_keys(profile: Profile, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield _key_rows(profile, ids, names, places, mix(keys, salts), np.zeros_like(places))
 
 
-def probe_keys(profile: Profile, edits_per_letter: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def probe_keys(
+    profile: Profile, edits_per_letter: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Key rows of the probing side: each marked trigram, in each zone that it can move to."""
     for ids, names in steps(batches):
         stretch_counts = 1 + (names.lengths * edits_per_letter + 1e-9).astype(np.int64)

@@ -25,7 +25,8 @@ def with_validity(versions: DataFrame, keys: Sequence[str], time: str, tie_break
     Of versions with the same time only the last by ``tie_break`` is ever in force, and only that one stays.
     """
     lasting = last_per_key(versions, [*keys, time], [tie_break])
-    backwards = materialize(lasting.withColumn("_backwards", -F.coalesce(F.unix_micros(column(time)), F.lit(BEGINNING))))
+    latest_first = -F.coalesce(F.unix_micros(column(time)), F.lit(BEGINNING))
+    backwards = materialize(lasting.withColumn("_backwards", latest_first))
     return with_earlier(backwards, keys, ["_backwards"], {valid_to: min_of(column(time))}).drop("_backwards")
 
 
@@ -66,7 +67,8 @@ def best_over_time(spans: DataFrame) -> DataFrame:
 
     opened = join_lookup(spans, moments, ["key", "since"])
     opened = opened.select("key", F.col("until").alias("since"), F.col("number").alias("first"), "value")
-    numbered = join_lookup(opened, moments, ["key", "since"]).withColumn("level", _levels(F.col("number") - F.col("first")))
+    closed = join_lookup(opened, moments, ["key", "since"])
+    numbered = closed.withColumn("level", _levels(F.col("number") - F.col("first")))
 
     # The whole blocks of a level within the span run from low to high - 1. Those that pair up belong to the next level.
     low, high = F.expr("-shiftright(-first, level)"), F.expr("shiftright(number, level)")
@@ -86,7 +88,9 @@ def best_over_time(spans: DataFrame) -> DataFrame:
     )
 
 
-def as_of_join(rows: DataFrame, timeline: DataFrame, key: str, time: Column, row_id: Sequence[str], name: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, timeline: DataFrame, key: str, time: Column, row_id: Sequence[str], name: str
+) -> DataFrame:
     """Add as ``name`` the value of the latest ``timeline(key, since, value)`` entry at or before each row's time.
 
     Rows and entries are sorted into one sequence per key, so no row is ever paired with more than one entry.

@@ -43,7 +43,9 @@ def widen_periods(
 
     counts = [F.count_if(F.col("_period") == number).cast("double") for number in range(len(periods))]
     coverage = store(
-        tagged.groupBy("_key").agg(reduce(mul, counts).alias("_combinations"), F.array_max(F.array(*counts)).alias("_most")),
+        tagged.groupBy("_key").agg(
+            reduce(mul, counts).alias("_combinations"), F.array_max(F.array(*counts)).alias("_most")
+        ),
         repeated=F.count_if(F.col("_most") > 1),
         crowded=F.count_if(F.col("_combinations") > MOST_COMBINATIONS_PER_TASK),
     )
@@ -58,7 +60,11 @@ def widen_periods(
     return wide.select(
         F.col("_key").alias(key),
         *(F.col(slots[0])[name].alias(name) for name in carry),
-        *(F.col(slot)[name].alias(f"{prefix}_{name}") for slot, prefix in zip(slots, periods.values()) for name in measures),
+        *(
+            F.col(slot)[name].alias(f"{prefix}_{name}")
+            for slot, prefix in zip(slots, periods.values())
+            for name in measures
+        ),
     )
 
 

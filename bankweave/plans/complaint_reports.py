@@ -27,14 +27,16 @@ _SKETCH_BITS = 14
 def upheld_per_million() -> Column:
     """Aggregate: upheld complaints per million clients over the typed lines that have both figures."""
     usable = F.col("qtd_procedentes").isNotNull() & (F.col("clientes_total") > 0)
-    upheld, clients = (F.sum(F.when(usable, F.col(name).cast("double"))) for name in ("qtd_procedentes", "clientes_total"))
+    figures = (F.col(name).cast("double") for name in ("qtd_procedentes", "clientes_total"))
+    upheld, clients = (F.sum(F.when(usable, figure)) for figure in figures)
     return 1e6 * upheld / clients
 
 
 def quarterly_complaint_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten institutions with the highest reported complaint index in each quarter and size band."""
     lines = current_lines(read_table(spark, data_dir, "complaints")).dropna(subset="indice")
-    ranked = top_per_key(lines, ["year_quarter", "categoria"], [F.desc("indice"), "clean_name"], RANKING_SIZE, "index_rank")
+    worst_first = [F.desc("indice"), "clean_name"]
+    ranked = top_per_key(lines, ["year_quarter", "categoria"], worst_first, RANKING_SIZE, "index_rank")
     return ranked.select(
         "year_quarter", "categoria", "index_rank", "clean_name", "indice", "qtd_procedentes", "clientes_total"
     )
@@ -102,7 +104,7 @@ def approx_distinct_institutions(spark: SparkSession, data_dir: str) -> DataFram
         )
     )
     overall = sketches.select(
-        F.lit("all"), F.sum("lines"), F.theta_union_agg("names", _SKETCH_BITS), F.theta_union_agg("numbers", _SKETCH_BITS)
+        F.lit("all"), F.sum("lines"), *(F.theta_union_agg(sketch, _SKETCH_BITS) for sketch in ("names", "numbers"))
     )
     return sketches.union(overall).select(
         "year_quarter",
@@ -145,7 +147,8 @@ SELECT c.clean_name, c.year_quarter, c.qtd_total,
 FROM c JOIN c p USING (clean_name) GROUP BY 1, 2, 3"""
 
 SPIKES_SQL = f"""
-SELECT clean_name, year_quarter, qtd_total, median(qtd_total) OVER w AS median_total, (count(*) OVER w)::INT AS quarter_count
+SELECT clean_name, year_quarter, qtd_total,
+       median(qtd_total) OVER w AS median_total, (count(*) OVER w)::INT AS quarter_count
 FROM {sql.CURRENT_LINES} WHERE qtd_total IS NOT NULL WINDOW w AS (PARTITION BY clean_name)
 QUALIFY quarter_count >= 4 AND qtd_total >= 20 AND qtd_total > 3 * median_total"""
 

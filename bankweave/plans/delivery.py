@@ -130,7 +130,8 @@ def refresh_delivery(banks: DataFrame, employers: DataFrame, complaints: DataFra
 
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "banks"), read_ratings(spark, data_dir), read_table(spark, data_dir, "complaints")
+    banks, complaints = read_table(spark, data_dir, "banks"), read_table(spark, data_dir, "complaints")
+    return banks, read_ratings(spark, data_dir), complaints
 
 
 def _employers_per_number(banks: DataFrame, employers: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def resolve_institutions(mentions: DataFrame) -> DataFrame:
     """
     named = mentions.toDF("bank_name", "number").where(~F.col("bank_name").isin("", PLACEHOLDER_NAME))
     # The prefix keeps a name made of digits apart from the number that reads the same.
-    counts = materialize(named.groupBy("bank_name", "number").count().withColumn("node", F.concat(F.lit("="), "bank_name")))
+    node = F.concat(F.lit("="), "bank_name")
+    counts = materialize(named.groupBy("bank_name", "number").count().withColumn("node", node))
     components = connected_components(counts.select("node", F.col("number").cast("string")))
     placed = join_lookup(counts, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -51,9 +52,11 @@ def resolve_institutions(mentions: DataFrame) -> DataFrame:
         return placed.dropna(subset=value).groupBy("component", value).agg(F.sum("count").alias("count"))
 
     def summary(value: str, master: str, size: str) -> DataFrame:
-        return totals(value).groupBy("component").agg(_commonest(value, "count").alias(master), F.count("*").alias(size))
+        commonest = _commonest(value, "count").alias(master)
+        return totals(value).groupBy("component").agg(commonest, F.count("*").alias(size))
 
-    by_name, by_number = summary("bank_name", "master_name", "name_count"), summary("number", "master_cnpj", "number_count")
+    by_name = summary("bank_name", "master_name", "name_count")
+    by_number = summary("number", "master_cnpj", "number_count")
     institutions = by_name.join(by_number, "component", "left").fillna(0, "number_count")
     resolved = join_lookup(totals("bank_name"), institutions, ["component"])
     return resolved.select("bank_name", "master_name", "master_cnpj", "name_count", "number_count")

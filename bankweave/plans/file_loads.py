@@ -22,7 +22,8 @@ REGISTRY_SEPARATORS = {"*.csv": ";", "*.tsv": "\t"}
 def load_banks(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Replace ``trusted/banks`` from both kinds of registry file. Odd headers are reported, but their files load."""
     kinds = [(read_lines(spark, folder, UTF_8, pattern), BANKS, sep) for pattern, sep in REGISTRY_SEPARATORS.items()]
-    banks = union_sources(*(text_fields(*kind) for kind in kinds)).withColumn("nome", remove_marker("nome", REGISTRY_MARKER))
+    stacked = union_sources(*(text_fields(*kind) for kind in kinds))
+    banks = stacked.withColumn("nome", remove_marker("nome", REGISTRY_MARKER))
     odd_headers = union_sources(*(drifted_headers(*kind) for kind in kinds))
     return _write_load(banks, odd_headers, root, "banks", findings_layer="reports")
 
@@ -70,7 +71,9 @@ def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_load(rows: DataFrame, findings: DataFrame, root: str, name: str, findings_layer: str = "quarantine") -> DataFrame:
+def _write_load(
+    rows: DataFrame, findings: DataFrame, root: str, name: str, findings_layer: str = "quarantine"
+) -> DataFrame:
     stored, _ = together(
         rows.sparkSession,
         lambda: write_layer(rows, root, "trusted", name),
@@ -86,7 +89,8 @@ def trusted_banks_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_employers_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pipe-separated employer extracts, keeping out files whose columns have drifted."""
-    return with_file_id(load_employers(spark, restore_folder(spark, data_dir, "employers"), scratch_path(spark, "layers")))
+    folder = restore_folder(spark, data_dir, "employers")
+    return with_file_id(load_employers(spark, folder, scratch_path(spark, "layers")))
 
 
 def legacy_complaint_files_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def _name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score given pairs of names, before and after cleaning."""
     scored = read_table(spark, data_dir, "name_reviews").select(
-        "pair_id", indel_ratio("reported_name", "registry_name").alias("raw_score"), clean_pair_score().alias("clean_score")
+        "pair_id",
+        indel_ratio("reported_name", "registry_name").alias("raw_score"),
+        clean_pair_score().alias("clean_score"),
     )
     return scored.withColumn("is_match", F.coalesce(F.col("clean_score") >= MATCH_THRESHOLD, F.lit(False)))
 
@@ -171,7 +173,8 @@ def threshold_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 20 inexact matches from each two-point score band, for checking by hand."""
     names = reported_names(read_table(spark, data_dir, "complaints"))
-    best = best_matches(names, read_lookup_names(spark, data_dir), MATCH_THRESHOLD).toDF("clean_name", "lookup_name", "score")
+    matches = best_matches(names, read_lookup_names(spark, data_dir), MATCH_THRESHOLD)
+    best = matches.toDF("clean_name", "lookup_name", "score")
     band = (F.floor(F.col("score") / 2) * 2).cast("int")
     inexact = materialize(best.where(F.col("score") < 100).withColumn("score_band", band))
     sizes = inexact.groupBy("score_band").agg(F.count("*").alias("band_size"))
@@ -224,7 +227,8 @@ FROM (SELECT clean_name, {sql.typed(COMPLAINTS["cnpj_if"])} AS reported_cnpj, co
 JOIN {sql.best_rows(sql.REPORTED_NAMES)} ON probe = clean_name AND banco_nr_cnpj <> reported_cnpj"""
 
 PRECISION_RECALL_SQL = f"""
-WITH labelled AS (SELECT same_bank, coalesce(clean_score, -1) AS score FROM name_reviews JOIN ({PAIR_SCORES_SQL}) USING (pair_id))
+WITH labelled AS (
+    SELECT same_bank, coalesce(clean_score, -1) AS score FROM name_reviews JOIN ({PAIR_SCORES_SQL}) USING (pair_id))
 SELECT range::INT AS threshold,
        count(*) FILTER (same_bank = 1 AND score >= range) AS true_matches,
        count(*) FILTER (same_bank = 0 AND score >= range) AS false_matches,

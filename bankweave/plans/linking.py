@@ -36,7 +36,8 @@ def link_by_cascade(complaints: DataFrame, lookup: DataFrame) -> DataFrame:
     score = F.col("score")
     rule = first_reason({"number": by_number, "exact": score == 100, "fuzzy": score.isNotNull(), "none": F.lit(True)})
     bank = F.coalesce("number_banco_id", "match.banco_id")
-    return link_to_banks(numbered, lookup, "left").select("line_id", rule.alias("link_rule"), bank.alias("banco_id"), score)
+    linked = link_to_banks(numbered, lookup, "left")
+    return linked.select("line_id", rule.alias("link_rule"), bank.alias("banco_id"), score)
 
 
 def link_folded_names(names: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def link_folded_names(names: DataFrame, lookup: DataFrame) -> DataFrame:
     banks = lookup.groupBy(fold_name("banco_ds_nome").alias("name")).agg(F.min("banco_id").alias("banco_id"))
     pairs = closest_pairs(folded.select("probe"), banks.select("name"), MATCH_THRESHOLD).join(banks, "name")
     best = best_per_key(pairs, ["probe"], "score", ["banco_id"])
-    return folded.join(best, "probe", "left").select("clean_name", F.col("probe").alias("folded_name"), "banco_id", "score")
+    linked = folded.join(best, "probe", "left")
+    return linked.select("clean_name", F.col("probe").alias("folded_name"), "banco_id", "score")
 
 
 def link_through_spellings(names: DataFrame, lookup_names: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def link_through_spellings(names: DataFrame, lookup_names: DataFrame) -> DataFra
     Names that match a bank themselves need no chain, so the many spellings of a popular bank are not paired up.
     """
     names = materialize(names.select("clean_name"))
-    direct = materialize(best_matches(names, lookup_names, MATCH_THRESHOLD).drop("score").toDF("clean_name", "lookup_name"))
+    best = best_matches(names, lookup_names, MATCH_THRESHOLD)
+    direct = materialize(best.drop("score").toDF("clean_name", "lookup_name"))
     steps = similar_pairs(names.join(direct, "clean_name", "left_anti"), names, MATCH_THRESHOLD)
     reached = spread_labels(direct, steps.where(F.col("score") < 100).select("name", "probe"))
     chains = reached.withColumn("hops", F.col("hops") + 1).toDF("clean_name", "hops", "lookup_name")
@@ -66,7 +69,8 @@ def match_employers(ratings: DataFrame, banks: DataFrame) -> DataFrame:
 
     Both sides are reduced to distinct sets of words first, so repeated and look-alike lines are compared once.
     """
-    employers = materialize(ratings.select("employer_name").dropna().distinct().withColumn("brand", name_words("employer_name")))
+    employer_names = ratings.select("employer_name").dropna().distinct()
+    employers = materialize(employer_names.withColumn("brand", name_words("employer_name")))
     first_line = F.struct(F.size("words").alias("size"), "line_id", "name")
     registry = materialize(
         banks.select("line_id", clean_registry_name().alias("name"))

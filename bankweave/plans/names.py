@@ -54,7 +54,8 @@ def name_cleaning_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every distinct name under the three trimming rules that the jobs use, to see where they disagree."""
 
     def unmarked(table: str, name: str, marker: str) -> DataFrame:
-        names = read_table(spark, data_dir, table).select(F.lit(table).alias("source_table"), F.col(name).alias("raw_name"))
+        lines = read_table(spark, data_dir, table)
+        names = lines.select(F.lit(table).alias("source_table"), F.col(name).alias("raw_name"))
         counted = names.dropna().groupBy("source_table", "raw_name").agg(F.count("*").alias("line_count"))
         return counted.withColumn("unmarked", remove_marker("raw_name", marker))
 

@@ -42,7 +42,7 @@ def profile_columns(rows: DataFrame, layout: Layout) -> DataFrame:
     """Exact counts for each raw field of the layout, in one scan. Each distinct value is examined only once."""
     cells = rows.select(F.posexplode(F.array(*layout.names)).alias("position", "value"), F.lit(1).alias("lines"))
     # A weightless cell per field keeps the profile complete for an empty table.
-    positions = rows.sparkSession.range(len(layout), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    positions = rows.sparkSession.range(len(layout), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     values = cells.union(positions).groupBy("position", "value").agg(F.sum("lines").alias("lines"))
 
     def lines_where(condition: Column) -> Column:
@@ -50,7 +50,10 @@ def profile_columns(rows: DataFrame, layout: Layout) -> DataFrame:
 
     value, position = F.col("value"), F.col("position")
     spaces_only = F.trim(value).eqNullSafe("")
-    checks = (F.when(position == n, is_bad_number(value, field.notation)) for n, field in enumerate(layout) if field.notation)
+    checks = (
+        F.when(position == layout.names.index(field.name), is_bad_number(value, field.notation))
+        for field in layout.numbers
+    )
     return (
         values.groupBy(F.get(F.lit(layout.names), position).alias("column_name"))
         .agg(
@@ -160,7 +163,11 @@ _RULES = [
     ("no_name", "instituicao", "clean_name IS NULL"),
     ("no_quarter", "trimestre", "year_quarter IS NULL"),
     *(("bad_number", name, f"trim({name}, ' ') <> '' AND {value} IS NULL") for name, value in _TYPED.items()),
-    ("sum_mismatch", "qtd_total", "{qtd_total} <> {qtd_procedentes} + {qtd_outras} + {qtd_nao_reguladas}".format(**_TYPED)),
+    (
+        "sum_mismatch",
+        "qtd_total",
+        "{qtd_total} <> {qtd_procedentes} + {qtd_outras} + {qtd_nao_reguladas}".format(**_TYPED),
+    ),
     (
         "index_mismatch",
         "indice",

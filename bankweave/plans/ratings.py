@@ -74,7 +74,9 @@ FULL JOIN ({_NUMBERED} FROM (SELECT line_id, {sql.all_typed(EMPLOYERS)} FROM com
 
 RATINGS_DIFF_SQL = f"WITH base AS (FROM ratings_base), compare AS (FROM ratings_compare) {RECONCILED_SQL}"
 
-FIELD_CHANGES_SQL = f"WITH b AS ({_NUMBERED} FROM ratings_base), c AS ({_NUMBERED} FROM ratings_compare)" + " UNION ALL".join(
+_BOTH_NUMBERED = f"WITH b AS ({_NUMBERED} FROM ratings_base), c AS ({_NUMBERED} FROM ratings_compare)"
+
+FIELD_CHANGES_SQL = _BOTH_NUMBERED + " UNION ALL".join(
     f"""
     SELECT b.line_id AS base_line_id, '{field.name}' AS field_name, c.line_id AS compare_line_id,
            b.{field.name} AS old_text, c.{field.name} AS new_text, {field.name in FLAGGED_VALUES} AS affects_flag

@@ -95,7 +95,9 @@ def quarters_side_by_side(complaints: DataFrame, duplicates: Literal["multiply",
 def build_wide_report(inputs: WideInputs, output: str) -> DataFrame:
     """Replace ``rated_banks`` (JSON documents) and ``report`` (Parquet) under ``output``, and return the report."""
     spark = inputs.banks.sparkSession
-    banks, quarters = together(spark, lambda: store(rated_banks(inputs)), lambda: quarters_side_by_side(inputs.complaints))
+    banks, quarters = together(
+        spark, lambda: store(rated_banks(inputs)), lambda: quarters_side_by_side(inputs.complaints)
+    )
     joined = join_lookup(quarters.withColumn("nome", F.col("instituicao_financeira")), banks, ["nome"])
     report, _ = together(
         spark,
@@ -124,7 +126,8 @@ def bank_employer_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaints_widen_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the seven published quarters side by side for each institution that appears in all of them."""
-    return quarters_side_by_side(read_table(spark, data_dir, "complaints").select("source_file", *COMPLAINTS.all_typed()))
+    complaints = read_table(spark, data_dir, "complaints")
+    return quarters_side_by_side(complaints.select("source_file", *COMPLAINTS.all_typed()))
 
 
 def quarter_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,8 @@ FROM ({RATED_BANKS_SQL}) JOIN ({QUARTERS_SIDE_BY_SIDE_SQL}) ON nome = instituica
 
 COVERAGE_GAPS_SQL = f"""
 WITH expected AS (
-    SELECT instituicao, unnest({list(PUBLISHED_FILES)}) AS source_file, count(*) FILTER (NOT {sql.IS_PUBLISHED}) AS resent
+    SELECT instituicao, unnest({list(PUBLISHED_FILES)}) AS source_file,
+           count(*) FILTER (NOT {sql.IS_PUBLISHED}) AS resent
     FROM complaints WHERE instituicao <> '' GROUP BY 1 HAVING bool_or({sql.IS_PUBLISHED}))
 SELECT instituicao, count(n)::INT AS files_present,
        coalesce(string_agg(source_file, ',' ORDER BY source_file) FILTER (n IS NULL), '') AS missing_files,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankweave import sql_terms as sql
 from bankweave.domain import BANKS, COMPLAINTS, EMPLOYERS, LOOKUP_VALUES, MATCH_THRESHOLD, clean_registry_name

@@ -24,7 +24,8 @@ from bankweave.streaming.messages import HEADER_START
 
 def complaint_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the fields that say whom a complaint line is about."""
-    return fields.select_fields(read_table(spark, data_dir, "complaints"), ["instituicao", "cnpj_if", "tipo", "line_id"])
+    complaints = read_table(spark, data_dir, "complaints")
+    return fields.select_fields(complaints, ["instituicao", "cnpj_if", "tipo", "line_id"])
 
 
 def complaints_under_registry_names(spark: SparkSession, data_dir: str) -> DataFrame:

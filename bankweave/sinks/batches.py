@@ -23,6 +23,8 @@ from bankweave.workspace import together
 
 BATCH = "batch"
 
+Tables = Mapping[str, DataFrame]
+
 
 class BatchTable:
     """An append-only table of ``batch=<id>`` folders, which any Parquet or CSV reader can read as it is."""
@@ -41,7 +43,7 @@ class BatchTable:
     def has(self, batch_id: int) -> bool:
         return storage.exists(self.spark, self._folder(batch_id))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, attached: Mapping[str, DataFrame] | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, attached: Tables | None = None) -> None:
         """Add a batch, by default the next, unless it is there already.
 
         ``attached`` tables, such as the list of files that the batch covers, are committed together with it.
@@ -76,7 +78,8 @@ class BatchTable:
         """The rows whose keys are not in the attached table of this name."""
         if not self.ids():
             return rows
-        return join_lookup(rows, self.read_attached(name, rows.select(keys).schema), keys, "left_anti").select(rows.columns)
+        known = self.read_attached(name, rows.select(keys).schema)
+        return join_lookup(rows, known, keys, "left_anti").select(rows.columns)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
@@ -101,7 +104,7 @@ class MergedTable:
         self.snapshots = BatchTable(spark, f"{path}/snapshots", self.changes.schema)
         self.combine, self.snapshot_every = combine, snapshot_every
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None, attached: Mapping[str, DataFrame] | None = None) -> None:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, attached: Tables | None = None) -> None:
         self.changes.append(self.combine(rows), batch_id, attached)
         if self.changes.last_id() - self.snapshots.last_id() >= self.snapshot_every:
             self.snapshots.append(self.read(), self.changes.last_id())

@@ -69,7 +69,8 @@ def write_json_blocks(
         while members := ",".join(islice(records, block_rows)):
             yield pa.RecordBatch.from_pydict({"value": [opening + members + "]}"]})
 
-    blocks = rows.select(to_json_record(*(fields or rows.columns)).alias("record")).mapInArrow(documents, "value string")
+    encoded = rows.select(to_json_record(*(fields or rows.columns)).alias("record"))
+    blocks = encoded.mapInArrow(documents, "value string")
     blocks.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 

@@ -188,10 +188,11 @@ def _assemble_records(lines: DataFrame, sep: str) -> DataFrame:
     """Records from the physical lines of split files. A line continues a record if an odd number of quotes precedes."""
     text = decode_text("raw", UTF_8)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
-    counted = lines.select("file_name", "line_number", is_utf8("raw").alias("valid"), text.alias("text"), quotes.alias("quotes"))
+    counted = lines.withColumns({"valid": is_utf8("raw"), "text": text, "quotes": quotes}).drop("raw")
     continues = F.coalesce("quotes_before", F.lit(0)) % 2 == 1
     stays_open = (F.coalesce("quotes_before", F.lit(0)) + F.col("quotes")) % 2 == 1
-    marked = materialize(with_earlier(counted, ["file_name"], ["line_number"], {"quotes_before": sum_of(F.col("quotes"))}))
+    quotes_before = {"quotes_before": sum_of(F.col("quotes"))}
+    marked = materialize(with_earlier(counted, ["file_name"], ["line_number"], quotes_before))
 
     # Each line is judged on its own, closed at both ends, so a stray quote never gathers the rest of its file.
     closed = F.concat(F.when(continues, '"').otherwise(""), "text", F.when(stays_open, '"').otherwise(""))

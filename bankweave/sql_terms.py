@@ -43,7 +43,7 @@ def all_typed(fields: Iterable[Field]) -> str:
 
 
 def score(left: str, right: str) -> str:
-    """Name similarity. ``ends[k]`` is the shortest prefix of ``right`` with k letters in common with ``left`` so far."""
+    """Name similarity. ``ends[k]`` is the shortest prefix of ``right`` that shares k letters with ``left`` so far."""
     start = "coalesce(ends[k - 1], 0)"
     advance = f"least(e, {start} + nullif(instr(substr({right}, {start} + 1), chr(letter[1]::INT)), 0))"
     ends = f"""list_reduce(
@@ -70,7 +70,8 @@ def similar_pairs(probes: str, names: str, threshold: int = MATCH_THRESHOLD) ->
 def best_rows(probes: str, table: str = "bank_lookup", name: str = "banco_ds_nome", key: str = "banco_id") -> str:
     """``probe``, ``score`` and the columns of the best row of ``table`` for each matched probe."""
     return f"""(
-    SELECT probe, score, t.* FROM {similar_pairs(probes, f"SELECT {name} FROM {table}")} JOIN {table} t ON t.{name} = name
+    SELECT probe, score, t.*
+    FROM {similar_pairs(probes, f"SELECT {name} FROM {table}")} JOIN {table} t ON t.{name} = name
     QUALIFY row_number() OVER (PARTITION BY probe ORDER BY score DESC, name, {key}) = 1)"""
 
 
@@ -89,15 +90,18 @@ ALL_RATINGS = "(FROM ratings_base UNION ALL FROM ratings_compare)"
 LOOKUP_NAMES = "SELECT banco_ds_nome FROM bank_lookup"
 REPORTED_NAMES = f"SELECT {clean_reported_name()} FROM complaints"
 KEYED_COMPLAINTS = f"(SELECT *, {clean_reported_name()} AS clean_name, {YEAR_QUARTER} AS year_quarter FROM complaints)"
-NAME_COUNTS = f"(SELECT clean_name, count(*) AS line_count FROM {KEYED_COMPLAINTS} WHERE clean_name IS NOT NULL GROUP BY 1)"
+NAME_COUNTS = f"""(
+    SELECT clean_name, count(*) AS line_count FROM {KEYED_COMPLAINTS} WHERE clean_name IS NOT NULL GROUP BY 1)"""
 CURRENT_LINES = f"""(
     SELECT clean_name, year_quarter, line_id, received_at, {all_typed(COMPLAINTS)},
            count(*) OVER (PARTITION BY clean_name, year_quarter) AS versions
     FROM {KEYED_COMPLAINTS} WHERE clean_name IS NOT NULL AND year_quarter IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY clean_name, year_quarter ORDER BY received_at DESC, line_id DESC) = 1)"""
 _BODY_FIELDS = ", ".join(
-    f"nullif(split_part(message_body, ';', {position}), '') AS {name}" for position, name in enumerate(COMPLAINTS.names, 1)
+    f"nullif(split_part(message_body, ';', {position}), '') AS {name}"
+    for position, name in enumerate(COMPLAINTS.names, 1)
 )
 QUEUE_COMPLAINTS = f"""(
     SELECT *, {clean_reported_name()} AS clean_name, {YEAR_QUARTER} AS year_quarter
-    FROM (SELECT message_id, sent_at, {_BODY_FIELDS} FROM queue_messages WHERE NOT starts_with(message_body, 'Ano;')))"""
+    FROM (SELECT message_id, sent_at, {_BODY_FIELDS}
+          FROM queue_messages WHERE NOT starts_with(message_body, 'Ano;')))"""

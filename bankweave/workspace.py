@@ -26,7 +26,7 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 class Stored(NamedTuple):
-    """An intermediate result as written: the table to read, its uncompressed size and what else was measured on the way."""
+    """An intermediate result as written: the table to read, its uncompressed size and what else was measured."""
 
     table: DataFrame
     row_count: int

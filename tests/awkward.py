@@ -122,7 +122,8 @@ class _Maker:
 
     def complaint(self, **given):
         index = self.institution()
-        year = self.sometimes(self.rng.choice(["2021", "2022"]), [None, " 2021", "2.021", "0000", "2021\n", "2023"], 0.08)
+        odd_years = [None, " 2021", "2.021", "0000", "2021\n", "2023"]
+        year = self.sometimes(self.rng.choice(["2021", "2022"]), odd_years, 0.08)
         quarter = self.sometimes(self.rng.choice("1234") + "º", [None, "4", "5º", "1°", "1º "], 0.08)
         usual = {"ano": year, "trimestre": quarter, "cnpj_if": self.number(index)}
         return self.line(COMPLAINTS, **usual | {"instituicao": self.name(index, REPORTED_MARKER)} | given)
@@ -222,6 +223,7 @@ def _odd_payloads():
         "", "null", "[]", '"x"', "{}", " {} \n", "{} {}", "{}x", "\ufeff{}", "{'a': 1}", '{"a": 01}', '{"a": Infinity}',
         '{"a": "\t"}', '{"a": 1,}', f'[{{{name}: "BANCO ALFA"}}]', f'{{{name}: "BANCO ALFA"', f"{{{name}: 12}}",
         f'{{{name}: "X", {name}: "BANCO ALFA", "Ano": 1, "Ano": null}}', f'{{{name}: "BANCO ALFA", {name}: NaN}}',
-        f'{{{name}:"BANCO ALFA","Ano":1E+2,"Tipo":[ 1.50,\nNaN ],"Trimestre":-0,"Índice":"NaN","Categoria":"\\"NaN\\""}}',
+        f'{{{name}:"BANCO ALFA","Ano":1E+2,"Tipo":[ 1.50,\nNaN ],"Trimestre":-0}}',
+        f'{{{name}:"BANCO ALFA","Índice":"NaN","Categoria":"\\"NaN\\""}}',
     ]
     return [None, f'{{{name}: "BANCO ALFA"}}'.encode("latin-1"), "{}".encode("utf-16"), *map(str.encode, texts)]

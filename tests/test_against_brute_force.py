@@ -62,9 +62,11 @@ def test_published_records_keep_their_members_and_types(dataset):
 
 def test_a_folder_reads_as_one_table_of_the_widest_types(dataset):
     table = dataset.run(reading.record_folder_table)
-    types = {name: {"bigint": int, "double": float}.get(merged, str) for name, *_, merged in files.folder_schema(dataset)}
+    parsers = {"bigint": int, "double": float}
+    types = {name: parsers.get(merged, str) for name, *_, merged in files.folder_schema(dataset)}
     assert sorted(table.column_names) == sorted(types)
-    records = [dict(zip(columns, row)) for _, columns in files.record_columns(dataset) for row in zip(*columns.values())]
+    columns_per_file = [columns for _, columns in files.record_columns(dataset)]
+    records = [dict(zip(columns, row)) for columns in columns_per_file for row in zip(*columns.values())]
     assert_same_rows(table, [[r.get(name) and types[name](r[name]) for name in table.column_names] for r in records])
 
 

@@ -69,7 +69,8 @@ def test_the_wide_report_goes_from_files_to_json_and_a_database(spark, job, tmp_
     )
     report = read_jdbc(spark, database, table)
     assert len(report.columns) == 77
-    assert_same_rows(report.select("cnpj", "indice", "flagfield"), [(101, 1234.5, "identical"), (101, 1234.5, "deleted")])
+    expected = [(101, 1234.5, "identical"), (101, 1234.5, "deleted")]
+    assert_same_rows(report.select("cnpj", "indice", "flagfield"), expected)
     documents = [json.loads(file.read_bytes()) for file in (tmp_path / "out/rated_banks").glob("part-*")]
     assert [len(row) for document in documents for row in document["data"]] == [26, 26]
 
@@ -120,7 +121,8 @@ def test_a_repeated_refresh_delivers_nothing_twice(spark, job, odd_tables, tmp_p
 
 
 def test_late_and_repeated_changes_undo_nothing(spark, job, odd_tables, tmp_path):
-    job("apply-changes", changes=odd_tables.path("lookup_changes"), lookup=odd_tables.path("bank_lookup"), output=tmp_path)
+    changes = odd_tables.path("lookup_changes")
+    job("apply-changes", changes=changes, lookup=odd_tables.path("bank_lookup"), output=tmp_path)
     table = lookup.stored_lookup(spark, str(tmp_path))
     table.merge(odd_tables.read("lookup_changes").where("changed_at < '2023-03-02'"))
     assert_same_table(lookup.live_banks(table.read()).toArrow(), odd_tables.sql(lookup.UPDATED_LOOKUP_SQL))

@@ -41,7 +41,8 @@ def test_distinct_counts(dataset):
         FROM (SELECT *, unnest(['all', coalesce(year_quarter, 'none')]) AS label FROM {sql.KEYED_COMPLAINTS})
         GROUP BY 1""")
     assert {label: (lines, counts) for label, lines, *counts in rows_of(dataset.run(approx_distinct_institutions))} == {
-        label: (lines, pytest.approx(counts, rel=0.05)) for label, lines, *counts in rows_of(exact) or [("all", 0, 0, 0)]
+        label: (lines, pytest.approx(counts, rel=0.05))
+        for label, lines, *counts in rows_of(exact) or [("all", 0, 0, 0)]
     }
 
 
@@ -53,7 +54,8 @@ def test_index_quantiles(dataset):
     assert len(found) == 5 * sum(map(bool, values.values()))
     for quarter, rank, count, value in found:
         assert count == len(values[quarter])
-        assert value in values[quarter][max(floor((rank - 0.5) * count / 100) - 1, 0) : ceil((rank + 0.5) * count / 100)]
+        first, last = floor((rank - 0.5) * count / 100), ceil((rank + 0.5) * count / 100)
+        assert value in values[quarter][max(first - 1, 0) : last]
 
 
 def test_frequent_senders(dataset):

@@ -106,7 +106,10 @@ def test_a_batch_is_added_whole_and_only_once(spark, tmp_path):
 
 
 def test_a_merged_table_reads_the_same_across_snapshots_and_replays(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", lambda r: r.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", add_up, snapshot_every=2)
     for batch_id in (0, 1, 1, 2):
         table.merge(spark.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id)
     assert table.snapshots.ids() == [1]

@@ -68,7 +68,8 @@ def test_unicode_trimming_and_folding_hold_for_every_character(evaluate):
 
 def test_markers_go_in_one_pass(evaluate):
     names = "A - PRUDENCIAL B - PRUDENCIAL", "A - Prudencial", "A - PRU - PRUDENCIALDENCIAL", None
-    assert evaluate(text.strip_marker("v", " - PRUDENCIAL"), *names) == ["A B", "A - Prudencial", "A - PRUDENCIAL", None]
+    expected = ["A B", "A - Prudencial", "A - PRUDENCIAL", None]
+    assert evaluate(text.strip_marker("v", " - PRUDENCIAL"), *names) == expected
 
 
 def test_numbers_follow_their_notation(evaluate):
@@ -111,7 +112,8 @@ def test_json_records_write_nulls_and_accept_nan(evaluate):
     assert evaluate(json_records.to_json_record("v"), "ç", None) == ['{"v":"ç"}', '{"v":null}']
     members = F.struct(*json_records.from_json_record("v", StructType.fromDDL("a double, b string")))
     nothing = {"a": None, "b": None}
-    assert evaluate(members, '{"a": 5, "b": "x"}', '{"a": NaN, "b": NaN}', "{") == [{"a": 5, "b": "x"}, nothing, nothing]
+    messages = '{"a": 5, "b": "x"}', '{"a": NaN, "b": NaN}', "{"
+    assert evaluate(members, *messages) == [{"a": 5, "b": "x"}, nothing, nothing]
 
 
 def test_hostile_payloads_do_not_stop_the_parser(evaluate):

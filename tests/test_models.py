@@ -32,7 +32,8 @@ def check_regression(result, tables):
     coefficients, residual, rank, _ = np.linalg.lstsq(design, target)
     assert [(row["term"], row["bank_count"]) for row in result] == [(t, len(banks)) for t in ["intercept", *RATINGS]]
     assert [row["coefficient"] for row in result] == (pytest.approx(coefficients) if rank == 8 else [None] * 8)
-    assert result[0]["r_squared"] == (pytest.approx(1 - residual.sum() / len(banks) / target.var()) if rank == 8 else None)
+    r_squared = pytest.approx(1 - residual.sum() / len(banks) / target.var()) if rank == 8 else None
+    assert result[0]["r_squared"] == r_squared
 
 
 def check_clusters(result, tables):
@@ -82,7 +83,8 @@ def check_segments(result, tables):
 
 def check_forecast(result, tables):
     histories, outcomes = defaultdict(list), {}
-    lines = f"SELECT clean_name, year_quarter, qtd_total FROM {sql.CURRENT_LINES} WHERE qtd_total IS NOT NULL ORDER BY 2"
+    lines = f"""SELECT clean_name, year_quarter, qtd_total FROM {sql.CURRENT_LINES}
+        WHERE qtd_total IS NOT NULL ORDER BY 2"""
     for name, quarter, total in rows_of(tables.sql(lines)):
         if quarter < "2022_4":
             histories[name].append(total)
@@ -101,7 +103,9 @@ def check_forecast(result, tables):
 
 def check_record_linkage(result, tables):
     def identities(table, name, marker, number):
-        return {line["line_id"]: (names.fold(names.clean(line[name], marker)), names.typed(line[number])) for line in table}
+        return {
+            line["line_id"]: (names.fold(names.clean(line[name], marker)), names.typed(line[number])) for line in table
+        }
 
     lines = identities(tables["complaints"], "instituicao", names.REPORTED_MARKER, "cnpj_if")
     banks = identities(tables["banks"], "nome", REGISTRY_MARKER, "cnpj")
@@ -180,7 +184,8 @@ def test_few_distinct_points_give_a_cluster_each(spark, tmp_path, point_count):
 
 
 def test_least_squares_notices_dependent_predictors_and_a_constant_target(spark):
-    rows = spark.range(50).selectExpr("id / 10 AS x", "id / 5 + 1 AS twice", "id % 7 AS z", "0.1D AS flat", "2 * x - z AS y")
+    columns = "id / 10 AS x", "id / 5 + 1 AS twice", "id % 7 AS z", "0.1D AS flat", "2 * x - z AS y"
+    rows = spark.range(50).selectExpr(*columns)
     exact = fit_least_squares(rows, ["x", "z"], "y")
     assert exact.unique and exact.coefficients == pytest.approx({"x": 2, "z": -1})
     assert not fit_least_squares(rows, ["x", "twice"], "y").unique
@@ -189,7 +194,8 @@ def test_least_squares_notices_dependent_predictors_and_a_constant_target(spark)
 
 
 def test_the_worth_of_agreement_is_recovered_from_pattern_counts():
-    matches, others = ([0.05, 0.05, 0.1, 0.8], [0.1, 0.9, 0], [0.02, 0.98]), ([0.997, *[0.001] * 3], [0.999, 0.001, 0], [0.3, 0.7])
+    matches = [0.05, 0.05, 0.1, 0.8], [0.1, 0.9, 0], [0.02, 0.98]
+    others = [0.997, 0.001, 0.001, 0.001], [0.999, 0.001, 0], [0.3, 0.7]
     counts = sum(size * np.einsum("i,j,k", *shares) for size, shares in ((1e6, matches), (1e9, others)))
     evidence = record_linkage.learn_evidence(counts)
     assert evidence.prior == pytest.approx(np.log2(1e-3), abs=0.01)
@@ -199,8 +205,10 @@ def test_the_worth_of_agreement_is_recovered_from_pattern_counts():
 def test_abbreviations_are_learned_from_confirmed_pairs_only(spark):
     # The names are made up for the test.
     pairs = [(f"BCO {word} S/A CFI", f"BANCO {word} S.A. CRÉDITO", 1) for word in "ABC"]
-    pairs += [(f"{word} S/A", f"{word} S.A.", 1) for word in "DEFG"] + [(f"CX {word}", f"BANCO {word}", 0) for word in "HIJ"]
-    rules = rewrites.learn_rewrites(spark.createDataFrame(pairs, "reported_name string, registry_name string, same_bank int"))
+    pairs += [(f"{word} S/A", f"{word} S.A.", 1) for word in "DEFG"]
+    pairs += [(f"CX {word}", f"BANCO {word}", 0) for word in "HIJ"]
+    reviews = spark.createDataFrame(pairs, "reported_name string, registry_name string, same_bank int")
+    rules = rewrites.learn_rewrites(reviews)
     expected = [("BCO BCO X S/A CFI", "BANCO BANCO X S.A. CRÉDITO"), ("CX ABCO S/A Y", "CX ABCO S.A. Y"), (None, None)]
     reported = spark.createDataFrame([pair[:1] for pair in expected], "name string")
     assert_same_rows(rewrites.with_rewritten(reported, "name", rules), expected)

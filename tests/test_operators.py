@@ -67,8 +67,9 @@ def test_enrichment_by_name_and_by_position(spark):
 
 def test_a_diff_takes_whole_rows_and_compares_only_the_chosen_values(spark):
     schema = "id int, key string, count int, rating double"
-    base = spark.createDataFrame([(1, "a", 10, 4.0), (2, "b", 20, 3.5), (3, None, None, 3.0), (4, "a", 30, 3.0)], schema)
-    compare = spark.createDataFrame([(5, "a", 10, 4.4), (6, "b", 25, None), (7, None, None, 3.0), (8, "s", 5, 2.0)], schema)
+    old = [(1, "a", 10, 4.0), (2, "b", 20, 3.5), (3, None, None, 3.0), (4, "a", 30, 3.0)]
+    new = [(5, "a", 10, 4.4), (6, "b", 25, None), (7, None, None, 3.0), (8, "s", 5, 2.0)]
+    base, compare = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
     assert_same_rows(
         diff_rows(base, compare, ["key"], ["count"], "id"),
         [

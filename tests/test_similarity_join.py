@@ -9,7 +9,13 @@ import pytest
 from bankweave.functions.similarity import score_batch
 from bankweave.operators import clustering, signatures
 from bankweave.operators.fuzzy import fuzzy_join
-from bankweave.operators.similarity_join import MANY_NAMES_SETTING, NameSearch, best_matches, similar_pairs, similar_within
+from bankweave.operators.similarity_join import (
+    MANY_NAMES_SETTING,
+    NameSearch,
+    best_matches,
+    similar_pairs,
+    similar_within,
+)
 from bankweave.session import session_settings
 from tests.awkward import NAMES, mistype
 from tests.brute_force.names import groups

@@ -28,7 +28,8 @@ def in_instalments(tables, tmp_path, consumer, names, ordered=False):
             table = pq.read_table(tables.path(name))
             rows = table if ordered else table.take(random.Random(0).sample(range(len(table)), len(table)))
             (tmp_path / name).mkdir(exist_ok=True)
-            pq.write_table(rows[len(rows) // 2 :] if part else rows[: len(rows) // 2], tmp_path / name / f"{part}.parquet")
+            half = rows[len(rows) // 2 :] if part else rows[: len(rows) // 2]
+            pq.write_table(half, tmp_path / name / f"{part}.parquet")
         run()
     for record in (tmp_path / "job/checkpoint/commits").glob("*1*"):
         record.unlink()
@@ -60,7 +61,8 @@ def test_late_messages_see_the_banks_of_their_own_time(odd_tables, tmp_path):
         tables = odd_tables.read("bank_lookup"), odd_tables.read("lookup_changes")
         return lookup_updates.enrich_as_of(stream, lambda: bank_versions(*tables), root).read()
 
-    assert_same_rows(in_instalments(odd_tables, tmp_path, consumer, ["topic_messages"]), messages.enriched_as_of(odd_tables))
+    enriched = in_instalments(odd_tables, tmp_path, consumer, ["topic_messages"])
+    assert_same_rows(enriched, messages.enriched_as_of(odd_tables))
 
 
 def test_a_second_replay_adds_nothing(spark, odd_tables, tmp_path):
@@ -70,14 +72,16 @@ def test_a_second_replay_adds_nothing(spark, odd_tables, tmp_path):
         parked.replay(apply_changes(lookup, odd_tables.read("lookup_changes")))
     recovered = list(messages.recovered(odd_tables))
     assert_same_rows(parked.recovered.read(), recovered)
-    assert parked.waiting().count() == sum(row[2] == "no_match" for row in messages.rejects(odd_tables)) - len(recovered)
+    unmatched = sum(row[2] == "no_match" for row in messages.rejects(odd_tables))
+    assert parked.waiting().count() == unmatched - len(recovered)
 
 
 def test_no_message_is_counted_twice(odd_tables, tmp_path):
     def consumer(stream, root):
         return monitoring.count_hourly_matches(stream, lambda: odd_tables.read("bank_lookup"), root)
 
-    assert_same_rows(in_instalments(odd_tables, tmp_path, consumer, ["topic_messages"]), messages.hourly_rates(odd_tables))
+    rates = in_instalments(odd_tables, tmp_path, consumer, ["topic_messages"])
+    assert_same_rows(rates, messages.hourly_rates(odd_tables))
 
 
 def test_late_messages_on_either_channel_count(odd_tables, tmp_path, any_limits):
@@ -107,7 +111,8 @@ def test_the_summary_of_senders_carries_over(odd_tables, tmp_path):
 
 def test_each_drain_replaces_the_snapshot_unless_it_is_empty_or_fails(spark, tmp_path):
     queue, root = FolderChannel(str(tmp_path / "queue"), QUEUE), str(tmp_path / "job")
-    banks = spark.createDataFrame([(1, "S1", None, "BANCO ALFA")], "line_id int, segmento string, cnpj string, nome string")
+    schema = "line_id int, segmento string, cnpj string, nome string"
+    banks = spark.createDataFrame([(1, "S1", None, "BANCO ALFA")], schema)
 
     def drain(load_banks=lambda: banks):
         received = queue_job.drain_to_snapshot(queue.subscribe(spark), load_banks, root)
@@ -142,7 +147,8 @@ def test_a_running_consumer_takes_up_lookup_changes_until_one_fails(spark, tmp_p
 
     with pytest.raises(Exception, match="the database is down"):
         topic_job.enrich_topic(topic.subscribe(spark), load_lookup, str(tmp_path), follow="1 second")
-    assert_same_rows(topic_job.enriched_output(spark, str(tmp_path)).read().select("banco_ds_segmento"), [["S1"], ["S2"]])
+    enriched = topic_job.enriched_output(spark, str(tmp_path)).read()
+    assert_same_rows(enriched.select("banco_ds_segmento"), [["S1"], ["S2"]])
 
 
 def test_producer_and_consumer_of_the_queue_resume_apart(spark, job, odd_tables, tmp_path, capsys):
@@ -173,6 +179,7 @@ def test_the_record_producer_reports_and_quarantines(spark, job, odd_tables, tmp
 
 @pytest.mark.parametrize("kind", [QUEUE, TOPIC], ids=["queue", "topic"])
 def test_kafka_records_map_to_the_message_columns(spark, kind):
-    assert open_channel("kafka://broker.example:9092/reports", kind) == KafkaChannel("broker.example:9092", "reports", kind)
+    channel = open_channel("kafka://broker.example:9092/reports", kind)
+    assert channel == KafkaChannel("broker.example:9092", "reports", kind)
     records = spark.createDataFrame([], "partition int, offset bigint, timestamp timestamp, value binary")
     assert records.selectExpr(*kind.from_kafka).dtypes == spark.createDataFrame([], kind.schema).dtypes
