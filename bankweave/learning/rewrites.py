@@ -17,7 +17,7 @@ from bankweave.operators.ranking import best_per_key
 from bankweave.plans.names import count_names, link_to_banks, reported_names
 from bankweave.sinks.files import write_table
 from bankweave.sources.tables import read_table
-from bankweave.workspace import Stored, materialize, scratch_path, store
+from bankweave.workspace import Stored, materialize, scratch_path, store, together
 
 LONGEST_VARIANT = 3
 FEWEST_SIGHTINGS = 3
@@ -78,14 +78,24 @@ def with_rewritten(rows: DataFrame, name: str, rules: DataFrame | Stored) -> Dat
     return join_lookup(rows, changed, [name], "left").withColumn("rewritten_name", F.coalesce("rewritten_name", name))
 
 
-def link_with_rewrites(name_counts: DataFrame, lookup: DataFrame, rules: DataFrame) -> DataFrame:
-    """Link each clean name as it is or, failing that, with it and the bank names rewritten. No link is ever lost."""
-    stored_rules = store(rules)
-    as_written = link_to_banks(name_counts, lookup, "left")
-    direct = materialize(as_written.withColumnsRenamed({MATCH: "direct", "score": "direct_score"}))
-    names = with_rewritten(direct, "clean_name", stored_rules)
+def link_with_rewrites(name_counts: DataFrame, lookup: DataFrame, reviews: DataFrame, rules_path: str) -> DataFrame:
+    """Link each clean name as it is or, failing that, with it and the bank names rewritten. No link is ever lost.
+
+    The rules are learned from ``reviews`` and written to ``rules_path``.
+    """
+    spark = lookup.sparkSession
+    rules, as_written = together(
+        spark,
+        lambda: store(write_table(learn_rewrites(reviews), rules_path)),
+        lambda: link_to_banks(materialize(name_counts), lookup, "left"),
+    )
+    direct = as_written.withColumnsRenamed({MATCH: "direct", "score": "direct_score"})
+    names, banks = together(
+        spark,
+        lambda: with_rewritten(direct, "clean_name", rules),
+        lambda: with_rewritten(lookup, "banco_ds_nome", rules),
+    )
     names = names.withColumn("open_name", F.when(F.col("direct").isNull(), F.col("rewritten_name")))
-    banks = with_rewritten(lookup, "banco_ds_nome", stored_rules)
     linked = fuzzy_join(names, banks, "open_name", "rewritten_name", ["banco_id"], MATCH_THRESHOLD, "left")
     found = {"direct": F.col("direct").isNotNull(), "rewritten": F.col(MATCH).isNotNull(), "none": F.lit(True)}
     return linked.select(
@@ -133,6 +143,6 @@ def _phrases() -> Column:
 
 def learned_name_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the senders' abbreviations from confirmed pairs, and use them to link more complaint names."""
-    rules = write_table(learn_rewrites(read_table(spark, data_dir, "name_reviews")), scratch_path(spark, "rewrites"))
-    names = materialize(count_names(reported_names(read_table(spark, data_dir, "complaints"))))
-    return link_with_rewrites(names, read_table(spark, data_dir, "bank_lookup"), rules)
+    names = count_names(reported_names(read_table(spark, data_dir, "complaints")))
+    lookup, reviews = read_table(spark, data_dir, "bank_lookup"), read_table(spark, data_dir, "name_reviews")
+    return link_with_rewrites(names, lookup, reviews, scratch_path(spark, "rewrites"))

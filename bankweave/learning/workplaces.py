@@ -1,11 +1,12 @@
 """Workplace profiles: employers grouped by their seven ratings with k-means.
 
 MLlib's k-means draws its seeds per partition, so its clusters change with the layout of the input, and it may return
-fewer than were asked for. Here the seeds come from hashes of the names, and a cluster that runs empty is seeded anew.
+fewer than were asked for. Here the seeds come from a sample by hash, and a cluster that runs empty is seeded anew.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ PROFILE_COUNT = 4
 # The search ends once no more than this share of the employers has a nearer cluster mean.
 UNSETTLED_SHARE = 0.008
 
+_SAMPLED_POINTS = 2_000
+_STARTS, _PASSES_PER_START = 8, 25
+
 Centres = list[list[float]]
 
 
@@ -41,7 +45,7 @@ def cluster_employers(ratings: DataFrame, profiles_path: str, profile_count: int
 
 def _settle(points: DataFrame, count: int) -> tuple[Centres, Centres]:
     """Lloyd's passes. Gives the centres that define the final clusters, and the means of those clusters."""
-    earlier, centres = [], _add_seeds(points, [], count)
+    earlier, centres = [], _add_seeds(points, _centres_of_sample(points, count), count)
     while centres:
         moved = _nearest(earlier) != F.col("cluster_id") if earlier else F.lit(True)
         clusters = sorted(
@@ -60,13 +64,28 @@ def _settle(points: DataFrame, count: int) -> tuple[Centres, Centres]:
     return earlier, centres
 
 
+def _centres_of_sample(points: DataFrame, count: int) -> Centres:
+    """The best of several starts on a sample of fixed size, after which all points need only a few passes."""
+    rows = points.orderBy(F.xxhash64("employer_name")).select(RATINGS).take(_SAMPLED_POINTS)
+    sample, random = np.round(rows, 9), np.random.default_rng(0)
+
+    def attempt() -> tuple[float, Centres]:
+        centres = random.choice(sample, count)
+        for _ in range(_PASSES_PER_START):
+            distances = ((sample[:, None] - centres) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            centres = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+        return distances.min(axis=1).sum(), centres.tolist()
+
+    return min(attempt() for _ in range(_STARTS))[1] if rows else []
+
+
 def _add_seeds(points: DataFrame, centres: Centres, count: int) -> Centres:
-    """k-means++: draw further points with chances in proportion to their squared distance from the centres so far."""
-    while len(centres) < count:
-        weight = F.array_min(_distances(centres)) if centres else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64("employer_name", F.lit(len(centres))), 16) + 0.5) / 2**48
-        winner = F.max_by(F.array(*RATINGS), F.struct(weight / -F.log(uniform), "employer_name"))
-        (seed,) = points.where(_rounded(weight) > 0).agg(winner).first()
+    """Fill up the centres with the points that are furthest from them, as long as there are other points."""
+    while 0 < len(centres) < count:
+        distance = _rounded(F.array_min(_distances(centres)))
+        furthest = F.max_by(F.array(*RATINGS), F.struct(distance, "employer_name"))
+        (seed,) = points.where(distance > 0).agg(furthest).first()
         if seed is None:
             break
         centres = [*centres, seed]

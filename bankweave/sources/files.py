@@ -31,7 +31,7 @@ from bankweave.functions.lines import is_well_quoted, split_lines, split_records
 from bankweave.operators.fields import first_reason
 from bankweave.operators.joins import join_lookup
 from bankweave.operators.running import max_of, sum_of, with_earlier, with_row_number
-from bankweave.storage import full_uri, locate_in_task
+from bankweave.storage import files_and_bytes, full_uri, locate_in_task
 from bankweave.workspace import materialize
 
 WHOLE_FILE_SETTING = "spark.bankweave.wholeFileBytes"
@@ -40,6 +40,9 @@ DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark reckons each file as 4 MB at least, which would give thousands of tiny tasks and output files.
+_BYTES_TO_OPEN = 64 << 10
+_BYTES_PER_TASK = 64 << 20
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -111,7 +114,10 @@ def _whole_file_limit(spark: SparkSession) -> int:
 
 def _small_files(spark: SparkSession, reader: Reader, folder: str, pattern: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern).load(folder)
-    return files.where(F.col("length") <= _whole_file_limit(spark)).select("_metadata.file_name", "content")
+    small = files.where(F.col("length") <= _whole_file_limit(spark)).select("_metadata.file_name", "content")
+    file_count, byte_count = files_and_bytes(spark, folder)
+    tasks = (byte_count + file_count * _BYTES_TO_OPEN) // _BYTES_PER_TASK
+    return small.coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
 
 
 def _large_files(spark: SparkSession, reader: Reader, folder: str, pattern: str) -> DataFrame:

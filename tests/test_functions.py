@@ -1,5 +1,6 @@
 """Column functions on edge cases. The names and corrupted bytes are made up for the tests."""
 
+import random
 from fractions import Fraction
 
 import pyarrow as pa
@@ -108,6 +109,14 @@ def test_one_byte_under_three_encodings(evaluate):
     assert list(map(ord, decoded)) == [0x2013, 0x96, 0xFFFD]
 
 
+def test_invalid_utf8_is_replaced_as_the_unicode_standard_recommends(evaluate):
+    rng, alphabet = random.Random(0), b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
+    samples = [bytes(rng.choices(alphabet, k=rng.randrange(7))) for _ in range(20_000)]
+    expected = [sample.decode(errors="replace") for sample in samples]
+    assert evaluate(encoding.decode_text("v", encoding.UTF_8), *samples) == expected
+    assert evaluate(encoding.is_utf8("v"), *samples) == [a.encode() == b for a, b in zip(expected, samples)]
+
+
 def test_json_records_write_nulls_and_accept_nan(evaluate):
     assert evaluate(json_records.to_json_record("v"), "ç", None) == ['{"v":"ç"}', '{"v":null}']
     members = F.struct(*json_records.from_json_record("v", StructType.fromDDL("a double, b string")))
