@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from bankweave.operators.fields import union_sources
 from bankweave.operators.joins import join_lookup
-from bankweave.operators.ranking import best_per_key, first_per_key
+from bankweave.operators.ranking import best_per_key, window_of
+from bankweave.operators.skew import hot_keys, key_hash
 from bankweave.shipping import ship_with_tasks
 from bankweave.workspace import Stored, materialize, store
 
@@ -35,23 +36,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz et al., "In-database connected component analysis", ICDE 2020).
     """
     limit = _edges_per_task(edges.sparkSession)
-    graph = store(edges.toDF("a", "b").dropna())
-    labels = []
-    while True:
-        seed = F.lit(len(labels))
-        task_count = -(-graph.row_count // limit)
-        ranked = graph.table.withColumns({f"{end}_rank": F.xxhash64(seed, end) for end in "ab"})
-        spread = ranked.repartition(task_count, "a", "b") if task_count > 1 else ranked.coalesce(1)
-        roots = materialize(spread.mapInArrow(_local_roots, "node string, root string, rank long"))
-        if task_count <= 1:
-            break
-        label = store(first_per_key(roots, ["node"], ["rank", "root"]).select("node", F.col("root").alias("label")))
-        labels.append(label.table)
-        links = roots.join(label.table, "node").select("root", "label").toDF("node", "other").distinct()
-        ends = join_lookup(links, label, ["node"]).where(F.col("label") != F.col("other"))
-        graph = store(ends.select(F.least("label", "other"), F.greatest("label", "other")).toDF("a", "b").distinct())
-
-    components = roots.select("node", F.col("root").alias("component"))
+    graph, labels = store(edges.toDF("a", "b").dropna()), []
+    while graph.row_count > limit:
+        # A node has at most one root per task, which bounds this window.
+        least_first = window_of(["node"], ["rank", "root"])
+        roots = materialize(
+            _collapse(_spread_by_end(graph, limit), seed=len(labels))
+            .withColumns({"label": F.first("root").over(least_first), "first": F.row_number().over(least_first) == 1})
+            .drop("rank")
+        )
+        labels.append(roots.where("first").select("node", "label"))
+        absorbed = roots.where("node = root AND root <> label").selectExpr("root", "label AS root_label").distinct()
+        ends = F.col("label"), F.coalesce("root_label", "root")
+        links = join_lookup(roots, absorbed, ["root"], "left").where(ends[0] != ends[1])
+        graph = store(links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
+
+    components = materialize(_collapse(graph.table.coalesce(1), seed=0).selectExpr("node", "root AS component"))
     for label in reversed(labels):
         merged = join_lookup(label, components.toDF("label", "component"), ["label"], "left")
         components = merged.select("node", F.coalesce("component", "label").alias("component"))
@@ -98,6 +98,17 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
         graph = store(free.select("left", "right", "score"))
 
 
+def _spread_by_end(graph: Stored, limit: int) -> DataFrame:
+    """The edges of one end ``b`` stay together, so that they collapse at once, unless there are too many of them."""
+    is_hub = key_hash(["b"]).isin(list(hot_keys(graph.table, ["b"])))
+    return graph.table.repartition(-(-graph.row_count // limit), "b", F.when(is_hub, F.col("a")))
+
+
+def _collapse(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return ranked.mapInArrow(_local_roots, "node string, root string, rank long")
+
+
 def _split_by_size(graph: Stored, other_end: Column, end: Column) -> tuple[DataFrame, Stored | None]:
     """The edges of the components within the limit, partitioned so that none is cut, and any other edges."""
     limit, columns = _edges_per_task(graph.table.sparkSession), graph.table.columns

@@ -28,7 +28,8 @@ def cluster_spellings(name_counts: DataFrame) -> DataFrame:
     """Add ``standard_name`` and ``cluster_size`` to ``(clean_name, line_count)``, by chains of similar names."""
     names = materialize(name_counts)
     components = cluster_names(names.select("clean_name"), MATCH_THRESHOLD).toDF("clean_name", "cluster")
-    members = names.join(components, "clean_name", "left").withColumn("cluster", F.coalesce("cluster", "clean_name"))
+    joined = names.join(components, "clean_name", "left")
+    members = materialize(joined.withColumn("cluster", F.coalesce("cluster", "clean_name")))
     clusters = members.groupBy("cluster").agg(
         _commonest("clean_name", "line_count").alias("standard_name"), F.count("*").alias("cluster_size")
     )
@@ -46,7 +47,9 @@ def resolve_institutions(mentions: DataFrame) -> DataFrame:
     node = F.concat(F.lit("="), "bank_name")
     counts = materialize(named.groupBy("bank_name", "number").count().withColumn("node", node))
     components = connected_components(counts.select("node", F.col("number").cast("string")))
-    placed = join_lookup(counts, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    component = F.coalesce("component", "node").alias("component")
+    joined = join_lookup(counts, components, ["node"], "left")
+    placed = materialize(joined.select(component, "bank_name", "number", "count"))
 
     def totals(value: str) -> DataFrame:
         return placed.dropna(subset=value).groupBy("component", value).agg(F.sum("count").alias("count"))
@@ -58,8 +61,8 @@ def resolve_institutions(mentions: DataFrame) -> DataFrame:
     by_name = summary("bank_name", "master_name", "name_count")
     by_number = summary("number", "master_cnpj", "number_count")
     institutions = by_name.join(by_number, "component", "left").fillna(0, "number_count")
-    resolved = join_lookup(totals("bank_name"), institutions, ["component"])
-    return resolved.select("bank_name", "master_name", "master_cnpj", "name_count", "number_count")
+    resolved = join_lookup(placed, institutions, ["component"])
+    return resolved.select("bank_name", "master_name", "master_cnpj", "name_count", "number_count").distinct()
 
 
 def pair_names_once(left: DataFrame, right: DataFrame) -> DataFrame:
