@@ -111,6 +111,13 @@ def wide_report(
         write_jdbc(report, *table_at(spark, table))
 
 
+@command
+def widen_quarters(spark: SparkSession, data: str, strict: bool = False) -> DataFrame:
+    """Put the published quarters side by side; if strict, fail on a name that repeats within a file."""
+    complaints = wide.inputs_from_tables(spark, data).complaints
+    return wide.quarters_side_by_side(complaints, "error" if strict else "multiply")
+
+
 @command
 def export_rated_banks(spark: SparkSession, data: str, output: str) -> None:
     """Export the registry with its reconciled employer ratings as JSON documents."""

@@ -65,7 +65,7 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     smallest label among its neighbours that are one hop nearer. Nodes and labels are text.
     """
     frontiers = [store(seeds.toDF("node", "label"))]
-    graph = _edges_onward(edges.toDF("source", "target"), frontiers[0])
+    graph = _edges_onward(materialize(edges.toDF("source", "target")), frontiers[0])
     # A seed is settled, so it does not tie its neighbours into one component.
     small, large = _split_by_size(graph, F.when(F.col("label").isNull(), F.col("source")), F.col("target"))
     while large and not (leads := large.table.dropna()).isEmpty():

@@ -41,12 +41,19 @@ def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return join_lookup(left, right.toDF(*_unclashed(others, right.columns)), keys)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame | Stored,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_as_in: DataFrame | None = None,
+) -> DataFrame:
     """Join a large table to a smaller one, where one key may hold a great share of the rows.
 
     The lookup is computed first and measured. If it is small it is broadcast and ``rows`` are not shuffled at all.
     Otherwise the rows of each hot key are spread over salts, and only that key's lookup rows are copied to each. An
     ``inner`` join does the same for the lookup's hot keys; the others are ``left``, ``left_semi`` and ``left_anti``.
+    If ``rows`` are costly to compute, ``keys_as_in`` names a cheaper table in which to look for the hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
@@ -57,7 +64,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
 
     # Hot keys are recognized by hash, which depends on the type.
     if all(left.schema[key].dataType.simpleString() == right.schema[key].dataType.simpleString() for key in keys):
-        if hot := hot_keys(rows, keys):
+        if hot := hot_keys(rows if keys_as_in is None else keys_as_in, keys):
             salts.append("_row_salt")
             left, right = _salted(left, right, _parts(keys, hot), salts[-1])
         if how == "inner" and (hot := hot_keys(stored.table, keys)):

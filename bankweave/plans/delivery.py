@@ -6,6 +6,8 @@ the joins lose and which they multiply.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ from bankweave.sinks.batches import BatchTable
 from bankweave.sinks.files import write_layer, write_snapshot
 from bankweave.sources.stored import layer_path, read_csv_export
 from bankweave.sources.tables import read_ratings, read_table
-from bankweave.workspace import cached, scratch_path, together
+from bankweave.workspace import cached, scratch_path, store, together
 
 _COMPLAINT_COLUMNS = ["cnpj", *(name for name in COMPLAINTS.names if name != "cnpj_if")]
 DELIVERY_COLUMNS = [*_COMPLAINT_COLUMNS, "nome", "segmento", *(name for name in EMPLOYERS.names if name != "nome")]
@@ -59,14 +61,14 @@ def trusted_complaints(complaints: DataFrame) -> DataFrame:
     return drop_null_keys(numbered, ["cnpj"])
 
 
-def join_delivery(banks: DataFrame, employers: DataFrame, distinct_complaints: DataFrame) -> DataFrame:
-    """The distinct rows of the three trusted tables joined on exact text, with ``clientes_ccs`` trimmed afterwards.
+def join_delivery(banks: DataFrame, employers: DataFrame, lines: DataFrame, as_sent: DataFrame) -> DataFrame:
+    """Join the trusted tables on exact text into distinct rows, and only then trim ``clientes_ccs``.
 
-    Every input column reaches the output, so distinct inputs give a distinct result, and the wide, multiplied rows
-    are never shuffled.
+    ``lines`` are distinct complaints out of ``as_sent``. Every input column reaches the output, so distinct inputs give
+    a distinct result, and the wide, multiplied rows are never shuffled.
     """
     rated_banks = join_using(distinct_rows(employers), distinct_rows(banks), ["nome"])
-    joined = join_using(distinct_complaints, rated_banks, ["cnpj"]).select(DELIVERY_COLUMNS)
+    joined = join_lookup(lines, rated_banks, ["cnpj"], keys_as_in=as_sent).select(DELIVERY_COLUMNS)
     return joined.withColumn("clientes_ccs", trim_text("clientes_ccs"))
 
 
@@ -91,7 +93,8 @@ def build_delivery(spark: SparkSession, raw: str, root: str, multi_line: bool =
         lambda: load("employers", trusted_employers),
         lambda: load("complaints", trusted_complaints),
     )
-    return write_layer(join_delivery(banks, employers, distinct_rows(complaints)), root, "delivery", "bank_complaints")
+    delivered = join_delivery(banks, employers, distinct_rows(complaints), complaints)
+    return write_layer(delivered, root, "delivery", "bank_complaints")
 
 
 def export_raw_layer(banks: DataFrame, employers: DataFrame, complaints: DataFrame, root: str) -> str:
@@ -124,7 +127,7 @@ def refresh_delivery(banks: DataFrame, employers: DataFrame, complaints: DataFra
     arrived = table.not_yet_in("files", complaints, FILE_IDENTITY)
     sent = trusted_complaints(arrived)
     with cached(unseen_rows(sent, table.read_attached("lines", sent.schema))) as lines:
-        delivered = join_delivery(trusted_banks(banks), trusted_employers(employers), lines)
+        delivered = join_delivery(trusted_banks(banks), trusted_employers(employers), lines, sent)
         covered = {"files": arrived.select(FILE_IDENTITY).distinct(), "lines": lines}
         table.append(delivered.withColumn("first_run", F.lit(run + 1)), run, covered)
 
@@ -170,8 +173,8 @@ def delivery_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(year_quarter(), F.lit("none")).alias("year_quarter"),
         clean_reported_name().alias("clean_name"),
         empty_to_null("cnpj_if").alias("cnpj"),
-        COMPLAINTS.typed("cnpj_if").alias("number"),
     )
+    counted = lines.groupBy(lines.columns).count().withColumn("number", BANKS.typed("cnpj"))
     numbers = banks.select(BANKS.typed("cnpj").alias("number"), F.lit(True).alias("registered")).distinct()
     outcome = first_reason(
         {
@@ -182,11 +185,13 @@ def delivery_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             "unknown_number": F.lit(True),
         }
     )
-    by_text = join_lookup(lines, _employers_per_number(banks, employers), ["cnpj"], "left")
+    steps = counted, _employers_per_number(banks, employers), numbers
+    counted, by_text, by_value = together(spark, *(partial(store, step) for step in steps))
     return (
-        join_lookup(by_text, numbers, ["number"], "left")
+        join_lookup(counted.table, by_text, ["cnpj"], "left")
+        .transform(join_lookup, by_value, ["number"], "left", keys_as_in=counted.table)
         .groupBy("year_quarter", outcome.alias("outcome"))
-        .agg(F.count("*").alias("line_count"), F.countDistinct("clean_name").alias("name_count"))
+        .agg(F.sum("count").alias("line_count"), F.countDistinct("clean_name").alias("name_count"))
     )
 
 

@@ -9,10 +9,11 @@ from bankweave.domain import BANKS, COMPLAINTS, EMPLOYERS, REGISTRY_MARKER
 from bankweave.functions.encoding import UTF_8, WINDOWS_1252
 from bankweave.functions.text import remove_marker
 from bankweave.operators.fields import union_sources
+from bankweave.session import session_settings
 from bankweave.sinks.files import write_layer
 from bankweave.sources.archive import restore_folder, with_file_id
 from bankweave.sources.delimited import drifted_headers, has_standard_header, read_typed_csv, text_fields
-from bankweave.sources.files import read_lines
+from bankweave.sources.files import MANY_SMALL_FILES, read_lines
 from bankweave.sources.quoted import COLUMN_TYPES, read_quoted_csv
 from bankweave.workspace import scratch_path, together
 
@@ -74,11 +75,12 @@ def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
 def _write_load(
     rows: DataFrame, findings: DataFrame, root: str, name: str, findings_layer: str = "quarantine"
 ) -> DataFrame:
-    stored, _ = together(
-        rows.sparkSession,
-        lambda: write_layer(rows, root, "trusted", name),
-        lambda: write_layer(findings, root, findings_layer, name),
-    )
+    with session_settings(rows.sparkSession, MANY_SMALL_FILES):
+        stored, _ = together(
+            rows.sparkSession,
+            lambda: write_layer(rows, root, "trusted", name),
+            lambda: write_layer(findings, root, findings_layer, name),
+        )
     return stored
 
 

@@ -36,7 +36,7 @@ def link_by_cascade(complaints: DataFrame, lookup: DataFrame) -> DataFrame:
     score = F.col("score")
     rule = first_reason({"number": by_number, "exact": score == 100, "fuzzy": score.isNotNull(), "none": F.lit(True)})
     bank = F.coalesce("number_banco_id", "match.banco_id")
-    linked = link_to_banks(numbered, lookup, "left")
+    linked = link_to_banks(materialize(numbered), lookup, "left")
     return linked.select("line_id", rule.alias("link_rule"), bank.alias("banco_id"), score)
 
 

@@ -31,18 +31,17 @@ from bankweave.functions.lines import is_well_quoted, split_lines, split_records
 from bankweave.operators.fields import first_reason
 from bankweave.operators.joins import join_lookup
 from bankweave.operators.running import max_of, sum_of, with_earlier, with_row_number
-from bankweave.storage import files_and_bytes, full_uri, locate_in_task
+from bankweave.storage import full_uri, locate_in_task
 from bankweave.workspace import materialize
 
 WHOLE_FILE_SETTING = "spark.bankweave.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 # By default a stream ignores a new file whose modification time is a week older than the newest.
 ANY_FILE_AGE = "36500d"
+# By default Spark reckons each file as 4 MB at least, which gives thousands of tiny tasks and output files.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark reckons each file as 4 MB at least, which would give thousands of tiny tasks and output files.
-_BYTES_TO_OPEN = 64 << 10
-_BYTES_PER_TASK = 64 << 20
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -52,11 +51,12 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = LATIN_1, patter
 
     Columns: ``file_name``, ``line_number`` from 1, the file's first line as ``header``, and ``line``.
     """
-    lines = _small_files(spark, spark.read, folder, pattern).select("file_name", _lines_of(encoding).alias("lines"))
+    files = _whole_files(spark.read, folder, pattern)
+    lines = _small(files).select("file_name", _lines_of(encoding).alias("lines"))
     numbered = _explode_numbered(lines, "lines", "line_number", "line")
-    large = _large_files(spark, spark.read, folder, pattern)
-    if large.isEmpty():
+    if files.where(_is_large(spark)).isEmpty():
         return numbered
+    large = _large_lines(spark.read, folder, pattern)
     split = _number_lines(_as_stored(large, encoding).where(F.length("raw") > 0))
     return numbered.unionByName(
         _with_header(split.select("file_name", "line_number", decode_text("raw", encoding).alias("line")), "line")
@@ -65,8 +65,8 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = LATIN_1, patter
 
 def stream_new_files(spark: SparkSession, folder: str, encoding: str = LATIN_1, pattern: str = "*") -> DataFrame:
     """A stream of ``file_name`` and ``line`` for the non-empty lines of each file that arrives in ``folder``."""
-    small = _small_files(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
-    large = _large_files(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
+    small = _small(_whole_files(spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern))
+    large = _large_lines(spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
     return small.select("file_name", F.explode(_lines_of(encoding)).alias("line")).union(
         _as_stored(large, encoding).where(F.length("raw") > 0).select("file_name", decode_text("raw", encoding))
     )
@@ -80,17 +80,18 @@ def read_records(spark: SparkSession, folder: str, sep: str, pattern: str = "*")
     """
     text = without_byte_order_mark("content").cast("string")
     defect = first_reason({"invalid_utf8": ~is_utf8("content"), "stray_quote": ~is_well_quoted("text", sep)})
+    files = _whole_files(spark.read, folder, pattern)
     records = (
-        _small_files(spark, spark.read, folder, pattern)
+        _small(files)
         .withColumn("text", text)
         .withColumn("defect", defect)
         .select("file_name", "defect", F.when(F.col("defect").isNull(), split_records("text")).alias("records"))
         .withColumn("defect", F.coalesce("defect", F.when(F.size("records") == 0, "no_header")))
     )
     numbered = _explode_numbered(records, "records", "record_number", "record", outer=True)
-    large = _large_files(spark, spark.read.option("lineSep", "\n"), folder, pattern)
-    if large.isEmpty():
+    if files.where(_is_large(spark)).isEmpty():
         return numbered
+    large = _large_lines(spark.read.option("lineSep", "\n"), folder, pattern)
     return numbered.unionByName(_assemble_records(_number_lines(large), sep))
 
 
@@ -108,21 +109,22 @@ def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string")
 
 
-def _whole_file_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+def _is_large(spark: SparkSession) -> Column:
+    """Spark settles this from its listing of the folder, without opening a file."""
+    return F.col("_metadata.file_size") > int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
 
 
-def _small_files(spark: SparkSession, reader: Reader, folder: str, pattern: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern).load(folder)
-    small = files.where(F.col("length") <= _whole_file_limit(spark)).select("_metadata.file_name", "content")
-    file_count, byte_count = files_and_bytes(spark, folder)
-    tasks = (byte_count + file_count * _BYTES_TO_OPEN) // _BYTES_PER_TASK
-    return small.coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
+def _whole_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern).load(folder)
 
 
-def _large_files(spark: SparkSession, reader: Reader, folder: str, pattern: str) -> DataFrame:
+def _small(files: DataFrame) -> DataFrame:
+    return files.where(~_is_large(files.sparkSession)).select("_metadata.file_name", "content")
+
+
+def _large_lines(reader: Reader, folder: str, pattern: str) -> DataFrame:
     lines = reader.option("pathGlobFilter", pattern).text(folder)
-    return lines.where(F.col("_metadata.file_size") > _whole_file_limit(spark)).select(
+    return lines.where(_is_large(lines.sparkSession)).select(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("start_of"),

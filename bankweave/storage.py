@@ -62,13 +62,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or under a path, and their total size."""
-    filesystem, location = _locate(spark, path)
-    summary = filesystem.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder its final name. An existing target is an error and is left as it is."""
     filesystem, old = _locate(spark, source)

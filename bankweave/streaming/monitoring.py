@@ -17,7 +17,7 @@ from bankweave.streaming.consumers import consume
 from bankweave.streaming.messages import POSITION, queue_complaints, topic_complaints
 from bankweave.streaming.replay import archived_queue, archived_topic, replay_with_restart
 from bankweave.streaming.topic_job import link_messages, lookup_loader
-from bankweave.workspace import scratch_path
+from bankweave.workspace import materialize, scratch_path
 
 HOUR_MICROS = 3_600_000_000
 
@@ -67,7 +67,8 @@ def track_progress(messages: DataFrame, root: str, follow: str | None = None) ->
 
     def count(batch: DataFrame, batch_id: int) -> None:
         resumed = batch.unionByName(totals.read().select("topic_partition", time), allowMissingColumns=True)
-        ordered = with_earlier(resumed, ["topic_partition"], ["topic_offset"], {"latest_before": max_of(time)})
+        latest = {"latest_before": max_of(time)}
+        ordered = with_earlier(materialize(resumed), ["topic_partition"], ["topic_offset"], latest)
         late = F.when(F.col("latest_before") - time > HOUR_MICROS, 1).otherwise(0)
         facts = {"messages": F.lit(1), "first_offset": offset, "next_offset": offset + 1, "late_messages": late}
         totals.merge(ordered.where(offset.isNotNull()).withColumns(facts), batch_id)

@@ -135,3 +135,24 @@ def test_links_come_back_when_the_banks_do(spark, job, odd_tables, tmp_path):
     assert lost.count() == table.read(0, 0).dropna().count() > 0
     job("update-links", lookup=odd_tables.path("bank_lookup"), output=tmp_path)
     assert_same_rows(table.read(2), rows_of(table.read(0, 0)))
+
+
+def test_the_exports_and_model_commands_leave_their_outputs(job, odd_tables, tmp_path):
+    data, path, model = odd_tables.folder, odd_tables.path, tmp_path / "model"
+    inputs = {
+        "convert-files": {"archive": path("landing_files")},
+        "export-rated-banks": {"data": data},
+        "export-complaints": {"complaints": path("complaints")},
+        "export-registry": {"banks": path("banks")},
+        "export-profiles": {"data": data},
+        "train-matcher": {"reviews": path("name_reviews"), "model": model},
+        "score-pairs": {"pairs": path("name_reviews"), "model": model},
+    }
+    for name, options in inputs.items():
+        job(name, output=tmp_path / name, **options)
+        assert any((tmp_path / name).rglob("part-*"))
+
+
+def test_widening_fails_on_request_if_a_name_repeats(job, odd_tables):
+    with pytest.raises(ValueError, match="repeat within a period"):
+        job("widen-quarters", "--strict", data=odd_tables.folder)
