@@ -107,9 +107,11 @@ def _parts(keys: Sequence[str], hot: dict[int, int]) -> Column:
 
 
 def _salted(spread: DataFrame, copied: DataFrame, parts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Salting by input partition also spreads identical rows, and a retried task salts as its first attempt did."""
+    """A row's salt comes from its values and, so that copies spread too, its input partition; a retry repeats it."""
+    values = [column(name) for name, kind in spread.dtypes if "map<" not in kind and "variant" not in kind]
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), parts)
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    return spread.withColumn(salt, F.spark_partition_id() % parts), copied.withColumn(salt, every_salt)
+    return spread.withColumn(salt, own_salt), copied.withColumn(salt, every_salt)
 
 
 def _unclashed(taken: Sequence[str], names: Sequence[str]) -> list[str]:

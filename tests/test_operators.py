@@ -40,8 +40,9 @@ def test_a_join_multiplies_keys_that_are_hot_on_either_side(spark, any_limits, n
     assert_same_rows(joined, [a + b for a, b in product(left, right) if a[1] == b[1] and (a[1] or null_safe)])
 
 
-def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_are_copies(spark, low_limits):
-    rows = spark.range(4_000, numPartitions=16).select(F.greatest("id", F.lit(3_000)).alias("key"))
+@pytest.mark.parametrize(("partitions", "values"), [(16, []), (1, ["id"])], ids=["copies", "one partition"])
+def test_a_hot_key_is_spread_over_tasks(spark, low_limits, partitions, values):
+    rows = spark.range(4_000, numPartitions=partitions).select(F.greatest("id", F.lit(3_000)).alias("key"), *values)
     assert len(hot_keys(rows, ["key"])) == 1
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = joins.join_lookup(rows, spark.range(4_000).toDF("key"), ["key"])
