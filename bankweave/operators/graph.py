@@ -98,6 +98,17 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
         graph = store(free.select("left", "right", "score"))
 
 
+def lowest_connected(pairs: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node numbered within one task, the lowest node that the columns of ``pairs`` connect it to."""
+    root = np.arange(node_count)
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        pairs = root[pairs]
+    return root
+
+
 def _spread_by_end(graph: Stored, limit: int) -> DataFrame:
     """The edges of one end ``b`` stay together, so that they collapse at once, unless there are too many of them."""
     is_hub = key_hash(["b"]).isin(list(hot_keys(graph.table, ["b"])))
@@ -144,13 +155,7 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranks[ends.indices.to_numpy()] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
     pairs = np.argsort(by_rank)[ends.indices.to_numpy()].reshape(2, -1)
-
-    root = np.arange(len(ranks))
-    while (pairs[0] != pairs[1]).any():
-        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        pairs = root[pairs]
+    root = lowest_connected(pairs, len(ranks))
     nodes = ends.dictionary.take(by_rank)
     yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
 
