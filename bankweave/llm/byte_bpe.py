@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from bankweave.llm.arrays import bounds_of, ranges
-from bankweave.llm.texts import WORD_BYTES, Texts
+from bankweave.llm.arrays import bounds_of, distinct, ranges
+from bankweave.llm.texts import WORD_BYTES, Spans, Texts, byte_set
 
-_REMEMBERED_BYTES = 12 << 20
+_MOST_REMEMBERED_IDS = 6_000_000
+_PUNCTUATION, _ALPHANUMERIC = byte_set(string.punctuation), byte_set(string.ascii_letters + string.digits)
 # The last byte but one of every white space character beyond ASCII is among these.
 _MAY_END_IN_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -43,44 +44,48 @@ class ByteBpe:
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(token_id)) for token_id in every_id])
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._words, self._ids, self._id_bounds = pa.array([], pa.large_string()), np.empty(0, "<u4"), bounds_of([])
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, without added special tokens, and the bounds of each text's ids."""
-        words, word_bounds = _words(texts)
-        numbers = self._remember(words)
-        firsts = self._id_bounds[numbers]
-        counts = self._id_bounds[numbers + 1] - firsts
-        return self._ids[ranges(firsts, counts)], bounds_of(counts)[word_bounds]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The number of each word among the known ones. When memory is full, the later and so rarer half goes."""
-        while self._words.nbytes > _REMEMBERED_BYTES:
-            self._words = self._words[: len(self._words) // 2]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, new = numbered.dictionary, numbered.dictionary[known:]
-
-        (encoded,) = self._tokenizer.encode_batch_fast([new.to_pylist()], is_pretokenized=True, add_special_tokens=False)
+        if len(self._ids) > _MOST_REMEMBERED_IDS:
+            self._forget()
+        batch = Texts(texts)
+        words = _words(batch)
+        hashes = batch.hashes(words)
+        firsts, numbers = distinct(hashes)
+        new = firsts[self._hashes[np.searchsorted(self._hashes, hashes[firsts])] != hashes[firsts]]
+        self._remember(hashes[new], batch.raw, words.starts[new], words.ends[new])
+
+        starts, counts = self._places[np.searchsorted(self._hashes, hashes[firsts])].take(numbers, axis=0).T
+        return self._ids[ranges(starts, counts)], bounds_of(counts)[words.bounds]
+
+    def _forget(self) -> None:
+        """Known words are sorted 64-bit hashes, each with the start and the number of its ids in ``_ids``."""
+        self._hashes, self._places, self._ids = ~np.zeros(1, np.uint64), np.zeros((1, 2), np.int32), np.empty(0, "<u4")
+
+    def _remember(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        words = [raw[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
+        (encoded,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4")
-        word_ends = np.cumsum(pc.binary_length(new).to_numpy())
-        id_ends = np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends)
-        self._ids = np.concatenate([self._ids[: self._id_bounds[known]], ids])
-        self._id_bounds = np.concatenate([self._id_bounds[: known + 1], self._id_bounds[known] + id_ends])
-        return numbered.indices[known:].to_numpy().astype(np.int64)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(ends - starts))
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, np.stack([len(self._ids) + bounds[:-1], np.diff(bounds)], 1), axis=0)
+        self._ids = np.concatenate([self._ids, ids])
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever ASCII white space follows a character that surely is none, which no token spans."""
-    batch = Texts(texts)
+def _words(batch: Texts) -> Spans:
+    """The texts cut at two kinds of places that no token spans.
+
+    One is where ASCII white space follows a character that surely is none, and the other where ASCII punctuation
+    follows an ASCII letter or digit.
+    """
+    is_cut = batch.mask(_PUNCTUATION) & np.roll(batch.mask(_ALPHANUMERIC), 1)
     ends = batch.runs(WORD_BYTES).ends
     last = batch.data[ends - 1]
-    is_cut = np.zeros(len(batch.data), bool)
     is_cut[ends[(last > 0x20) & ~((last >= 0x80) & _MAY_END_IN_SPACE[batch.data[ends - 2]])]] = True
-    is_cut[batch.bounds[:-1]] = True
-
-    line_feeds = batch.bounds[1:] - 1
-    data = np.delete(batch.data, line_feeds)
-    cuts = np.append(np.flatnonzero(np.delete(is_cut, line_feeds)), len(data))
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, batch.bounds - np.arange(len(batch.bounds)))
+    is_cut[batch.bounds[:-1]] = is_cut[batch.bounds[1:] - 1] = True
+    cuts = np.flatnonzero(is_cut)
+    within_texts = np.delete(np.arange(len(cuts)), np.searchsorted(cuts, batch.bounds[1:] - 1))
+    return batch.spans(cuts[within_texts], cuts[within_texts + 1])
