@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import string
 
 import numpy as np
@@ -13,7 +14,7 @@ from bankweave.llm.arrays import bounds_of, distinct, ranges
 from bankweave.llm.texts import WORD_BYTES, Spans, Texts, byte_set
 
 _MOST_REMEMBERED_IDS = 6_000_000
-_PUNCTUATION, _ALPHANUMERIC = byte_set(string.punctuation), byte_set(string.ascii_letters + string.digits)
+_ALPHANUMERIC = byte_set(string.ascii_letters + string.digits)
 # The last byte but one of every white space character beyond ASCII is among these.
 _MAY_END_IN_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -42,8 +43,11 @@ class ByteBpe:
         every_id = range(self._tokenizer.get_vocab_size())
         self.tokens = [self._tokenizer.decode([token_id], skip_special_tokens=False) for token_id in every_id]
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(token_id)) for token_id in every_id])
+        punctuation = set(string.punctuation)
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
+            punctuation -= set(re.findall("(?<=[A-Za-z0-9]).", added.content))
+        self._punctuation = byte_set("".join(punctuation))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +55,7 @@ class ByteBpe:
         if len(self._ids) > _MOST_REMEMBERED_IDS:
             self._forget()
         batch = Texts(texts)
-        words = _words(batch)
+        words = _words(batch, self._punctuation)
         hashes = batch.hashes(words)
         firsts, numbers = distinct(hashes)
         new = firsts[self._hashes[np.searchsorted(self._hashes, hashes[firsts])] != hashes[firsts]]
@@ -75,13 +79,13 @@ class ByteBpe:
         self._ids = np.concatenate([self._ids, ids])
 
 
-def _words(batch: Texts) -> Spans:
+def _words(batch: Texts, punctuation: bytes) -> Spans:
     """The texts cut at two kinds of places that no token spans.
 
-    One is where ASCII white space follows a character that surely is none, and the other where ASCII punctuation
-    follows an ASCII letter or digit.
+    One is where ASCII white space follows a character that surely is none, and the other where ``punctuation``
+    follows an ASCII letter or digit, as it does in no special token.
     """
-    is_cut = batch.mask(_PUNCTUATION) & np.roll(batch.mask(_ALPHANUMERIC), 1)
+    is_cut = batch.mask(punctuation) & np.roll(batch.mask(_ALPHANUMERIC), 1)
     ends = batch.runs(WORD_BYTES).ends
     last = batch.data[ends - 1]
     is_cut[ends[(last > 0x20) & ~((last >= 0x80) & _MAY_END_IN_SPACE[batch.data[ends - 2]])]] = True
