@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 TEXT = "#text"
@@ -24,6 +25,9 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _ROOTS = ("html", "head", "body")
+_UNFINISHED_TAG = re.compile("<[A-Za-z/!?]")
+# Python refuses to convert numbers of thousands of digits, and none of ten digits is a character.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{11})0*([0-9]{1,10})[0-9]*")
 
 
 class Node:
@@ -37,8 +41,10 @@ class Node:
 
 def parse_html(html: str) -> list[Node]:
     """The nodes in page order under one root, with character references decoded and missing end tags supplied."""
+    if cut_off := _UNFINISHED_TAG.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     builder.close_to(0)
     return builder.nodes
@@ -72,6 +78,15 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.nodes.append(Node(TEXT, self._open[-1], len(self.nodes) + 1, {}, data))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """HTML has no marked sections, and the base class fails on malformed ones."""
+        return self.parse_bogus_comment(start)
+
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """An unclosed comment takes the rest of the page."""
+        end = super().parse_comment(start, report)
+        return len(self.rawdata) if end < 0 else end
+
     def close_to(self, depth: int) -> None:
         while len(self._open) > depth:
             node = self.nodes[self._open.pop()]
