@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 from operator import and_
 
 from pyspark.sql import Column
@@ -19,3 +20,15 @@ def column(value: ColumnLike) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
+
+
+def unclashed(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
+    """``names``, with the first free suffix on each that is taken or came before. Spark compares names without case."""
+    clashing = {name.lower() for name in taken}
+    wanted, result = {name.lower() for name in names}, []
+    for name in names:
+        if name.lower() in clashing:
+            name = next(f"{name}_{n}" for n in count(1) if f"{name}_{n}".lower() not in clashing | wanted)
+        clashing.add(name.lower())
+        result.append(name)
+    return result

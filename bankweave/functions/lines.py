@@ -83,5 +83,18 @@ def split_quoted_fields(record: ColumnLike, sep: str) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _single_quotes)).otherwise(split_fields(record, sep))
 
 
+def split_leniently(line: ColumnLike, sep: str) -> Column:
+    """The fields of any line. Quotes that properly enclose a whole field are CSV quoting, and all others are text."""
+    line, separator, enclosed = column(line), re.escape(sep), rf'"({_QUOTED_CONTENT})"'
+
+    def unquoted(field: Column) -> Column:
+        inner = _single_quotes(F.substr(field, F.lit(2), F.length(field) - 2))
+        return F.when(field.rlike(rf"\A{enclosed}\z"), inner).otherwise(field)
+
+    pattern = rf"{separator}({enclosed}(?={separator}|\z)|[^{separator}]*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(split_fields(line, sep))
+
+
 def _single_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('""'), F.lit('"'))

@@ -33,6 +33,7 @@ class Notation:
 COUNT = Notation(group=".")
 COMMA_NUMBER = Notation(group=".", decimal=",")
 POINT_NUMBER = Notation(group=",", decimal=".")
+NOTATIONS = {"count": COUNT, "comma": COMMA_NUMBER, "point": POINT_NUMBER}
 
 
 def is_bad_number(text: ColumnLike, notation: Notation) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,10 @@ class Layout:
     def __getitem__(self, name: str) -> Field:
         return self._fields[name]
 
+    def with_notation(self, name: str, notation: Notation) -> Layout:
+        """The layout of a file that writes the numbers of one field differently."""
+        return Layout(*(self._fields | {name: replace(self[name], notation=notation)}).values())
+
     def typed(self, name: str) -> Column:
         """The raw column of this name with its declared type. Blank and bad numbers are null; text is unchanged."""
         notation = self[name].notation

@@ -63,7 +63,7 @@ def train_matcher(reviews: DataFrame, model_path: str) -> DataFrame:
     if examples := pairs.measures["examples"]:
         tree = DecisionTreeClassifier(labelCol="same_bank", maxDepth=6, minInstancesPerNode=1 + examples // 400, seed=0)
         model = tree.fit(pairs.table.where(usable).withColumn("features", array_to_vector("evidence")))
-        model.save(model_path)
+        model.write().overwrite().save(model_path)
     return _with_verdict(pairs.table, model).select("pair_id", "data_split", "probability", "predicted")
 
 

@@ -25,6 +25,7 @@ from bankweave.llm.hash_arrays import HashTable, TableReader
 from bankweave.llm.ngram_counts import PARCELS, Counts, from_parcels, summed, to_parcels
 from bankweave.llm.tasks import PerWorker, per_text, regrouped, struct_array, valid_text
 from bankweave.llm.texts import WORD_BYTES, Texts
+from bankweave.session import session_settings
 from bankweave.workspace import scratch_path
 
 # Discounts for counts of 1, 2 and more, where a corpus is too small or too odd to estimate them.
@@ -35,7 +36,9 @@ _END_HASH = 0
 # Below the highest order, an entry has its continuation count and, as a context, the sum of its followers' counts and
 # the number of followers with a count of 1, of 2 and of more.
 _LOWER_ORDER_WIDTH = 5
-_LEAST_SHARD_BYTES, _MOST_SHARD_BYTES = 2 << 20, 32 << 20
+_LEAST_SHARD_BYTES, _MOST_SHARD_BYTES = 4 << 20, 32 << 20
+# Spark would otherwise keep the shuffle of the words on disk throughout the far larger ones of the n-grams.
+_FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ def train_language_model(
     vocabulary = table("words", 2)
     words = _per_shard(counted(lambda batch: _token_hashes(batch)[:1], vocabulary), vocabulary)
     totals = words.applyInArrow(lambda shard: _store_words(shard, vocabulary), "tokens long, words long")
-    token_count, word_count = totals.agg(F.sum("tokens"), F.sum("words")).first()
+    with session_settings(spark, _FREE_SHUFFLE):
+        token_count, word_count = totals.agg(F.sum("tokens"), F.sum("words")).first()
 
     tables = [table(f"order-{n}", 1 if n == order else _LOWER_ORDER_WIDTH) for n in range(1, order + 1)]
     reader = PerWorker(spark, TableReader)

@@ -40,13 +40,21 @@ def summed(words: Sequence[np.ndarray], tallies: Sequence[np.ndarray]) -> Counts
 
 
 def to_parcels(counts: Counts, table: HashTable) -> pa.RecordBatch:
-    """A parcel holds the bytes of equal significance together, and of each column only those that are in use."""
-    columns = [*counts.words, *counts.tallies]
-    widths = bytes(-(-int(column.max(initial=0)).bit_length() // 8) for column in columns)
+    """A parcel is sorted by its first word, which it holds as differences.
+
+    The bytes of equal significance lie together, and of each column only those that are in use.
+    """
+    shards, leading = table.shards_of(counts.hashes), counts.words[0]
+    starts, low_bits = run_starts(shards), 64 - table.shard_bits
+    order = hash_order(counts.hashes >> low_bits << low_bits | leading << 64 - _bits(leading) >> table.shard_bits)
+    leading, *others = (column[order] for column in [*counts.words, *counts.tallies])
+    differences = np.diff(leading, prepend=np.uint64(0))
+    differences[starts] = leading[starts]
+
+    columns = [differences, *others]
+    widths = bytes(-(-_bits(column) // 8) for column in columns)
     planes = np.vstack([column.view(np.uint8).reshape(-1, 8)[:, :width].T for column, width in zip(columns, widths)])
-    planes, codec, shards = np.ascontiguousarray(planes), pa.Codec("zstd", 1), table.shards_of(counts.hashes)
-    starts = run_starts(shards)
-    edges = np.append(starts, len(shards))
+    planes, codec, edges = np.ascontiguousarray(planes), pa.Codec("zstd", 1), np.append(starts, len(shards))
     packed = [codec.compress(planes[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(edges.tolist())]
     return pa.record_batch([shards[starts], np.diff(edges), [widths] * len(packed), packed], _PARCEL)
 
@@ -55,12 +63,17 @@ def from_parcels(parcels: pa.Table, word_count: int, tally_count: int) -> Counts
     """The sum of the parcels. One without entries just says that its shard exists."""
     sizes, codec, done = parcels["entries"].to_pylist(), pa.Codec("zstd"), 0
     columns = np.zeros((word_count + tally_count, sum(sizes), 8), np.uint8)
+    numbers = columns.view(np.uint64)[:, :, 0]
     for size, widths, packed in zip(sizes, parcels["widths"].to_pylist(), parcels["planes"].to_pylist()):
         if size:
+            own, done = slice(done, done + size), done + size
             planes = iter(np.frombuffer(codec.decompress(packed, size * sum(widths)), np.uint8).reshape(-1, size))
-            for column, width in zip(columns[:, done : done + size], widths):
+            for column, width in zip(columns[:, own], widths):
                 for significance in range(width):
                     column[:, significance] = next(planes)
-            done += size
-    numbers = columns.view(np.uint64)[:, :, 0]
+            numbers[0, own] = numbers[0, own].cumsum()
     return summed(numbers[:word_count], numbers[word_count:])
+
+
+def _bits(column: np.ndarray) -> int:
+    return int(column.max(initial=0)).bit_length()

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankweave.functions.columns import ColumnLike, column
+from bankweave.functions.columns import ColumnLike, column, unclashed
 from bankweave.operators.fields import computed_once
 from bankweave.operators.ranking import first_per_key
 from bankweave.operators.skew import hot_keys, key_hash
@@ -24,7 +23,7 @@ def join_on(
 
     Null keys match nothing unless ``null_safe`` is set. The inputs may be in any order.
     """
-    names = _unclashed(left.columns, right.columns)
+    names = unclashed(right.columns, left.columns)
     keys = [f"_key_{number}" for number, _ in enumerate(zip(left_keys, right_keys, strict=True))]
 
     def keyed(side: DataFrame, own_keys: Sequence[str]) -> DataFrame:
@@ -38,7 +37,7 @@ def join_on(
 def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on shared key names. The keys come once and first, and other clashing names get ``_1``."""
     others = [name for name in left.columns if name not in keys]
-    return join_lookup(left, right.toDF(*_unclashed(others, right.columns)), keys)
+    return join_lookup(left, right.toDF(*unclashed(right.columns, others)), keys)
 
 
 def join_lookup(
@@ -62,14 +61,15 @@ def join_lookup(
     if stored.fits_broadcast():
         return left.join(F.broadcast(right), list(keys), how)
 
-    # Hot keys are recognized by hash, which depends on the type.
-    if all(left.schema[key].dataType.simpleString() == right.schema[key].dataType.simpleString() for key in keys):
-        if hot := hot_keys(rows if keys_as_in is None else keys_as_in, keys):
-            salts.append("_row_salt")
-            left, right = _salted(left, right, _parts(keys, hot), salts[-1])
-        if how == "inner" and (hot := hot_keys(stored.table, keys)):
-            salts.append("_lookup_salt")
-            right, left = _salted(right, left, _parts(keys, hot), salts[-1])
+    # Hot keys are recognized by hash, which depends on the type, so both sides hash the type that they are compared in.
+    compared = left.select(*map(column, keys)).union(right.select(*map(column, keys))).schema
+    values = [column(key).cast(field.dataType) for key, field in zip(keys, compared)]
+    if hot := hot_keys(rows if keys_as_in is None else keys_as_in, values):
+        salts.append("_row_salt")
+        left, right = _salted(left, right, _parts(values, hot), salts[-1])
+    if how == "inner" and (hot := hot_keys(stored.table, values)):
+        salts.append("_lookup_salt")
+        right, left = _salted(right, left, _parts(values, hot), salts[-1])
     return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
@@ -88,7 +88,7 @@ def enrich_append(matched: DataFrame, count: int = 3) -> DataFrame:
     if len(names) < count:
         raise ValueError(f"the lookup has {len(names)} columns, but {count} are to be appended")
     own = [name for name in matched.columns if name != MATCH]
-    appended = zip(names, _unclashed(own, names[:count]))
+    appended = zip(names, unclashed(names[:count], own))
     return matched.select(*map(column, own), *(F.col(MATCH)[name].alias(new_name) for name, new_name in appended))
 
 
@@ -101,27 +101,18 @@ def enrich_merge(matched: DataFrame) -> DataFrame:
     return matched.withColumns({name: F.col(MATCH)[name] for name in names}).drop(MATCH)
 
 
-def _parts(keys: Sequence[str], hot: dict[int, int]) -> Column:
+def _parts(keys: Sequence[Column], hot: dict[int, int]) -> Column:
     by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     return F.when(key_hash(keys).isin(list(hot)), by_hash[key_hash(keys)]).otherwise(1)
 
 
 def _salted(spread: DataFrame, copied: DataFrame, parts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    """A row's salt comes from its values and, so that copies spread too, its input partition; a retry repeats it."""
-    values = [column(name) for name, kind in spread.dtypes if "map<" not in kind and "variant" not in kind]
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), parts)
+    """A row's salt comes from its place in its partition, so identical rows spread too.
+
+    The rows of hot keys are first ordered by their values, which makes a retried task give them the same salts.
+    """
+    values = (F.to_json(F.struct(column(name))) if "map<" in kind or "variant" in kind else name for name, kind in spread.dtypes)
+    in_order = spread.sortWithinPartitions(F.when(parts > 1, key_hash(list(values))))
+    own_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts)
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    return spread.withColumn(salt, own_salt), copied.withColumn(salt, every_salt)
-
-
-def _unclashed(taken: Sequence[str], names: Sequence[str]) -> list[str]:
-    """``names``, with the first free suffix on each that is taken. Spark compares names without case."""
-    clashing = {name.lower() for name in taken}
-    used = clashing | {name.lower() for name in names}
-    result = []
-    for name in names:
-        if name.lower() in clashing:
-            name = next(f"{name}_{n}" for n in count(1) if f"{name}_{n}".lower() not in used)
-            used.add(name.lower())
-        result.append(name)
-    return result
+    return in_order.withColumn(salt, own_salt), copied.withColumn(salt, every_salt)

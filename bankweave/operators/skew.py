@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankweave.functions.columns import column
+from bankweave.functions.columns import ColumnLike, column
 
 HOT_ROWS_SETTING = "spark.bankweave.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -23,11 +23,11 @@ def most_parts(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[ColumnLike]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[ColumnLike]) -> dict[int, int]:
     """The hash of each hot key and the parts to split it into. The counts are estimates, which only steer the work."""
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))

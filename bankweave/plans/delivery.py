@@ -6,6 +6,7 @@ the joins lose and which they multiply.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from bankweave.domain import (
     is_published,
     year_quarter,
 )
+from bankweave.functions.lines import split_leniently
 from bankweave.functions.text import empty_to_null, remove_marker, trim_text
-from bankweave.layout import text_schema
+from bankweave.layout import Layout, text_schema
 from bankweave.operators.fields import (
     distinct_rows,
     drop_null_keys,
@@ -35,8 +37,11 @@ from bankweave.operators.fields import (
 )
 from bankweave.operators.joins import join_lookup, join_using
 from bankweave.sinks.batches import BatchTable
-from bankweave.sinks.files import write_layer, write_snapshot
-from bankweave.sources.stored import layer_path, read_csv_export
+from bankweave.sinks.files import write_layer, write_snapshot, write_tables
+from bankweave.sources.archive import restore_folder
+from bankweave.sources.files import DETECTED, read_lines, read_records
+from bankweave.sources.folders import Folder, list_folder
+from bankweave.sources.stored import layer_path
 from bankweave.sources.tables import read_ratings, read_table
 from bankweave.workspace import cached, scratch_path, store, together
 
@@ -46,6 +51,8 @@ DELIVERY_COLUMNS = [*_COMPLAINT_COLUMNS, "nome", "segmento", *(name for name in
 # The folders of the raw layer, with their layout and the separator of their ``*.csv`` files.
 RAW_FOLDERS = {"banks": (BANKS, ";"), "employers": (EMPLOYERS, "|"), "complaints": (COMPLAINTS, ";")}
 
+_OTHER_HEADER = "other_header"
+
 
 def trusted_banks(banks: DataFrame) -> DataFrame:
     return null_empty_text(banks.select(BANKS.names)).withColumn("nome", remove_marker("nome", REGISTRY_MARKER))
@@ -72,31 +79,64 @@ def join_delivery(banks: DataFrame, employers: DataFrame, lines: DataFrame, as_s
     return joined.withColumn("clientes_ccs", trim_text("clientes_ccs"))
 
 
-def build_delivery(spark: SparkSession, raw: str, root: str, multi_line: bool = False) -> DataFrame:
-    """Replace the trusted tables from the ``RAW_FOLDERS`` under ``raw``, then the delivery table, and return it.
+def build_delivery(
+    spark: SparkSession, folders: Mapping[str, str], root: str, multi_line: bool = False, lenient: bool = False
+) -> DataFrame:
+    """Replace the trusted tables from a folder for each of the ``RAW_FOLDERS``, then the delivery table, and return it.
 
-    A file with another header stops the job before anything wrong is delivered. Large files are split over tasks,
-    unless ``multi_line`` says that quoted values may hold line breaks.
-    """
+    Each file is UTF-8 or Windows-1252, and its fields bind by position. With ``multi_line`` it must be well-quoted
+    UTF-8, and quoted values may hold line breaks. Large files are split over tasks either way.
 
-    def load(name: str, clean) -> DataFrame:
-        layout, separator = RAW_FOLDERS[name]
-        files = (
-            read_csv_export(spark, f"{raw}/{name}", text_schema(layout.headers), sep, pattern, multi_line)
-            for pattern, sep in {"*.csv": separator, "*.tsv": "\t"}.items()
-        )
-        return write_layer(clean(union_sources(*files).toDF(*layout.names)), root, "trusted", name)
-
-    banks, employers, complaints = together(
-        spark,
-        lambda: load("banks", trusted_banks),
-        lambda: load("employers", trusted_employers),
-        lambda: load("complaints", trusted_complaints),
-    )
+    A file with another header raises ``ValueError`` before any table is touched. If ``lenient``, it is loaded all the
+    same, unless it is an employer extract. Files left out, as those without a header are, are listed in ``reports``.
+    """
+    cleaners = {"banks": trusted_banks, "employers": trusted_employers, "complaints": trusted_complaints}
+    trusted, findings = {}, []
+    for name, clean in cleaners.items():
+        lines, odd_files = _read_raw_folder(list_folder(spark, folders[name]), *RAW_FOLDERS[name], multi_line)
+        if lenient and name == "employers":
+            lines = lines.where("standard")
+        elif lenient:
+            odd_files = odd_files.where(F.col("reason") != _OTHER_HEADER)
+        trusted[layer_path(root, "trusted", name)] = clean(lines)
+        findings.append(odd_files.select(F.lit(name).alias("folder"), "*"))
+
+    first_fault = F.min(F.when(F.col("reason") != "no_header", F.struct("folder", "file_name", "reason")))
+    report = store(union_sources(*findings), fault=first_fault)
+    if (fault := report.measures["fault"]) and not lenient:
+        raise ValueError("{}/{}: the file or its header does not conform ({})".format(*fault))
+    banks, employers, complaints, _ = write_tables(trusted | {layer_path(root, "reports", "raw_files"): report.table})
     delivered = join_delivery(banks, employers, distinct_rows(complaints), complaints)
     return write_layer(delivered, root, "delivery", "bank_complaints")
 
 
+def raw_folders(raw: str) -> dict[str, str]:
+    return {name: f"{raw}/{name}" for name in RAW_FOLDERS}
+
+
+def _read_raw_folder(listed: Folder, layout: Layout, separator: str, multi_line: bool) -> tuple[DataFrame, DataFrame]:
+    """The data lines with whether their header is ``standard``, and ``file_name`` and ``reason`` of each odd file."""
+    spark, lines, findings = listed.spark, [], []
+    for pattern, sep in {"*.csv": separator, **({"*.tsv": "\t"} if layout is BANKS else {})}.items():
+        files = list_folder(spark, listed, pattern)
+        if multi_line:
+            read = read_records(spark, files, sep).toDF("file_name", "defect", "line_number", "header", "line")
+        else:
+            read = read_lines(spark, files, DETECTED).withColumn("defect", F.lit(None).cast("string"))
+        headers = [quote + f"{quote}{sep}{quote}".join(layout.headers) + quote for quote in ("", '"')]
+        trailing = [header + sep for header in headers if layout is not EMPLOYERS]
+        read = read.withColumn("standard", F.col("header").isin(headers + trailing))
+
+        data = read.where(F.col("line_number") > 1).select("standard", split_leniently("line", sep).alias("fields"))
+        lines.append(data.select("standard", *layout.by_position("fields")))
+        firsts = read.where(F.coalesce("line_number", F.lit(1)) == 1).select("file_name", "defect", "standard")
+        findings.append(firsts.unionByName(files.file_names(), allowMissingColumns=True))
+
+    checks = {"no_header": F.max("standard").isNull(), _OTHER_HEADER: ~F.max("standard")}
+    reason = F.coalesce(F.max("defect"), first_reason(checks)).alias("reason")
+    return union_sources(*lines), union_sources(*findings).groupBy("file_name").agg(reason).dropna()
+
+
 def export_raw_layer(banks: DataFrame, employers: DataFrame, complaints: DataFrame, root: str) -> str:
     """Write archived lines back as the delimited files of a raw layer, and return its location."""
 
@@ -154,7 +194,13 @@ def _employers_per_number(banks: DataFrame, employers: DataFrame) -> DataFrame:
 def layered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the three sources from raw files through trusted tables to the joined, deduplicated delivery table."""
     root = scratch_path(spark, "layers")
-    return build_delivery(spark, export_raw_layer(*_sources(spark, data_dir), root), root, multi_line=True)
+    return build_delivery(spark, raw_folders(export_raw_layer(*_sources(spark, data_dir), root)), root, multi_line=True)
+
+
+def legacy_files_to_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered registry, employer and legacy-encoded complaint files, as they are, to the delivery table."""
+    restored = together(spark, *(partial(restore_folder, spark, data_dir, name) for name in ("banks", "employers", "inbox")))
+    return build_delivery(spark, dict(zip(RAW_FOLDERS, restored)), scratch_path(spark, "layers"), lenient=True)
 
 
 def delivery_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,31 +9,36 @@ from bankweave.domain import BANKS, COMPLAINTS, EMPLOYERS, REGISTRY_MARKER
 from bankweave.functions.encoding import UTF_8, WINDOWS_1252
 from bankweave.functions.text import remove_marker
 from bankweave.operators.fields import union_sources
-from bankweave.session import session_settings
-from bankweave.sinks.files import write_layer
+from bankweave.sinks.files import write_tables
 from bankweave.sources.archive import restore_folder, with_file_id
 from bankweave.sources.delimited import drifted_headers, has_standard_header, read_typed_csv, text_fields
-from bankweave.sources.files import MANY_SMALL_FILES, read_lines
+from bankweave.sources.files import read_lines
+from bankweave.sources.folders import list_folder
 from bankweave.sources.quoted import COLUMN_TYPES, read_quoted_csv
-from bankweave.workspace import scratch_path, together
+from bankweave.sources.stored import layer_path
+from bankweave.workspace import scratch_path
 
 REGISTRY_SEPARATORS = {"*.csv": ";", "*.tsv": "\t"}
 
 
 def load_banks(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Replace ``trusted/banks`` from both kinds of registry file. Odd headers are reported, but their files load."""
-    kinds = [(read_lines(spark, folder, UTF_8, pattern), BANKS, sep) for pattern, sep in REGISTRY_SEPARATORS.items()]
-    stacked = union_sources(*(text_fields(*kind) for kind in kinds))
-    banks = stacked.withColumn("nome", remove_marker("nome", REGISTRY_MARKER))
-    odd_headers = union_sources(*(drifted_headers(*kind) for kind in kinds))
-    return _write_load(banks, odd_headers, root, "banks", findings_layer="reports")
+    listed, rows, odd_headers = list_folder(spark, folder), [], []
+    for pattern, sep in REGISTRY_SEPARATORS.items():
+        files = list_folder(spark, listed, pattern)
+        lines = read_lines(spark, files, UTF_8)
+        rows.append(text_fields(lines, BANKS, sep))
+        odd_headers.append(drifted_headers(files, lines, BANKS, sep))
+    banks = union_sources(*rows).withColumn("nome", remove_marker("nome", REGISTRY_MARKER))
+    return _write_load(banks, union_sources(*odd_headers), root, "banks", findings_layer="reports")
 
 
 def load_employers(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Replace ``trusted/employers`` from the extracts whose header is exactly the standard one."""
-    lines = read_lines(spark, folder, UTF_8, "*.csv")
+    files = list_folder(spark, folder, "*.csv")
+    lines = read_lines(spark, files, UTF_8)
     employers = text_fields(lines.where(has_standard_header(EMPLOYERS, "|")), EMPLOYERS, "|")
-    return _write_load(employers, drifted_headers(lines, EMPLOYERS, "|"), root, "employers")
+    return _write_load(employers, drifted_headers(files, lines, EMPLOYERS, "|"), root, "employers")
 
 
 def load_legacy_complaints(spark: SparkSession, folder: str, root: str, strict: bool = False) -> DataFrame:
@@ -75,13 +80,7 @@ def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
 def _write_load(
     rows: DataFrame, findings: DataFrame, root: str, name: str, findings_layer: str = "quarantine"
 ) -> DataFrame:
-    with session_settings(rows.sparkSession, MANY_SMALL_FILES):
-        stored, _ = together(
-            rows.sparkSession,
-            lambda: write_layer(rows, root, "trusted", name),
-            lambda: write_layer(findings, root, findings_layer, name),
-        )
-    return stored
+    return write_tables({layer_path(root, "trusted", name): rows, layer_path(root, findings_layer, name): findings})[0]
 
 
 def trusted_banks_load(spark: SparkSession, data_dir: str) -> DataFrame:

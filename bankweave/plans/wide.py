@@ -5,6 +5,7 @@ Unlike the delivery table it is typed and links by name, so groups of companies,
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +24,13 @@ from bankweave.domain import (
 )
 from bankweave.functions.encoding import WINDOWS_1252
 from bankweave.functions.text import strip_marker
-from bankweave.operators.fields import null_empty_text, require_value, select_fields
+from bankweave.operators.fields import null_empty_text, require_value, select_fields, union_sources
 from bankweave.operators.joins import join_lookup, join_on
 from bankweave.operators.widen import widen_periods
 from bankweave.plans.ratings import EMPLOYER_KEY, RECONCILED_SQL, read_extracts, reconcile_ratings, typed_ratings
 from bankweave.sinks.files import write_json_blocks, write_table
 from bankweave.sources.delimited import read_typed_csv
+from bankweave.sources.folders import list_folder
 from bankweave.sources.stored import read_json_blocks
 from bankweave.sources.tables import read_table
 from bankweave.workspace import scratch_path, store, together
@@ -54,18 +56,24 @@ class WideInputs(NamedTuple):
     complaints: DataFrame
 
 
-def inputs_from_files(spark: SparkSession, banks: str, base: str, compare: str, complaints: str) -> WideInputs:
+def inputs_from_files(
+    spark: SparkSession, banks: str, base: str, compare: str, complaints: str, layouts: Mapping[str, Layout]
+) -> WideInputs:
     """A tab-separated registry, two pipe-separated extracts and a folder of the published complaint files.
 
-    A line that does not fit its layout stops the job.
+    ``layouts`` has those of the complaint files that differ from the standard one. A line that does not fit its layout
+    stops the job.
     """
 
     def extract(path: str) -> DataFrame:
         lines = read_typed_csv(spark, path, EMPLOYERS, "|").accepted
         return lines.select(F.struct("file_name", "line_number").alias("line_id"), *EMPLOYERS.names)
 
-    published = "{" + ",".join(PUBLISHED_FILES) + "}"
-    quarters = read_typed_csv(spark, complaints, COMPLAINTS, ";", WINDOWS_1252, published).accepted
+    def quarter(file_name: str) -> DataFrame:
+        return read_typed_csv(spark, listed, layouts.get(file_name, COMPLAINTS), ";", WINDOWS_1252, file_name).accepted
+
+    listed = list_folder(spark, complaints)
+    quarters = union_sources(*map(quarter, PUBLISHED_FILES))
     registry = read_typed_csv(spark, banks, BANKS, "\t").accepted
     return WideInputs(registry, extract(base), extract(compare), quarters.withColumnRenamed("file_name", "source_file"))
 
@@ -84,24 +92,35 @@ def rated_banks(inputs: WideInputs) -> DataFrame:
     return select_fields(joined, RATED_BANK_COLUMNS)
 
 
-def quarters_side_by_side(complaints: DataFrame, duplicates: Literal["multiply", "error"] = "multiply") -> DataFrame:
-    """The institutions found in every published file. They join on the raw name; the marker goes only afterwards."""
-    named = require_value(complaints, "instituicao")
-    wide = widen_periods(named, "instituicao", "source_file", _PREFIXES, MEASURES, _FROM_FIRST_QUARTER, duplicates)
+def quarters_side_by_side(
+    complaints: DataFrame, duplicates: Literal["multiply", "error"] = "multiply", also: Sequence[str] = ()
+) -> DataFrame:
+    """The institutions found in every published file. They join on the raw name; the marker goes only afterwards.
+
+    ``also`` names further columns to take from the first file.
+    """
+    named, carried = require_value(complaints, "instituicao"), [*_FROM_FIRST_QUARTER, *also]
+    wide = widen_periods(named, "instituicao", "source_file", _PREFIXES, MEASURES, carried, duplicates)
     name, number = strip_marker("instituicao", REPORTED_MARKER), F.col("cnpj_if").cast("double")
-    return select_fields(wide.withColumns({"instituicao_financeira": name, "cnpj_if": number}), QUARTER_COLUMNS)
+    renamed = wide.withColumns({"instituicao_financeira": name, "cnpj_if": number})
+    return select_fields(renamed, [*QUARTER_COLUMNS, *also])
 
 
 def build_wide_report(inputs: WideInputs, output: str) -> DataFrame:
-    """Replace ``rated_banks`` (JSON documents) and ``report`` (Parquet) under ``output``, and return the report."""
-    spark = inputs.banks.sparkSession
-    banks, quarters = together(
-        spark, lambda: store(rated_banks(inputs)), lambda: quarters_side_by_side(inputs.complaints)
-    )
-    joined = join_lookup(quarters.withColumn("nome", F.col("instituicao_financeira")), banks, ["nome"])
+    """Replace ``rated_banks`` (JSON documents) and ``report`` (Parquet) under ``output``, and return the report.
+
+    The banks join the first quarter's lines, so that the product of the quarters is the last step and is never shuffled.
+    """
+    spark, banks = inputs.banks.sparkSession, store(rated_banks(inputs))
+    is_first = F.col("source_file") == next(iter(_PREFIXES))
+    first = inputs.complaints.where(is_first).withColumn("nome", strip_marker("instituicao", REPORTED_MARKER))
+    bank = F.struct(*(name for name in REPORT_COLUMNS if name not in QUARTER_COLUMNS)).alias("bank")
+    with_bank = join_lookup(first, banks, ["nome"]).select(*inputs.complaints.columns, bank)
+    lines = with_bank.unionByName(inputs.complaints.where(~is_first), allowMissingColumns=True)
+    joined = quarters_side_by_side(lines, also=["bank"]).select("bank.*", *QUARTER_COLUMNS)
     report, _ = together(
         spark,
-        lambda: write_table(select_fields(joined, REPORT_COLUMNS), f"{output}/report"),
+        lambda: write_table(joined, f"{output}/report"),
         lambda: write_json_blocks(banks.table, f"{output}/rated_banks"),
     )
     return report

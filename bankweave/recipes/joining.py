@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankweave import sql_terms as sql
-from bankweave.domain import BANKS, COMPLAINTS, EMPLOYERS, LOOKUP_VALUES, MATCH_THRESHOLD, clean_registry_name
+from bankweave.domain import (
+    BANKS,
+    COMPLAINTS,
+    EMPLOYERS,
+    LOOKUP_VALUES,
+    MATCH_THRESHOLD,
+    PUBLISHED_FILES,
+    clean_registry_name,
+)
 from bankweave.operators.diff import diff_rows
 from bankweave.operators.fields import record_counts
 from bankweave.operators.fuzzy import fuzzy_join
@@ -22,7 +30,7 @@ from bankweave.plans.lookup import (
 )
 from bankweave.sources.tables import read_ratings, read_table
 
-YEAR_ENDS = {"2021_4": "q2021_4", "2022_4": "q2022_4"}
+QUARTERS = {quarter: f"q{quarter}" for quarter in PUBLISHED_FILES.values()}
 
 
 def registry_beside_trusted_banks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +45,10 @@ def registry_with_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return join_using(registry, record_counts(read_ratings(spark, data_dir), ["nome"]), ["nome"])
 
 
-def year_end_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current figures of the two year-end quarters side by side, for institutions that reported both."""
+def current_figures_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current complaints and clients of all seven quarters, for each institution that reported in every one."""
     lines, measures = current_lines(read_table(spark, data_dir, "complaints")), ["qtd_total", "clientes_total"]
-    return widen_periods(lines, "clean_name", "year_quarter", YEAR_ENDS, measures, ["categoria"], duplicates="error")
+    return widen_periods(lines, "clean_name", "year_quarter", QUARTERS, measures, ["categoria"], duplicates="error")
 
 
 def bank_table_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +99,14 @@ RATING_COUNTS_SQL = f"""
 SELECT nome, line_id, source_file, segmento, cnpj, records
 FROM {_CLEAN_REGISTRY} JOIN (SELECT nome, count(*) AS records FROM {sql.ALL_RATINGS} GROUP BY 1) USING (nome)"""
 
-YEAR_END_SQL = f"""
+_FIGURES = "{0}.qtd_total AS {0}_qtd_total, {0}.clientes_total AS {0}_clientes_total"
+_FIRST_QUARTER, *_LATER_QUARTERS = QUARTERS.values()
+
+FIGURES_SIDE_BY_SIDE_SQL = f"""
 WITH c AS {sql.CURRENT_LINES}
-SELECT clean_name, a.categoria, a.qtd_total AS q2021_4_qtd_total, a.clientes_total AS q2021_4_clientes_total,
-       b.qtd_total AS q2022_4_qtd_total, b.clientes_total AS q2022_4_clientes_total
-FROM c a JOIN c b USING (clean_name) WHERE a.year_quarter = '2021_4' AND b.year_quarter = '2022_4'"""
+SELECT clean_name, {_FIRST_QUARTER}.categoria, {sql.each(_FIGURES, QUARTERS.values())}
+FROM c {_FIRST_QUARTER} {" ".join(f"JOIN c {prefix} USING (clean_name)" for prefix in _LATER_QUARTERS)}
+WHERE {" AND ".join(f"{prefix}.year_quarter = '{quarter}'" for quarter, prefix in QUARTERS.items())}"""
 
 NET_CHANGES_SQL = f"""
 SELECT b.banco_id AS base_banco_id, c.banco_id AS compare_banco_id,

@@ -1,18 +1,24 @@
-"""Outputs that each run replaces: Parquet tables, CSV exports and JSON documents."""
+"""Outputs that each run replaces: Parquet tables, CSV exports and JSON documents.
+
+Spark clears an output before it computes the new rows. So where there is an earlier output, the rows are first computed
+into the shared folder, and a job that fails on its input leaves that output as it was.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bankweave import storage
 from bankweave.functions.columns import column
 from bankweave.functions.json_records import to_json_record
 from bankweave.sources.stored import layer_path
-from bankweave.workspace import cached
+from bankweave.workspace import cached, materialize, together
 
 # Spark would otherwise trim values, write empty text as "" and escape quotes with a backslash. Quoted CSV cannot be
 # split when it is read, so no file may grow large.
@@ -29,8 +35,15 @@ CSV_WRITE_OPTIONS = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_tables({path: rows})[0]
+
+
+def write_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace the Parquet tables at these paths, none of them before all are computed, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    computed = together(spark, *(partial(_safe_to_write, rows, *tables) for rows in tables.values()))
+    together(spark, *(partial(rows.write.mode("overwrite").parquet, path) for path, rows in zip(tables, computed)))
+    return [spark.read.schema(rows.schema).parquet(path) for path, rows in tables.items()]
 
 
 def write_layer(rows: DataFrame, root: str, layer: str, name: str) -> DataFrame:
@@ -40,7 +53,7 @@ def write_layer(rows: DataFrame, root: str, layer: str, name: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Replace a UTF-8 CSV export with one header per file. Null and empty text are both written as an empty field."""
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path, sep=sep)
+    _safe_to_write(rows, path).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path, sep=sep)
 
 
 def write_snapshot(rows: DataFrame, path: str, headers: Mapping[str, str], sep: str = ";") -> None:
@@ -50,7 +63,7 @@ def write_snapshot(rows: DataFrame, path: str, headers: Mapping[str, str], sep:
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace an export of one UTF-8 JSON object per row, nulls included."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _safe_to_write(rows, path).write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
 def write_json_blocks(
@@ -70,7 +83,7 @@ def write_json_blocks(
             yield pa.RecordBatch.from_pydict({"value": [opening + members + "]}"]})
 
     encoded = rows.select(to_json_record(*(fields or rows.columns)).alias("record"))
-    blocks = encoded.mapInArrow(documents, "value string")
+    blocks = _safe_to_write(encoded.mapInArrow(documents, "value string"), path)
     blocks.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 
 
@@ -79,3 +92,7 @@ def fan_out(rows: DataFrame, sinks: Iterable[Callable[[DataFrame], object]]) ->
     with cached(rows):
         for sink in sinks:
             sink(rows)
+
+
+def _safe_to_write(rows: DataFrame, *paths: str) -> DataFrame:
+    return materialize(rows) if any(storage.exists(rows.sparkSession, path) for path in paths) else rows

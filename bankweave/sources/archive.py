@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -14,10 +13,8 @@ from bankweave.sources.tables import read_table
 from bankweave.storage import locate_in_task, make_folder
 from bankweave.workspace import scratch_path
 
-# File systems allow about 255 bytes per name. The end is kept, because the ending says what kind of file it is.
-_LONGEST_NAME = 200
-# Other files get a neutral ending, since Spark skips or unpacks a file with certain ones.
-_KEPT_ENDINGS = (".csv", ".tsv")
+# What file systems allow per name.
+_LONGEST_NAME_BYTES = 255
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
@@ -31,9 +28,8 @@ def restore_files(files: DataFrame, folder: str) -> None:
         filesystem, root = locate_in_task(uri)
         for batch in batches:
             for file_id, name, content in zip(*batch.columns):
-                safe_name = re.sub(r"[^A-Za-z0-9._-]", "_", name.as_py())[-_LONGEST_NAME:]
-                safe_name += "" if safe_name.endswith(_KEPT_ENDINGS) else ".raw"
-                with filesystem.open_output_stream(f"{root}/id{file_id}--{safe_name}", compression=None) as stream:
+                path = f"{root}/{_stored_name(file_id.as_py(), name.as_py())}"
+                with filesystem.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_id"])
 
@@ -41,10 +37,10 @@ def restore_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def restore_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Restore one folder of ``landing_files`` to a new place in the shared folder, and return that place."""
+def restore_folder(spark: SparkSession, data_dir: str, *folders: str) -> str:
+    """Restore folders of ``landing_files`` to one new place in the shared folder, and return that place."""
     target = scratch_path(spark, "landing")
-    restore_files(read_table(spark, data_dir, "landing_files").where(F.col("folder") == folder), target)
+    restore_files(read_table(spark, data_dir, "landing_files").where(F.col("folder").isin(*folders)), target)
     return target
 
 
@@ -52,3 +48,9 @@ def with_file_id(rows: DataFrame) -> DataFrame:
     """Replace the ``file_name`` of a restored file by its ``file_id`` in the archive."""
     file_id = F.regexp_extract("file_name", r"\Aid(-?\d+)--", 1).try_cast("bigint").alias("file_id")
     return rows.select(*(file_id if name == "file_name" else column(name) for name in rows.columns))
+
+
+def _stored_name(file_id: int, name: str) -> str:
+    """The name as it is, unless no file could have it. Of an overlong one the end stays, which tells its kind."""
+    prefix, possible = f"id{file_id}--", name.replace("/", "%2F").replace("\0", "%00")
+    return prefix + possible.encode()[len(prefix) - _LONGEST_NAME_BYTES :].decode(errors="ignore")

@@ -13,6 +13,7 @@ from bankweave.functions.numbers import is_bad_number
 from bankweave.layout import Layout
 from bankweave.operators.fields import computed_once, first_reason
 from bankweave.sources.files import read_lines
+from bankweave.sources.folders import Folder
 from bankweave.sources.stored import CSV_READ_OPTIONS
 
 
@@ -44,23 +45,31 @@ def has_standard_header(layout: Layout, sep: str) -> Column:
     return F.col("header") == sep.join(layout.headers)
 
 
-def drifted_headers(lines: DataFrame, layout: Layout, sep: str) -> DataFrame:
-    """``file_name``, ``header`` and ``reason`` for each file whose header is not the layout's."""
+def file_headers(files: Folder, lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``header`` for every one of the files. An empty or blank file has a null header."""
+    firsts = lines.where(F.col("line_number") == 1).select("file_name", "header")
+    listed = firsts.unionByName(files.file_names(), allowMissingColumns=True)
+    return listed.groupBy("file_name").agg(F.max("header").alias("header"))
+
+
+def drifted_headers(files: Folder, lines: DataFrame, layout: Layout, sep: str) -> DataFrame:
+    """``file_name``, ``header`` and ``reason`` for each of the files whose ``lines`` lack the layout's header."""
     found, expected = split_fields("header", sep), F.lit(layout.headers)
     lacks, adds = F.size(F.array_except(expected, found)) > 0, F.size(F.array_except(found, expected)) > 0
     checks = {
+        "no_header": F.col("header").isNull(),
         "renamed_columns": lacks & adds,
         "missing_columns": lacks,
         "extra_columns": F.size(found) > len(layout),
         "moved_columns": F.lit(True),
     }
-    headers = lines.where((F.col("line_number") == 1) & ~has_standard_header(layout, sep))
-    return headers.select("file_name", "header", first_reason(checks).alias("reason"))
+    odd = file_headers(files, lines).where(~F.coalesce(has_standard_header(layout, sep), F.lit(False)))
+    return odd.withColumn("reason", first_reason(checks))
 
 
 def read_typed_csv(
     spark: SparkSession,
-    folder: str,
+    folder: str | Folder,
     layout: Layout,
     sep: str,
     encoding: str = UTF_8,

@@ -1,24 +1,15 @@
 """Delivered files as numbered lines or records.
 
-Files up to a size limit are taken whole, which finds each header without a shuffle. Larger files are split over
-tasks like any text file, and their lines are numbered from per-block counts. Both ways give the same rows.
-Like all of Spark, they pass over files of zero bytes and names that start with ``_`` or ``.``.
+A file of one block is numbered where it is read. A larger one is spread over tasks, and numbered from the line counts
+of its blocks. Both are cut into lines by the same expressions, so the size of a file never changes its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from fnmatch import fnmatchcase
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from bankweave.functions.encoding import (
-    BYTE_ORDER_MARK,
     LATIN_1,
     UTF_8,
     WINDOWS_1252,
@@ -31,165 +22,104 @@ from bankweave.functions.lines import is_well_quoted, split_lines, split_records
 from bankweave.operators.fields import first_reason
 from bankweave.operators.joins import join_lookup
 from bankweave.operators.running import max_of, sum_of, with_earlier, with_row_number
-from bankweave.storage import full_uri, locate_in_task
+from bankweave.sources.folders import LINE_FEED, Folder, list_folder, stream_blocks
 from bankweave.workspace import materialize
 
-WHOLE_FILE_SETTING = "spark.bankweave.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 32 << 20
-# By default a stream ignores a new file whose modification time is a week older than the newest.
-ANY_FILE_AGE = "36500d"
-# By default Spark reckons each file as 4 MB at least, which gives thousands of tiny tasks and output files.
-MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "16k"}
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# In place of an encoding: UTF-8 for each file that is wholly valid as such, and Windows-1252 for the others.
+DETECTED = "detected"
 
-Reader = DataFrameReader | DataStreamReader
 
-
-def read_lines(spark: SparkSession, folder: str, encoding: str = LATIN_1, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str | Folder, encoding: str = LATIN_1, pattern: str = "*") -> DataFrame:
     """The non-empty lines of the matching files directly in ``folder``, headers included.
 
     Columns: ``file_name``, ``line_number`` from 1, the file's first line as ``header``, and ``line``.
     """
-    files = _whole_files(spark.read, folder, pattern)
-    lines = _small(files).select("file_name", _lines_of(encoding).alias("lines"))
-    numbered = _explode_numbered(lines, "lines", "line_number", "line")
-    if files.where(_is_large(spark)).isEmpty():
-        return numbered
-    large = _large_lines(spark.read, folder, pattern)
-    split = _number_lines(_as_stored(large, encoding).where(F.length("raw") > 0))
-    return numbered.unionByName(
-        _with_header(split.select("file_name", "line_number", decode_text("raw", encoding).alias("line")), "line")
-    )
-
-
-def stream_new_files(spark: SparkSession, folder: str, encoding: str = LATIN_1, pattern: str = "*") -> DataFrame:
-    """A stream of ``file_name`` and ``line`` for the non-empty lines of each file that arrives in ``folder``."""
-    small = _small(_whole_files(spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern))
-    large = _large_lines(spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, pattern)
-    return small.select("file_name", F.explode(_lines_of(encoding)).alias("line")).union(
-        _as_stored(large, encoding).where(F.length("raw") > 0).select("file_name", decode_text("raw", encoding))
-    )
+    whole, split = list_folder(spark, folder, pattern).by_size()
+    cut = whole.blocks().withColumn("is_utf8", is_utf8("content")).withColumn("parts", _lines_of(encoding))
+    lines = _numbered(_from_the_start(cut), "line")
+    if split.sizes:
+        blocks = split.blocks()
+        if encoding == DETECTED:
+            validity = blocks.groupBy("file_name").agg(F.every(is_utf8("content")).alias("is_utf8"))
+            blocks = join_lookup(blocks, validity, ["file_name"])
+        lines = lines.union(_numbered(_after_earlier_blocks(blocks.withColumn("parts", _lines_of(encoding))), "line"))
+    return lines.where(F.col("line_number").isNotNull())
+
+
+def stream_new_files(
+    spark: SparkSession, folder: str, arrivals: str, encoding: str = LATIN_1, pattern: str = "*"
+) -> DataFrame:
+    """A stream of ``file_name``, ``line_id`` and ``line`` for the non-empty lines of each file that arrives in ``folder``.
+
+    No two lines have the same id, and a retry gives the same ones. ``arrivals`` is a folder for the log of the files.
+    """
+    blocks = stream_blocks(spark, folder, arrivals, pattern)
+    lines = blocks.select("file_name", "position", F.posexplode(_lines_of(encoding)).alias("place", "line"))
+    return lines.select("file_name", (F.col("position") + F.col("place")).alias("line_id"), "line")
 
 
-def read_records(spark: SparkSession, folder: str, sep: str, pattern: str = "*") -> DataFrame:
+def read_records(spark: SparkSession, folder: str | Folder, sep: str, pattern: str = "*") -> DataFrame:
     """The non-empty records of quoted UTF-8 CSV files, in which a record may span lines.
 
     Columns: ``file_name``, ``defect``, ``record_number`` from 1, the first record as ``header``, and ``record``.
     A file that cannot be cut into records gives one row, with only its name and ``defect``.
     """
-    text = without_byte_order_mark("content").cast("string")
+    whole, split = list_folder(spark, folder, pattern).by_size()
     defect = first_reason({"invalid_utf8": ~is_utf8("content"), "stray_quote": ~is_well_quoted("text", sep)})
-    files = _whole_files(spark.read, folder, pattern)
-    records = (
-        _small(files)
-        .withColumn("text", text)
+    cut = (
+        whole.blocks()
+        .withColumn("text", _unmarked().cast("string"))
         .withColumn("defect", defect)
-        .select("file_name", "defect", F.when(F.col("defect").isNull(), split_records("text")).alias("records"))
-        .withColumn("defect", F.coalesce("defect", F.when(F.size("records") == 0, "no_header")))
-    )
-    numbered = _explode_numbered(records, "records", "record_number", "record", outer=True)
-    if files.where(_is_large(spark)).isEmpty():
-        return numbered
-    large = _large_lines(spark.read.option("lineSep", "\n"), folder, pattern)
-    return numbered.unionByName(_assemble_records(_number_lines(large), sep))
-
-
-def empty_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` of each matching file of zero bytes directly in ``folder``."""
-    uri = full_uri(spark, folder)
-
-    def find(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = locate_in_task(uri)
-        location = filesystem.get_file_info(path)
-        entries = [location] if location.is_file else filesystem.get_file_info(FileSelector(path, allow_not_found=True))
-        names = [entry.base_name for entry in entries if entry.size == 0 and fnmatchcase(entry.base_name, pattern)]
-        yield pa.RecordBatch.from_pydict({"file_name": pa.array(names, pa.string())})
-
-    return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string")
-
-
-def _is_large(spark: SparkSession) -> Column:
-    """Spark settles this from its listing of the folder, without opening a file."""
-    return F.col("_metadata.file_size") > int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-
-
-def _whole_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
-    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern).load(folder)
-
-
-def _small(files: DataFrame) -> DataFrame:
-    return files.where(~_is_large(files.sparkSession)).select("_metadata.file_name", "content")
-
-
-def _large_lines(reader: Reader, folder: str, pattern: str) -> DataFrame:
-    lines = reader.option("pathGlobFilter", pattern).text(folder)
-    return lines.where(_is_large(lines.sparkSession)).select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("start_of"),
-        F.col("value").cast("binary").alias("raw"),
+        .select("file_name", "defect", F.when(F.col("defect").isNull(), split_records("text")).alias("parts"))
+        .withColumn("defect", F.coalesce("defect", F.when(F.size("parts") == 0, "no_header")))
     )
+    records = _numbered(_from_the_start(cut), "record", "defect")
+    if not split.sizes:
+        return records
 
+    # Latin-1 keeps every byte, so that each line can be judged as UTF-8 afterwards.
+    text = F.regexp_replace(decode_text(_unmarked(), LATIN_1), r"\n\z", "")
+    blocks = split.blocks(LINE_FEED).where(F.length("content") > 0).withColumn("parts", F.split(text, "\n"))
+    lines = _numbered(_after_earlier_blocks(blocks), "line")
+    raw = materialize(lines.select("file_name", "line_number", F.encode("line", LATIN_1).alias("raw")))
+    return records.unionByName(_assemble_records(raw, sep))
 
-def _as_stored(lines: DataFrame, encoding: str) -> DataFrame:
-    """Spark's line reader drops a UTF-8 byte order mark. In any other encoding those bytes are text, and go back."""
-
-    def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = {None}
-        for batch in batches:
-            for uri in set(pc.unique(batch["start_of"]).to_pylist()) - opened:
-                opened.add(uri)
-                filesystem, path = locate_in_task(uri)
-                with filesystem.open_input_file(path) as file:
-                    start = file.read(len(BYTE_ORDER_MARK))
-                if start == BYTE_ORDER_MARK:
-                    columns = batch.to_pydict()
-                    first = columns["start_of"].index(uri)
-                    columns["raw"][first] = start + columns["raw"][first]
-                    batch = pa.RecordBatch.from_pydict(columns, batch.schema)
-            yield batch
 
-    return lines if encoding.lower() == UTF_8 else lines.mapInArrow(restore, lines.schema)
+def _unmarked() -> Column:
+    return F.when(F.col("start") == 0, without_byte_order_mark("content")).otherwise(F.col("content"))
 
 
 def _lines_of(encoding: str) -> Column:
+    if encoding == DETECTED:
+        return F.when(F.col("is_utf8"), _lines_of(UTF_8)).otherwise(_lines_of(WINDOWS_1252))
     if encoding.lower() == WINDOWS_1252:
         # Line by line, since few lines hold a byte that differs from Latin-1.
         return F.transform(_lines_of(LATIN_1), latin1_as_windows)
-    content = without_byte_order_mark("content") if encoding.lower() == UTF_8 else "content"
-    return split_lines(decode_text(content, encoding))
+    return split_lines(decode_text(_unmarked() if encoding.lower() == UTF_8 else "content", encoding))
 
 
-def _explode_numbered(files: DataFrame, parts: str, number: str, part: str, outer: bool = False) -> DataFrame:
-    # An inner explode would add a filter that splits every file a second time.
-    kept = [name for name in files.columns if name != parts]
-    rows = (
-        files.withColumn("header", F.get(parts, 0))
-        .select(*kept, "header", F.posexplode_outer(parts).alias(number, part))
-        .select(*kept, (F.col(number) + 1).cast("bigint").alias(number), "header", part)
-    )
-    return rows if outer else rows.where(F.col(number).isNotNull())
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines without moving them: the rows of one block get consecutive ids from one task."""
-    placed = materialize(lines.drop("start_of").withColumn("row_id", F.monotonically_increasing_id()))
-    block = ["file_name", "file_block_start"]
-    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    shifts = (
-        placed.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select(*block, (so_far - F.col("last_id")).alias("shift"))
-    )
-    return join_lookup(placed, shifts, block).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_number"), "raw"
+def _from_the_start(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumns({"parts_before": F.lit(0).cast("bigint"), "header": F.get("parts", 0)})
+
+
+def _after_earlier_blocks(blocks: DataFrame) -> DataFrame:
+    """Adds ``parts_before`` and ``header`` from a first pass, which keeps one small row per block."""
+    so_far = Window.partitionBy("file_name").orderBy("start")
+    summaries = blocks.select("file_name", "start", F.size("parts").alias("size"), F.get("parts", 0).alias("first"))
+    earlier = summaries.select(
+        "file_name",
+        "start",
+        (F.sum("size").over(so_far) - F.col("size")).alias("parts_before"),
+        F.first("first", ignorenulls=True).over(so_far).alias("header"),
     )
+    return join_lookup(blocks, earlier, ["file_name", "start"])
 
 
-def _with_header(rows: DataFrame, part: str) -> DataFrame:
-    headers = rows.where(F.col(f"{part}_number") == 1).select("file_name", F.col(part).alias("header"))
-    return join_lookup(rows, headers, ["file_name"])
+def _numbered(blocks: DataFrame, part: str, *kept: str) -> DataFrame:
+    """A block without parts gives a row of nulls. An inner explode would add a filter that cuts every block twice."""
+    parts = blocks.select("*", F.posexplode_outer("parts").alias("place", part))
+    number = (F.col("parts_before") + F.col("place") + 1).alias(f"{part}_number")
+    return parts.select("file_name", *kept, number, "header", part)
 
 
 def _assemble_records(lines: DataFrame, sep: str) -> DataFrame:
@@ -223,5 +153,6 @@ def _assemble_records(lines: DataFrame, sep: str) -> DataFrame:
         .select("file_name", "first_line", F.posexplode(split_records("text")).alias("place", "record"))
     )
     numbered = with_row_number(records, ["file_name"], ["first_line", "place"], "record_number")
-    headed = _with_header(materialize(numbered.drop("first_line", "place")), "record")
-    return headed.unionByName(defects, allowMissingColumns=True)
+    numbered = materialize(numbered.drop("first_line", "place"))
+    headers = numbered.where(F.col("record_number") == 1).select("file_name", F.col("record").alias("header"))
+    return join_lookup(numbered, headers, ["file_name"]).unionByName(defects, allowMissingColumns=True)

@@ -111,8 +111,8 @@ def quoted_complaints(tables):
             yield from ((file_id, *bound(record, 14)) for record in records[1:])
 
 
-def retired_fields(tables):
-    for file_id, data in contents(tables, "records/old"):
+def quoted_fields(tables):
+    for file_id, data in contents(tables, "quoted") + contents(tables, "records") + contents(tables, "records/old"):
         records = well_formed_records(data)
         for number, record in enumerate(records[1:], 2):
             yield from ((file_id, number, *field) for field in zip(records[0], record))

@@ -21,7 +21,7 @@ WORKED_OUT = {
     landing.landing_file_manifest: files.manifest,
     landing.header_drift_audit: files.header_drift,
     reading.typed_employer_files: files.typed_employers,
-    reading.retired_record_fields: files.retired_fields,
+    reading.quoted_record_fields: files.quoted_fields,
     reading.inbox_lines: files.inbox_lines,
     values.unquoted_file_lines: files.unquoted_lines,
     values.latin1_files_as_utf8: files.transcoded_files,

@@ -43,7 +43,7 @@ STATED_IN_SQL = {
     joining.registry_beside_trusted_banks: joining.REGISTRY_BESIDE_TRUSTED_SQL,
     joining.registry_with_rating_counts: joining.RATING_COUNTS_SQL,
     joining.surest_employer_per_bank: joining.SUREST_EMPLOYER_SQL,
-    joining.year_end_comparison: joining.YEAR_END_SQL,
+    joining.current_figures_side_by_side: joining.FIGURES_SIDE_BY_SIDE_SQL,
     link_audit.ambiguous_matches: link_audit.AMBIGUOUS_MATCHES_SQL,
     link_audit.fuzzy_threshold_sweep: link_audit.THRESHOLD_SWEEP_SQL,
     link_audit.match_review_sample: link_audit.REVIEW_SAMPLE_SQL,
