@@ -1,7 +1,8 @@
-"""A similarity join that trades a few missed matches for a third of the keys and far fewer comparisons.
+"""A similarity join that settles most names with few keys, at the price of now and then a second-best match.
 
 Names meet on a sample of their six-letter grams. Whether a gram is sampled depends on its hash, so two names that
-share one both keep it; a match is missed only if typing errors spoil every distinctive gram that was kept.
+share one both keep it. Typing errors can spoil every distinctive gram that was kept, so the probes that find nothing
+this way go through the exact search.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from bankweave.operators.ranking import best_per_key
 from bankweave.operators.signatures import Names, Profile, build_profile, expand, mix, probe_rows, steps
 from bankweave.operators.similarity_join import NameSearch
 from bankweave.shipping import ship_with_tasks
+from bankweave.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -30,11 +32,12 @@ SHORT_NAME = 16
 
 
 def approximate_matches(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """At most one ``(probe, name, score)`` per probe. Every score is the true one, and equal names always pair up."""
+    """One ``(probe, name, score)`` per probe that has a match. Every score is true, and equal names always pair up."""
     search = NameSearch(probes, names)
     profile = build_profile(search.sample, search.indexed_count, _sampled_grams)
     probe_keys = search.keys(search.inexact, partial(_distinctive_keys, profile))
-    pairs = search.scored(search.candidates(probe_keys, profile, threshold), threshold)
+    quick = materialize(search.scored(search.candidates(probe_keys, profile, threshold), threshold))
+    pairs = quick.union(search.similar_pairs(search.unsettled_by(quick), threshold))
     return search.equal_pairs().union(best_per_key(pairs, ["probe"], "score", ["name"]))
 
 

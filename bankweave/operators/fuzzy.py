@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankweave.functions.columns import ColumnLike, column
+from bankweave.functions.columns import ColumnLike, column, unclashed
 from bankweave.operators.joins import MATCH, join_lookup
 from bankweave.operators.ranking import first_per_key
 from bankweave.operators.similarity_join import best_matches
@@ -38,7 +38,9 @@ def fuzzy_join(
     """Add ``match`` and ``score`` to each record, as if it had been scored against every lookup name.
 
     Each distinct name is matched once. Repeated records all stay, and repeated lookup names never multiply them.
-    Unmatched records are dropped, or kept with nulls if ``how`` is ``"left"``.
+    Unmatched records are dropped, or kept with nulls if ``how`` is ``"left"``. If the records have a column of either
+    name, theirs stays and the added one gets ``_1``.
     """
-    matches = match_names(records, lookup, name, lookup_name, order_by, threshold)
-    return join_lookup(records, matches, [name], how).select(*map(column, records.columns), MATCH, "score")
+    added = unclashed([MATCH, "score"], records.columns)
+    matches = match_names(records, lookup, name, lookup_name, order_by, threshold).toDF(name, *added)
+    return join_lookup(records, matches, [name], how).select(*map(column, records.columns), *added)

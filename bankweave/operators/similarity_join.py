@@ -23,7 +23,7 @@ from bankweave.workspace import materialize, store, task_count
 PAIR_SCHEMA = "probe string, name string, score double"
 
 # Below this score, names that share long legal forms can no longer be told apart by their keys, and a search costs
-# far more. With many names it therefore pays to settle first those that reach it.
+# far more. It therefore pays to settle first those that reach it.
 CHEAP_THRESHOLD = 90
 MANY_NAMES_SETTING = "spark.bankweave.manyNames"
 DEFAULT_MANY_NAMES = 25_000
@@ -72,12 +72,15 @@ class NameSearch:
         return self.scored(self.candidates(probe_keys, profile, threshold, condition), threshold)
 
     def nearest_pairs(self, threshold: float) -> DataFrame:
-        """The pairs of the inexact probes, except that one with a cheap match may lack those below that level."""
-        if threshold >= CHEAP_THRESHOLD or not self._is_large:
+        """The pairs of the inexact probes, except that one with a cheap match has none below that level."""
+        if threshold >= CHEAP_THRESHOLD:
             return self.similar_pairs(self.inexact, threshold)
         cheap = materialize(self.similar_pairs(self.inexact, CHEAP_THRESHOLD))
-        unsettled = self.inexact.join(cheap.select(F.col("probe").alias("name")), "name", "left_anti")
-        return cheap.union(self.similar_pairs(unsettled, threshold))
+        return cheap.union(self.similar_pairs(self.unsettled_by(cheap), threshold))
+
+    def unsettled_by(self, pairs: DataFrame) -> DataFrame:
+        """The inexact probes that are in none of the pairs."""
+        return self.inexact.join(pairs.select(F.col("probe").alias("name")).distinct(), "name", "left_anti")
 
     @cached_property
     def sample(self) -> list[str]:
@@ -143,7 +146,7 @@ def similar_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> Data
 
 
 def closest_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """As ``similar_pairs``, but a probe that reaches ``CHEAP_THRESHOLD`` is only certain to keep its best pairs."""
+    """As ``similar_pairs``, but an equal name, or else those that reach ``CHEAP_THRESHOLD``, displace a probe's others."""
     search = NameSearch(probes, names)
     return search.equal_pairs().union(search.nearest_pairs(threshold))
 

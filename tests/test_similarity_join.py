@@ -2,17 +2,20 @@
 
 import random
 from itertools import product
+from string import ascii_uppercase
 
 import pyarrow as pa
 import pytest
 
 from bankweave.functions.similarity import score_batch
 from bankweave.operators import clustering, signatures
+from bankweave.operators.approximate_join import approximate_matches
 from bankweave.operators.fuzzy import fuzzy_join
 from bankweave.operators.similarity_join import (
     MANY_NAMES_SETTING,
     NameSearch,
     best_matches,
+    closest_pairs,
     similar_pairs,
     similar_within,
 )
@@ -104,3 +107,32 @@ def test_each_record_gets_one_best_row(spark, any_limits):
     joined = fuzzy_join(records, lookup, "name", "name", ["id"], 90)
     assert rows_of(joined) == [("BANCO ZETA", {"id": 1, "name": "BANCO BETA"}, 90)] * 2
     assert fuzzy_join(records, lookup.limit(0), "name", "name", ["id"], 90, "left").count() == 5
+
+
+def test_records_keep_their_own_score_and_match(spark):
+    records = spark.createDataFrame([("BANCO ZETA", 7, "own")], "name string, score int, match string")
+    joined = fuzzy_join(records, table(spark, ["BANCO BETA"]), "name", "text", ["text"], 90)
+    assert joined.columns == ["name", "score", "match", "match_1", "score_1"]
+    assert rows_of(joined) == [("BANCO ZETA", 7, "own", {"text": "BANCO BETA"}, 90)]
+
+
+def test_the_closest_pairs_do_not_depend_on_the_number_of_names(spark, any_limits):
+    probes, names = spellings(4), spellings(5)
+    pairs = every_pair(probes, names, 80)
+    levels = {probe: level for level in (80, 90, 100) for probe, _, score in pairs if score >= level}
+    expected = [pair for pair in pairs if pair[2] >= levels[pair[0]]]
+    assert_same_rows(closest_pairs(table(spark, probes), table(spark, names), 80), expected)
+
+
+@pytest.mark.parametrize("bank_count", [2_000, 20_000])
+def test_approximate_matches_survive_two_errors_in_a_short_brand(spark, bank_count):
+    rng, probes = random.Random(6), set()
+    brands = [rng.choices(ascii_uppercase, k=9) for _ in range(bank_count)]
+    banks = table(spark, [f"BANCO {''.join(brand)} S.A." for brand in brands])
+    for brand in brands[:2_000]:
+        for place in rng.sample(range(9), 2):
+            brand[place] = rng.choice(ascii_uppercase)
+        probes.add(f"BANCO {''.join(brand)} S.A.")
+    found, best = (rows_of(join(table(spark, probes), banks, 90).drop("name")) for join in (approximate_matches, best_matches))
+    assert len(found) == len(best) == len(probes)
+    assert len(set(found) & set(best)) >= 0.99 * len(best)
