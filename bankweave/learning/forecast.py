@@ -16,10 +16,9 @@ from bankweave.sources.tables import read_table
 from bankweave.workspace import materialize
 
 FEWEST_QUARTERS = 3
-# Growth is extrapolated over no more quarters than this, so that a mistyped year cannot run away with it.
-LONGEST_HORIZON = 8
 
 _PREDICTORS = ["to_median", "to_mean", "horizon"]
+# Guards the way back from logarithms against overflow. It lies above the level of any count of 15 digits.
 _LARGEST_LEVEL = 40.0
 
 
@@ -61,7 +60,7 @@ def _predictors(history: Column, target: Column) -> dict[str, Column]:
         return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / size
 
     median = (levels[F.shiftright(size - 1, 1)] + levels[F.shiftright(size, 1)]) / 2
-    horizon = F.least(target - mean(history["number"]), F.lit(LONGEST_HORIZON))
+    horizon = target - mean(history["number"])
     return dict(zip(_PREDICTORS, [median - latest, mean(levels) - latest, horizon]))
 
 

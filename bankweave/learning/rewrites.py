@@ -19,7 +19,6 @@ from bankweave.sinks.files import write_table
 from bankweave.sources.tables import read_table
 from bankweave.workspace import Stored, materialize, scratch_path, store, together
 
-LONGEST_VARIANT = 3
 FEWEST_SIGHTINGS = 3
 LOWEST_CONFIDENCE = 0.5
 
@@ -39,7 +38,7 @@ def learn_rewrites(reviews: DataFrame) -> DataFrame:
         _gaps("listed"),
         lambda _, reported, listed: F.struct(reported.alias("variant"), listed.alias("standard")),
     )
-    sightings = (
+    sightings = materialize(
         pairs.withColumn("anchors", anchors)
         .select(F.inline_outer(F.array_distinct(F.map_values(facing))))
         .where((F.col("variant") != F.col("standard")) & (F.col("variant") != ""))
@@ -47,7 +46,7 @@ def learn_rewrites(reviews: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sightings"))
         .where(F.col("sightings") >= FEWEST_SIGHTINGS)
     )
-    phrases = pairs.select(F.explode_outer(F.array_distinct(_phrases()["variant"])).alias("variant"))
+    phrases = pairs.select(F.explode_outer(F.array_distinct(_phrases(sightings)["variant"])).alias("variant"))
     uses = phrases.groupBy("variant").count()
     return (
         best_per_key(sightings, ["variant"], "sightings", ["standard"])
@@ -60,7 +59,8 @@ def learn_rewrites(reviews: DataFrame) -> DataFrame:
 def with_rewritten(rows: DataFrame, name: str, rules: DataFrame | Stored) -> DataFrame:
     """Add ``rewritten_name``. From left to right, the longest variant at each word gives way to its standard form."""
     names = rows.select(name).distinct().withColumn("words", _words(F.col(name)))
-    hits = join_lookup(names.select(name, F.inline_outer(_phrases())), rules, ["variant"])
+    phrases = _phrases(rules.table if isinstance(rules, Stored) else rules)
+    hits = join_lookup(names.select(name, F.inline_outer(phrases)), rules, ["variant"])
     edit = F.struct("start", (-F.col("size")).alias("brevity"), "size", "standard")
     edits = hits.groupBy(name).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
@@ -128,8 +128,9 @@ def _gaps(words: str) -> Column:
     return F.map_from_entries(F.transform(stretches, lambda stretch: F.struct(stretch[1], F.trim(stretch[0]))))
 
 
-def _phrases() -> Column:
-    """Every run of ``words`` that is short enough to be a variant, with its ``start`` from 1 and its ``size``."""
+def _phrases(variants: DataFrame) -> Column:
+    """Every run of as many ``words`` as some ``variant`` has, with its ``start`` from 1 and its ``size``."""
+    (sizes,) = variants.agg(F.sort_array(F.collect_set(F.size(_words(F.col("variant")))))).first()
 
     def of_size(size: int) -> Column:
         def phrase(_: Column, index: Column) -> Column:
@@ -138,7 +139,7 @@ def _phrases() -> Column:
 
         return F.transform(F.slice("words", size, F.size("words")), phrase)
 
-    return F.concat(*map(of_size, range(1, LONGEST_VARIANT + 1)))
+    return F.concat(*map(of_size, sizes or [1]))
 
 
 def learned_name_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:

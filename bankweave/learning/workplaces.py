@@ -1,7 +1,7 @@
 """Workplace profiles: employers grouped by their seven ratings with k-means.
 
 MLlib's k-means draws its seeds per partition, so its clusters change with the layout of the input, and it may return
-fewer than were asked for. Here the seeds come from a sample by hash, and a cluster that runs empty is seeded anew.
+fewer than were asked for. Here the seeds come from all points' spread, and a cluster that runs empty is seeded anew.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ PROFILE_COUNT = 4
 # The search ends once no more than this share of the employers has a nearer cluster mean.
 UNSETTLED_SHARE = 0.008
 
-_SAMPLED_POINTS = 2_000
-_STARTS, _PASSES_PER_START = 8, 25
-
 Centres = list[list[float]]
 
 
@@ -45,7 +42,7 @@ def cluster_employers(ratings: DataFrame, profiles_path: str, profile_count: int
 
 def _settle(points: DataFrame, count: int) -> tuple[Centres, Centres]:
     """Lloyd's passes. Gives the centres that define the final clusters, and the means of those clusters."""
-    earlier, centres = [], _add_seeds(points, _centres_of_sample(points, count), count)
+    earlier, centres = [], _add_seeds(points, _split_centres(points, count), count)
     while centres:
         moved = _nearest(earlier) != F.col("cluster_id") if earlier else F.lit(True)
         clusters = sorted(
@@ -64,20 +61,23 @@ def _settle(points: DataFrame, count: int) -> tuple[Centres, Centres]:
     return earlier, centres
 
 
-def _centres_of_sample(points: DataFrame, count: int) -> Centres:
-    """The best of several starts on a sample of fixed size, after which all points need only a few passes."""
-    rows = points.orderBy(F.xxhash64("employer_name")).select(RATINGS).take(_SAMPLED_POINTS)
-    sample, random = np.round(rows, 9), np.random.default_rng(0)
-
-    def attempt() -> tuple[float, Centres]:
-        centres = random.choice(sample, count)
-        for _ in range(_PASSES_PER_START):
-            distances = ((sample[:, None] - centres) ** 2).sum(axis=2)
-            nearest = distances.argmin(axis=1)
-            centres = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        return distances.min(axis=1).sum(), centres.tolist()
-
-    return min(attempt() for _ in range(_STARTS))[1] if rows else []
+def _split_centres(points: DataFrame, count: int) -> Centres:
+    """Each pass over all points halves the most scattered cluster across its principal axis (Su and Dy, 2007)."""
+    centres, width = [], len(RATINGS)
+    covariances = F.array(*(F.covar_pop(one, other) for one in RATINGS for other in RATINGS))
+    for _ in range(max(count - 1, 1)):
+        members = points.withColumn("cluster_id", _nearest(centres)).groupBy("cluster_id")
+        clusters = sorted(members.agg(F.count("*"), F.array(*map(F.avg, RATINGS)), covariances).collect())
+        if not clusters:
+            break
+        _, sizes, means, spreads = (np.round(values, 9) for values in zip(*clusters))
+        variances, axes = np.linalg.eigh(spreads.reshape(-1, width, width))
+        widest, centres = np.argmax(sizes * variances[:, -1]), means.tolist()
+        if len(centres) == count or variances[widest, -1] <= 0:
+            break
+        step = np.sqrt(variances[widest, -1]) * axes[widest, :, -1]
+        centres[widest : widest + 1] = (means[widest] + [-step, step]).tolist()
+    return centres
 
 
 def _add_seeds(points: DataFrame, centres: Centres, count: int) -> Centres:
