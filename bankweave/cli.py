@@ -14,7 +14,7 @@ from bankweave.session import build_session
 from bankweave.sinks.files import write_table
 from bankweave.workspace import temporary_results
 
-_OPTION_KINDS = {"bool": {"action": "store_true"}, "list[str]": {"nargs": "+"}}
+_OPTION_KINDS = {"bool": {"action": "store_true"}, "int": {"type": int}, "list[str]": {"nargs": "+"}}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         signature = inspect.signature(job)
         _, *parameters = signature.parameters.values()
         for parameter in parameters:
-            kind = _OPTION_KINDS.get(parameter.annotation, {})
+            kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"), {})
             options.add_argument(f"--{parameter.name}", required=parameter.default is parameter.empty, **kind)
         if signature.return_annotation == "DataFrame":
             options.add_argument("--result", help="store the resulting table here as Parquet instead of showing it")

@@ -2,7 +2,8 @@
 
 A table location is a Parquet path, or ``jdbc:<url>#<table>`` for a database table. A channel location is a folder or
 ``kafka://host:port/topic``. ``data`` is a folder of the tables in ``bankweave.sources.tables``. A job keeps its
-progress and stored tables under ``output``, so running it again with the same ``output`` resumes it.
+progress and stored tables under ``output``, so running it again with the same ``output`` resumes it. ``batch`` bounds
+the files of a folder channel, or the messages of a topic, that a consumer takes at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from bankweave.catalog import find_queries
 from bankweave.database import table_at
+from bankweave.domain import COMPLAINTS
+from bankweave.functions.numbers import NOTATIONS
 from bankweave.learning import name_matcher
 from bankweave.operators.fields import Formula
 from bankweave.plans import complaint_history, delivery, exports, file_loads, landing, quality, relinking, wide
@@ -88,9 +91,9 @@ def evaluate(spark: SparkSession, complaints: str, output: str, formulas: list[s
 
 
 @command
-def deliver(spark: SparkSession, raw: str, output: str, multiline: bool = False) -> None:
+def deliver(spark: SparkSession, raw: str, output: str, multiline: bool = False, lenient: bool = False) -> None:
     """Build the trusted and delivery layers from raw folders named banks, employers and complaints."""
-    delivery.build_delivery(spark, raw, output, multiline)
+    delivery.build_delivery(spark, delivery.raw_folders(raw), output, multiline, lenient)
 
 
 @command
@@ -102,10 +105,23 @@ def refresh_delivery(spark: SparkSession, data: str, output: str) -> None:
 
 @command
 def wide_report(
-    spark: SparkSession, banks: str, base: str, compare: str, complaints: str, output: str, table: str | None = None
+    spark: SparkSession,
+    banks: str,
+    base: str,
+    compare: str,
+    complaints: str,
+    output: str,
+    table: str | None = None,
+    notations: list[str] | None = None,
 ) -> None:
-    """Build the wide report and its JSON export from delimited files, and append it to a database table if given."""
-    inputs = wide.inputs_from_files(spark, banks, base, compare, complaints)
+    """Build the wide report and its JSON export from delimited files, and append it to a database table if given.
+
+    Each notation, written as 'file field count|comma|point', names a number that one complaint file writes differently.
+    """
+    layouts = {}
+    for file_name, field, notation in map(str.split, notations or ()):
+        layouts[file_name] = layouts.get(file_name, COMPLAINTS).with_notation(field, NOTATIONS[notation])
+    inputs = wide.inputs_from_files(spark, banks, base, compare, complaints, layouts)
     report = wide.build_wide_report(inputs, output)
     if table:
         write_jdbc(report, *table_at(spark, table))
@@ -194,32 +210,38 @@ def score_pairs(spark: SparkSession, pairs: str, model: str, output: str) -> Non
 @command
 def publish_inbox(spark: SparkSession, inbox: str, queue: str, output: str, follow: str | None = None) -> None:
     """Send each line of each new file to the queue."""
-    queue_job.publish_inbox(spark, inbox, open_channel(queue, QUEUE), f"{output}/checkpoint", follow)
+    queue_job.publish_inbox(spark, inbox, open_channel(queue, QUEUE), output, follow)
 
 
 @command
-def drain_queue(spark: SparkSession, queue: str, banks: str, output: str) -> str:
+def drain_queue(spark: SparkSession, queue: str, banks: str, output: str, batch: int | None = None) -> str:
     """Drain the queue into the enriched snapshot."""
-    received = queue_job.drain_to_snapshot(_queue(spark, queue), partial(_read, spark, banks, "banks"), output)
+    received = queue_job.drain_to_snapshot(_queue(spark, queue, batch), _lookup(spark, banks, "banks"), output)
     return f"{received} messages received"
 
 
 @command
-def land_queue(spark: SparkSession, queue: str, output: str, follow: str | None = None) -> None:
+def land_queue(
+    spark: SparkSession, queue: str, output: str, follow: str | None = None, batch: int | None = None
+) -> None:
     """Append every queue message to a table exactly once."""
-    queue_tables.land_once(_queue(spark, queue), output, follow)
+    queue_tables.land_once(_queue(spark, queue, batch), output, follow)
 
 
 @command
-def latest_figures(spark: SparkSession, queue: str, output: str, follow: str | None = None) -> DataFrame:
+def latest_figures(
+    spark: SparkSession, queue: str, output: str, follow: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Keep the latest quarterly figures current from the queue."""
-    return queue_tables.keep_latest_figures(_queue(spark, queue), output, follow).read()
+    return queue_tables.keep_latest_figures(_queue(spark, queue, batch), output, follow).read()
 
 
 @command
-def frequent_senders(spark: SparkSession, queue: str, output: str, follow: str | None = None) -> DataFrame:
+def frequent_senders(
+    spark: SparkSession, queue: str, output: str, follow: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Track the names that dominate the queue."""
-    return monitoring.track_frequent_senders(_queue(spark, queue), output, follow)
+    return monitoring.track_frequent_senders(_queue(spark, queue, batch), output, follow)
 
 
 @command
@@ -229,33 +251,46 @@ def publish_records(spark: SparkSession, folder: str, topic: str, output: str) -
 
 
 @command
-def enrich_topic(spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None) -> None:
+def enrich_topic(
+    spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None, batch: int | None = None
+) -> None:
     """Merge the topic's messages with their bank and append them to a CSV output."""
-    topic_job.enrich_topic(_topic(spark, topic), _lookup(spark, lookup), output, follow)
+    load_lookup = _lookup(spark, lookup)
+    topic_job.enrich_topic(_topic(spark, topic, batch), load_lookup, output, follow, load_lookup().schema)
 
 
 @command
-def keep_rejects(spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None) -> None:
+def keep_rejects(
+    spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None, batch: int | None = None
+) -> None:
     """Keep the topic's messages that enrichment skips, with the reason."""
-    topic_job.keep_rejects(_topic(spark, topic), _lookup(spark, lookup), output, follow)
+    topic_job.keep_rejects(_topic(spark, topic, batch), _lookup(spark, lookup), output, follow)
 
 
 @command
 def enrich_as_of(
-    spark: SparkSession, topic: str, lookup: str, changes: str, output: str, follow: str | None = None
+    spark: SparkSession,
+    topic: str,
+    lookup: str,
+    changes: str,
+    output: str,
+    follow: str | None = None,
+    batch: int | None = None,
 ) -> None:
     """Give each message the bank as it stood at the message's own time."""
 
     def load_versions() -> DataFrame:
         return bank_versions(_read(spark, lookup, "bank_lookup"), _read(spark, changes, "lookup_changes"))
 
-    lookup_updates.enrich_as_of(_topic(spark, topic), load_versions, output, follow)
+    lookup_updates.enrich_as_of(_topic(spark, topic, batch), load_versions, output, follow)
 
 
 @command
-def park_unmatched(spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None) -> None:
+def park_unmatched(
+    spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None, batch: int | None = None
+) -> None:
     """Park the topic's messages whose name finds no bank."""
-    lookup_updates.ParkedMessages(spark, output).park(_topic(spark, topic), _lookup(spark, lookup), follow)
+    lookup_updates.ParkedMessages(spark, output).park(_topic(spark, topic, batch), _lookup(spark, lookup), follow)
 
 
 @command
@@ -265,22 +300,28 @@ def replay_parked(spark: SparkSession, lookup: str, output: str) -> None:
 
 
 @command
-def match_rate(spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None) -> DataFrame:
+def match_rate(
+    spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Count hour by hour the topic's messages and those that find a bank."""
-    rates = monitoring.count_hourly_matches(_topic(spark, topic), _lookup(spark, lookup), output, follow)
+    rates = monitoring.count_hourly_matches(_topic(spark, topic, batch), _lookup(spark, lookup), output, follow)
     return rates.orderBy(F.desc("hour_start"))
 
 
 @command
-def topic_progress(spark: SparkSession, topic: str, output: str, follow: str | None = None) -> DataFrame:
+def topic_progress(
+    spark: SparkSession, topic: str, output: str, follow: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Track what has been received from each partition of the topic."""
-    return monitoring.track_progress(_topic(spark, topic), output, follow)
+    return monitoring.track_progress(_topic(spark, topic, batch), output, follow)
 
 
 @command
-def flag_repeats(spark: SparkSession, topic: str, queue: str, output: str, follow: str | None = None) -> DataFrame:
+def flag_repeats(
+    spark: SparkSession, topic: str, queue: str, output: str, follow: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Flag the topic reports that also came through the queue in the day before."""
-    return cross_channel.flag_repeats(_topic(spark, topic), _queue(spark, queue), output, follow).read()
+    return cross_channel.flag_repeats(_topic(spark, topic, batch), _queue(spark, queue, batch), output, follow).read()
 
 
 def _read(spark: SparkSession, location: str, kind: str) -> DataFrame:
@@ -290,13 +331,14 @@ def _read(spark: SparkSession, location: str, kind: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[kind]).parquet(location)
 
 
-def _lookup(spark: SparkSession, location: str) -> Callable[[], DataFrame]:
-    return partial(_read, spark, location, "bank_lookup")
+def _lookup(spark: SparkSession, location: str, kind: str = "bank_lookup") -> Callable[[], DataFrame]:
+    """Loads a table with whichever columns it has."""
+    return partial(_read, spark, location, kind) if location.startswith("jdbc:") else lambda: spark.read.parquet(location)
 
 
-def _queue(spark: SparkSession, location: str) -> DataFrame:
-    return open_channel(location, QUEUE).subscribe(spark)
+def _queue(spark: SparkSession, location: str, batch: int | None) -> DataFrame:
+    return open_channel(location, QUEUE, batch).subscribe(spark)
 
 
-def _topic(spark: SparkSession, location: str) -> DataFrame:
-    return open_channel(location, TOPIC).subscribe(spark)
+def _topic(spark: SparkSession, location: str, batch: int | None) -> DataFrame:
+    return open_channel(location, TOPIC, batch).subscribe(spark)

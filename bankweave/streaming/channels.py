@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankweave import storage
-from bankweave.sources.files import ANY_FILE_AGE
 from bankweave.sources.tables import QUEUE_SCHEMA, TOPIC_SCHEMA
 from bankweave.streaming.consumers import run_stream
 
+FILES_PER_BATCH = 1_000
+MESSAGES_PER_BATCH = 1_000_000
+
+# By default a stream ignores a new file whose modification time is a week older than the newest.
+_ANY_FILE_AGE = "36500d"
+
 
 class MessageKind(NamedTuple):
     """The columns of a message, the one that is its body, and how a Kafka record gives them."""
@@ -49,7 +54,7 @@ class FolderChannel:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of messages from the earliest on. A query with saved progress resumes instead."""
-        reader = spark.readStream.schema(self.kind.schema).option("maxFileAge", ANY_FILE_AGE)
+        reader = spark.readStream.schema(self.kind.schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
@@ -76,10 +81,12 @@ class KafkaChannel:
     servers: str
     topic: str
     kind: MessageKind
+    messages_per_batch: int = MESSAGES_PER_BATCH
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of messages from the earliest on. A query with saved progress resumes instead."""
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return reader.load(subscribe=self.topic, startingOffsets="earliest").selectExpr(*self.kind.from_kafka)
 
     def publish(self, messages: DataFrame) -> None:
@@ -99,9 +106,12 @@ class KafkaChannel:
 Channel = FolderChannel | KafkaChannel
 
 
-def open_channel(location: str, kind: MessageKind) -> Channel:
-    """The topic at ``kafka://host:port/topic``, or else the folder at that path."""
+def open_channel(location: str, kind: MessageKind, batch_size: int | None = None) -> Channel:
+    """The topic at ``kafka://host:port/topic``, or else the folder at that path.
+
+    A backlog is taken in batches of at most ``batch_size`` messages of a topic, or files of a folder.
+    """
     address = urlsplit(location)
     if address.scheme == "kafka":
-        return KafkaChannel(address.netloc, address.path.lstrip("/"), kind)
-    return FolderChannel(location, kind)
+        return KafkaChannel(address.netloc, address.path.lstrip("/"), kind, batch_size or MESSAGES_PER_BATCH)
+    return FolderChannel(location, kind, batch_size or FILES_PER_BATCH)

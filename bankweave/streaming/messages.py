@@ -19,10 +19,16 @@ POSITION = ["topic_partition", "topic_offset"]
 POSITION_SCHEMA = "topic_partition bigint, topic_offset bigint"
 
 
+def require_ids(messages: DataFrame) -> DataFrame:
+    """Stops the job at a queue message without an id, which would pass for a redelivery of every other such message."""
+    return messages.withColumn("message_id", F.coalesce("message_id", F.raise_error("a queue message has no id")))
+
+
 def queue_complaints(messages: DataFrame) -> DataFrame:
     """``message_id``, ``sent_at`` and the 14 complaint fields by position. For a header line all fields are null."""
     fields = F.when(~F.col("message_body").startswith(HEADER_START), split_fields("message_body", ";"))
-    return messages.withColumn("fields", fields).select("message_id", "sent_at", *COMPLAINTS.by_position("fields"))
+    split = require_ids(messages).withColumn("fields", fields)
+    return split.select("message_id", "sent_at", *COMPLAINTS.by_position("fields"))
 
 
 def topic_complaints(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from bankweave.sinks.batches import MergedTable
 from bankweave.sources.tables import read_table
 from bankweave.streaming.channels import QUEUE
 from bankweave.streaming.consumers import append_table, consume
-from bankweave.streaming.messages import queue_complaints
+from bankweave.streaming.messages import queue_complaints, require_ids
 from bankweave.streaming.replay import archived_queue, replay_with_restart
 from bankweave.workspace import scratch_path
 
@@ -33,7 +33,7 @@ def land_once(messages: DataFrame, root: str, follow: str | None = None) -> Data
     A redelivery may come after any delay, so there is no watermark and the state keeps every id. A batch costs
     lookups for its own ids only.
     """
-    return append_table(messages.dropDuplicates(["message_id"]), root, follow)
+    return append_table(require_ids(messages).dropDuplicates(["message_id"]), root, follow)
 
 
 def keep_latest_figures(messages: DataFrame, root: str, follow: str | None = None) -> MergedTable:

@@ -17,7 +17,7 @@ from bankweave.operators.graph import EDGES_PER_TASK_SETTING
 from bankweave.operators.similarity_join import MANY_NAMES_SETTING
 from bankweave.operators.skew import HOT_ROWS_SETTING
 from bankweave.session import build_session, session_settings
-from bankweave.sources.files import WHOLE_FILE_SETTING
+from bankweave.sources.folders import BLOCK_BYTES_SETTING
 from bankweave.sources.tables import SCHEMAS, read_table, table_path
 from tests import awkward
 
@@ -29,7 +29,7 @@ LOW_LIMITS = {
     HOT_ROWS_SETTING: "4",
     EDGES_PER_TASK_SETTING: "25",
     MANY_NAMES_SETTING: "0",
-    WHOLE_FILE_SETTING: "40",
+    BLOCK_BYTES_SETTING: "40",
 }
 
 

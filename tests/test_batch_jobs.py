@@ -57,6 +57,8 @@ def test_the_delivery_is_built_from_raw_files_and_rebuilt_alike(spark, job, tmp_
 def test_the_wide_report_goes_from_files_to_json_and_a_database(spark, job, tmp_path):
     for name in PUBLISHED_FILES:
         write_lines(tmp_path / "complaints" / name, ";", COMPLAINTS.headers, [*COMPLAINT, ""], encoding="cp1252")
+    in_point_notation = [*COMPLAINT[:6], "1,234.5", *COMPLAINT[7:]]
+    write_lines(tmp_path / "complaints/2021_tri_01.csv", ";", COMPLAINTS.headers, in_point_notation, encoding="cp1252")
     database, table = working_database(spark), new_table_name("report")
     job(
         "wide-report",
@@ -66,6 +68,7 @@ def test_the_wide_report_goes_from_files_to_json_and_a_database(spark, job, tmp_
         complaints=tmp_path / "complaints",
         output=tmp_path / "out",
         table=f"{database.url}#{table}",
+        notations="2021_tri_01.csv indice point",
     )
     report = read_jdbc(spark, database, table)
     assert len(report.columns) == 77
@@ -156,3 +159,22 @@ def test_the_exports_and_model_commands_leave_their_outputs(job, odd_tables, tmp
 def test_widening_fails_on_request_if_a_name_repeats(job, odd_tables):
     with pytest.raises(ValueError, match="repeat within a period"):
         job("widen-quarters", "--strict", data=odd_tables.folder)
+
+
+def test_legacy_files_are_delivered_and_a_failed_run_spares_every_table(spark, job, tmp_path):
+    raw = tmp_path / "raw"
+    write_lines(raw / "banks/a.csv", ";", BANKS.headers, ["S1", "101", "BANCO ALFA"])
+    write_lines(raw / "employers/a.csv", "|", EMPLOYERS.headers, EMPLOYER)
+    write_lines(raw / "complaints/a.csv", ";", [*COMPLAINTS.headers, ""], [*COMPLAINT, ""], encoding="cp1252")
+    job("deliver", raw=raw, output=tmp_path)
+    write_lines(raw / "complaints/b.csv", ";", COMPLAINTS.headers[::-1], COMPLAINT)
+    with pytest.raises(ValueError, match="complaints/b.csv"):
+        job("deliver", raw=raw, output=tmp_path)
+    for table in ("trusted/complaints", "delivery/bank_complaints"):
+        assert rows_of(spark.read.parquet(str(tmp_path / table)).select("trimestre")) == [("1º",)]
+
+
+def test_delivered_files_reach_the_delivery_table(spark, data_root):
+    delivered = delivery.legacy_files_to_delivery(spark, str(data_root / "sf0.01"))
+    assert delivered.columns == delivery.DELIVERY_COLUMNS
+    assert delivered.where("trimestre = '1º'").count() > 0
