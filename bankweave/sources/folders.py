@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from itertools import accumulate, count, takewhile
+from threading import Lock
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -34,6 +35,8 @@ _BLOCK = pa.struct({"file_name": pa.string(), "start": pa.int64(), "end": pa.int
 _BLOCK_COLUMNS = "file_name string, start bigint, end bigint"
 _OPENING_COST_BYTES = 16 << 10
 _STEP_BYTES = 64 << 10
+# Spark lets a source be registered again, but not by two threads at once.
+_REGISTERING = Lock()
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def stream_blocks(spark: SparkSession, folder: str, arrivals: str, pattern: str
     The folder ``arrivals`` logs the files taken, and belongs with the checkpoint of the one query that reads the stream.
     ``position`` is a block's start among the bytes of all those files. No two blocks share it, and a retry repeats it.
     """
-    spark.dataSource.register(_ArrivingFiles)
+    with _REGISTERING:
+        spark.dataSource.register(_ArrivingFiles)
     return spark.readStream.format(_ArrivingFiles.name()).load(
         folder=full_uri(spark, folder),
         arrivals=make_folder(spark, arrivals),
