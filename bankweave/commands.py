@@ -27,7 +27,17 @@ from bankweave.sinks.files import write_table
 from bankweave.sinks.jdbc import write_jdbc
 from bankweave.sources.jdbc import snapshot_jdbc
 from bankweave.sources.tables import SCHEMAS, read_ratings, read_table
-from bankweave.streaming import cross_channel, lookup_updates, monitoring, queue_job, queue_tables, topic_job
+from bankweave.streaming import (
+    any_lookup,
+    backlog,
+    consolidation,
+    cross_channel,
+    lookup_updates,
+    monitoring,
+    queue_job,
+    queue_tables,
+    topic_job,
+)
 from bankweave.streaming.channels import QUEUE, TOPIC, open_channel
 
 COMMANDS: list[Callable] = []
@@ -220,6 +230,13 @@ def drain_queue(spark: SparkSession, queue: str, banks: str, output: str, batch:
     return f"{received} messages received"
 
 
+@command
+def catch_up(spark: SparkSession, queue: str, banks: str, output: str, limit: int) -> DataFrame:
+    """Link the queue's whole backlog to the registry, at most 'limit' deliveries at a time, and account for each batch."""
+    links = backlog.catch_up(_queue(spark, queue, None), _lookup(spark, banks, "banks"), limit, output)
+    return backlog.batch_accounts(links).orderBy("batch_number")
+
+
 @command
 def land_queue(
     spark: SparkSession, queue: str, output: str, follow: str | None = None, batch: int | None = None
@@ -259,6 +276,30 @@ def enrich_topic(
     topic_job.enrich_topic(_topic(spark, topic, batch), load_lookup, output, follow, load_lookup().schema)
 
 
+@command
+def enrich_from_table(
+    spark: SparkSession,
+    topic: str,
+    lookup: str,
+    column: str,
+    output: str,
+    follow: str | None = None,
+    batch: int | None = None,
+    key: str | None = None,
+) -> None:
+    """Merge the topic's whole messages with all columns of any table, whose names are in the given column.
+
+    A database table is read in parallel ranges of the whole-number column 'key', if one is given.
+    """
+
+    def load_lookup() -> DataFrame:
+        if lookup.startswith("jdbc:"):
+            return snapshot_jdbc(spark, *table_at(spark, lookup), split_by=key)
+        return spark.read.parquet(lookup)
+
+    any_lookup.enrich_from_any_lookup(_topic(spark, topic, batch), load_lookup, column, output, follow)
+
+
 @command
 def keep_rejects(
     spark: SparkSession, topic: str, lookup: str, output: str, follow: str | None = None, batch: int | None = None
@@ -324,6 +365,14 @@ def flag_repeats(
     return cross_channel.flag_repeats(_topic(spark, topic, batch), _queue(spark, queue, batch), output, follow).read()
 
 
+@command
+def consolidate(spark: SparkSession, complaints: str, queue: str, topic: str, lookup: str, output: str) -> DataFrame:
+    """Consolidate the complaint table and the stored queue and topic messages per bank and quarter."""
+    sources = {"complaints": complaints, "queue_messages": queue, "topic_messages": topic}
+    reports = consolidation.channel_reports(*(_read(spark, location, kind) for kind, location in sources.items()))
+    return consolidation.consolidate_channels(reports, _read(spark, lookup, "bank_lookup"), output)
+
+
 def _read(spark: SparkSession, location: str, kind: str) -> DataFrame:
     """A table of one of the known kinds. Their first column is a whole number, by which a database is read in parts."""
     if location.startswith("jdbc:"):

@@ -2,14 +2,14 @@
 
 ``to_json_record`` and ``from_json_record`` stay in the JVM and suit typed messages. Spark's parser does not suit
 payloads that must be judged and passed on as sent: it ignores text after the object, rewrites ``53962681.0`` as
-``5.3962681E7`` and confuses a bare ``NaN`` with a string. ``member_texts`` and ``member_kinds`` are the strict forms.
+``5.3962681E7`` and confuses a bare ``NaN`` with a string. The ``member_*`` functions are the strict forms.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +21,9 @@ from bankweave.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+FIELDS_TYPE = "array<struct<field_name: string, field_value: string>>"
+
+_FIELD = pa.struct({"field_name": pa.string(), "field_value": pa.string()})
 _MEMBER_START = re.compile(r'\s*[{,]\s*("(?:[^"\\]++|\\.)*+")\s*:\s*')
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 # Numbers are kept as the bytes they were written in, so the only float is a bare NaN.
@@ -70,6 +73,15 @@ def member_texts(payload: ColumnLike, names: Sequence[str]) -> Column:
     return _once_per_row(read, ArrayType(StringType()), payload)
 
 
+def member_fields(payload: ColumnLike) -> Column:
+    """All top-level members in order of first appearance, with their values as ``member_texts`` gives them."""
+
+    def read(payloads: pa.Array) -> pa.Array:
+        return pa.array([found and _fields(*found) for found in _objects(payloads)], pa.list_(_FIELD))
+
+    return _once_per_row(read, FIELDS_TYPE, payload)
+
+
 def member_kinds(payload: ColumnLike) -> Column:
     """A map from each top-level member's name to the kind of its value; null for an unreadable payload."""
 
@@ -80,7 +92,7 @@ def member_kinds(payload: ColumnLike) -> Column:
     return _once_per_row(read, MapType(StringType(), StringType()), payload)
 
 
-def _once_per_row(read: Callable[[pa.Array], pa.Array], result: DataType, payload: ColumnLike) -> Column:
+def _once_per_row(read: Callable[[pa.Array], pa.Array], result: DataType | str, payload: ColumnLike) -> Column:
     """The planner copies a deterministic expression into every filter on its result, which would parse again."""
     return F.arrow_udf(read, result).asNondeterministic()(column(payload))
 
@@ -103,26 +115,29 @@ def _objects(payloads: pa.Array) -> Iterator[tuple[str, dict] | None]:
 
 
 def _texts(text: str, members: dict, names: list[str]) -> list:
-    values = list(map(members.get, names))
+    values = [None if isinstance(value, float) else value for value in map(members.get, names)]
     if not _TEXT_TYPES.issuperset(map(type, values)):
-        for index, value in enumerate(values):
-            if type(value) not in _TEXT_TYPES:
-                values[index] = None if isinstance(value, float) else _as_written(text, names[index])
+        written = _as_written(text)
+        values = [value if type(value) in _TEXT_TYPES else written[name] for name, value in zip(names, values)]
     return list(map(_storable, values)) if "\\" in text else values
 
 
+def _fields(text: str, members: dict) -> list[tuple]:
+    names = map(_storable, members) if "\\" in text else members
+    return list(zip(names, _texts(text, members, list(members))))
+
+
 def _kinds(text: str, members: dict) -> dict:
     names = map(_storable, members) if "\\" in text else members
     return dict(zip(names, map(_KINDS.get, map(type, members.values()))))
 
 
-def _as_written(text: str, name: str) -> str | None:
-    """The source text of the last member with this name in a valid JSON object."""
-    decoder, end, found = json.JSONDecoder(parse_int=str), 0, None
+def _as_written(text: str) -> dict[str, str]:
+    """The source text of the last member of each name in a valid JSON object."""
+    decoder, end, found = json.JSONDecoder(parse_int=str), 0, {}
     while member := _MEMBER_START.match(text, end):
         _, end = decoder.raw_decode(text, member.end())
-        if json.loads(member[1]) == name:
-            found = text[member.end() : end]
+        found[json.loads(member[1])] = text[member.end() : end]
     return found
 
 

@@ -48,15 +48,19 @@ class BatchTable:
 
         ``attached`` tables, such as the list of files that the batch covers, are committed together with it.
         """
+        options = CSV_WRITE_OPTIONS if self.file_format == "csv" else {}
+        writer = rows.select(*(column(field.name).cast(field.dataType) for field in self.schema)).write
+        self.commit(partial(writer.save, format=self.file_format, mode="append", **options), batch_id, attached)
+
+    def commit(self, write: Callable[[str], None], batch_id: int | None = None, attached: Tables | None = None) -> None:
+        """As ``append``, for a batch that ``write`` adds to the folder that it is given."""
         batch_id = self.last_id() + 1 if batch_id is None else batch_id
         if self.has(batch_id):
             return
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        options = CSV_WRITE_OPTIONS if self.file_format == "csv" else {}
-        writer = rows.select(*(column(field.name).cast(field.dataType) for field in self.schema)).write
         together(
             self.spark,
-            partial(writer.save, draft, self.file_format, "append", **options),
+            partial(write, draft),
             *(partial(table.write.parquet, f"{draft}/_attached/{name}") for name, table in (attached or {}).items()),
         )
         storage.rename(self.spark, draft, self._folder(batch_id))

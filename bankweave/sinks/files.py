@@ -12,7 +12,8 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bankweave import storage
 from bankweave.functions.columns import column
@@ -61,6 +62,23 @@ def write_snapshot(rows: DataFrame, path: str, headers: Mapping[str, str], sep:
     write_csv(rows.select(*(column(name).alias(header) for name, header in headers.items())), path, sep)
 
 
+def append_named_fields(records: DataFrame, fields: str, path: str) -> None:
+    """Add records that differ in their fields, an array of ``field_name`` and ``field_value``, to a CSV output.
+
+    Records with the same names in the same order share a ``layout=<hash>`` folder, whose every file starts with those
+    names. Null is an empty field and empty text is ``""``. A common layout is dealt over as many parts as there are
+    shuffle partitions. ``records`` is read twice.
+    """
+    names, values = column(fields)["field_name"], column(fields)["field_value"]
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    file = F.xxhash64(names).alias("layout"), F.pmod(F.xxhash64(*map(column, records.columns)), F.lit(parts)).alias("part")
+    layouts = records.select(*file, names.alias("names")).distinct()
+    headers = layouts.select("layout", "part", F.lit(False).alias("is_data"), _csv_line(F.col("names")).alias("line"))
+    lines = headers.union(records.select(*file, F.lit(True), _csv_line(values)))
+    in_order = lines.repartition("layout", "part").sortWithinPartitions("layout", "part", "is_data")
+    in_order.drop("is_data").write.mode("append").partitionBy("layout", "part").text(path)
+
+
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace an export of one UTF-8 JSON object per row, nulls included."""
     _safe_to_write(rows, path).write.mode("overwrite").json(path, ignoreNullFields=False)
@@ -94,5 +112,13 @@ def fan_out(rows: DataFrame, sinks: Iterable[Callable[[DataFrame], object]]) ->
             sink(rows)
 
 
+def _csv_line(values: Column) -> Column:
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, field), ",", "")
+
+
 def _safe_to_write(rows: DataFrame, *paths: str) -> DataFrame:
     return materialize(rows) if any(storage.exists(rows.sparkSession, path) for path in paths) else rows

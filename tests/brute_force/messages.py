@@ -124,3 +124,50 @@ def repeats(tables):
         before = [message for message in sent[key] if report.time - timedelta(days=1) <= message[0] <= report.time]
         if key and before:
             yield *report.position, *key, len(before), max(before)[1]
+
+
+def merged_with(tables, lookup, name_column):
+    ranked = [row | {"rank": [(value is None, value) for value in row.values()]} for row in lookup]
+    for report in reports(tables):
+        if bank := best_row(report.name, ranked, name_column, "rank")[0]:
+            own = {n: None if w in ("null", "NaN") else json.loads(w) if w[0] == '"' else w for n, w in report.members.items()}
+            fields = own | {name: None if value is None else str(value) for name, value in bank.items() if name != "rank"}
+            yield *report.position, [{"field_name": name, "field_value": value} for name, value in fields.items()]
+
+
+def merged_with_both_lookups(tables):
+    registry = [
+        {"segmento": row["segmento"], "cnpj": row["cnpj"], "nome": row["nome"] and row["nome"].replace(" - PRUDENCIAL", "")}
+        for row in tables["banks"]
+    ]
+    yield from (("bank_lookup", *row) for row in merged_with(tables, tables["bank_lookup"], "banco_ds_nome"))
+    yield from (("banks", *row) for row in merged_with(tables, registry, "nome"))
+
+
+def delivery_links(tables):
+    banks = tables["banks"]
+    for message_id, _, body in map(dict.values, tables["queue_messages"]):
+        name = None if body.startswith("Ano;") else bound(body.split(";"), 14)[5]
+        bank = best_row(name, banks, "nome", "line_id")[0]
+        yield message_id, bank and bank["line_id"]
+
+
+def bank_quarters(tables):
+    def count(text):
+        is_count = re.fullmatch(r" *([0-9]{1,15}|[0-9]{1,3}(\.[0-9]{3}){1,4}) *", text or "")
+        return int(text.replace(".", "")) if is_count else None
+
+    sent = [(row["received_at"], "file", row["line_id"], [row[n] for n in COMPLAINTS.names]) for row in tables["complaints"]]
+    sent += {key: (time, "queue", key, fields) for key, time, fields in queue_complaints(tables)}.values()
+    for report in reports(tables):
+        whole = report.fields[:7] + [text and text.removesuffix(".0") for text in report.fields[7:]]
+        sent.append((report.time, "topic", report.position, whole))
+
+    lookup, quarters = tables["bank_lookup"], defaultdict(list)
+    for report in sent:
+        if (key := quarter_key(report[3])) and (bank := best_row(key[0], lookup)[0]):
+            quarters[bank["banco_id"], key[1]].append(report)
+    for key, found in quarters.items():
+        time, channel, _, fields = max(found, key=lambda report: report[:3])
+        counts = (sum(report[1] == name for report in found) for name in ("file", "queue", "topic"))
+        yield *key, channel, time, *(count(fields[position]) for position in (7, 10, 11)), *counts

@@ -1,12 +1,14 @@
 """Each query that SQL cannot state gives the same rows as a brute-force version in plain Python."""
 
 import json
+from collections import Counter
+from math import ceil
 
 import pytest
 
 from bankweave.plans import entities, file_loads, landing, linking
 from bankweave.recipes import reading, streams, values
-from bankweave.streaming import cross_channel, lookup_updates, monitoring, queue_job, topic_job
+from bankweave.streaming import any_lookup, backlog, consolidation, cross_channel, lookup_updates, monitoring, queue_job, topic_job
 from bankweave.streaming.messages import topic_member_census
 from tests.brute_force import files, messages, names
 from tests.comparing import assert_same_rows, rows_of
@@ -38,6 +40,8 @@ WORKED_OUT = {
     lookup_updates.stream_replay_unmatched: messages.recovered,
     monitoring.stream_hourly_match_rate: messages.hourly_rates,
     cross_channel.stream_cross_channel_repeats: messages.repeats,
+    any_lookup.stream_enrich_any_lookup: messages.merged_with_both_lookups,
+    consolidation.all_channels_bank_quarters: messages.bank_quarters,
     linking.folded_name_link: names.folded_links,
     linking.employer_registry_match: names.employer_banks,
     linking.spelling_chain_links: names.spelling_chains,
@@ -52,6 +56,14 @@ def test_query_equals_brute_force(query, dataset):
     assert_same_rows(dataset.run(query), WORKED_OUT[query](dataset))
 
 
+def test_the_backlog_is_linked_in_bounded_batches_without_gaps(dataset):
+    links = dataset.run(backlog.queue_backlog_catch_up)
+    assert_same_rows(links.drop_columns("batch_number"), messages.delivery_links(dataset))
+    sizes = Counter(links["batch_number"].to_pylist())
+    assert sorted(sizes) == list(range(1, len(sizes) + 1))
+    assert all(size <= max(ceil(len(links) / 5), 10) for size in sizes.values())
+
+
 def test_published_records_keep_their_members_and_types(dataset):
     sent, expected = dataset.run(topic_job.folder_to_topic_publish), list(files.record_messages(dataset))
     assert_same_rows(sent.drop_columns("payload"), [(file_id, *fields) for file_id, _, fields in expected])
