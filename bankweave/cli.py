@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,11 @@ from bankweave.workspace import temporary_results
 _OPTION_KINDS = {"bool": {"action": "store_true"}, "int": {"type": int}, "list[str]": {"nargs": "+"}}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="bankweave", description=commands.__doc__.replace("``", "'"))
+def job_parser(program: str, jobs: ModuleType) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser for the module's ``COMMANDS``, and its subcommands, to which more may be added."""
+    parser = argparse.ArgumentParser(prog=program, description=jobs.__doc__.replace("``", "'"))
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    subcommands.add_parser("list", help="List the queries.").set_defaults(job=None)
-    for job in commands.COMMANDS:
+    for job in jobs.COMMANDS:
         options = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         signature = inspect.signature(job)
@@ -31,16 +32,23 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{parameter.name}", required=parameter.default is parameter.empty, **kind)
         if signature.return_annotation == "DataFrame":
             options.add_argument("--result", help="store the resulting table here as Parquet instead of showing it")
-    return parser
+    return parser, subcommands
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    if not (job := options.pop("job")):
-        for name, query in find_queries().items():
-            print(f"{name:34}{query.__doc__.splitlines()[0]}")
+    parser, subcommands = job_parser("bankweave", commands)
+    subcommands.add_parser("list", help="List the queries.").set_defaults(job=None)
+    options = parser.parse_args(arguments)
+    if options.job:
+        run_job(**vars(options))
         return
-    spark, result = build_session(), options.pop("result", None)
+    for name, query in find_queries().items():
+        print(f"{name:34}{query.__doc__.splitlines()[0]}")
+
+
+def run_job(job: Callable, result: str | None = None, **options) -> None:
+    """Run the job, and store at ``result`` or show what it returns."""
+    spark = build_session()
     with temporary_results(spark):
         report = job(spark, **options)
         if result:
