@@ -1,165 +1,142 @@
-"""Finds benchmark items inside documents by MinHash containment search over size partitions.
+"""Finds benchmark items inside documents: a shared MinHash value nominates a pair, and its shingles decide.
 
-A short item and a long document have a tiny Jaccard similarity even where one contains the other, so one MinHash
-index cannot serve all sizes. As in LSH Ensemble (Zhu et al., VLDB 2016), the items are partitioned by size and each
-partition turns the containment threshold into a signature length of its own. Documents are signed in blocks as long
-as the partition's largest items. Under one hash function, an item of ``q`` shingles of which a document holds ``s``
-has the same minimum as some block of ``u`` shingles with a chance of at least ``s / (q + u - 1)``, however long the
-document is and however the shingles are scattered in it. Every such collision is verified on the words themselves.
-
-The benchmark is the query set. It visits the documents in blocks of bounded size, and they are never shuffled.
+The benchmark is measured first. If it is small, its index is broadcast and the documents are never shuffled. Otherwise
+its signatures stay a table, which is joined to those MinHash values of the documents that pass a Bloom filter. Both
+ways nominate the same pairs, and read the corpus a fixed number of times.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, log
-from typing import NamedTuple
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankweave.llm.arrays import HashIndex, bounds_of, owners, permutations, ranges
-from bankweave.llm.tasks import PerWorker, per_text, valid_text
-from bankweave.llm.texts import Spans, Texts, shingles, terms_of
+from bankweave.llm.arrays import HashIndex, bounds_of, owners, ranges
+from bankweave.llm.bloom import BloomFilter
+from bankweave.llm.containment import Containment, block_minima, overlaps, sign_items
+from bankweave.llm.tasks import PerWorker, document_key, per_text, valid_text, whole_row
+from bankweave.operators.joins import join_lookup
+from bankweave.workspace import Stored, materialize, store
 
-BLOCK_BYTES = 8 << 20
+BROADCAST_BYTES = 8 << 20
 
 _BYTES_PER_SIGNATURE = 400
-_MATCH = pa.struct({"item_id": pa.int64(), "item_shingles": pa.int64(), "shared_shingles": pa.int64()})
-_MATCHES = "array<struct<item_id: long, item_shingles: long, shared_shingles: long>>"
-
-
-@dataclass(frozen=True)
-class Containment:
-    """A document contains an item if it holds at least the share ``threshold`` of the item's distinct shingles.
-
-    Words are compared without case and ASCII punctuation. An item with fewer words than a shingle is sought as one
-    phrase. A contained item is overlooked with a chance of at most ``miss_rate``; no false match is ever reported.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-6
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
-            raise ValueError(f"invalid {self}")
-
-    def signature_length(self, item_sizes: np.ndarray, block: int) -> int:
-        fewest_shared = np.maximum(np.ceil(self.threshold * item_sizes - 1e-9), 1)
-        collision = (fewest_shared / (item_sizes + block - 1)).min()
-        return 1 if collision == 1 else ceil(log(self.miss_rate) / log(1 - collision))
+_OVERLAP = pa.struct({"item_shingles": pa.int64(), "shared_shingles": pa.int64()})
+_MATCH = pa.struct([("item_id", pa.int64()), *_OVERLAP])
+_SIGNATURE = pa.struct({"width": pa.int64(), "block": pa.int64(), "minima": pa.list_(pa.int64())})
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """A row for each row of ``docs`` and each distinct row of ``items(item_id, text)`` that it contains.
 
     Gives ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``. Texts are searched whole.
     Null and wordless texts match nothing, null ids are passed through, and other columns are ignored. If either table
-    is empty, so is the result.
+    is empty, so is the result. ``broadcast_bytes`` steers the work, not the result.
     """
-    matches = docs.select("doc_id", F.inline(_contained_items(items, rule, block_bytes)))
-    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    sought = _distinct_items(items)
+    if _index_bytes(sought) <= broadcast_bytes:
+        matches = docs.select("doc_id", F.inline(_contained_items(sought.table, rule)))
+    else:
+        matches = _joined_matches(docs, sought.table, rule).drop("key")
+    return matches.withColumn("containment", _containment())
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, for which ``find_contamination`` finds nothing."""
-    return docs.where(F.size(_contained_items(items, rule, block_bytes)) == 0)
-
+    sought = _distinct_items(items)
+    if _index_bytes(sought) <= broadcast_bytes:
+        return docs.where(F.size(_contained_items(sought.table, rule)) == 0)
+    contaminated = _joined_matches(docs, sought.table, rule).select("key").distinct()
+    rows = docs.select(document_key().alias("key"), whole_row(docs))
+    return join_lookup(rows, contaminated, ["key"], "left_anti").select("row.*")
 
-def _contained_items(items: DataFrame, rule: Containment, block_bytes: int) -> Column:
-    def search(block: list[tuple[int, str]]) -> Column:
-        index = PerWorker(items.sparkSession, _ItemIndex, block, rule)
-        return per_text(lambda texts: index.get().search(texts), _MATCHES, "text")
 
-    return F.concat(*map(search, _blocks(items, block_bytes)))
+def _distinct_items(items: DataFrame) -> Stored:
+    return store(items.select(F.col("item_id").cast("long"), valid_text("text").alias("item")).distinct())
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, str]]]:
-    """At least one list of items. Their texts and signatures take at most ``block_bytes``, unless one alone does."""
-    block, size = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("long"), valid_text("text")).distinct().toLocalIterator():
-        own_size = len(text.encode()) + _BYTES_PER_SIGNATURE
-        if block and size + own_size > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += own_size
-    yield block
+def _index_bytes(items: Stored) -> int:
+    return items.byte_count + _BYTES_PER_SIGNATURE * items.row_count
 
 
-class _Partition(NamedTuple):
-    """The MinHash signatures of the items that have from ``block / 2`` to ``block`` shingles."""
+def _containment() -> Column:
+    return F.col("shared_shingles") / F.col("item_shingles")
 
-    block: int
-    multipliers: np.ndarray
-    minima: HashIndex
-    item_bounds: np.ndarray
-    items: np.ndarray
 
-    def collisions(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """A text and some items, for each minimum that a block of the text shares with these items."""
-        block_counts = -(-np.diff(bounds) // self.block)
-        starts = ranges(bounds[:-1], block_counts, self.block)
-        text_of, found = owners(bounds_of(block_counts)), set()
-        for multiplier in self.multipliers:
-            at = self.minima.find(np.minimum.reduceat(hashes * multiplier, starts))
-            known = at != self.minima.missing
-            found.update(zip(text_of[known].tolist(), at[known].tolist()))
-        for text, at in found:
-            yield text, self.items[self.item_bounds[at] : self.item_bounds[at + 1]]
+def _contained_items(few_items: DataFrame, rule: Containment) -> Column:
+    index = PerWorker(few_items.sparkSession, _ItemIndex, few_items.toArrow(), rule)
+    returns = "array<struct<item_id: long, item_shingles: long, shared_shingles: long>>"
+    return per_text(lambda texts: index.get().search(texts), returns, "text")
 
 
 class _ItemIndex:
-    def __init__(self, items: list[tuple[int, str]], rule: Containment):
-        self._rule, self._ids = rule, [item_id for item_id, _ in items]
-        self._batch, self._terms = terms_of(pa.array([text for _, text in items], pa.string()))
-        self._widths = np.minimum(np.diff(self._terms.bounds), rule.shingle_words)
-        self._partitions = {width: list(self._partition(width)) for width in set(self._widths.tolist()) - {0}}
-
-    def _partition(self, width: int) -> Iterator[_Partition]:
-        hashes, bounds = shingles(self._batch.hashes(self._terms), self._terms.bounds, width)
-        by_block = defaultdict(dict)
-        for item in np.flatnonzero(self._widths == width):
-            own = np.unique(hashes[bounds[item] : bounds[item + 1]])
-            by_block[1 << (len(own) - 1).bit_length()][item] = own
-        for block, members in by_block.items():
-            sizes = np.array([len(own) for own in members.values()])
-            multipliers = permutations(self._rule.signature_length(sizes, block))
-            signatures = np.concatenate([(own[:, None] * multipliers).min(axis=0) for own in members.values()])
-            minima, counts = np.unique(signatures, return_counts=True)
-            items = np.repeat(list(members), len(multipliers))[np.argsort(signatures)]
-            yield _Partition(block, multipliers, HashIndex(minima), bounds_of(counts), items)
+    """The items that have each MinHash value."""
+
+    def __init__(self, items: pa.Table, rule: Containment):
+        self._rule, self._ids, self._texts = rule, items["item_id"].to_pylist(), items["item"].combine_chunks()
+        signatures = list(sign_items(self._texts, rule))
+        by_length = sorted((len(minima), width, block) for width, block, minima in signatures if width)
+        self._partitions = {(width, block): length for length, width, block in by_length}
+
+        values = np.concatenate([np.empty(0, np.uint64), *(signature.minima for signature in signatures)])
+        minima, self._holder_counts = np.unique(values, return_counts=True)
+        self._minima, self._first_holders = HashIndex(minima), bounds_of(self._holder_counts)
+        self._holders = owners(bounds_of([len(signature.minima) for signature in signatures]))[np.argsort(values)]
 
     def search(self, texts: pa.Array) -> pa.Array:
-        batch, terms = terms_of(texts)
-        word_hashes, candidates = batch.hashes(terms), defaultdict(list)
-        for width, partitions in self._partitions.items():
-            hashes, bounds = shingles(word_hashes, terms.bounds, width)
-            for partition in partitions:
-                for text, items in partition.collisions(hashes, bounds):
-                    candidates[text, width].append(items)
-
-        matches = [[] for _ in range(len(texts))]
-        for (text, width), items in candidates.items():
-            held = _shingle_set(batch, terms, text, width)
-            for item in np.unique(np.concatenate(items)):
-                sought = _shingle_set(self._batch, self._terms, item, width)
-                if (shared := len(sought & held)) / len(sought) >= self._rule.threshold:
-                    matches[text].append((self._ids[item], len(sought), shared))
+        shared = block_minima(texts, self._partitions, lambda minima: self._minima.find(minima) != self._minima.missing)
+        matches = [self._verified(texts[text], minima) if minima else [] for text, minima in enumerate(shared)]
         return pa.array(matches, pa.list_(_MATCH))
 
-
-def _shingle_set(batch: Texts, terms: Spans, text: int, width: int) -> set[tuple[bytes, ...]]:
-    own = slice(terms.bounds[text], terms.bounds[text + 1])
-    words = [batch.raw[start:end] for start, end in zip(terms.starts[own].tolist(), terms.ends[own].tolist())]
-    return set(zip(*(words[skipped:] for skipped in range(width))))
+    def _verified(self, text: pa.Scalar, minima: set[int]) -> list[tuple[int, int, int]]:
+        at = self._minima.find(np.fromiter(minima, np.uint64))
+        items = np.unique(self._holders[ranges(self._first_holders[at], self._holder_counts[at])])
+        counted = zip(items.tolist(), overlaps(text, self._texts.take(items), self._rule))
+        return [(self._ids[item], own, held) for item, (own, held) in counted if held / own >= self._rule.threshold]
+
+
+def _joined_matches(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """The matches with their document's ``key``. Only nominated documents meet the texts of items."""
+    items = items.withColumn("item_key", F.struct("item_id", F.xxhash64("item").alias("text_hash")))
+    texts = docs.select(document_key().alias("key"), "doc_id", "text")
+    pairs = materialize(_nominated_pairs(texts, items, rule))
+    nominated = materialize(join_lookup(texts, pairs.select("key").distinct(), ["key"], "left_semi"))
+    met = join_lookup(nominated, join_lookup(pairs, items, ["item_key"]), ["key"])
+    counts = per_text(partial(_count_overlaps, rule=rule), "struct<item_shingles: long, shared_shingles: long>", "text", F.col("item"))
+    return met.select("key", "doc_id", "item_id", F.inline(F.array(counts))).where(_containment() >= rule.threshold)
+
+
+def _nominated_pairs(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    def signed(batch: pa.Array) -> pa.Array:
+        return pa.array([(width, block, minima.view(np.int64)) for width, block, minima in sign_items(batch, rule)], _SIGNATURE)
+
+    signature = per_text(signed, "struct<width: long, block: long, minima: array<long>>", "item")
+    signatures = materialize(items.select("item_key", F.inline(F.array(signature))).where("width > 0"))
+    lengths = signatures.groupBy("width", "block").agg(F.max(F.size("minima")))
+    partitions = {(width, block): length for width, block, length in lengths.collect()}
+    postings = store(signatures.select(F.explode("minima").alias("minimum"), "item_key"))
+    bloom = BloomFilter(postings.table.select("minimum"), postings.row_count)
+    shared_bloom = PerWorker(texts.sparkSession, lambda: bloom)
+
+    def likely_minima(batch: pa.Array) -> pa.Array:
+        found = block_minima(batch, partitions, shared_bloom.get().may_hold)
+        return pa.array(found, pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
+
+    probes = materialize(texts.select("key", F.explode(per_text(likely_minima, "array<long>", "text")).alias("minimum")))
+    return join_lookup(probes, postings, ["minimum"]).select("key", "item_key").distinct()
+
+
+def _count_overlaps(texts: pa.Array, items: pa.Array, rule: Containment) -> pa.Array:
+    """A join hands over a document's items in a row, so its shingles are mostly cut once."""
+    meetings = groupby(zip(texts, items), itemgetter(0))
+    counts = [pair for text, rows in meetings for pair in overlaps(text, map(itemgetter(1), rows), rule)]
+    return pa.array(counts, _OVERLAP)

@@ -1,9 +1,12 @@
 import re
 import string
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bankweave.llm.decontamination import Containment, drop_contaminated, find_contamination
+from bankweave.llm.bloom import BloomFilter
+from bankweave.llm.decontamination import BROADCAST_BYTES, Containment, drop_contaminated, find_contamination
 from bankweave.llm.queries import benchmark_overlaps, read_corpus_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -34,8 +37,8 @@ def test_the_query_equals_comparing_all_pairs(spark, corpus_dir, corpus):
     assert_same_rows(benchmark_overlaps(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 3_000])
-def test_items_of_every_size_are_found_whole_cut_and_scattered(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 3_000])
+def test_items_of_every_size_are_found_whole_cut_and_scattered(spark, broadcast_bytes):
     items = [(size, prose(size, size)) for size in (3, 5, 6, 9, 14, 21, 37, 54, 104, 600)]
     texts = []
     for size, item in items:
@@ -45,18 +48,19 @@ def test_items_of_every_size_are_found_whole_cut_and_scattered(spark, block_byte
         texts += [" ".join(words[: enough - 1]), " ".join([*words[size // 2 - 2 :], filler, *words[: size // 2 + 2]])]
     expected = list(brute_force(enumerate(texts), items))
     assert {row[1] for row in expected} == {size for size, _ in items} and 0.8 in {row[4] for row in expected}
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
+    found = find_contamination(documents(spark, texts), benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     assert_same_rows(found, expected)
 
 
-def test_odd_rows_on_both_sides(spark, odd_docs):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_odd_rows_on_both_sides(spark, odd_docs, broadcast_bytes):
     ending = " ".join(ODD_ROWS[-2][1].split()[-12:])
     items = [(1, None), (2, " ... "), (None, prose(1, 30)), (3, prose(2, 20)), (3, prose(2, 20)), (3, ending)]
     expected = list(brute_force(ODD_ROWS, items))
     assert [row[0] for row in expected] == [None, 6, 6, 7, 8]
-    assert_same_rows(find_contamination(odd_docs, benchmark(spark, items)), expected)
+    assert_same_rows(find_contamination(odd_docs, benchmark(spark, items), broadcast_bytes=broadcast_bytes), expected)
 
-    kept = drop_contaminated(odd_docs, benchmark(spark, items))
+    kept = drop_contaminated(odd_docs, benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     assert kept.columns == odd_docs.columns
     assert_same_rows(kept, [row for row in rows_of(odd_docs) if not list(brute_force([row], items))])
 
@@ -66,6 +70,17 @@ def test_empty_tables(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(ODD_ROWS)
 
 
+def test_a_joined_benchmark_without_words_meets_no_documents(spark, no_docs):
+    assert find_contamination(no_docs, benchmark(spark, [(1, None)]), broadcast_bytes=0).collect() == []
+
+
+def test_the_bloom_filter_passes_all_its_hashes_and_few_others(spark):
+    hashes = spark.range(5_000, numPartitions=2).select(F.xxhash64("id"))
+    bloom, strangers = BloomFilter(hashes, 5_000), np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    assert bloom.may_hold(hashes.toArrow()[0].to_numpy().view(np.uint64)).all()
+    assert bloom.may_hold(strangers).mean() < 0.001
+
+
 def test_an_impossible_rule_is_refused():
     with pytest.raises(ValueError):
         Containment(threshold=0)
