@@ -9,8 +9,9 @@ as a sorted hash array. Scoring memory-maps those arrays, so texts are never shu
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import ceil, isqrt, log2
 
 import numpy as np
@@ -31,6 +32,7 @@ from bankweave.workspace import scratch_path
 # Discounts for counts of 1, 2 and more, where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_MANIFEST = "model.json"
 _UNKNOWN_ID, _BEGIN_ID, _FIRST_WORD_ID = range(3)
 _END_HASH = 0
 # Below the highest order, an entry has its continuation count and, as a context, the sum of its followers' counts and
@@ -101,7 +103,30 @@ def train_language_model(
     total, entries, once, twice, *_ = summaries[0]
     discounts = tuple(_discounts(*summary[2:]) for summary in summaries)
     empty_context = total, once, twice, entries - once - twice
-    return NgramModel(vocabulary, tuple(tables), discounts, empty_context, token_count, word_count, shard_bytes)
+    model = NgramModel(vocabulary, tuple(tables), discounts, empty_context, token_count, word_count, shard_bytes)
+    filesystem, manifest = storage.locate_in_task(storage.full_uri(spark, f"{folder}/{_MANIFEST}"))
+    with filesystem.open_output_stream(manifest) as file:
+        file.write(json.dumps(asdict(model)).encode())
+    return model
+
+
+def load_language_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that was trained into ``folder``, or copied there. One whose training did not finish is not found."""
+    filesystem, manifest = storage.locate_in_task(storage.full_uri(spark, f"{folder}/{_MANIFEST}"))
+    with filesystem.open_input_stream(manifest) as file:
+        saved = json.loads(file.read())
+
+    def table(location: str, shard_bits: int, width: int) -> HashTable:
+        name = location.rstrip("/").rpartition("/")[2]
+        return HashTable(storage.full_uri(spark, f"{folder}/{name}"), shard_bits, width)
+
+    return NgramModel(
+        vocabulary=table(*saved.pop("vocabulary")),
+        tables=tuple(table(*entry) for entry in saved.pop("tables")),
+        discounts=tuple(map(tuple, saved.pop("discounts"))),
+        empty_context=tuple(saved.pop("empty_context")),
+        **saved,
+    )
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
