@@ -36,7 +36,7 @@ def approximate_matches(probes: DataFrame, names: DataFrame, threshold: float) -
     search = NameSearch(probes, names)
     profile = build_profile(search.sample, search.indexed_count, _sampled_grams)
     probe_keys = search.keys(search.inexact, partial(_distinctive_keys, profile))
-    quick = materialize(search.scored(search.candidates(probe_keys, profile, threshold), threshold))
+    quick = materialize(search.scored(search.candidates(probe_keys, search.index_keys(profile), threshold), threshold))
     pairs = quick.union(search.similar_pairs(search.unsettled_by(quick), threshold))
     return search.equal_pairs().union(best_per_key(pairs, ["probe"], "score", ["name"]))
 

@@ -18,7 +18,7 @@ from bankweave.functions.similarity import score_batch
 from bankweave.operators import signatures
 from bankweave.operators.fields import computed_once
 from bankweave.operators.ranking import best_per_key
-from bankweave.workspace import materialize, store, task_count
+from bankweave.workspace import BatchMemory, materialize, store, task_count
 
 PAIR_SCHEMA = "probe string, name string, score double"
 
@@ -49,10 +49,12 @@ class NameSearch:
             .agg(F.max(~F.col("indexed")).alias("probing"), F.max("indexed").alias("indexed"))
         )
         counts = {side: F.count_if(side) for side in ("probing", "indexed")}
-        stored = store(distinct.withColumn("id", F.xxhash64("name")), **counts)
+        digest = F.bit_xor(F.when(F.col("indexed"), F.col("id")))
+        stored = store(distinct.withColumn("id", F.xxhash64("name")), digest=digest, **counts)
         self.names, self.name_count = stored.table, stored.row_count
         self.probe_count, self.indexed_count = (stored.measures[side] for side in counts)
         self.indexed, self.inexact = self.names.where("indexed"), self.names.where("NOT indexed")
+        self._index_version = "name keys", self.indexed_count, stored.measures["digest"]
         # A name costs far more than its bytes suggest, so tasks are sized by count.
         self._tasks = task_count(spark, self.name_count, fewest_rows=2_500, most_rows=200_000)
         self._is_large = self.name_count >= int(spark.conf.get(MANY_NAMES_SETTING, str(DEFAULT_MANY_NAMES)))
@@ -64,12 +66,12 @@ class NameSearch:
         """All pairs of these rows of ``names`` and an indexed name. Within one set, the longer of two searches."""
         if not 0 < threshold <= 100:
             raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
-        profile = signatures.build_profile(self.sample, self.indexed_count)
+        profile, index_keys = self._trigram_index
         # A longer partner may be further away.
         edits_per_letter = 2 * (100 - threshold) / (100 if within else threshold)
         probe_keys = self.keys(probes, partial(signatures.probe_keys, profile, edits_per_letter))
         condition = "(p.length > i.length OR p.length = i.length AND p.id > i.id)" if within else "true"
-        return self.scored(self.candidates(probe_keys, profile, threshold, condition), threshold)
+        return self.scored(self.candidates(probe_keys, index_keys, threshold, condition), threshold)
 
     def nearest_pairs(self, threshold: float) -> DataFrame:
         """The pairs of the inexact probes, except that one with a cheap match has none below that level."""
@@ -92,11 +94,13 @@ class NameSearch:
     def keys(self, names: DataFrame, generate: Callable) -> DataFrame:
         return names.select("id", "name").repartition(self._tasks, "id").mapInArrow(generate, signatures.KEY_SCHEMA)
 
+    def index_keys(self, profile: signatures.Profile) -> DataFrame:
+        return self.keys(self.indexed, partial(signatures.index_keys, profile))
+
     def candidates(
-        self, probe_keys: DataFrame, profile: signatures.Profile, threshold: float, condition: str = "true"
+        self, probe_keys: DataFrame, index_keys: DataFrame, threshold: float, condition: str = "true"
     ) -> DataFrame:
         """``(probe_id, name_id)`` for the key rows ``p`` and ``i`` whose letters allow the threshold to be reached."""
-        index_keys = self.keys(self.indexed, partial(signatures.index_keys, profile))
         allowed_edits = f"(p.length + i.length) * {(100 - threshold) / 100}D + 1e-6D"
         possible = f"""p.key = i.key
             AND bit_count(p.before ^ i.before) <= p.edits_before
@@ -125,6 +129,18 @@ class NameSearch:
             .mapInArrow(passing, PAIR_SCHEMA)
         )
 
+    @cached_property
+    def _trigram_index(self) -> tuple[signatures.Profile, DataFrame]:
+        """Within a stream the keys are stored, and serve later batches for as long as the indexed names are the same."""
+        memory = BatchMemory.current()
+
+        def build() -> tuple[signatures.Profile, DataFrame]:
+            profile = signatures.build_profile(self.sample, self.indexed_count)
+            keys = self.index_keys(profile)
+            return profile, materialize(keys) if memory else keys
+
+        return memory.get(self._index_version, build) if memory else build()
+
     def _join_side(self, keys: DataFrame, name_count: int) -> DataFrame:
         """The keys of a few names, as of one micro-batch, are measured and broadcast, so the many need no shuffle."""
         if self._is_large and 0 < 8 * name_count <= self.name_count:

@@ -7,13 +7,15 @@ interval such as ``"30 seconds"`` it keeps looking for more until it is stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing, nullcontext
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from bankweave.session import session_settings
 from bankweave.sinks.batches import BatchTable
-from bankweave.workspace import cached, temporary_results
+from bankweave.workspace import BatchMemory, cached, temporary_results
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -45,13 +47,18 @@ def run_stream(
 
 
 def consume(stream: DataFrame, handle: BatchHandler, checkpoint: str, follow: str | None = None) -> None:
-    """Hand each batch and its id to ``handle``. After a stop the last batch may come again, under the same id."""
+    """Hand each batch and its id to ``handle``. After a stop the last batch may come again, under the same id.
+
+    Many runs have a single batch, so results are kept for later batches only from the second one on.
+    """
+    memory, handled = BatchMemory(stream.sparkSession), count()
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with temporary_results(batch.sparkSession):
+        with temporary_results(batch.sparkSession), memory.batch() if next(handled) else nullcontext():
             handle(batch, batch_id)
 
-    run_stream(stream, lambda writer: writer.foreachBatch(handle_and_tidy), checkpoint, follow)
+    with closing(memory):
+        run_stream(stream, lambda writer: writer.foreachBatch(handle_and_tidy), checkpoint, follow)
 
 
 def append_table(stream: DataFrame, root: str, follow: str | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
@@ -23,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark holds its broadcast threshold against compressed files, whereas stored results are measured uncompressed.
 _USUAL_COMPRESSION = 4
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_batch_memory: ContextVar[BatchMemory | None] = ContextVar("batch_memory", default=None)
 
 
 class Stored(NamedTuple):
@@ -59,12 +60,43 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Remove what the block stores once it ends, so that a long-running job leaves only its outputs behind."""
-    with storage.temporary_folder(spark, f"{shared_folder(spark)}/bankweave") as folder:
-        outer = _temporary_folder.set(folder)
-        try:
+    with _new_folder(spark) as folder, _holding(_temporary_folder, folder):
+        yield
+
+
+class BatchMemory:
+    """Stored results that the batches of one stream share. One that a batch does not ask for is removed after it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._asked = spark, set()
+        self._kept: dict[Hashable, tuple[Any, ExitStack]] = {}
+
+    @staticmethod
+    def current() -> BatchMemory | None:
+        """The memory of the stream whose batch is being handled, if there is one."""
+        return _batch_memory.get()
+
+    def get(self, version: Hashable, build: Callable[[], Any]) -> Any:
+        """What ``build`` returned for this version of its input, which is built now if the last batch had another."""
+        self._asked.add(version)
+        if version not in self._kept:
+            with ExitStack() as removal, _holding(_temporary_folder, removal.enter_context(_new_folder(self._spark))):
+                self._kept[version] = build(), removal.pop_all()
+        return self._kept[version][0]
+
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        self._asked.clear()
+        with _holding(_batch_memory, self):
             yield
-        finally:
-            _temporary_folder.reset(outer)
+        self._forget(self._kept.keys() - self._asked)
+
+    def close(self) -> None:
+        self._forget(list(self._kept))
+
+    def _forget(self, versions: Iterable[Hashable]) -> None:
+        for version in versions:
+            self._kept.pop(version)[1].close()
 
 
 def store(rows: DataFrame, **measures: Column) -> Stored:
@@ -110,6 +142,19 @@ def task_count(spark: SparkSession, row_count: int, fewest_rows: int, most_rows:
     return max(1, busy, -(-row_count // most_rows))
 
 
+def _new_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    return storage.temporary_folder(spark, f"{shared_folder(spark)}/bankweave")
+
+
+@contextmanager
+def _holding(variable: ContextVar, value: Any) -> Iterator[None]:
+    outer = variable.set(value)
+    try:
+        yield
+    finally:
+        variable.reset(outer)
+
+
 def _bytes_of_fields(prefix: str, fields: StructType) -> str:
     return " + ".join(_bytes_of(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields)
 

@@ -4,14 +4,18 @@ import csv
 import json
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pytest
 
+from bankweave.operators import signatures
 from bankweave.plans.lookup import bank_versions
 from bankweave.sources.tables import SCHEMAS
 from bankweave.streaming import any_lookup, backlog, lookup_updates, topic_job
 from bankweave.streaming.channels import TOPIC, FolderChannel
 from bankweave.streaming.replay import archived_queue
+from bankweave.workspace import BatchMemory, materialize
 from tests.brute_force import messages
 from tests.comparing import assert_same_rows, rows_of
 
@@ -91,6 +95,26 @@ def test_a_change_that_arrives_between_batches_reaches_the_next_message(spark, t
     assert_same_rows(enriched.select("topic_offset", "banco_ds_segmento"), [(0, "S1"), (1, "S2")])
 
 
+def test_a_lookup_is_keyed_again_only_when_its_names_change(spark, tmp_path):
+    topic = topic_of(spark, tmp_path / "topic", *[json.dumps({NAME: "BANCO ALFO"})] * 4)
+    banks = [(1, "BANCO ALFA"), (2, "BANCO ALFA"), (3, "BANCO ALFA"), (4, "BANCO ALFE")]
+    lookups = [spark.createDataFrame([(*bank, 101, "S1")], SCHEMAS["bank_lookup"]) for bank in reversed(banks)]
+    with patch.object(signatures, "build_profile", wraps=signatures.build_profile) as keyings:
+        output = topic_job.enrich_topic(topic.subscribe(spark), lookups.pop, str(tmp_path))
+    assert keyings.call_count == 3
+    assert_same_rows(output.read().select("banco_id", "banco_ds_nome"), banks)
+
+
+def test_a_kept_result_is_removed_once_a_batch_does_without_it(spark):
+    memory, files = BatchMemory(spark), []
+    for version in "aab":
+        with memory.batch():
+            files.append(Path(urlsplit(memory.get(version, lambda: materialize(spark.range(1))).inputFiles()[0]).path))
+    assert files[0] == files[1] and [file.exists() for file in files] == [False, False, True]
+    memory.close()
+    assert not files[2].exists()
+
+
 def test_every_report_is_counted_as_used_or_dropped(spark, job, odd_tables, tmp_path):
     tables = {"complaints": "complaints", "queue": "queue_messages", "topic": "topic_messages", "lookup": "bank_lookup"}
     job("consolidate", output=tmp_path, **{option: odd_tables.path(name) for option, name in tables.items()})
