@@ -44,9 +44,9 @@ def link_folded_names(names: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``folded_name``, ``banco_id`` and ``score`` to distinct clean names. Ties go to the lowest id."""
     folded = materialize(names.select("clean_name", fold_name("clean_name").alias("probe")))
     banks = lookup.groupBy(fold_name("banco_ds_nome").alias("name")).agg(F.min("banco_id").alias("banco_id"))
-    pairs = closest_pairs(folded.select("probe"), banks.select("name"), MATCH_THRESHOLD).join(banks, "name")
-    best = best_per_key(pairs, ["probe"], "score", ["banco_id"])
-    linked = folded.join(best, "probe", "left")
+    pairs = materialize(closest_pairs(folded.select("probe"), banks.select("name"), MATCH_THRESHOLD))
+    best = best_per_key(join_lookup(pairs, banks, ["name"]), ["probe"], "score", ["banco_id"])
+    linked = join_lookup(folded, best, ["probe"], "left")
     return linked.select("clean_name", F.col("probe").alias("folded_name"), "banco_id", "score")
 
 

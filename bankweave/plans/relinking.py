@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from bankweave import sql_terms as sql
 from bankweave.domain import MATCH_THRESHOLD
+from bankweave.operators.joins import join_lookup
 from bankweave.operators.ranking import best_per_key
 from bankweave.operators.similarity_join import PAIR_SCHEMA, similar_pairs
 from bankweave.plans.lookup import UPDATED_LOOKUP_SQL, apply_changes, read_lookup_and_changes
 from bankweave.plans.names import count_names, reported_names
 from bankweave.sinks.batches import BatchTable
 from bankweave.sources.tables import read_table
-from bankweave.workspace import materialize, scratch_path
+from bankweave.workspace import Stored, materialize, scratch_path, store
 
 
 def link_table(spark: SparkSession, path: str) -> BatchTable:
@@ -28,16 +29,17 @@ def link_table(spark: SparkSession, path: str) -> BatchTable:
 def store_links(name_counts: DataFrame, lookup: DataFrame, table: BatchTable) -> None:
     """Link the names afresh, as a new version."""
     names, banks = materialize(name_counts), _first_bank_per_name(lookup)
-    _add_version(names, similar_pairs(names.select("clean_name"), banks.select("name"), MATCH_THRESHOLD), banks, table)
+    pairs = similar_pairs(names.select("clean_name"), banks.table.select("name"), MATCH_THRESHOLD)
+    _add_version(names, pairs, banks, table)
 
 
 def update_links(lookup: DataFrame, table: BatchTable) -> DataFrame:
     """Add the version that a fresh linking against ``lookup`` would give, and return the links that differ."""
     version = table.last_id()
     old = table.read(version)
-    banks = materialize(_first_bank_per_name(lookup))
-    added = banks.select("name").join(table.read_attached("searched", "name string", version), "name", "left_anti")
-    kept = table.read_attached("pairs", PAIR_SCHEMA, version).join(banks, "name", "left_semi")
+    banks = _first_bank_per_name(lookup)
+    added = banks.table.select("name").join(table.read_attached("searched", "name string", version), "name", "left_anti")
+    kept = join_lookup(table.read_attached("pairs", PAIR_SCHEMA, version), banks, ["name"], "left_semi")
     pairs = kept.unionByName(similar_pairs(old.select("clean_name"), added, MATCH_THRESHOLD))
     _add_version(old.drop("banco_id"), pairs, banks, table)
 
@@ -46,15 +48,15 @@ def update_links(lookup: DataFrame, table: BatchTable) -> DataFrame:
     return both.where(~F.col("old_banco_id").eqNullSafe(F.col("new_banco_id")))
 
 
-def _first_bank_per_name(lookup: DataFrame) -> DataFrame:
-    return lookup.groupBy(F.col("banco_ds_nome").alias("name")).agg(F.min("banco_id").alias("banco_id"))
+def _first_bank_per_name(lookup: DataFrame) -> Stored:
+    return store(lookup.groupBy(F.col("banco_ds_nome").alias("name")).agg(F.min("banco_id").alias("banco_id")))
 
 
-def _add_version(names: DataFrame, pairs: DataFrame, banks: DataFrame, table: BatchTable) -> None:
+def _add_version(names: DataFrame, pairs: DataFrame, banks: Stored, table: BatchTable) -> None:
     pairs = materialize(pairs)
-    best = best_per_key(pairs.join(banks, "name"), ["probe"], "score", ["name"])
+    best = best_per_key(join_lookup(pairs, banks, ["name"]), ["probe"], "score", ["name"])
     links = names.join(best.select(F.col("probe").alias("clean_name"), "banco_id"), "clean_name", "left")
-    table.append(links, attached={"pairs": pairs, "searched": banks.select("name")})
+    table.append(links, attached={"pairs": pairs, "searched": banks.table.select("name")})
 
 
 def relink_after_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:

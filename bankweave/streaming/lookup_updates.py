@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankweave.domain import LOOKUP_COLUMNS, MATCH_THRESHOLD
-from bankweave.operators.joins import MATCH, join_on
+from bankweave.operators.joins import MATCH, join_lookup, join_on
 from bankweave.operators.similarity_join import similar_pairs
 from bankweave.operators.temporal import BEGINNING, END, join_best_in_force
 from bankweave.plans.lookup import apply_changes, bank_versions, read_lookup_and_changes
@@ -84,7 +84,7 @@ def _contenders(versions: DataFrame) -> DataFrame:
     """Without the versions that can never win, because a lower id has had the same name all along."""
     lasting = versions.where(F.col("valid_from").isNull() & F.col("valid_to").isNull())
     holders = lasting.groupBy("banco_ds_nome").agg(F.min("banco_id").alias("holder"))
-    marked = versions.join(holders, "banco_ds_nome", "left")
+    marked = join_lookup(versions, holders, ["banco_ds_nome"], "left")
     return marked.where(F.col("banco_id") <= F.coalesce("holder", "banco_id"))
 
 
