@@ -25,6 +25,7 @@ FIELDS_TYPE = "array<struct<field_name: string, field_value: string>>"
 
 _FIELD = pa.struct({"field_name": pa.string(), "field_value": pa.string()})
 _MEMBER_START = re.compile(r'\s*[{,]\s*("(?:[^"\\]++|\\.)*+")\s*:\s*')
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]')
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 # Numbers are kept as the bytes they were written in, so the only float is a bare NaN.
 _KINDS = {
@@ -103,9 +104,20 @@ def _only_nan(constant: str) -> float:
     return float(constant)
 
 
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_only_nan)
+
+
 def _objects(payloads: pa.Array) -> Iterator[tuple[str, dict] | None]:
     """The text and the members of each payload, or null if it is unreadable."""
-    decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_only_nan).decode
+    decoder = _decoder()
+
+    def decode(text: str) -> object:
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return decoder.decode(_shallow(text))
+
     for data in payloads.to_numpy(zero_copy_only=False):
         try:
             members = decode(text := (data or b"").decode())
@@ -114,6 +126,26 @@ def _objects(payloads: pa.Array) -> Iterator[tuple[str, dict] | None]:
         yield (text, members) if isinstance(members, dict) else None
 
 
+def _shallow(text: str) -> str:
+    """The text with spaces for the content of its members' arrays and objects, which may be nested to any depth.
+
+    Each is checked as it closes, with an empty array standing for those inside it. Unclosed ones stay as they are.
+    """
+    decode, letters, levels, done = _decoder().decode, list(text), [], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("[", "{"):
+            if levels:
+                levels[-1][1].append(text[done : token.start()] + "[]")
+            levels.append((done := token.start(), []))
+        elif token[0] in ("]", "}") and len(levels) > 1:
+            start, pieces = levels.pop()
+            decode("".join([*pieces, text[done : token.end()]]))
+            done = token.end()
+            if len(levels) == 1:
+                letters[start + 1 : done - 1] = " " * (done - start - 2)
+    return "".join(letters)
+
+
 def _texts(text: str, members: dict, names: list[str]) -> list:
     values = [None if isinstance(value, float) else value for value in map(members.get, names)]
     if not _TEXT_TYPES.issuperset(map(type, values)):
@@ -134,9 +166,9 @@ def _kinds(text: str, members: dict) -> dict:
 
 def _as_written(text: str) -> dict[str, str]:
     """The source text of the last member of each name in a valid JSON object."""
-    decoder, end, found = json.JSONDecoder(parse_int=str), 0, {}
+    decoder, outline, end, found = _decoder(), _shallow(text), 0, {}
     while member := _MEMBER_START.match(text, end):
-        _, end = decoder.raw_decode(text, member.end())
+        _, end = decoder.raw_decode(outline, member.end())
         found[json.loads(member[1])] = text[member.end() : end]
     return found
 

@@ -128,3 +128,13 @@ def test_json_records_write_nulls_and_accept_nan(evaluate):
 def test_hostile_payloads_do_not_stop_the_parser(evaluate):
     payloads = b'{"a": "\\ud800"}', b"[" * 100_000, b'{"a": ' + b"9" * 5_000 + b"}"
     assert evaluate(json_records.member_texts("v", ["a"]), *payloads) == [[chr(0xFFFD)], None, ["9" * 5_000]]
+
+
+def test_members_may_be_nested_to_any_depth(spark):
+    def nested(core):
+        return '[1, {"k]": ' * 30_000 + core + "}]" * 30_000
+
+    values = [nested('"x"'), nested("1 2"), nested("[}"), nested("1")[:-1], "[" * 60_000]
+    payloads = spark.createDataFrame([(f'{{"deep": {value}, "b": "z"}}'.encode(),) for value in values], "payload binary")
+    found = [members for (members,) in payloads.select(json_records.member_texts("payload", ["deep", "b"])).collect()]
+    assert found == [[values[0], "z"], None, None, None, None]
