@@ -197,3 +197,32 @@ def enriched_records(tables):
     for _, _, fields in record_messages(tables):
         if bank := best_row(clean(fields[5]), lookup)[0]:
             yield *fields, *(None if value == "" else value for value in bank.values())
+
+
+def lenient_fields(line, sep):
+    enclosed = re.compile(f'"((?:[^"]|"")*)"(?=[{sep}]|\\Z)')
+    place = 0
+    while place <= len(line):
+        quoted = enclosed.match(line, place)
+        written = quoted[0] if quoted else line[place:].split(sep)[0]
+        yield quoted[1].replace('""', '"') if quoted else written
+        place += len(written) + 1
+
+
+def delivered_from_files(tables):
+    def records(folder, ending, sep, layout):
+        for _, data in contents(tables, folder, ending):
+            lines = utf8_lines(data) if is_utf8(data) else lines_of(windows_text(data))
+            if layout is not EMPLOYERS or lines[:1] == [sep.join(layout.headers)]:
+                yield from (tuple(bound(lenient_fields(line, sep), len(layout))) for line in lines[1:])
+
+    employers, rated = defaultdict(set), defaultdict(set)
+    for *ratings, name, confidence in records("employers", ".csv", "|", EMPLOYERS):
+        employers[name].add((*ratings, confidence))
+    for segment, number, name in [*records("banks", ".csv", ";", BANKS), *records("banks", ".tsv", "\t", BANKS)]:
+        if number and name:
+            name = name.replace(REGISTRY_MARKER, "")
+            rated[number].update((name, segment, *employer) for employer in employers[name])
+    for line in set(records("inbox", ".csv", ";", COMPLAINTS)):
+        for bank in rated[line[4]]:
+            yield line[4], *line[:4], *line[5:12], line[12] and line[12].strip(" "), line[13], *bank

@@ -6,7 +6,7 @@ from math import ceil
 
 import pytest
 
-from bankweave.plans import entities, file_loads, landing, linking
+from bankweave.plans import delivery, entities, file_loads, landing, linking
 from bankweave.recipes import reading, streams, values
 from bankweave.streaming import any_lookup, backlog, consolidation, cross_channel, lookup_updates, monitoring, queue_job, topic_job
 from bankweave.streaming.messages import topic_member_census
@@ -19,6 +19,7 @@ WORKED_OUT = {
     file_loads.legacy_complaint_files_load: files.legacy_complaints,
     file_loads.quoted_csv_load: files.quoted_complaints,
     file_loads.folder_schema_inference: files.folder_schema,
+    delivery.legacy_files_to_delivery: files.delivered_from_files,
     landing.files_to_utf8: files.utf8_files,
     landing.landing_file_manifest: files.manifest,
     landing.header_drift_audit: files.header_drift,
