@@ -69,7 +69,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("dataset") or DEFAULT_DATASETS
+        chosen = metafunc.config.getoption("dataset") or getattr(metafunc.module, "DATASETS", DEFAULT_DATASETS)
         metafunc.parametrize("dataset", chosen, indirect=True, scope="module")
 
 
