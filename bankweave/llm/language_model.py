@@ -3,8 +3,8 @@
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. Nothing is pruned.
 
 Spark counts the words first, and then the longest n-grams. Each order passes to the next lower one, in one shuffle,
-how many words precede each of its suffixes and what follows each of its contexts. The task that sums a shard stores it
-as a sorted hash array. Scoring memory-maps those arrays, so texts are never shuffled and no model is broadcast.
+how many words precede each of its suffixes and what follows its contexts repeatedly. The task that sums a shard stores
+it as a sorted hash array. Scoring memory-maps those arrays, so texts are never shuffled and no model is broadcast.
 """
 
 from __future__ import annotations
@@ -194,21 +194,36 @@ def _store_shard(parcels: pa.Table, tables: list[HashTable]) -> pa.Table:
     if shard < 0:
         return _add_summaries(parcels)
     grams = from_parcels(parcels, n, tables[-1].width)
-    tables[-1].write_shard(shard, grams.hashes, np.stack(grams.tallies))
+    entries = np.stack(grams.tallies)
+    onward = entries[0]
+    if len(entries) == _LOWER_ORDER_WIDTH:
+        entries[2] = entries[1] - entries[2]
+        onward = entries[2:].sum(axis=0)
+    tables[-1].write_shard(shard, grams.hashes, entries)
 
     # An entry that ends in the begin marker is a context only.
-    seen = grams.tallies[0] > 0
-    counts, words = grams.tallies[0][seen], [column[seen] for column in grams.words]
+    seen = entries[0] > 0
+    counts, words = entries[0, seen], [column[seen] for column in grams.words]
     sent = [_summary(-n, [counts.sum(), len(counts), *((counts == count).sum() for count in range(1, 5))])]
     if n > 1:
-        sent += [pa.Table.from_batches([to_parcels(part, tables[-2])]) for part in _lower_order(words, counts)]
+        parts = _lower_order(words, counts, onward[seen])
+        sent += [pa.Table.from_batches([to_parcels(part, tables[-2])]) for part in parts]
     return pa.concat_tables(sent)
 
 
-def _lower_order(words: list[np.ndarray], counts: np.ndarray) -> Iterator[Counts]:
-    suffixes = summed(words[1:], [counts > 0])
-    yield suffixes._replace(tallies=suffixes.tallies + [np.zeros_like(suffixes.hashes)] * (_LOWER_ORDER_WIDTH - 1))
-    contexts = summed(words[:-1], [counts, counts == 1, counts == 2, counts > 2])
+def _lower_order(words: list[np.ndarray], counts: np.ndarray, onward: np.ndarray) -> Iterator[Counts]:
+    """The shares of these n-grams in the entries of the next lower order.
+
+    Text that enters a suffix also leaves it, so the suffix's total as a context is the sum of ``onward``: the counts at
+    the highest order, and the numbers of distinct followers below it. Only the begin of a text is never entered, and
+    what ends a text is never asked for as a context. So the n-grams seen once, which are most, need not report to their
+    context. It learns the sum of its repeated followers instead, and the rest of its total are the single ones.
+    """
+    suffixes = summed(words[1:], [counts > 0, onward])
+    yield suffixes._replace(tallies=suffixes.tallies + [np.zeros_like(suffixes.hashes)] * (_LOWER_ORDER_WIDTH - 2))
+    reporting = (words[-2] == _BEGIN_ID) | (counts > 1)
+    context, counts = [column[reporting] for column in words[:-1]], counts[reporting]
+    contexts = summed(context, [counts * (context[-1] == _BEGIN_ID), counts * (counts > 1), counts == 2, counts > 2])
     yield contexts._replace(tallies=[np.zeros_like(contexts.hashes), *contexts.tallies])
 
 
