@@ -121,12 +121,24 @@ def check_record_linkage(result, tables):
             assert row["linked"] and bank[1] == line[1]
 
 
+def contradicted_links(result, tables, rule):
+    """For each link of the rule with company numbers on both sides, whether none reported is that of the bank."""
+    listed, reported = {bank["banco_id"]: bank["banco_nr_cnpj"] for bank in tables["bank_lookup"]}, {}
+    for line in tables["complaints"]:
+        if (number := names.typed(line["cnpj_if"])) is not None:
+            reported.setdefault(names.clean(line["instituicao"]), set()).add(number)
+    links = [(listed[row["banco_id"]], reported.get(row["clean_name"])) for row in result if row["link_rule"] == rule]
+    return [number not in numbers for number, numbers in links if number is not None and numbers]
+
+
 def check_rewrites(result, tables):
     assert {row["clean_name"]: row["line_count"] for row in result} == names.reported_names(tables)
     assert all((row["link_rule"] != "none") == (row["banco_id"] is not None and row["score"] >= 90) for row in result)
     rules, lookup = Counter(row["link_rule"] for row in result), tables["bank_lookup"]
     if len(lookup) >= 1_000:
         assert rules["rewritten"] >= 0.05 * rules["none"]
+        wrong = contradicted_links(result, tables, "rewritten")
+        assert wrong and sum(wrong) <= 0.125 * len(wrong)
         return
     for row in result:
         bank, _ = names.best_row(row["clean_name"], lookup)
