@@ -2,19 +2,23 @@
 
 Overlapping documents are found through rare lines. In every stretch of repeated lines that is long enough to be a
 block, the line that the fewest documents hold nominates its first holder. Rarity is thus relative: no frequency limit
-hides a large group of copies, and each copy meets only the original, never the other copies. Each nominated pair is
+hides a large group of copies, and each copy meets only the original, never the other copies. That holder may have the
+line without the stretch, so the hash of the whole stretch nominates its first holder too. Each nominated pair is
 aligned by patience diff. Only line hashes travel until the blocks are known.
+
+A stretch is the shortest run of a block's length that starts or ends at a line. Those within a block cover all of it.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import accumulate, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankweave.llm.patience import aligned_runs, patience_diff, positions_of
@@ -82,22 +86,45 @@ def _remaining_text() -> Column:
 
 
 def _nominated_pairs(outlines: DataFrame, block_characters: int) -> DataFrame:
-    """``key`` and ``earlier``: at most one pair per repeated line."""
+    """``key`` and ``earlier``: the first holders of each stretch and of its rarest line."""
     filled = F.posexplode(F.filter("lines", lambda line: line["size"] > 0))
     lines = outlines.select("key", filled.alias("position", "line")).select("key", "position", "line.*")
     holders = lines.groupBy("hash").agg(F.count("*").alias("uses"), F.min("key").alias("first"), F.max("key").alias("last"))
     shared = holders.where("first < last").drop("last")
-    repeated = join_lookup(lines, shared, ["hash"]).where("first < key")
-
-    in_order = Window.partitionBy("key").orderBy("position")
-    stretch = Window.partitionBy("key").orderBy("offset").rangeBetween(0, block_characters - 1)
-    stretches = repeated.withColumn("offset", F.sum("size").over(in_order) - F.col("size")).select(
+    repeated = join_lookup(lines, shared, ["hash"])
+
+    def stretch(frame: WindowSpec) -> Column:
+        long_enough = F.sum("size").over(frame) >= block_characters
+        unbroken = F.max("position").over(frame) - F.min("position").over(frame) < F.count("*").over(frame)
+        rarest = F.when(F.every(F.col("first") < F.col("key")).over(frame), F.min(F.struct("uses", "first")).over(frame))
+        whole = F.xxhash64(F.collect_list("hash").over(frame))
+        return F.when(long_enough & unbroken, F.struct(whole.alias("hash"), rarest["first"].alias("earlier")))
+
+    document = Window.partitionBy("key")
+    placed = repeated.withColumn("end", F.sum("size").over(document.orderBy("position")))
+    both = placed.withColumn("start", F.col("end") - F.col("size")).select(
         "key",
-        F.min(F.struct("uses", "first")).over(stretch)["first"].alias("earlier"),
-        (F.sum("size").over(stretch) >= block_characters).alias("long_enough"),
-        (F.max("position").over(stretch) - F.col("position") < F.count("*").over(stretch)).alias("unbroken"),
+        stretch(document.orderBy("start").rangeBetween(0, block_characters - 1)).alias("starting"),
+        stretch(document.orderBy("end").rangeBetween(1 - block_characters, 0)).alias("ending"),
     )
-    return stretches.where("long_enough AND unbroken").select("key", "earlier").distinct()
+    stretches = materialize(both.select("key", F.inline(F.array_distinct(F.array_compact(F.array("starting", "ending"))))))
+    by_rarest_line = stretches.where("earlier IS NOT NULL").select("key", "earlier")
+    return by_rarest_line.union(_first_holders(stretches.select("key", "hash"))).distinct()
+
+
+def _first_holders(held: DataFrame) -> DataFrame:
+    """Each ``key`` with, as ``earlier``, the first key that has its ``hash``, unless that is itself."""
+    holders = held.groupBy("hash").agg(F.min("key").alias("earlier"), F.max("key").alias("last"))
+    shared = holders.where("earlier < last").drop("last")
+    return join_lookup(held, shared, ["hash"]).where("earlier < key").select("key", "earlier")
+
+
+def _stretches(sizes: list[int], block_characters: int) -> list[tuple[int, int]]:
+    """The start and the exclusive end of each stretch among lines of these sizes."""
+    offsets = list(accumulate(sizes, initial=0))
+    starting = {(at, bisect_left(offsets, offset + block_characters)) for at, offset in enumerate(offsets)}
+    ending = {(bisect_right(offsets, offset - block_characters) - 1, at) for at, offset in enumerate(offsets)}
+    return sorted((start, end) for start, end in starting | ending if start >= 0 and end <= len(sizes))
 
 
 def _align(batches: Iterable[pa.RecordBatch], block_characters: int) -> Iterator[pa.RecordBatch]:
@@ -147,6 +174,20 @@ class _LaterDocument:
         for passage in self._passages(common, set(pairwise(earlier))):
             if self._is_block(passage) and any(self.stays[self.numbers[position]] for position in passage):
                 align(passage)
+        # Where lines repeat, the diff can pair those of a block with their scattered twins.
+        if any(self.stays[self.numbers[position]] for position in common):
+            for run in self._shared_stretches(common, earlier):
+                self._delete(run, earlier_id)
+
+    def _shared_stretches(self, common: list[int], earlier: list[int]) -> Iterator[range]:
+        """The stretches that the earlier document has line for line."""
+        sizes = [self._sizes[self._positions[line][0]] if line in self._positions else self._block_characters for line in earlier]
+        known = {tuple(earlier[start:end]) for start, end in _stretches(sizes, self._block_characters)}
+        for run in aligned_runs(zip(common, common)):
+            lines = self._lines[run.start : run.stop]
+            for start, end in _stretches(self._sizes[run.start : run.stop], self._block_characters):
+                if tuple(lines[start:end]) in known:
+                    yield run[start:end]
 
     def _passages(self, common: list[int], neighbours: set[tuple[int, int]]) -> Iterator[list[int]]:
         """The common lines, cut wherever two of them are not neighbours in both documents."""

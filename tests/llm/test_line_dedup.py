@@ -76,6 +76,18 @@ def test_a_passage_of_short_lines_in_very_many_documents_stays_only_in_the_first
     assert {block.earlier_doc_id for row in results for block in row.blocks} == {0}
 
 
+def remaining_lines(spark, texts):
+    results = deduplicate_lines(documents(spark, ["\n".join(lines) for lines in texts])).collect()
+    return [row.text.splitlines() for row in sorted(results)]
+
+
+def test_a_block_goes_although_each_of_its_lines_first_appears_alone(spark):
+    menu, footer, terms, rights = (line[:59] + "." for line in (B, C, D, E))
+    kept = [[menu], [footer], [menu, footer], [terms, "Apart", terms, rights, "Again", rights], [A], ["Tail"]]
+    later = [["One", menu, footer], [menu, footer, "Two"], ["Three", terms, rights], [A, "Tail"], [A, "Tail", "Four"]]
+    assert remaining_lines(spark, kept + later) == [*kept, ["One"], ["Two"], ["Three"], ["Tail"], ["Four"]]
+
+
 def test_a_very_long_near_copy(spark):
     lines = [f"line {n % 7 and n}" for n in range(40_000)]
     docs = documents(spark, ["\n".join(lines), "\n".join(["new", *lines[:20_000], "edit", *lines[20_001:], "end"])])
