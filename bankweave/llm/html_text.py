@@ -105,15 +105,13 @@ class Page:
         path = [core]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
-        declared = [at for at in path if self.nodes[at].tag == "article"]
-        if declared:
-            return declared[:1]
+        article = min((at for at in path if self.nodes[at].tag == "article"), default=len(self.nodes))
 
         threshold = min(self.densities[at] for at in path)
         parts = [core]
         for inner, outer in zip(path, path[1:]):
             for other in self._children(outer):
-                if other != inner and self._continues(other, inner, threshold):
+                if other != inner and self._continues(other, inner, threshold, within_article=outer >= article):
                     parts.append(other)
                 elif other != inner and self.densities[other] >= threshold:
                     rival = self._densest(other)
@@ -121,24 +119,19 @@ class Page:
         return parts
 
     def _densest(self, root: int) -> int:
-        """The container with the greatest density sum. If it merely wraps a declared article, that article."""
+        """The container with the greatest density sum."""
         subtree = range(root, self.nodes[root].end)
         containers = [at for at in subtree if self.nodes[at].tag in CONTAINERS and self.density_sums[at]]
-        best = max(containers, key=self.density_sums.__getitem__, default=root)
-        for tag in ("article", "main"):
-            declared = [at for at in containers if best <= at < self.nodes[best].end and self.nodes[at].tag == tag]
-            if len(declared) == 1:
-                return declared[0]
-        return best
-
-    def _continues(self, sibling: int, part: int, threshold: float) -> bool:
-        """Whether the sibling is the part's title, a dense paragraph beside it, or a dense section of its kind."""
+        return max(containers, key=self.density_sums.__getitem__, default=root)
+
+    def _continues(self, sibling: int, part: int, threshold: float, within_article: bool) -> bool:
+        """Whether the sibling is the part's title, or is dense and a paragraph, of the part's kind or in its article."""
         node, own = self.nodes[sibling], self.nodes[part]
-        if node.tag in HEADINGS:
+        if node.tag in HEADINGS or (within_article and node.tag == "header"):
             return sibling < part or self.densities[sibling] >= threshold
         kind = node.attributes.get("class")
-        alike = node.tag == own.tag and kind == own.attributes.get("class") and (kind or node.tag == "section")
-        return bool(alike or (node.tag == "p" and node.parent)) and self.densities[sibling] >= threshold
+        alike = node.tag == own.tag and kind == own.attributes.get("class") and (kind or node.tag in ("article", "section"))
+        return bool(alike or within_article or (node.tag == "p" and node.parent)) and self.densities[sibling] >= threshold
 
     def _children(self, parent: int) -> Iterator[int]:
         child = parent + 1

@@ -53,6 +53,24 @@ def test_density_alone_finds_the_article_where_no_markup_names_the_parts(content
     assert text_of(page) == f"Title {STORY}"
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_tagged_teaser_does_not_displace_the_story_around_it(tag):
+    page = f"<ul>{LINKS}</ul><div><h1>Title</h1>{paragraphs(PARAGRAPHS)}<{tag}>Teaser</{tag}></div>"
+    assert text_of(page) == f"Title {STORY} Teaser"
+
+
+@pytest.mark.parametrize("cut", [1, 2, 3])
+def test_a_story_split_over_several_articles_is_whole(cut):
+    parts = "".join(f"<article>{paragraphs(part)}</article>" for part in (PARAGRAPHS[:cut], PARAGRAPHS[cut:]))
+    assert text_of(f"<ul>{LINKS}</ul><div><h1>Title</h1>{parts}</div><article><ul>{LINKS}</ul></article>") == f"Title {STORY}"
+
+
+def test_the_threshold_decides_within_an_article_too():
+    story = f'<div class="lead">{PARAGRAPHS[0]}</div><div>{paragraphs(PARAGRAPHS[1:])}</div>'
+    page = f"<article><header><h1>Title</h1></header>{story}<ul>{LINKS}</ul></article>"
+    assert text_of(page) == f"Title {STORY}"
+
+
 def test_declared_furniture_goes_however_wordy_it_is():
     wordy = paragraphs(PARAGRAPHS)
     page = f"""<title>Site</title><header><h1>Site</h1></header><div id="cookieNotice">{wordy}</div>
