@@ -38,8 +38,10 @@ def deduplicate_lines(docs: DataFrame, block_characters: int = BLOCK_CHARACTERS)
     """``doc_id``, the remaining ``text``, ``removed_lines`` and the deleted ``blocks`` for each row of ``docs``.
 
     Lines end at a line feed and are compared without outer white space. Blank lines are skipped, and go only with the
-    block around them. A block needs ``block_characters`` in its lines, so a short line that documents share by chance
-    stays. It is reported by its ``first_line`` (from 0), its ``line_count`` and the ``earlier_doc_id``.
+    block around them. Two documents overlap if they share a run of lines with ``block_characters``, or are equal in all
+    their lines, however short. A document loses all that it shares with a nominated one that it overlaps, in blocks of
+    any length, while a short line that other documents share by chance stays. A block is reported by its ``first_line``
+    (from 0), its ``line_count`` and the ``earlier_doc_id``.
 
     Documents are ordered by id; null ids come last, and equal ids go by a hash of the text. Rows with the same id and
     text are one document and are treated alike. Null and empty texts stay as they are, and long ones are aligned
@@ -86,9 +88,9 @@ def _remaining_text() -> Column:
 
 
 def _nominated_pairs(outlines: DataFrame, block_characters: int) -> DataFrame:
-    """``key`` and ``earlier``: the first holders of each stretch and of its rarest line."""
-    filled = F.posexplode(F.filter("lines", lambda line: line["size"] > 0))
-    lines = outlines.select("key", filled.alias("position", "line")).select("key", "position", "line.*")
+    """``key`` and ``earlier``: the first holders of each stretch, of its rarest line, and of the document's lines as a whole."""
+    filled = outlines.select("key", F.filter("lines", lambda line: line["size"] > 0).alias("lines"))
+    lines = filled.select("key", F.posexplode("lines").alias("position", "line")).select("key", "position", "line.*")
     holders = lines.groupBy("hash").agg(F.count("*").alias("uses"), F.min("key").alias("first"), F.max("key").alias("last"))
     shared = holders.where("first < last").drop("last")
     repeated = join_lookup(lines, shared, ["hash"])
@@ -109,7 +111,8 @@ def _nominated_pairs(outlines: DataFrame, block_characters: int) -> DataFrame:
     )
     stretches = materialize(both.select("key", F.inline(F.array_distinct(F.array_compact(F.array("starting", "ending"))))))
     by_rarest_line = stretches.where("earlier IS NOT NULL").select("key", "earlier")
-    return by_rarest_line.union(_first_holders(stretches.select("key", "hash"))).distinct()
+    wholes = filled.where(F.size("lines") > 0).select("key", F.xxhash64("lines.hash").alias("hash"))
+    return by_rarest_line.union(_first_holders(stretches.select("key", "hash").union(wholes))).distinct()
 
 
 def _first_holders(held: DataFrame) -> DataFrame:
@@ -158,36 +161,40 @@ class _LaterDocument:
         self._block_characters = block_characters
 
     def delete_shared(self, earlier: list[int], earlier_id: int | None) -> None:
-        """Aligns the two documents. What that leaves over, being moved or repeated, is aligned passage by passage."""
+        """If the two documents overlap, deletes every aligned run.
+
+        What that leaves over, being moved or repeated, is aligned passage by passage, and the rest goes line by line.
+        """
         positions = positions_of(earlier, 0, len(earlier))
         common = sorted(position for line in positions for position in self._positions.get(line, ()))
 
-        def align(own: list[int]) -> None:
+        def align(own: list[int]) -> Iterator[range]:
             lines = [self._lines[position] for position in own]
             other = sorted(position for line in set(lines) for position in positions[line])
             pairs = patience_diff(lines, [earlier[position] for position in other])
-            for run in aligned_runs((own[left], other[right]) for left, right in pairs):
-                if self._is_block(run):
-                    self._delete(run, earlier_id)
+            return aligned_runs((own[left], other[right]) for left, right in pairs)
 
-        align(common)
+        runs = list(align(common))
+        if not (earlier == self._lines or any(map(self._is_block, runs)) or self._shares_stretch(common, earlier)):
+            return
+        for run in runs:
+            self._delete(run, earlier_id)
         for passage in self._passages(common, set(pairwise(earlier))):
             if self._is_block(passage) and any(self.stays[self.numbers[position]] for position in passage):
-                align(passage)
-        # Where lines repeat, the diff can pair those of a block with their scattered twins.
-        if any(self.stays[self.numbers[position]] for position in common):
-            for run in self._shared_stretches(common, earlier):
-                self._delete(run, earlier_id)
-
-    def _shared_stretches(self, common: list[int], earlier: list[int]) -> Iterator[range]:
-        """The stretches that the earlier document has line for line."""
+                for run in align(passage):
+                    self._delete(run, earlier_id)
+        for position in common:
+            self._delete(range(position, position + 1), earlier_id)
+
+    def _shares_stretch(self, common: list[int], earlier: list[int]) -> bool:
+        """The diff can miss a block whose lines repeat, by pairing them with their scattered twins."""
         sizes = [self._sizes[self._positions[line][0]] if line in self._positions else self._block_characters for line in earlier]
         known = {tuple(earlier[start:end]) for start, end in _stretches(sizes, self._block_characters)}
-        for run in aligned_runs(zip(common, common)):
-            lines = self._lines[run.start : run.stop]
-            for start, end in _stretches(self._sizes[run.start : run.stop], self._block_characters):
-                if tuple(lines[start:end]) in known:
-                    yield run[start:end]
+        return any(
+            tuple(self._lines[run.start + start : run.start + end]) in known
+            for run in aligned_runs(zip(common, common))
+            for start, end in _stretches(self._sizes[run.start : run.stop], self._block_characters)
+        )
 
     def _passages(self, common: list[int], neighbours: set[tuple[int, int]]) -> Iterator[list[int]]:
         """The common lines, cut wherever two of them are not neighbours in both documents."""

@@ -13,8 +13,8 @@ A, B, C, D, E, F = (prose(seed, 30) for seed in range(10, 16))
 
 
 def without_earlier_stretches(rows):
-    """Each text less every long enough stretch of lines that any earlier text has."""
-    seen = set()
+    """Each text less every long enough stretch of lines that any earlier text has, or less all if it is a copy."""
+    seen, texts = set(), set()
     for doc_id, text, *_ in sorted(rows):
         lines, stretches = text.split("\n"), {}
         for start in range(len(lines)):
@@ -22,6 +22,9 @@ def without_earlier_stretches(rows):
             if end := next(ends, None):
                 stretches[range(start, end)] = tuple(lines[start:end])
         repeated = {number for numbers, stretch in stretches.items() if stretch in seen for number in numbers}
+        if text.strip() and text in texts:
+            repeated = set(range(len(lines)))
+        texts.add(text)
         seen.update(stretches.values())
         yield doc_id, repeated
 
@@ -88,6 +91,17 @@ def test_a_block_goes_although_each_of_its_lines_first_appears_alone(spark):
     assert remaining_lines(spark, kept + later) == [*kept, ["One"], ["Two"], ["Three"], ["Tail"], ["Four"]]
 
 
+def test_short_runs_go_only_between_documents_that_overlap(spark):
+    kept = [["Menu", "Old", A, "Older", "Bye", "Imprint"], ["Menu", B, "Bye"]]
+    later = [["Menu", "New", A, "Newer", "Bye", "Imprint"], ["Bye", "Moved", A, "Too", "Menu"]]
+    assert remaining_lines(spark, kept + later) == [*kept, ["New", "Newer"], ["Moved", "Too"]]
+
+
+def test_a_whole_copy_goes_at_any_length(spark):
+    docs = documents(spark, ["Hi\nthere\nall", "Hi\nthere", " Hi\n\nthere\n", "there\nHi", "Hi", "Hi", " ", " "])
+    assert sorted(row.doc_id for row in drop_repeated_blocks(docs).collect()) == [0, 1, 3, 4, 6, 7]
+
+
 def test_a_very_long_near_copy(spark):
     lines = [f"line {n % 7 and n}" for n in range(40_000)]
     docs = documents(spark, ["\n".join(lines), "\n".join(["new", *lines[:20_000], "edit", *lines[20_001:], "end"])])
