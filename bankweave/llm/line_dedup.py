@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankweave.llm.patience import aligned_runs, patience_diff, positions_of
-from bankweave.llm.tasks import document_key, whole_row
+from bankweave.llm.tasks import document_key, first_holders, whole_row
 from bankweave.llm.texts import WHITE_SPACE
 from bankweave.operators.joins import join_lookup
 from bankweave.workspace import materialize
@@ -112,14 +112,7 @@ def _nominated_pairs(outlines: DataFrame, block_characters: int) -> DataFrame:
     stretches = materialize(both.select("key", F.inline(F.array_distinct(F.array_compact(F.array("starting", "ending"))))))
     by_rarest_line = stretches.where("earlier IS NOT NULL").select("key", "earlier")
     wholes = filled.where(F.size("lines") > 0).select("key", F.xxhash64("lines.hash").alias("hash"))
-    return by_rarest_line.union(_first_holders(stretches.select("key", "hash").union(wholes))).distinct()
-
-
-def _first_holders(held: DataFrame) -> DataFrame:
-    """Each ``key`` with, as ``earlier``, the first key that has its ``hash``, unless that is itself."""
-    holders = held.groupBy("hash").agg(F.min("key").alias("earlier"), F.max("key").alias("last"))
-    shared = holders.where("earlier < last").drop("last")
-    return join_lookup(held, shared, ["hash"]).where("earlier < key").select("key", "earlier")
+    return by_rarest_line.union(first_holders(stretches.select("key", "hash").union(wholes))).distinct()
 
 
 def _stretches(sizes: list[int], block_characters: int) -> list[tuple[int, int]]:

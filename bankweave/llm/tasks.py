@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bankweave.functions.columns import ColumnLike, column
 from bankweave.llm.arrays import bounds_of, run_starts
+from bankweave.operators.joins import join_lookup
 
 SLICE_BYTES = 1 << 20
 
@@ -35,6 +36,13 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def first_holders(held: DataFrame) -> DataFrame:
+    """Each ``key`` with, as ``earlier``, the first key that has its ``hash``, unless that is itself."""
+    holders = held.groupBy("hash").agg(F.min("key").alias("earlier"), F.max("key").alias("last"))
+    shared = holders.where("earlier < last").drop("last")
+    return join_lookup(held, shared, ["hash"]).where("earlier < key").select("key", "earlier")
+
+
 def uniform(*values: ColumnLike) -> Column:
     """A number from 0 to 1 that looks random but depends on the values alone, so a retried task draws it again."""
     return F.xxhash64(*values) / 2.0**64 + 0.5

@@ -20,8 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankweave.llm.arrays import HashIndex, bounds_of, combine, distinct, owners, permutations, run_starts
-from bankweave.llm.tasks import PerWorker, bounded_sample, per_text, struct_array, uniform
+from bankweave.llm.tasks import (
+    PerWorker,
+    bounded_sample,
+    document_key,
+    first_holders,
+    per_text,
+    struct_array,
+    uniform,
+    valid_text,
+)
 from bankweave.llm.texts import shingles, terms_of
+from bankweave.operators.joins import join_lookup
 from bankweave.workspace import materialize, store
 
 # The chance that a clean text of any length has a significant passage.
@@ -29,6 +39,8 @@ SIGNIFICANCE = 0.1
 
 _FOLDS = 4
 _COPY_MARKS, _COPY_SHINGLE_WORDS = 4, 5
+# The Jaccard similarity of their shingles from which two texts are near copies.
+_COPY_SIMILARITY = 0.8
 # The prior has one use of each word, and this share of the corpus, spread over both classes alike.
 _PRIOR_SHARE = 0.01
 # Below this log-likelihood ratio statistic, a word's leaning is taken for chance.
@@ -116,24 +128,52 @@ def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[in
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most_labelled: int) -> DataFrame:
-    """``text``, ``toxic`` and ``fold`` of the sampled texts that share no MinHash value with an earlier, like-labelled one."""
+    """``text``, ``toxic`` and ``fold`` of the sampled texts less the near copies of earlier, like-labelled ones."""
     known = store(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")))
     sample = bounded_sample(known.table, known.row_count, most_labelled, uniform("doc_id"))
-    texts = docs.select("doc_id", "text")
-    marks = F.posexplode(per_text(_min_hashes, "array<long>", "text")).alias("number", "mark")
-    firsts = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", marks).groupBy("toxic", "number", "mark")
-    wins = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "toxic").count()
-    originals = materialize(wins.where(F.col("count") >= _COPY_MARKS).drop("count"))
-    return texts.join(F.broadcast(originals), "doc_id").withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
-
-
-def _min_hashes(texts: pa.Array) -> pa.Array:
+    sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = sampled.select(document_key().alias("key"), "text", "toxic")
+    originals = texts.join(F.broadcast(materialize(_near_copies(texts))), "key", "left_anti")
+    return originals.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """Their ``key``. Each mark of a text nominates its first like-labelled holder, and the exact similarity decides."""
+    marks = texts.select("key", "toxic", F.posexplode(per_text(_copy_marks, "array<long>", "text")).alias("number", "mark"))
+    held = materialize(marks.select("key", F.xxhash64("toxic", "number", "mark").alias("hash")))
+    pairs = materialize(first_holders(held).distinct())
+    earlier = texts.select(F.col("key").alias("earlier"), valid_text("text").alias("earlier_text"))
+    partners = earlier.join(F.broadcast(pairs.select("earlier").distinct()), "earlier").distinct()
+    # The sample bounds the pairs, and only the texts that are in one get shuffled.
+    meetings = join_lookup(texts.join(F.broadcast(pairs), "key"), partners, ["earlier"], keys_as_in=pairs)
+    return meetings.where(per_text(_similarities, "double", "text", F.col("earlier_text")) >= _COPY_SIMILARITY).select("key")
+
+
+def _shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A text of too few words is padded, so each has at least one."""
     batch, terms = terms_of(texts)
     padding = np.maximum(_COPY_SHINGLE_WORDS - np.diff(terms.bounds), 0)
     words = np.insert(batch.hashes(terms), np.repeat(terms.bounds[1:], padding), 0)
-    hashes, bounds = shingles(words, terms.bounds + bounds_of(padding), _COPY_SHINGLE_WORDS)
+    return shingles(words, terms.bounds + bounds_of(padding), _COPY_SHINGLE_WORDS)
+
+
+def _copy_marks(texts: pa.Array) -> pa.Array:
+    """The MinHash values. A common passage can supply each, so a hash of them all and one of all shingles follow."""
+    hashes, bounds = _shingles_of(texts)
     minima = [np.minimum.reduceat(hashes * multiplier, bounds[:-1]) for multiplier in permutations(_COPY_MARKS)]
-    return pa.array(list(np.stack(minima, axis=1).view(np.int64)))
+    marks = [*minima, combine(minima), np.add.reduceat(hashes, bounds[:-1])]
+    return pa.array(list(np.stack(marks, axis=1).view(np.int64)))
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
+    def similarity(text: str, other: str) -> float:
+        if text == other:
+            return 1.0
+        hashes, bounds = _shingles_of(pa.array([text, other]))
+        left, right = (set(part.tolist()) for part in np.split(hashes, bounds[1:2]))
+        return len(left & right) / len(left | right)
+
+    return pa.array([similarity(text.as_py(), other.as_py()) for text, other in zip(texts, others)], pa.float64())
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bankweave.llm.queries import read_corpus_table, toxicity_scores
-from bankweave.llm.toxicity import maximal_segments, score_toxicity, train_toxicity_model
+from bankweave.llm.toxicity import _examples, maximal_segments, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 INSULTS = ["grumph", "snarb", "blög", "fnord"]
@@ -69,6 +69,16 @@ def test_the_ordinary_words_of_a_much_copied_toxic_text_stay_harmless(spark, mod
     assert score_toxicity(documents(spark, [prose(999, 200)]), model).first().score < 0.1
 
 
+def test_only_near_copies_are_left_out_of_training_not_texts_that_share_a_passage(spark):
+    texts = [f"{prose(700, 100)}\n{prose(n, 40)}" for n in range(30)] + [prose(701, 300)]
+    copies = [*texts, f"{texts[-1]} edited"]
+    docs = documents(spark, [*texts, *copies, texts[0]])
+    last = len(texts) + len(copies)
+    labels = spark.createDataFrame([(n, int(n == last)) for n in range(last + 1)], LABELS)
+    kept = Counter((row.text, row.toxic) for row in _examples(docs, labels, 1_000).collect())
+    assert kept == Counter([*((text, False) for text in texts), (texts[0], True)])
+
+
 def test_the_same_words_weigh_less_in_a_longer_text(spark, model):
     docs = documents(spark, [f"grumph snarb fnord {prose(1_000, words)}" for words in (10, 10_000)])
     short, long = sorted(score_toxicity(docs, model).collect())
