@@ -28,7 +28,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 
 
 class Pattern(NamedTuple):
-    """The secret is the last group of a match, or all of it, and counts only from ``shortest`` characters on.
+    """A match counts only if its value, which is its last group or else all of it, has ``shortest`` characters or more.
 
     Texts without a match of ``hint`` are not searched.
     """
@@ -109,9 +109,10 @@ def train_secret_tagger(docs: DataFrame, sample_documents: int = 2_000, made_up:
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """``doc_id`` and ``secrets`` for each row: ``kind``, ``start`` and ``end`` in code points, the end exclusive.
 
-    They are ordered by start, and then as in ``KINDS``. Matches of the patterns always stay, and the tagger adds the
-    spans that none of them covers. Texts are searched whole; null and empty ones have no secrets. Null ids and repeated
-    rows are passed through, other columns are ignored, and no rows give no rows.
+    They are ordered by start, and then as in ``KINDS``. Matches of the patterns always stay, and whole: an assignment
+    starts at its keyword. The tagger adds the spans that none of them covers. Texts are searched whole; null and empty
+    ones have no secrets. Null ids and repeated rows are passed through, other columns are ignored, and no rows give no
+    rows.
     """
     shared = PerWorker(docs.sparkSession, lambda: tagger)
     spans = "array<struct<kind: string, start: long, end: long>>"
@@ -119,7 +120,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
 
 def scan_texts(texts: pa.Array, tagger: SecretTagger) -> pa.Array:
-    found = _pattern_spans(texts)
+    found = [[(start, kind, end) for start, kind, end, _ in matches] for matches in _pattern_matches(texts)]
     for text, start, end in tagger.spans(texts):
         found[text].append((start, KINDS.index(LEARNED), end))
     return pa.array([list(_uncovered(spans)) for spans in found], pa.list_(_SPAN))
@@ -137,19 +138,20 @@ def training_examples(excerpts: Sequence[tuple[str, int]], made_up: int, seed: i
         planted.append((before + secret + after, [(len(before), len(before + secret))] * bool(secret), kind))
 
     texts = pa.array([text for text, _, _ in planted])
-    for (text, secrets, kind), matches, own_kind in zip(planted, _pattern_spans(texts), file_kinds(Texts(texts))):
-        matched = [(start, end) for start, _, end in matches]
+    for (text, secrets, kind), matches, own_kind in zip(planted, _pattern_matches(texts), file_kinds(Texts(texts))):
+        matched = [(value_start, end) for _, _, end, value_start in matches]
         yield Example(text, matched + secrets, own_kind if kind is None else kind)
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
-    """For each text, the start, number in ``KINDS`` and end of the patterns' leftmost, non-overlapping matches."""
+def _pattern_matches(texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
+    """Each text's leftmost, non-overlapping matches: start, number in ``KINDS``, end, and the start of the value."""
     found = [[] for _ in range(len(texts))]
     for kind, pattern in enumerate(PATTERNS.values()):
         expression = re.compile(pattern.expression, re.ASCII)
         for text in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.hint)).to_pylist():
-            spans = (match.span(expression.groups) for match in expression.finditer(texts[text].as_py()))
-            found[text] += [(start, kind, end) for start, end in spans if end - start >= pattern.shortest]
+            for match in expression.finditer(texts[text].as_py()):
+                if len(match[expression.groups]) >= pattern.shortest:
+                    found[text].append((match.start(), kind, match.end(), match.start(expression.groups)))
     return found
 
 

@@ -29,7 +29,7 @@ MADE_UP = [
 
 def base_spans(text):
     spans = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(), number, kind, match.end())
         for number, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -54,6 +54,13 @@ def test_the_query_has_exactly_the_patterns_matches(spark, corpus, tmp_path):
     assert sum(row.n_learned for row in rows[len(MADE_UP) :]) <= 2
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(tagger):
+    texts = ["é😀 token = '" + "0a" * 12 + "'", "password=abcde"]
+    found = scan_texts(pa.array(texts), tagger).to_pylist()
+    matched = [[tuple(span.values()) for span in spans if span["kind"] != "learned"] for spans in found]
+    assert matched == [[("assign", 3, 36), ("hex", 12, 36)], []]
+
+
 def test_viterbi_and_the_marginals_equal_trying_every_path():
     random, bounds = np.random.default_rng(0), np.array([0, 2, 2, 8, 9, 13])
     field, features = ChainCrf(3, [13]), [np.arange(13)]
