@@ -20,6 +20,7 @@ ship_with_tasks(__name__)
 _WORD_BITS = 64
 _MOST_WORDS = 4
 _PAIRS_PER_STEP = 2_048
+_NUMBERED_PAIRS_PER_STEP = 8_192
 
 
 def indel_ratio(left: Column | str, right: Column | str) -> Column:
@@ -41,7 +42,7 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
         pairs = pairs[np.argsort(sizes[1, pairs])]
         for start in range(0, len(pairs), _PAIRS_PER_STEP):
             chosen = pairs[start : start + _PAIRS_PER_STEP]
-            common[chosen] = _common_of_many(texts[:, chosen], sizes[:, chosen], word_count)
+            common[chosen] = _common_of_many(texts[:, chosen], sizes[:, chosen])
     common[long] = list(map(_common_of_one, *texts[:, long]))
 
     total = sizes.sum(axis=0)
@@ -49,34 +50,79 @@ def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(scores, mask=equal.is_null().to_numpy(zero_copy_only=False))
 
 
+class PairScorer:
+    """Scores pairs out of one array of non-empty texts. Each text is decoded once, however many pairs it is in."""
+
+    def __init__(self, texts: pa.Array):
+        self._texts, self.sizes = texts, pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        letters, self._alphabet = _numbered(texts.to_numpy(zero_copy_only=False))
+        widest = _MOST_WORDS * _WORD_BITS
+        self._letters_from = np.lib.stride_tricks.sliding_window_view(np.pad(letters, (0, widest)), widest)
+
+    def scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``indel_ratio`` of the texts with these numbers. It is quickest if few different ones are on the left."""
+        if max(self.sizes[left].max(), self.sizes[right].max()) > _MOST_WORDS * _WORD_BITS:
+            return score_batch(self._texts.take(left), self._texts.take(right)).to_numpy()
+        distinct, which = np.unique(left, return_inverse=True)
+        places = _letter_places(self._letters(distinct), self._alphabet)
+        by_size, common = np.argsort(self.sizes[right].astype(np.int16), kind="stable"), np.zeros(len(left), np.int64)
+        for chosen in np.array_split(by_size, -(-len(left) // _NUMBERED_PAIRS_PER_STEP)):
+            common[chosen] = _common_lengths(places, which[chosen] * self._alphabet, self._letters(right[chosen]))
+        return 200 * common / (self.sizes[left] + self.sizes[right])
+
+    def _letters(self, texts: np.ndarray) -> np.ndarray:
+        """``[position, text]`` numbers of the letters, 0 past the end."""
+        sizes = self.sizes[texts]
+        letters = np.ascontiguousarray(self._letters_from[self._starts[texts], : sizes.max()].T)
+        letters[sizes.min() :] *= np.arange(sizes.min(), sizes.max())[:, None] < sizes
+        return letters
+
+
+def _numbered(texts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The letters of the texts end to end, numbered from 1 within their alphabet, and the range of the numbers."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
+    numbers = np.cumsum(np.bincount(codes) > 0)
+    return numbers.astype(np.min_scalar_type(numbers[-1])).take(codes), int(numbers[-1]) + 1
+
+
 def _letter_numbers(texts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, int]:
     """``[side, position, pair]`` numbers of the letters within their alphabet, 0 past the end, and their range."""
-    codes = np.frombuffer("".join(texts.ravel()).encode("utf-32-le"), "<i4")
-    numbers = np.cumsum(np.bincount(codes) > 0)
-    letters = np.zeros((*sizes.shape, sizes.max()), np.min_scalar_type(numbers[-1]))
-    letters[np.arange(sizes.max()) < sizes[..., None]] = numbers.astype(letters.dtype).take(codes)
-    return np.ascontiguousarray(letters.transpose(0, 2, 1)), int(numbers[-1]) + 1
+    numbers, alphabet = _numbered(texts.ravel())
+    letters = np.zeros((*sizes.shape, sizes.max()), numbers.dtype)
+    letters[np.arange(sizes.max()) < sizes[..., None]] = numbers
+    return np.ascontiguousarray(letters.transpose(0, 2, 1)), alphabet
 
 
-def _common_of_many(texts: np.ndarray, sizes: np.ndarray, word_count: int) -> np.ndarray:
+def _common_of_many(texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Pairs of a few machine words advance together, one letter of the right-hand text per step."""
     (left, right), alphabet = _letter_numbers(texts, sizes)
-    first_cells = np.arange(sizes.shape[1]) * alphabet
+    places = _letter_places(left[: sizes[0].max()], alphabet)
+    return _common_lengths(places, np.arange(sizes.shape[1]) * alphabet, right[: sizes[1].max()])
+
 
-    places = np.zeros((word_count, len(first_cells) * alphabet), np.uint64)
-    for position, letters in enumerate(left[: sizes[0].max()]):
+def _letter_places(left: np.ndarray, alphabet: int) -> np.ndarray:
+    """``[word, text * alphabet + letter]`` with a bit for each position at which the text has the letter."""
+    first_cells = np.arange(left.shape[1]) * alphabet
+    places = np.zeros((-(-len(left) // _WORD_BITS), len(first_cells) * alphabet), np.uint64)
+    for position, letters in enumerate(left):
         np.add.at(places[position // _WORD_BITS], first_cells + letters, np.uint64(1 << position % _WORD_BITS))
     places[:, ::alphabet] = 0
+    return places
+
 
+def _common_lengths(places: np.ndarray, first_cells: np.ndarray, right: np.ndarray) -> np.ndarray:
+    word_count = len(places)
     unmatched = ~np.zeros((word_count, len(first_cells)), np.uint64)
-    for letters in right[: sizes[1].max()]:
+    for letters in right:
         cells, carry = first_cells + letters, False
-        for word, equal in zip(unmatched, places):
+        for number, (word, equal) in enumerate(zip(unmatched, places)):
             hits = word & equal.take(cells)
             added = word + hits
-            if word_count > 1:
+            if number:
                 added += carry
-                carry = (added < word) | carry & (added == word)
+            if number + 1 < word_count:
+                carry = (added < word) | carry & (added == word) if number else added < word
             np.bitwise_or(added, word - hits, out=word)
     return np.bitwise_count(~unmatched).sum(axis=0)
 

@@ -1,13 +1,15 @@
-"""Exact similarity joins between two sets of names, without comparing every pair.
+"""Exact similarity joins between two sets of names, without scoring every pair.
 
 Both sides are reduced to distinct names and turned into signature keys. An equi-join on those keys, with letter-count
 bounds in its condition, leaves few candidates, and only these are scored. No pair that reaches the threshold is lost.
+Below ``CHEAP_THRESHOLD`` the candidates are too many to shuffle, and the names meet in tiles instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
+from math import isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,16 +20,18 @@ from bankweave.functions.similarity import score_batch
 from bankweave.operators import signatures
 from bankweave.operators.fields import computed_once
 from bankweave.operators.ranking import best_per_key
+from bankweave.operators.tiled_join import PAIR_SCHEMA, tiled_pairs
 from bankweave.workspace import BatchMemory, materialize, store, task_count
 
-PAIR_SCHEMA = "probe string, name string, score double"
-
 # Below this score, names that share long legal forms can no longer be told apart by their keys, and a search costs
 # far more. It therefore pays to settle first those that reach it.
 CHEAP_THRESHOLD = 90
 MANY_NAMES_SETTING = "spark.bankweave.manyNames"
 DEFAULT_MANY_NAMES = 25_000
 
+FEWEST_NAMES_PER_PART = 2_500
+MOST_NAMES_PER_PART = 200_000
+
 _SAMPLED_NAMES = 2_000
 _LONGEST_SAMPLED_NAME = 1_000
 
@@ -67,6 +71,12 @@ class NameSearch:
         if not 0 < threshold <= 100:
             raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
         profile, index_keys = self._trigram_index
+        if threshold < CHEAP_THRESHOLD:
+            stored = store(probes.select("id", "name"))
+            probe_parts, name_parts = map(self._tile_parts, (stored.row_count, self.indexed_count))
+            pairs = tiled_pairs(stored.table, probe_parts, self.indexed, name_parts, profile, threshold)
+            longer = "length(probe) > length(name) OR length(probe) = length(name) AND probe > name"
+            return pairs.where(longer) if within else pairs
         # A longer partner may be further away.
         edits_per_letter = 2 * (100 - threshold) / (100 if within else threshold)
         probe_keys = self.keys(probes, partial(signatures.probe_keys, profile, edits_per_letter))
@@ -141,6 +151,11 @@ class NameSearch:
 
         return memory.get(self._index_version, build) if memory else build()
 
+    def _tile_parts(self, name_count: int) -> int:
+        """The parts of one side: enough to give every core a few tiles, and more only where a part would be too large."""
+        busy = isqrt(2 * self.names.sparkSession.sparkContext.defaultParallelism)
+        return max(1, min(busy, name_count // FEWEST_NAMES_PER_PART), -(-name_count // MOST_NAMES_PER_PART))
+
     def _join_side(self, keys: DataFrame, name_count: int) -> DataFrame:
         """The keys of a few names, as of one micro-batch, are measured and broadcast, so the many need no shuffle."""
         if self._is_large and 0 < 8 * name_count <= self.name_count:

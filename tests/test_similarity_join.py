@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from bankweave.functions.similarity import score_batch
-from bankweave.operators import clustering, signatures
+from bankweave.operators import clustering, signatures, similarity_join
 from bankweave.operators.approximate_join import approximate_matches
 from bankweave.operators.fuzzy import fuzzy_join
 from bankweave.operators.similarity_join import (
@@ -58,6 +58,32 @@ def test_every_placement_of_the_allowed_edits_is_found(spark):
         assert_same_rows(similar_pairs(table(spark, probes), table(spark, names), 80), every_pair(probes, names, 80))
 
 
+def test_keys_alone_find_every_placement_of_the_allowed_edits(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "CHEAP_THRESHOLD", 0)
+    test_every_placement_of_the_allowed_edits_is_found(spark)
+
+
+def test_a_low_threshold_shuffles_names_but_no_candidate_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 100, raising=False)
+    rng = random.Random(7)
+    probes, names = (
+        spellings(count, count) | {f"COOPERATIVA DE CRÉDITO {''.join(rng.choices('ABCDE😀', k=12))}" for _ in range(60)}
+        for count in (120, 280)
+    )
+    found = similar_pairs(table(spark, probes), table(spark, names), 85)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert_same_rows(found, every_pair(probes, names, 85))
+    within = [pair for pair in every_pair(names, names, 85) if pair[0] < pair[1]]
+    assert_same_rows(similar_within(table(spark, names), 85), within)
+
+
+@pytest.mark.parametrize("probes, names", [(NAMES, []), ([], NAMES), ([], [])])
+def test_a_low_threshold_finds_nothing_beside_an_empty_side(spark, probes, names):
+    assert rows_of(best_matches(table(spark, probes), table(spark, names), 85)) == []
+
+
 def test_salted_keys_lose_nothing(spark, monkeypatch, low_limits):
     monkeypatch.setattr(signatures, "NAMES_PER_KEY", 10)
     rng = random.Random(1)
