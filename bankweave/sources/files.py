@@ -21,13 +21,14 @@ from bankweave.functions.encoding import (
 from bankweave.functions.lines import is_well_quoted, split_lines, split_records
 from bankweave.operators.fields import first_reason
 from bankweave.operators.joins import join_lookup
-from bankweave.operators.running import max_of, sum_of, with_earlier, with_row_number
 from bankweave.sources.folders import LINE_FEED, Folder, list_folder, stream_blocks
 from bankweave.workspace import materialize
 
 # In place of an encoding: UTF-8 for each file that is wholly valid as such, and Windows-1252 for the others.
 DETECTED = "detected"
 
+_BLOCK_KEY = ["file_name", "start"]
+
 
 def read_lines(spark: SparkSession, folder: str | Folder, encoding: str = LATIN_1, pattern: str = "*") -> DataFrame:
     """The non-empty lines of the matching files directly in ``folder``, headers included.
@@ -76,13 +77,7 @@ def read_records(spark: SparkSession, folder: str | Folder, sep: str, pattern: s
     records = _numbered(_from_the_start(cut), "record", "defect")
     if not split.sizes:
         return records
-
-    # Latin-1 keeps every byte, so that each line can be judged as UTF-8 afterwards.
-    text = F.regexp_replace(decode_text(_unmarked(), LATIN_1), r"\n\z", "")
-    blocks = split.blocks(LINE_FEED).where(F.length("content") > 0).withColumn("parts", F.split(text, "\n"))
-    lines = _numbered(_after_earlier_blocks(blocks), "line")
-    raw = materialize(lines.select("file_name", "line_number", F.encode("line", LATIN_1).alias("raw")))
-    return records.unionByName(_assemble_records(raw, sep))
+    return records.unionByName(_records_of_blocks(split.blocks(LINE_FEED).where(F.length("content") > 0), sep))
 
 
 def _unmarked() -> Column:
@@ -122,37 +117,65 @@ def _numbered(blocks: DataFrame, part: str, *kept: str) -> DataFrame:
     return parts.select("file_name", *kept, number, "header", part)
 
 
-def _assemble_records(lines: DataFrame, sep: str) -> DataFrame:
-    """Records from the physical lines of split files. A line continues a record if an odd number of quotes precedes."""
-    text = decode_text("raw", UTF_8)
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
-    counted = lines.withColumns({"valid": is_utf8("raw"), "text": text, "quotes": quotes}).drop("raw")
-    continues = F.coalesce("quotes_before", F.lit(0)) % 2 == 1
-    stays_open = (F.coalesce("quotes_before", F.lit(0)) + F.col("quotes")) % 2 == 1
-    quotes_before = {"quotes_before": sum_of(F.col("quotes"))}
-    marked = materialize(with_earlier(counted, ["file_name"], ["line_number"], quotes_before))
-
-    # Each line is judged on its own, closed at both ends, so a stray quote never gathers the rest of its file.
-    closed = F.concat(F.when(continues, '"').otherwise(""), "text", F.when(stays_open, '"').otherwise(""))
+def _records_of_blocks(blocks: DataFrame, sep: str) -> DataFrame:
+    """The records of split files. Only a block's first and last part can belong to a longer record, so only they move."""
+    summaries = materialize(
+        _cut_into_records(blocks, _open_quotes(blocks)).select(
+            *_BLOCK_KEY,
+            "open_before",
+            "open_after",
+            is_utf8("content").alias("is_utf8"),
+            is_well_quoted("text", sep).alias("well_quoted"),
+            F.size("parts").alias("size"),
+            F.get("parts", 0).alias("first"),
+            F.try_element_at("parts", F.lit(-1)).alias("last"),
+        )
+    )
+    in_file, size = Window.partitionBy("file_name"), F.col("size")
     checks = {
-        "invalid_utf8": ~F.every("valid"),
-        "stray_quote": ~F.every(is_well_quoted(closed, sep)) | (F.sum("quotes") % 2 == 1),
-        "no_header": ~F.some(F.col("text").rlike(r"[^\r]")),
+        "invalid_utf8": ~F.every("is_utf8").over(in_file),
+        "stray_quote": ~F.every("well_quoted").over(in_file) | (F.max_by("open_after", "start").over(in_file) == 1),
+        "no_header": F.sum(size).over(in_file) == 0,
     }
-    defects = materialize(
-        marked.groupBy("file_name").agg(first_reason(checks).alias("defect")).where(F.col("defect").isNotNull())
+    begun = F.sum(size - F.col("open_before")).over(in_file.orderBy("start"))
+    places = {"defect": first_reason(checks), "parts_before": begun - size}
+    judged = materialize(summaries.drop("first", "last").withColumns(places))
+    sound = judged.where(F.col("defect").isNull())
+
+    outer = materialize(_joined_edges(summaries.select(*_BLOCK_KEY, "first", "last").join(sound, _BLOCK_KEY)))
+    headers = outer.where(F.col("record_number") == 1).select("file_name", F.col("record").alias("header"))
+    between = {"parts": F.slice("parts", 2, size - 2), "parts_before": F.col("parts_before") + 1}
+    inner = _cut_into_records(blocks, sound.where(size > 2).join(headers, "file_name")).withColumns(between)
+    return (
+        _numbered(inner, "record")
+        .unionByName(outer.join(headers, "file_name"))
+        .unionByName(judged.select("file_name", "defect").dropna().distinct(), allowMissingColumns=True)
     )
 
-    own_start = F.when(~continues, F.col("line_number"))
-    sound = join_lookup(marked, defects, ["file_name"], "left_anti")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "text")))["text"], "\n")
-    records = materialize(
-        with_earlier(sound, ["file_name"], ["line_number"], {"earlier_start": max_of(own_start)})
-        .groupBy("file_name", F.coalesce(own_start, "earlier_start").alias("first_line"))
-        .agg(joined.alias("text"))
-        .select("file_name", "first_line", F.posexplode(split_records("text")).alias("place", "record"))
-    )
-    numbered = with_row_number(records, ["file_name"], ["first_line", "place"], "record_number")
-    numbered = materialize(numbered.drop("first_line", "place"))
-    headers = numbered.where(F.col("record_number") == 1).select("file_name", F.col("record").alias("header"))
-    return join_lookup(numbered, headers, ["file_name"]).unionByName(defects, allowMissingColumns=True)
+
+def _open_quotes(blocks: DataFrame) -> DataFrame:
+    """For each block, the number of quotes, 0 or 1, that are open before it and after it."""
+    text = F.col("content").cast("string")
+    counted = blocks.withColumn("quotes", F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))))
+    so_far = F.sum("quotes").over(Window.partitionBy("file_name").orderBy("start"))
+    sides = {"open_before": so_far - F.col("quotes"), "open_after": so_far}
+    return counted.select(*_BLOCK_KEY, *((quotes % 2).cast("int").alias(name) for name, quotes in sides.items()))
+
+
+def _cut_into_records(blocks: DataFrame, open_quotes: DataFrame) -> DataFrame:
+    """Adds ``text`` and its ``parts``. A field that crosses an end of the block is closed there by an added quote."""
+    before, after = (F.repeat(F.lit('"'), F.col(side)) for side in ("open_before", "open_after"))
+    text = F.concat(before, decode_text(_unmarked(), UTF_8), after)
+    return join_lookup(blocks, open_quotes, _BLOCK_KEY).withColumn("text", text).withColumn("parts", split_records("text"))
+
+
+def _joined_edges(summaries: DataFrame) -> DataFrame:
+    """The numbered records that the ``first`` and ``last`` parts of the blocks form, without the added quotes."""
+    place, last_place = F.col("place"), F.col("size") - 1
+    edges = summaries.where(last_place >= 0).withColumn("place", F.explode(F.array_distinct(F.array(F.lit(0), last_place))))
+    part = F.when(place == 0, F.col("first")).otherwise(F.col("last"))
+    before = F.when(place == 0, F.col("open_before")).otherwise(0)
+    after = F.when(place == last_place, F.col("open_after")).otherwise(0)
+    piece = F.substr(part, before + 1, F.length(part) - before - after).alias("piece")
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("start", piece)))["piece"], "")
+    return edges.groupBy("file_name", (F.col("parts_before") + place + 1).alias("record_number")).agg(record.alias("record"))

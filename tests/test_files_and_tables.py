@@ -2,19 +2,23 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bankweave.database import new_table_name, working_database
 from bankweave.domain import BANKS
+from bankweave.session import session_settings
 from bankweave.sinks.batches import BatchTable, MergedTable
 from bankweave.sinks.files import write_csv, write_json_blocks, write_snapshot
 from bankweave.sinks.jdbc import write_jdbc
 from bankweave.sources.delimited import read_csv_glob, read_typed_csv
-from bankweave.sources.files import read_lines
+from bankweave.sources.files import read_lines, read_records
+from bankweave.sources.folders import BLOCK_BYTES_SETTING
 from bankweave.sources.jdbc import read_jdbc
 from bankweave.sources.quoted import read_quoted_csv
 from bankweave.workspace import materialize, shared_folder, temporary_results
@@ -46,6 +50,32 @@ def test_quoted_files_are_refused_whole_with_a_reason(spark, tmp_path, any_limit
     assert_same_rows(found.records.select("fields"), [[["x;\r\ny", 'say "hi"']]] + [[["1", "2"]]] * 3_000)
 
 
+def test_a_split_quoted_file_is_read_without_storing_its_records(spark, tmp_path):
+    records = [f'{n};"two\nlines"' for n in range(5_000)]
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    earlier = set(shared.rglob("*.parquet"))
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "9000"}):
+        found = read_records(spark, folder_of(tmp_path, a="\n".join(records).encode()), ";")
+    assert_same_rows(found, [("a.csv", None, number, records[0], record) for number, record in enumerate(records, 1)])
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in set(shared.rglob("*.parquet")) - earlier) < 100
+
+
+def test_quoted_records_may_cross_any_number_of_blocks(spark, tmp_path):
+    rng, files, expected = random.Random(0), {"blank": b"\r\n" * 30}, [("blank.csv", "no_header", None, None, None)]
+
+    def field():
+        content = "".join(rng.choices(["é", "😀", '""', ";", "\n", "\r\n", "\r"], k=rng.choice([0, 2, 40])))
+        return rng.choice(["x", f'"{content}"'])
+
+    for name in "abcdefghijklmnop":
+        records = [";".join(field() for _ in range(rng.randint(1, 3))) for _ in range(40)]
+        text = "".join(rng.choice(["\n", "\r\n", "\r", "\n" * 30]) + record for record in records)
+        files[name] = (text + rng.choice(["", "\n"])).encode(rng.choice(["utf-8", "utf-8-sig"]))
+        expected += [(f"{name}.csv", None, number, records[0], record) for number, record in enumerate(records, 1)]
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "25"}):
+        assert_same_rows(read_records(spark, folder_of(tmp_path, **files), ";"), expected)
+
+
 def test_a_typed_read_stops_at_a_line_that_does_not_fit(spark, tmp_path):
     folder = folder_of(tmp_path, a=b'any header\nS1;1.229;ALFA;\nS2;x;BETA\nS3;1;"a;b"\n')
     lenient = read_typed_csv(spark, folder, BANKS, ";", strict=False)
