@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankweave.domain import BANKS, COMPLAINTS, MATCH_THRESHOLD, REGISTRY_MARKER, clean_reported_name
+from bankweave.domain import BANKS, MATCH_THRESHOLD, REGISTRY_MARKER
 from bankweave.functions.columns import column
 from bankweave.functions.json_records import FIELDS_TYPE, member_fields
 from bankweave.functions.text import remove_marker
@@ -22,10 +22,10 @@ from bankweave.sinks.batches import BatchTable
 from bankweave.sinks.files import append_named_fields
 from bankweave.sources.tables import read_table
 from bankweave.streaming.consumers import enrich_stream
-from bankweave.streaming.messages import POSITION, POSITION_SCHEMA
+from bankweave.streaming.messages import POSITION, POSITION_SCHEMA, topic_complaints
 from bankweave.streaming.replay import archived_topic
 from bankweave.streaming.topic_job import lookup_loader, split_unusable
-from bankweave.workspace import cached, scratch_path
+from bankweave.workspace import materialize, scratch_path
 
 _MERGED_SCHEMA = f"{POSITION_SCHEMA}, merged_fields {FIELDS_TYPE}"
 
@@ -62,11 +62,13 @@ def enrich_from_any_lookup(
     def deliver(linked: DataFrame, batch_id: int) -> None:
         matched, rejects = split_unusable(linked)
         fields = merge_fields(F.col("members"), F.col(MATCH), linked.schema[MATCH].dataType.names)
-        with cached(matched.select(*POSITION, fields.alias("merged_fields"))) as merged:
-            write = partial(append_named_fields, merged, "merged_fields")
-            output.commit(write, batch_id, {"merged": merged, "rejects": rejects})
+        # Listed members are far larger than their message, so they are made last and only ever kept compressed.
+        listed = matched.withColumn("members", member_fields("payload"))
+        merged = materialize(listed.select(*POSITION, fields.alias("merged_fields")))
+        write = partial(append_named_fields, merged, "merged_fields")
+        output.commit(write, batch_id, {"merged": merged, "rejects": rejects})
 
-    enrich_stream(_with_members(messages), load_lookup, link, deliver, f"{root}/checkpoint", follow)
+    enrich_stream(topic_complaints(messages), load_lookup, link, deliver, f"{root}/checkpoint", follow)
     return output
 
 
@@ -75,15 +77,6 @@ def merged_messages(output: BatchTable) -> DataFrame:
     return output.read_attached("merged", _MERGED_SCHEMA)
 
 
-def _with_members(messages: DataFrame) -> DataFrame:
-    named = F.filter("members", lambda member: member["field_name"] == COMPLAINTS["instituicao"].header)
-    return (
-        messages.withColumn("members", member_fields("payload"))
-        .withColumns({"readable": F.col("members").isNotNull(), "instituicao": F.get(named, 0)["field_value"]})
-        .withColumn("clean_name", clean_reported_name())
-    )
-
-
 def stream_enrich_any_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the topic from the bank table and from the registry, keeping every member and every lookup column."""
 

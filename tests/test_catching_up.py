@@ -8,6 +8,7 @@ from unittest.mock import patch
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql.types import ArrayType
 
 from bankweave.operators import signatures
 from bankweave.plans.lookup import bank_versions
@@ -73,6 +74,16 @@ def test_values_stand_under_their_names_while_members_and_lookup_columns_change(
     assert sorted(list(record.items()) for record in csv_records(output.path)) == sorted(list(r.items()) for r in expected)
 
 
+def test_a_batch_is_cached_without_its_listed_members(spark, tmp_path):
+    topic = topic_of(spark, tmp_path / "topic", json.dumps({NAME: "BANCO ALFA", "size": 3}))
+    lookup = spark.createDataFrame([("BANCO ALFA",)], "name string")
+    with patch.object(type(lookup), "persist", autospec=True, side_effect=type(lookup).persist) as persist:
+        output = any_lookup.enrich_from_any_lookup(topic.subscribe(spark), lambda: lookup, "name", str(tmp_path))
+    kept = [field.dataType for call in persist.call_args_list for field in call.args[0].schema]
+    assert kept and not any(isinstance(kind, ArrayType) for kind in kept)
+    assert list(csv_records(output.path)) == [{NAME: "BANCO ALFA", "size": "3", "name": "BANCO ALFA"}]
+
+
 def test_bad_and_unmatched_messages_are_rejected_once(spark, job, odd_tables, tmp_path):
     topic = FolderChannel(str(tmp_path / "topic"), TOPIC)
     topic.publish(odd_tables.read("topic_messages"))
