@@ -23,7 +23,8 @@ def match_names(
     best = best_matches(records.select(column(name)), lookup.select(column(lookup_name)), threshold)
     firsts = first_per_key(lookup, [lookup_name], order_by)
     rows = firsts.select(column(lookup_name).alias("name"), F.struct("*").alias(MATCH))
-    return best.join(rows, "name").select(F.col("probe").alias(name), MATCH, "score")
+    # The planner would broadcast the whole lookup, and in a stream once for every batch.
+    return best.join(rows.hint("merge"), "name").select(F.col("probe").alias(name), MATCH, "score")
 
 
 def fuzzy_join(

@@ -130,6 +130,9 @@ class NameSearch:
                 yield batch.append_column("score", scores).filter(pc.greater_equal(scores, threshold))
 
         texts = self.names.select("id", "name")
+        if self._is_large:
+            # Judged by their compressed size, all names would be broadcast for every search.
+            texts = texts.repartition(self._tasks, "id").hint("shuffle_hash")
         return (
             candidates.repartition(self._tasks, "probe_id", "name_id")
             .distinct()

@@ -10,7 +10,7 @@ import pytest
 from bankweave.functions.similarity import score_batch
 from bankweave.operators import clustering, signatures, similarity_join
 from bankweave.operators.approximate_join import approximate_matches
-from bankweave.operators.fuzzy import fuzzy_join
+from bankweave.operators.fuzzy import fuzzy_join, match_names
 from bankweave.operators.similarity_join import (
     MANY_NAMES_SETTING,
     NameSearch,
@@ -121,6 +121,15 @@ def test_the_search_is_an_equi_join(spark, low_limits, capsys):
     assert not any(step in plan for step in ("CartesianProduct", "Broadcast", "SinglePartition"))
 
 
+def test_many_names_are_matched_without_a_broadcast_of_the_lookup(spark, capsys):
+    records, lookup = (spark.range(start, start + 300).selectExpr("id", "md5(string(id)) AS text") for start in (0, 200))
+    with session_settings(spark, {MANY_NAMES_SETTING: "0"}):
+        matches = match_names(records, lookup, "text", "text", ["id"], 90)
+        assert sorted(row.match.id for row in matches.collect()) == list(range(200, 300))
+    matches.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_threshold_must_be_a_score(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_pairs(table(spark, NAMES), table(spark, NAMES), 0)
