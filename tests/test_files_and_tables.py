@@ -21,7 +21,7 @@ from bankweave.sources.files import read_lines, read_records
 from bankweave.sources.folders import BLOCK_BYTES_SETTING
 from bankweave.sources.jdbc import read_jdbc
 from bankweave.sources.quoted import read_quoted_csv
-from bankweave.workspace import materialize, shared_folder, temporary_results
+from bankweave.workspace import materialize, scratch_path, shared_folder, temporary_results
 from tests.awkward import ODD_TEXTS
 from tests.comparing import assert_same_rows, rows_of
 
@@ -52,12 +52,12 @@ def test_quoted_files_are_refused_whole_with_a_reason(spark, tmp_path, any_limit
 
 def test_a_split_quoted_file_is_read_without_storing_its_records(spark, tmp_path):
     records = [f'{n};"two\nlines"' for n in range(5_000)]
-    shared = Path(urlsplit(shared_folder(spark)).path)
-    earlier = set(shared.rglob("*.parquet"))
+    own_folder = Path(urlsplit(scratch_path(spark, "step")).path).parent
+    earlier = set(own_folder.rglob("*.parquet"))
     with session_settings(spark, {BLOCK_BYTES_SETTING: "9000"}):
         found = read_records(spark, folder_of(tmp_path, a="\n".join(records).encode()), ";")
     assert_same_rows(found, [("a.csv", None, number, records[0], record) for number, record in enumerate(records, 1)])
-    assert 0 < sum(pq.read_metadata(file).num_rows for file in set(shared.rglob("*.parquet")) - earlier) < 100
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in set(own_folder.rglob("*.parquet")) - earlier) < 100
 
 
 def test_quoted_records_may_cross_any_number_of_blocks(spark, tmp_path):
