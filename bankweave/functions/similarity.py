@@ -59,6 +59,15 @@ class PairScorer:
         letters, self._alphabet = _numbered(texts.to_numpy(zero_copy_only=False))
         widest = _MOST_WORDS * _WORD_BITS
         self._letters_from = np.lib.stride_tricks.sliding_window_view(np.pad(letters, (0, widest)), widest)
+        self._frequency_rank = np.argsort(np.argsort(-np.bincount(letters)))
+
+    def letter_counts(self, texts: slice, counters: int) -> np.ndarray:
+        """``[counter, text]`` counts of the letters, the most frequent first. Rarer letters share these counters."""
+        sizes, start = self.sizes[texts], self._starts[texts.start]
+        counter = (self._frequency_rank % counters).take(self._letters_from[start : start + sizes.sum(), 0])
+        cells = counter * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)
+        counts = np.bincount(cells, minlength=counters * len(sizes)).reshape(counters, -1)
+        return counts.astype(np.min_scalar_type(sizes.max()))
 
     def scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``indel_ratio`` of the texts with these numbers. It is quickest if few different ones are on the left."""

@@ -131,11 +131,6 @@ def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Names
             yield step["id"].to_numpy(), Names(step["name"].to_numpy(zero_copy_only=False))
 
 
-def letter_summaries(profile: Profile, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """64 bits for each whole name. Two names are at least as many edits apart as they have differing bits."""
-    return np.concatenate([_letter_counts(names, profile)[1][names.starts] for _, names in steps(batches)])
-
-
 def _key_rows(profile: Profile, ids, names: Names, places, keys, edits_before) -> pa.RecordBatch:
     before, after = _letter_counts(names, profile)
     owner = names.owner[places]

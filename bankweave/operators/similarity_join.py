@@ -13,18 +13,18 @@ from math import isqrt
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankweave.functions.similarity import score_batch
 from bankweave.operators import signatures
 from bankweave.operators.fields import computed_once
-from bankweave.operators.ranking import best_per_key
-from bankweave.operators.tiled_join import PAIR_SCHEMA, tiled_pairs
+from bankweave.operators.ranking import top_per_key, window_of
+from bankweave.operators.tiled_join import PAIR_SCHEMA, in_parts, tiled_pairs
 from bankweave.workspace import BatchMemory, materialize, store, task_count
 
 # Below this score, names that share long legal forms can no longer be told apart by their keys, and a search costs
-# far more. It therefore pays to settle first those that reach it.
+# far more. Unless only a probe's first few pairs are wanted, it pays to settle first those that reach it.
 CHEAP_THRESHOLD = 90
 MANY_NAMES_SETTING = "spark.bankweave.manyNames"
 DEFAULT_MANY_NAMES = 25_000
@@ -68,15 +68,12 @@ class NameSearch:
 
     def similar_pairs(self, probes: DataFrame, threshold: float, within: bool = False) -> DataFrame:
         """All pairs of these rows of ``names`` and an indexed name. Within one set, the longer of two searches."""
-        if not 0 < threshold <= 100:
-            raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
-        profile, index_keys = self._trigram_index
-        if threshold < CHEAP_THRESHOLD:
+        if _needs_tiles(threshold):
             stored = store(probes.select("id", "name"))
-            probe_parts, name_parts = map(self._tile_parts, (stored.row_count, self.indexed_count))
-            pairs = tiled_pairs(stored.table, probe_parts, self.indexed, name_parts, profile, threshold)
+            pairs = tiled_pairs(self._tile_parts(stored.table, stored.row_count), self._indexed_parts, threshold)
             longer = "length(probe) > length(name) OR length(probe) = length(name) AND probe > name"
             return pairs.where(longer) if within else pairs
+        profile, index_keys = self._trigram_index
         # A longer partner may be further away.
         edits_per_letter = 2 * (100 - threshold) / (100 if within else threshold)
         probe_keys = self.keys(probes, partial(signatures.probe_keys, profile, edits_per_letter))
@@ -90,6 +87,18 @@ class NameSearch:
         cheap = materialize(self.similar_pairs(self.inexact, CHEAP_THRESHOLD))
         return cheap.union(self.similar_pairs(self.unsettled_by(cheap), threshold))
 
+    def leading_pairs(self, threshold: float, count: int) -> DataFrame:
+        """The first ``count`` pairs of each inexact probe, by highest score and then smallest name.
+
+        Tiles drop a probe's other pairs themselves, so a single pass shuffles little however many names are alike.
+        """
+        if _needs_tiles(threshold):
+            probe_parts = self._tile_parts(self.inexact, self.name_count - self.indexed_count)
+            pairs = tiled_pairs(probe_parts, self._indexed_parts, threshold, count)
+        else:
+            pairs = self.similar_pairs(self.inexact, threshold)
+        return top_per_key(pairs, ["probe"], _best_first(), count, "rank").drop("rank")
+
     def unsettled_by(self, pairs: DataFrame) -> DataFrame:
         """The inexact probes that are in none of the pairs."""
         return self.inexact.join(pairs.select(F.col("probe").alias("name")).distinct(), "name", "left_anti")
@@ -154,10 +163,15 @@ class NameSearch:
 
         return memory.get(self._index_version, build) if memory else build()
 
-    def _tile_parts(self, name_count: int) -> int:
+    @cached_property
+    def _indexed_parts(self) -> DataFrame:
+        return materialize(self._tile_parts(self.indexed, self.indexed_count))
+
+    def _tile_parts(self, names: DataFrame, name_count: int) -> DataFrame:
         """The parts of one side: enough to give every core a few tiles, and more only where a part would be too large."""
         busy = isqrt(2 * self.names.sparkSession.sparkContext.defaultParallelism)
-        return max(1, min(busy, name_count // FEWEST_NAMES_PER_PART), -(-name_count // MOST_NAMES_PER_PART))
+        parts = max(1, min(busy, name_count // FEWEST_NAMES_PER_PART), -(-name_count // MOST_NAMES_PER_PART))
+        return in_parts(names, parts)
 
     def _join_side(self, keys: DataFrame, name_count: int) -> DataFrame:
         """The keys of a few names, as of one micro-batch, are measured and broadcast, so the many need no shuffle."""
@@ -179,16 +193,24 @@ def similar_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> Data
     return search.similar_pairs(search.names.where("probing"), threshold)
 
 
-def closest_pairs(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """As ``similar_pairs``, but an equal name, or else those that reach ``CHEAP_THRESHOLD``, displace a probe's others."""
+def closest_pairs(probes: DataFrame, names: DataFrame, threshold: float, count: int | None = None) -> DataFrame:
+    """As ``similar_pairs``, but an equal name, or else those that reach ``CHEAP_THRESHOLD``, displace a probe's others.
+
+    With ``count``, a probe keeps only that many of them, by highest score and then smallest name.
+    """
     search = NameSearch(probes, names)
-    return search.equal_pairs().union(search.nearest_pairs(threshold))
+    if count is None:
+        return search.equal_pairs().union(search.nearest_pairs(threshold))
+    best = F.first("score").over(window_of(["probe"], _best_first()))
+    leading = search.leading_pairs(threshold, count).withColumn("best", best)
+    nearest = leading.where(f"score >= {CHEAP_THRESHOLD} OR best < {CHEAP_THRESHOLD}").drop("best")
+    return search.equal_pairs().union(nearest)
 
 
 def best_matches(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """For each probe the name with the highest score, if that reaches the threshold. Ties go to the smallest name."""
     search = NameSearch(probes, names)
-    return search.equal_pairs().union(best_per_key(search.nearest_pairs(threshold), ["probe"], "score", ["name"]))
+    return search.equal_pairs().union(search.leading_pairs(threshold, 1))
 
 
 def similar_within(names: DataFrame, threshold: float) -> DataFrame:
@@ -196,3 +218,13 @@ def similar_within(names: DataFrame, threshold: float) -> DataFrame:
     search = NameSearch(names.limit(0), names)
     pairs = search.similar_pairs(search.names, threshold, within=True)
     return pairs.selectExpr("least(probe, name) AS name_a", "greatest(probe, name) AS name_b", "score")
+
+
+def _needs_tiles(threshold: float) -> bool:
+    if not 0 < threshold <= 100:
+        raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
+    return threshold < CHEAP_THRESHOLD
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.col("name")]

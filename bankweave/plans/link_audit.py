@@ -46,8 +46,8 @@ def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the worklist for manual linking: every name that found no bank, with up to three near misses."""
-    names = _name_counts(spark, data_dir)
-    pairs = closest_pairs(names.select("clean_name"), read_lookup_names(spark, data_dir), NEAR_MISS_THRESHOLD)
+    names, lookup_names = _name_counts(spark, data_dir), read_lookup_names(spark, data_dir)
+    pairs = closest_pairs(names.select("clean_name"), lookup_names, NEAR_MISS_THRESHOLD, NEAR_MISSES_PER_NAME)
     nearest = (
         top_per_key(pairs, ["probe"], _best_first(), NEAR_MISSES_PER_NAME, "rank")
         .groupBy(F.col("probe").alias("clean_name"))

@@ -5,10 +5,11 @@ from itertools import product
 from string import ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from bankweave.functions.similarity import score_batch
-from bankweave.operators import clustering, signatures, similarity_join
+from bankweave.operators import clustering, signatures, similarity_join, tiled_join
 from bankweave.operators.approximate_join import approximate_matches
 from bankweave.operators.fuzzy import fuzzy_join, match_names
 from bankweave.operators.similarity_join import (
@@ -19,6 +20,7 @@ from bankweave.operators.similarity_join import (
     similar_pairs,
     similar_within,
 )
+from bankweave.plans.link_audit import unmatched_name_candidates
 from bankweave.session import session_settings
 from tests.awkward import NAMES, mistype
 from tests.brute_force.names import groups
@@ -42,6 +44,25 @@ def table(spark, names):
     return spark.createDataFrame(pa.table({"text": pa.array([*names, *names, "", None], pa.string())}))
 
 
+def plan_metric(plan, step, metric):
+    """What the steps of this name counted while the plan ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return plan_metric(plan.executedPlan(), step, metric)
+    if plan.nodeName().endswith("QueryStage"):
+        return plan_metric(plan.plan(), step, metric)
+    own = plan.metrics().apply(metric).value() if plan.nodeName() == step else 0
+    return own + sum(plan_metric(plan.children().apply(n), step, metric) for n in range(plan.children().size()))
+
+
+def worklist(spark, folder, reported, banks):
+    """The rows of the worklist for these names, and the plan that gave them."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.table({"instituicao": reported}), folder / "complaints.parquet")
+    pq.write_table(pa.table({"banco_ds_nome": banks}), folder / "bank_lookup.parquet")
+    found = unmatched_name_candidates(spark, str(folder))
+    return found.collect(), found._jdf.queryExecution().executedPlan()
+
+
 @pytest.mark.parametrize("threshold", [40, 75, 85, 90, 92.5, 100])
 def test_no_pair_is_lost_or_repeated(spark, threshold):
     probes, names = spellings(threshold), spellings(-1)
@@ -79,6 +100,47 @@ def test_a_low_threshold_shuffles_names_but_no_candidate_pairs(spark, monkeypatc
     assert_same_rows(similar_within(table(spark, names), 85), within)
 
 
+def test_the_worklist_shuffles_in_proportion_to_the_names(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 50)
+    rng, shuffled = random.Random(8), {}
+    for count in (100, 400):
+        banks = [f"BANCO {''.join(rng.choices(ascii_uppercase, k=20))}" for _ in range(count)]
+        reported = [f"{bank[:-3]}???" for bank in banks]
+        rows, plan = worklist(spark, tmp_path / str(count), reported, banks)
+        assert sorted((row.clean_name, row.candidate_name) for row in rows) == sorted(zip(reported, banks))
+        shuffled[count] = plan_metric(plan, "Exchange", "shuffleRecordsWritten")
+    assert 0 < shuffled[400] <= 4 * shuffled[100]
+
+
+def test_a_crowd_of_near_misses_is_trimmed_where_it_is_scored(spark, tmp_path):
+    reported, banks = (
+        [f"COOPERATIVA DE CRÉDITO DO VALE {''.join(brand)}" for brand in product(letters, repeat=5)]
+        for letters in ("123", "456")
+    )
+    rows, plan = worklist(spark, tmp_path, reported, banks)
+    assert sorted((row.clean_name, row.candidate_rank, row.candidate_name) for row in rows) == [
+        (name, rank, bank) for name in reported for rank, bank in enumerate(banks[:3], start=1)
+    ]
+    searched = sum(plan_metric(plan, step, "pythonNumRowsReceived") for step in ("MapInArrow", "FlatMapGroupsInArrow"))
+    assert searched == len(rows)
+
+
+@pytest.mark.parametrize("threshold, count", [(40, 3), (85, 1), (85, 3), (90, 2)])
+def test_the_first_closest_pairs_are_those_of_all_pairs(spark, monkeypatch, threshold, count):
+    monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 150)
+    for limit in ("_PROBES_PER_BLOCK", "_SUMS_PER_STEP", "_PAIRS_PER_STEP"):
+        monkeypatch.setattr(tiled_join, limit, 16)
+    monkeypatch.setattr(tiled_join, "_NAMES_PER_BLOCK", 4)
+    probes = spellings(9) | {"A" * size + "B" for size in (253, 254, 255, 300)} | {"BANCO Q!"}
+    names = spellings(10) | {"A" * size for size in (230, 255, 256)} | {f"BANCO Q{last}" for last in "😀\ufb01zÉ"}
+    pairs, expected = every_pair(probes, names, threshold), []
+    for probe in probes:
+        own = sorted((pair for pair in pairs if pair[0] == probe), key=lambda pair: (-pair[2], pair[1]))
+        level = max((level for level in (90, 100) for pair in own if pair[2] >= level), default=0)
+        expected += [pair for pair in own[:count] if pair[2] >= level]
+    assert_same_rows(closest_pairs(table(spark, probes), table(spark, names), threshold, count), expected)
+
+
 @pytest.mark.parametrize("probes, names", [(NAMES, []), ([], NAMES), ([], [])])
 def test_a_low_threshold_finds_nothing_beside_an_empty_side(spark, probes, names):
     assert rows_of(best_matches(table(spark, probes), table(spark, names), 85)) == []
