@@ -61,7 +61,7 @@ class BatchTable:
         together(
             self.spark,
             partial(write, draft),
-            *(partial(table.write.parquet, f"{draft}/_attached/{name}") for name, table in (attached or {}).items()),
+            *(partial(table.write.parquet, attached_path(draft, name)) for name, table in (attached or {}).items()),
         )
         storage.rename(self.spark, draft, self._folder(batch_id))
 
@@ -75,7 +75,7 @@ class BatchTable:
 
     def read_attached(self, name: str, schema: StructType | str, first: int = 0) -> DataFrame:
         """One attached table over the batches from ``first`` on."""
-        folders = [f"{self._folder(n)}/_attached/{name}" for n in self.ids() if n >= first]
+        folders = [attached_path(self._folder(n), name) for n in self.ids() if n >= first]
         return self.spark.read.load(folders, "parquet", schema) if folders else empty_table(self.spark, schema)
 
     def not_yet_in(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,6 +118,11 @@ class MergedTable:
         return self.combine(self.snapshots.read(latest, latest).unionByName(self.changes.read(latest + 1)))
 
 
+def attached_path(batch_folder: str, name: str) -> str:
+    """Where a batch, or its draft, keeps the attached table of this name."""
+    return f"{batch_folder}/_attached/{name}"
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the planner knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*").limit(0)

@@ -62,16 +62,18 @@ def write_snapshot(rows: DataFrame, path: str, headers: Mapping[str, str], sep:
     write_csv(rows.select(*(column(name).alias(header) for name, header in headers.items())), path, sep)
 
 
-def append_named_fields(records: DataFrame, fields: str, path: str) -> None:
+def append_named_fields(records: DataFrame, fields: str, path: str, keys: Sequence[str] = ()) -> None:
     """Add records that differ in their fields, an array of ``field_name`` and ``field_value``, to a CSV output.
 
     Records with the same names in the same order share a ``layout=<hash>`` folder, whose every file starts with those
     names. Null is an empty field and empty text is ``""``. A common layout is dealt over as many parts as there are
-    shuffle partitions. ``records`` is read twice.
+    shuffle partitions, by the ``keys`` that tell records apart or else by all columns. The headers take a pass of their
+    own over ``records``, which with ``keys`` reads no field values.
     """
     names, values = column(fields)["field_name"], column(fields)["field_value"]
     parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    file = F.xxhash64(names).alias("layout"), F.pmod(F.xxhash64(*map(column, records.columns)), F.lit(parts)).alias("part")
+    part = F.pmod(F.xxhash64(*map(column, keys or records.columns)), F.lit(parts))
+    file = F.xxhash64(names).alias("layout"), part.alias("part")
     layouts = records.select(*file, names.alias("names")).distinct()
     headers = layouts.select("layout", "part", F.lit(False).alias("is_data"), _csv_line(F.col("names")).alias("line"))
     lines = headers.union(records.select(*file, F.lit(True), _csv_line(values)))

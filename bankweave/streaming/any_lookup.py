@@ -7,7 +7,6 @@ columns that the lookup had when the message's batch was handled.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from bankweave.functions.json_records import FIELDS_TYPE, member_fields
 from bankweave.functions.text import remove_marker
 from bankweave.operators.fuzzy import fuzzy_join
 from bankweave.operators.joins import MATCH
-from bankweave.sinks.batches import BatchTable
+from bankweave.sinks.batches import BatchTable, attached_path
 from bankweave.sinks.files import append_named_fields
 from bankweave.sources.tables import read_table
 from bankweave.streaming.consumers import enrich_stream
@@ -64,9 +63,12 @@ def enrich_from_any_lookup(
         fields = merge_fields(F.col("members"), F.col(MATCH), linked.schema[MATCH].dataType.names)
         # Listed members are far larger than their message, so they are made last and only ever kept compressed.
         listed = matched.withColumn("members", member_fields("payload"))
-        merged = materialize(listed.select(*POSITION, fields.alias("merged_fields")))
-        write = partial(append_named_fields, merged, "merged_fields")
-        output.commit(write, batch_id, {"merged": merged, "rejects": rejects})
+
+        def write(draft: str) -> None:
+            merged = materialize(listed.select(*POSITION, fields.alias("merged_fields")), attached_path(draft, "merged"))
+            append_named_fields(merged, "merged_fields", draft, POSITION)
+
+        output.commit(write, batch_id, {"rejects": rejects})
 
     enrich_stream(topic_complaints(messages), load_lookup, link, deliver, f"{root}/checkpoint", follow)
     return output

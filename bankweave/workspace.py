@@ -114,9 +114,15 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
     return Stored(spark.read.schema(rows.schema).parquet(path), observed["row_count"], observed["byte_count"], observed)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once, for a result that several later steps read."""
-    return store(rows).table
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """``rows`` computed once, for a result that several later steps read.
+
+    A result that is also an output is given its ``path``, which must be new, and so needs no copy in the shared folder.
+    """
+    if path is None:
+        return store(rows).table
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -2,12 +2,14 @@
 
 import csv
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import ArrayType
 
 from bankweave.operators import signatures
@@ -38,6 +40,19 @@ def csv_records(folder):
             yield from csv.DictReader(lines)
 
 
+@contextmanager
+def watched_writes(file_format):
+    """The DataFrames that the block writes in this format."""
+    written, write = [], getattr(DataFrameWriter, file_format)
+
+    def watched(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, file_format, watched):
+        yield written
+
+
 def test_a_stop_in_mid_backlog_loses_and_doubles_nothing(spark, odd_tables, tmp_path):
     expected = list(messages.delivery_links(odd_tables))
     limit, loads = len(expected) // 2 + 1, []
@@ -84,6 +99,32 @@ def test_a_batch_is_cached_without_its_listed_members(spark, tmp_path):
     assert list(csv_records(output.path)) == [{NAME: "BANCO ALFA", "size": "3", "name": "BANCO ALFA"}]
 
 
+def test_merged_messages_are_stored_once_and_their_values_read_once(spark, tmp_path, capsys):
+    topic = topic_of(spark, tmp_path / "topic", json.dumps({NAME: "BANCO ALFA", "size": 3}))
+    lookup = spark.createDataFrame([("BANCO ALFA",)], "name string")
+    with watched_writes("parquet") as tables, watched_writes("text") as texts:
+        any_lookup.enrich_from_any_lookup(topic.subscribe(spark), lambda: lookup, "name", str(tmp_path))
+    assert sum("merged_fields" in rows.columns for rows in tables) == 1
+    texts[0].explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sum("field_value" in scan for scan in scans) == 1
+
+
+def test_repeated_nameless_and_empty_batches_keep_their_rows(spark, tmp_path, any_limits):
+    # These messages, the broken one too, are made up for the test.
+    good, unusable = json.dumps({NAME: "BANCO ALFA", "size": None}).encode(), [None, b"", b"{}", b'{"cut']
+    topic, sent_at = FolderChannel(str(tmp_path / "topic"), TOPIC, files_per_batch=1), datetime(2023, 3, 1, tzinfo=UTC)
+    for batch in [(0, 7, sent_at, good)] * 2 + [(0, None, None, good)], [(1, 0, sent_at, bad) for bad in unusable], []:
+        topic.publish(spark.createDataFrame(batch, TOPIC.schema).coalesce(1))
+    lookup = materialize(spark.createDataFrame([("BANCO ALFA",), ("BANCO ALFA",), ("",), (None,)], "name string"))
+    output = any_lookup.enrich_from_any_lookup(topic.subscribe(spark), lambda: lookup, "name", str(tmp_path))
+
+    merged = any_lookup.merged_messages(output).select("topic_offset", "merged_fields.field_value")
+    assert_same_rows(merged, [(offset, ["BANCO ALFA", None, "BANCO ALFA"]) for offset in (7, 7, None)])
+    assert list(csv_records(output.path)) == [{NAME: "BANCO ALFA", "size": "", "name": "BANCO ALFA"}] * 3
+    assert_same_rows(output.read_attached("rejects", "payload binary"), [(bad,) for bad in unusable])
+
+
 def test_bad_and_unmatched_messages_are_rejected_once(spark, job, odd_tables, tmp_path):
     topic = FolderChannel(str(tmp_path / "topic"), TOPIC)
     topic.publish(odd_tables.read("topic_messages"))
