fuzzy_threshold_sweep: shuffle each name once for both forms

Symptom: The reported names were shuffled several times, once as raw and once as clean each time.
Evidence: At ten times sf0.1 the query shuffled 64.0 MB in 13 stages and read 2,053,840 rows; at sf0.1 it shuffled 4.8 MB. Regrouping by form and then joining to the scores took 11 MB each.
Fix: Only the counts per stored name are kept. One grouping by name then adds up the lines of both forms and picks up the best score, in place of the regrouping and the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 811 s, shuffle 0.64 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.63 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 80 -> 69 MB; at 6 GB of input CPU 27412 -> 18846 s, shuffle 3.94 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 8.48 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 1 GB of input CPU 1089 -> 788 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 80 -> 69 MB.

@@ -84,27 +84,24 @@ def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the names and lines that would link at each threshold from 85 up, raw and cleaned, from one search."""
     forms = F.create_map(F.lit("raw"), F.col("instituicao"), F.lit("clean"), clean_reported_name())
-    names = store(
-        read_table(spark, data_dir, "complaints")
-        .groupBy("instituicao")
-        .count()
-        .select(F.explode(forms).alias("name_form", "probe"), "count")
-        .groupBy("name_form", "probe")
-        .agg(F.sum("count").alias("lines")),
-        all_lines=F.sum(F.when(F.col("name_form") == "raw", F.col("lines"))),
-    )
-    best = best_matches(names.table.select("probe"), read_lookup_names(spark, data_dir), NEAR_MISS_THRESHOLD)
+    counted = store(read_table(spark, data_dir, "complaints").groupBy("instituicao").count(), all_lines=F.sum("count"))
+    names = counted.table.select(F.explode(forms).alias("name_form", "probe"), "count")
+    best = best_matches(names.select("probe"), read_lookup_names(spark, data_dir), NEAR_MISS_THRESHOLD)
+    lines = [F.sum(F.when(F.col("name_form") == form, F.col("count"))).alias(form) for form in ("raw", "clean")]
+    # One shuffle adds up a name's lines in both forms and brings them to its score.
+    scored = names.unionByName(best, allowMissingColumns=True).groupBy("probe").agg(F.max("score").alias("score"), *lines)
     reached = F.explode(F.sequence(F.lit(NEAR_MISS_THRESHOLD), F.floor("score").cast("int"))).alias("threshold")
     every_row = spark.range(NEAR_MISS_THRESHOLD, 101, numPartitions=1).select(
         F.explode(F.lit(["raw", "clean"])), F.col("id").cast("int"), F.lit(0)
     )
     return (
-        names.table.join(best, "probe")
+        scored.where(F.col("score").isNotNull())
+        .unpivot("score", ["raw", "clean"], "name_form", "lines")
         .select("name_form", reached, "lines")
         .union(every_row)
         .groupBy("name_form", "threshold")
         .agg(F.count_if(F.col("lines") > 0).alias("matched_names"), F.sum("lines").alias("matched_lines"))
-        .withColumn("line_share", F.col("matched_lines") / F.lit(names.measures["all_lines"]).cast("double"))
+        .withColumn("line_share", F.col("matched_lines") / F.lit(counted.measures["all_lines"]).cast("double"))
     )
 
 

@@ -20,7 +20,7 @@ from bankweave.operators.similarity_join import (
     similar_pairs,
     similar_within,
 )
-from bankweave.plans.link_audit import unmatched_name_candidates
+from bankweave.plans.link_audit import fuzzy_threshold_sweep, unmatched_name_candidates
 from bankweave.session import session_settings
 from tests.awkward import NAMES, mistype
 from tests.brute_force.names import groups
@@ -55,11 +55,15 @@ def plan_metric(plan, step, metric):
 
 
 def worklist(spark, folder, reported, banks):
-    """The rows of the worklist for these names, and the plan that gave them."""
+    return audit(unmatched_name_candidates, spark, folder, reported, banks)
+
+
+def audit(query, spark, folder, reported, banks):
+    """The rows of the query for these names, and the plan that gave them."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(pa.table({"instituicao": reported}), folder / "complaints.parquet")
-    pq.write_table(pa.table({"banco_ds_nome": banks}), folder / "bank_lookup.parquet")
-    found = unmatched_name_candidates(spark, str(folder))
+    pq.write_table(pa.table({"instituicao": pa.array(reported, pa.string())}), folder / "complaints.parquet")
+    pq.write_table(pa.table({"banco_ds_nome": pa.array(banks, pa.string())}), folder / "bank_lookup.parquet")
+    found = query(spark, str(folder))
     return found.collect(), found._jdf.queryExecution().executedPlan()
 
 
@@ -125,6 +129,25 @@ def test_a_crowd_of_near_misses_is_trimmed_where_it_is_scored(spark, tmp_path):
     assert searched == len(rows)
 
 
+def test_the_sweep_shuffles_a_name_once_for_both_forms(spark, tmp_path):
+    banks = [f"BANCO {letter * 9}" for letter in ascii_uppercase]
+    rows, plan = audit(fuzzy_threshold_sweep, spark, tmp_path, banks * 2, banks)
+    assert [row[2:] for row in rows] == [(26, 52, 1)] * 32
+    names, scores, totals = len(banks), len(banks), 2 * len(rows)
+    assert 0 < plan_metric(plan, "Exchange", "shuffleRecordsWritten") <= names + scores + totals
+    assert not any(step in plan.toString() for step in ("SortMergeJoin", "HashJoin"))
+
+
+def test_the_sweep_counts_repeated_and_nameless_lines(spark, tmp_path, any_limits):
+    reported = ["BANCO ALFA", "BANCO ALFA", "BANCO ALFA (conglomerado)", "BANCO ALFO", " ", "", None, None]
+    rows, _ = audit(fuzzy_threshold_sweep, spark, tmp_path, reported, ["BANCO ALFA", "BANCO ALFA", " ", "", None])
+    up_to_90, above_90 = {"raw": (3, 4, 0.5), "clean": (2, 4, 0.5)}, {"raw": (2, 3, 0.375), "clean": (1, 3, 0.375)}
+    keys = list(product(["clean", "raw"], range(85, 101)))
+    assert sorted(rows) == [(form, level, *(up_to_90 if level <= 90 else above_90)[form]) for form, level in keys]
+    rows, _ = audit(fuzzy_threshold_sweep, spark, tmp_path / "empty", [], ["BANCO ALFA"])
+    assert sorted(rows) == [(*key, 0, 0, None) for key in keys]
+
+
 @pytest.mark.parametrize("threshold, count", [(40, 3), (85, 1), (85, 3), (90, 2)])
 def test_the_first_closest_pairs_are_those_of_all_pairs(spark, monkeypatch, threshold, count):
     monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 150)
