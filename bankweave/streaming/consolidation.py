all_channels_bank_quarters: reduce reports before one join

Symptom: Every single report was stored and read back four times, and the join to the banks ran once for each of the two outputs.
Evidence: At ten times sf0.1 the query read 9,150,444 rows for 1,502,566 reports, in 29 stages with 17 file scans. It shuffled 467 MB and wrote 89 MB, with a peak task memory of 97 MB.
Fix: Reports are reduced to their counts and last figures per name and quarter before they are matched. One join gives the totals per bank, and the used and dropped counts are measured while those are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 928 s, shuffle 4.97 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.95 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 405 -> 273 MB; at 6 GB of input CPU 7409 -> 6922 s, shuffle 35.35 -> 35.06 GB, spill 0.00 -> 0.00 GB, read 19.16 -> 11.69 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 984 -> 907 s, shuffle 4.77 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.86 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 438 -> 273 MB.

@@ -9,16 +9,19 @@ from bankweave.domain import COMPLAINTS, clean_reported_name, year_quarter
 from bankweave.functions.text import remove_pattern
 from bankweave.operators.fields import distinct_rows, union_sources
 from bankweave.operators.joins import MATCH
+from bankweave.operators.skew import key_hash
 from bankweave.plans.names import link_to_banks
 from bankweave.sinks.files import write_tables
 from bankweave.sources.tables import read_table
 from bankweave.streaming.messages import POSITION, queue_complaints, topic_complaints
-from bankweave.workspace import materialize, scratch_path
+from bankweave.workspace import Stored, materialize, scratch_path, store
 
 # Of reports made at the same time, that of the later channel counts.
 CHANNELS = ["file", "queue", "topic"]
 FIGURES = ["qtd_procedentes", "qtd_total", "clientes_total"]
 
+_COUNTS = {channel: f"{channel}_reports" for channel in CHANNELS}
+
 
 def channel_reports(complaints: DataFrame, queue: DataFrame, topic: DataFrame) -> DataFrame:
     """The typed reports of all channels, each with its ``place`` within its channel.
@@ -51,23 +54,45 @@ def consolidate_channels(reports: DataFrame, lookup: DataFrame, root: str) -> Da
 
     Reports without a bank or a quarter are dropped. ``channel_usage`` tells how many of each channel were.
     """
-    linked = link_to_banks(materialize(reports), lookup, "left").withColumn("banco_id", F.col(MATCH)["banco_id"])
+    linked = link_to_banks(materialize(_per_name_and_quarter(reports)), lookup, "left")
+    # Dropped reports are added up too, under null keys, so that one join serves both outputs.
+    per_bank = linked.groupBy(F.col(MATCH)["banco_id"].alias("banco_id"), "year_quarter").agg(
+        F.max("last").alias("last"), *(F.sum(count).alias(count) for count in _COUNTS.values())
+    )
+    last_channel = F.element_at(F.lit(CHANNELS), F.col("last.channel_number")).alias("channel")
+    last_values = (f"last.{name}" for name in ["reported_at", *FIGURES])
     used = F.col("banco_id").isNotNull() & F.col("year_quarter").isNotNull()
-    usage = linked.groupBy("channel").agg(F.count_if(used).alias("used"), F.count_if(~used).alias("dropped"))
-
-    counts = {f"{channel}_reports": F.count_if(F.col("channel") == channel) for channel in CHANNELS}
-    quarters = (
-        linked.where(used)
-        .groupBy("banco_id", "year_quarter")
-        .agg(_last_report().alias("last"), *(count.alias(name) for name, count in counts.items()))
-        .select("banco_id", "year_quarter", "last.*", *counts)
+    totals = store(
+        per_bank.select("banco_id", "year_quarter", last_channel, *last_values, *_COUNTS.values()),
+        **{f"{channel}_all": F.sum(count) for channel, count in _COUNTS.items()},
+        **{f"{channel}_used": F.sum(F.when(used, F.col(count)).otherwise(0)) for channel, count in _COUNTS.items()},
     )
-    return write_tables({f"{root}/bank_quarters": quarters, f"{root}/channel_usage": usage})[0]
+    return write_tables({f"{root}/bank_quarters": totals.table.where(used), f"{root}/channel_usage": _usage(totals)})[0]
+
+
+def _per_name_and_quarter(reports: DataFrame) -> DataFrame:
+    """The ``last`` report and the counts per channel. A name with very many reports leaves one row for each quarter."""
+    keys = ["clean_name", "year_quarter"]
+    counts = (F.count_if(F.col("channel") == channel).alias(count) for channel, count in _COUNTS.items())
+    # This grouping sorts, and names start alike, so their hash goes first.
+    return reports.groupBy(key_hash(keys).alias("hash"), *keys).agg(_last_report().alias("last"), *counts).drop("hash")
 
 
 def _last_report() -> Column:
-    order = F.struct("reported_at", F.array_position(F.lit(CHANNELS), F.col("channel")), "place")
-    return F.max_by(F.struct("channel", "reported_at", *FIGURES), order)
+    """The struct starts with what orders the reports, so the greatest of several groups is again the last."""
+    channel_number = F.array_position(F.lit(CHANNELS), F.col("channel")).cast("int").alias("channel_number")
+    return F.max(F.struct("reported_at", channel_number, "place", *FIGURES))
+
+
+def _usage(totals: Stored) -> DataFrame:
+    """The numbers of ``used`` and ``dropped`` reports of each ``channel`` that had any."""
+
+    def row(channel: str) -> Column:
+        sent, used = (F.lit(totals.measures[f"{channel}_{kind}"]).cast("bigint") for kind in ("all", "used"))
+        return F.struct(F.lit(channel).alias("channel"), used.alias("used"), (sent - used).alias("dropped"))
+
+    channels = totals.table.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*map(row, CHANNELS))))
+    return channels.where(F.col("used") + F.col("dropped") > 0)
 
 
 def all_channels_bank_quarters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from bankweave.operators import signatures
 from bankweave.plans.lookup import bank_versions
 from bankweave.sources.tables import SCHEMAS
-from bankweave.streaming import any_lookup, backlog, lookup_updates, topic_job
+from bankweave.streaming import any_lookup, backlog, consolidation, lookup_updates, topic_job
 from bankweave.streaming.channels import TOPIC, FolderChannel
 from bankweave.streaming.replay import archived_queue
 from bankweave.workspace import BatchMemory, materialize
@@ -53,6 +53,16 @@ def watched_writes(file_format):
         yield written
 
 
+def consolidated(spark, folder, reports):
+    """The bank quarters and the channel usage of these reports."""
+    figures = ", ".join(f"{name} bigint" for name in consolidation.FIGURES)
+    schema = f"channel string, reported_at timestamp, place array<bigint>, clean_name string, year_quarter string, {figures}"
+    banks = [(2, "BANCO ALFA"), (1, "BANCO ALFA"), (1, "CAIXA UNIDA"), (None, "BANCO SEM CHAVE"), (3, None)]
+    lookup = materialize(spark.createDataFrame(banks, "banco_id bigint, banco_ds_nome string"))
+    quarters = consolidation.consolidate_channels(spark.createDataFrame(reports, schema), lookup, str(folder))
+    return quarters, spark.read.parquet(str(folder / "channel_usage"))
+
+
 def test_a_stop_in_mid_backlog_loses_and_doubles_nothing(spark, odd_tables, tmp_path):
     expected = list(messages.delivery_links(odd_tables))
     limit, loads = len(expected) // 2 + 1, []
@@ -178,3 +188,36 @@ def test_every_report_is_counted_as_used_or_dropped(spark, job, odd_tables, tmp_
     used = map(sum, zip(*(row[-3:] for row in messages.bank_quarters(odd_tables))))
     expected = [(channel, count, sent[channel] - count) for channel, count in zip(sent, used)]
     assert_same_rows(spark.read.parquet(str(tmp_path / "channel_usage")), expected)
+
+
+def test_reports_are_reduced_before_their_single_join_to_the_banks(spark, tmp_path, capsys):
+    reports = [("file", None, [line], "BANCO ALFA", f"2021_{1 + line % 2}", line, 0, 0) for line in range(200)]
+    with patch.object(consolidation, "link_to_banks", wraps=consolidation.link_to_banks) as link:
+        with watched_writes("parquet") as tables:
+            quarters, _ = consolidated(spark, tmp_path, reports)
+    assert_same_rows(quarters.select("qtd_procedentes", "file_reports"), [(198, 100), (199, 100)])
+    assert link.call_args.args[0].count() == 2
+    for rows in tables:
+        rows.explain()
+    assert capsys.readouterr().out.count("LeftOuter") == 1
+
+
+def test_spellings_nulls_and_repeats_are_consolidated_and_accounted_for(spark, tmp_path, any_limits):
+    early, late = (datetime(2023, 3, day, tzinfo=UTC) for day in (1, 2))
+    reports = [
+        *[("file", late, [9], "BANCO ALFA", "2021_1", 9, 9, 9)] * 2,
+        ("topic", late, [1, 2], "BANCO ALFO", "2021_1", None, 1, None),
+        ("topic", late, [0, 7], "CAIXA UNIDA", "2021_1", 8, 8, 8),
+        ("topic", early, [5, 5], "BANCO ALFO", "2021_1", 7, 7, 7),
+        ("topic", None, [6, 6], "BANCO ALFA", "2021_1", 6, 6, 6),
+        ("file", None, [None], "BANCO ALFA", "2021_2", None, None, None),
+        ("topic", late, [7, 7], "BANCO ALFA", None, 5, 5, 5),
+        *(("file", late, [3], name, "2021_1", 4, 4, 4) for name in (None, "", "OUTRO", "BANCO SEM CHAVE")),
+    ]
+    quarters, usage = consolidated(spark, tmp_path, reports)
+    expected = [(1, "2021_1", "topic", late, None, 1, None, 2, 0, 4), (1, "2021_2", "file", None, None, None, None, 1, 0, 0)]
+    assert_same_rows(quarters, expected)
+    assert_same_rows(usage, [("file", 3, 4), ("topic", 4, 1)])
+    assert usage.dtypes == [("channel", "string"), ("used", "bigint"), ("dropped", "bigint")]
+    assert list(map(rows_of, consolidated(spark, tmp_path, reports[-2:]))) == [[], [("file", 0, 2)]]
+    assert list(map(rows_of, consolidated(spark, tmp_path, []))) == [[], []]
