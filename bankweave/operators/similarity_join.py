fuzzy_threshold_sweep: skip pairs that cannot be the best match

Symptom: With a very large bank table nearly all time goes to the tiles, which search every name down to a score of 85 although only its best score is used.
Evidence: At ten times sf0.1 the tile stage already takes 11 of 18 task seconds, and it grows with the product of the two sides.
Fix: Where the lookup exceeds one part, each name is first scored against its neighbours in forward and backward sort order. Tiles then look only for names that reach that score, so matches and ties stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 811 s, shuffle 0.64 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.63 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 80 -> 69 MB; at 6 GB of input CPU 27412 -> 18846 s, shuffle 3.94 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 8.48 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 252 -> 168 MB; with hot keys, at 1 GB of input CPU 1089 -> 788 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 80 -> 69 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bankweave.functions.similarity import score_batch
 from bankweave.operators import signatures
 from bankweave.operators.fields import computed_once
+from bankweave.operators.neighbours import score_floors
 from bankweave.operators.ranking import top_per_key, window_of
 from bankweave.operators.tiled_join import PAIR_SCHEMA, in_parts, tiled_pairs
 from bankweave.workspace import BatchMemory, materialize, store, task_count
@@ -93,8 +94,7 @@ class NameSearch:
         Tiles drop a probe's other pairs themselves, so a single pass shuffles little however many names are alike.
         """
         if _needs_tiles(threshold):
-            probe_parts = self._tile_parts(self.inexact, self.name_count - self.indexed_count)
-            pairs = tiled_pairs(probe_parts, self._indexed_parts, threshold, count)
+            pairs = tiled_pairs(self._inexact_parts(threshold, count), self._indexed_parts, threshold, count)
         else:
             pairs = self.similar_pairs(self.inexact, threshold)
         return top_per_key(pairs, ["probe"], _best_first(), count, "rank").drop("rank")
@@ -167,11 +167,24 @@ class NameSearch:
     def _indexed_parts(self) -> DataFrame:
         return materialize(self._tile_parts(self.indexed, self.indexed_count))
 
-    def _tile_parts(self, names: DataFrame, name_count: int) -> DataFrame:
+    def _inexact_parts(self, threshold: float, count: int) -> DataFrame:
+        """Where only the best of very many names is wanted, each probe brings a score that this name must reach.
+
+        Finding those floors takes a sort of all names, which a small lookup does not repay.
+        """
+        inexact_count = self.name_count - self.indexed_count
+        if count > 1 or self.indexed_count <= MOST_NAMES_PER_PART:
+            return self._tile_parts(self.inexact, inexact_count)
+        floors = score_floors(self.names, self.name_count, threshold)
+        probes = floors.select(F.xxhash64("name").alias("id"), F.struct("name", "floor").alias("probe"))
+        # A probe with its floor takes more room, so it counts twice towards the size of a part.
+        return self._tile_parts(probes, 2 * inexact_count, "probe")
+
+    def _tile_parts(self, names: DataFrame, name_count: int, item: str = "name") -> DataFrame:
         """The parts of one side: enough to give every core a few tiles, and more only where a part would be too large."""
         busy = isqrt(2 * self.names.sparkSession.sparkContext.defaultParallelism)
         parts = max(1, min(busy, name_count // FEWEST_NAMES_PER_PART), -(-name_count // MOST_NAMES_PER_PART))
-        return in_parts(names, parts)
+        return in_parts(names, parts, item)
 
     def _join_side(self, keys: DataFrame, name_count: int) -> DataFrame:
         """The keys of a few names, as of one micro-batch, are measured and broadcast, so the many need no shuffle."""

@@ -34,14 +34,17 @@ _SUMS_PER_STEP = 131_072
 _PAIRS_PER_STEP = 32_768
 
 
-def in_parts(names: DataFrame, parts: int) -> DataFrame:
-    """One row with an array of ``names`` for each part. The input has distinct names and their hash ``id``."""
-    dealt = names.select(F.pmod("id", F.lit(parts)).cast("int").alias("part"), "name").repartitionById(parts, "part")
-    return dealt.groupBy("part").agg(F.collect_list("name").alias("names")).select("names")
+def in_parts(names: DataFrame, parts: int, item: str = "name") -> DataFrame:
+    """One row for each part, with the ``item`` of its ``names``. The input has distinct names and their hash ``id``."""
+    dealt = names.select(F.pmod("id", F.lit(parts)).cast("int").alias("part"), item).repartitionById(parts, "part")
+    return dealt.groupBy("part").agg(F.collect_list(item).alias("names")).select("names")
 
 
 def tiled_pairs(probe_parts: DataFrame, name_parts: DataFrame, threshold: float, count: int | None = None) -> DataFrame:
-    """Every ``(probe, name, score)`` that reaches the threshold, or only each probe's best ``count`` of each tile."""
+    """Every ``(probe, name, score)`` that reaches the threshold, or only each probe's best ``count`` of each tile.
+
+    Probes may be structs of ``name`` and ``floor``, a threshold of their own. The higher it is, the fewer names they meet.
+    """
 
     def pairs_of_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,19 +57,28 @@ def tiled_pairs(probe_parts: DataFrame, name_parts: DataFrame, threshold: float,
 
 
 def _pairs_of_tile(probes: pa.Array, names: pa.Array, threshold: float, count: int | None) -> Iterator[pa.RecordBatch]:
-    texts = pa.concat_arrays([side.take(pc.sort_indices(pc.utf8_length(side))) for side in (probes, names)])
+    texts, floors = _by_length(probes, names, threshold)
     scorer = PairScorer(texts)
 
     def passing() -> Iterator[_Pairs]:
-        for probe, name in _candidates(scorer, len(probes), threshold):
+        for probe, name in _candidates(scorer, floors):
             scores = scorer.scores(name, probe)
-            if (passed := scores >= threshold).any():
+            if (passed := scores >= floors[probe]).any():
                 yield probe[passed], name[passed], scores[passed]
 
     for probe, name, scores in passing() if count is None else _leading(passing(), pc.rank(texts).to_numpy(), count):
         yield pa.RecordBatch.from_pydict({"probe": texts.take(probe), "name": texts.take(name), "score": scores})
 
 
+def _by_length(probes: pa.Array, names: pa.Array, threshold: float) -> tuple[pa.Array, np.ndarray]:
+    """The probes and then the names, both ordered by length, and the floor of each of those probes."""
+    floors = np.full(len(probes), threshold)
+    if isinstance(probes, pa.StructArray):
+        probes, floors = probes.field("name"), probes.field("floor").to_numpy()
+    probe_order, name_order = (pc.sort_indices(pc.utf8_length(side)).to_numpy() for side in (probes, names))
+    return pa.concat_arrays([probes.take(probe_order), names.take(name_order)]), floors[probe_order]
+
+
 def _leading(found: Iterable[_Pairs], text_order: np.ndarray, count: int) -> Iterator[_Pairs]:
     """Each probe's first pairs by highest score, then smallest name. The others are dropped while they arrive."""
 
@@ -86,12 +98,12 @@ def _leading(found: Iterable[_Pairs], text_order: np.ndarray, count: int) -> Ite
         yield trimmed(held)
 
 
-def _candidates(scorer: PairScorer, probe_count: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that share enough letters to reach the threshold, a bounded number at a time.
+def _candidates(scorer: PairScorer, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the pairs that share enough letters to reach the probe's floor, a bounded number at a time.
 
     The probes come first and then the names, both ordered by length. A block of names has one length.
     """
-    lengths = scorer.sizes
+    lengths, probe_count = scorer.sizes, len(floors)
     length_starts = probe_count + np.flatnonzero(np.diff(lengths[probe_count:], prepend=0, append=0))
     blocks = (block for run in pairwise(length_starts) for block in _slices(*run, _NAMES_PER_BLOCK))
     name_blocks = [(block.start, _grouped_counts(scorer, block)) for block in blocks]
@@ -100,7 +112,7 @@ def _candidates(scorer: PairScorer, probe_count: int, threshold: float) -> Itera
         # Within a small group of letters most probes repeat the counts of others, so each pattern is compared once.
         patterns, pattern_of = zip(*map(_distinct_columns, _grouped_counts(scorer, probes)))
         for first_name, counts in name_blocks:
-            needed = np.ceil((lengths[probes] + lengths[first_name]) * (threshold / 200) - 1e-6)
+            needed = np.ceil((lengths[probes] + lengths[first_name]) * (floors[probes] / 200) - 1e-6)
             near = np.flatnonzero(needed <= np.minimum(lengths[probes], lengths[first_name]))
             if len(near):
                 tables, rows = list(map(_shared_letters, patterns, counts)), [which[near] for which in pattern_of]

@@ -148,6 +148,32 @@ def test_the_sweep_counts_repeated_and_nameless_lines(spark, tmp_path, any_limit
     assert sorted(rows) == [(*key, 0, 0, None) for key in keys]
 
 
+def test_a_close_neighbour_spares_the_other_tiles_their_near_misses(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 30)
+    banks = [f"COOPERATIVA DE CRÉDITO DO VALE {''.join(brand)}" for brand in product("123", repeat=4)]
+    reported = [f"{bank}." for bank in banks[::2]] + [f".{bank}" for bank in banks[1::2]]
+    tiled = []
+
+    def watched(*arguments):
+        tiled.append(tiled_join.tiled_pairs(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(similarity_join, "tiled_pairs", watched)
+    best_matches(table(spark, reported), table(spark, banks), 85)
+    assert_same_rows(tiled[0].drop("score"), [(name, name.strip(".")) for name in reported])
+
+
+@pytest.mark.parametrize("threshold", [40, 85, 87.5])
+def test_neighbours_change_no_best_match_or_tie(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 150)
+    probes = spellings(11) | {"A" * size + "B" for size in (253, 254, 255, 300)} | {"BANCO QZ", "banco qa", "😀 BANCO QA"}
+    names = spellings(12) | {"A" * size for size in (230, 255, 256)} | {f"BANCO Q{last}" for last in "ABYz😀"} | {"banco qb"}
+    worst_first = sorted(every_pair(probes, names, threshold), key=lambda pair: (-pair[2], pair[1]), reverse=True)
+    expected = {pair[0]: pair for pair in worst_first}.values()
+    assert_same_rows(best_matches(table(spark, probes), table(spark, names), threshold), expected)
+    assert len(names) > 150 and rows_of(best_matches(table(spark, []), table(spark, names), threshold)) == []
+
+
 @pytest.mark.parametrize("threshold, count", [(40, 3), (85, 1), (85, 3), (90, 2)])
 def test_the_first_closest_pairs_are_those_of_all_pairs(spark, monkeypatch, threshold, count):
     monkeypatch.setattr(similarity_join, "MOST_NAMES_PER_PART", 150)
